@@ -7,7 +7,7 @@ cut-off. Nothing from the cut-off on reaches a model; it appears only in the col
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ HORIZON_MONTHS = 3
 # The quarter before the cut-off shows current behaviour, and the one a year earlier the season.
 _TRAINING_MONTHS_BACK = (HORIZON_MONTHS, 12)
 _RIDGE = 1e-3
+_LARGEST_TOTAL = 1e23
 
 # Sums over many tasks differ in their last bits from run to run; rounding keeps reruns equal.
 _DIGITS = 6
@@ -31,8 +32,8 @@ _DIGITS = 6
 def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = defaults.CUSTOMER_CUTOFF) -> DataFrame:
     """The probability that each customer places no order in the next three months, beside whether they did."""
     training, current = _snapshots(Star.read(spark, data_dir), cutoff)
-    scored = _with_churn_probability(training, current)
-    return scored.select("customer_id", "recency_days", "churned", F.round("churn", _DIGITS).alias("churn_probability"))
+    probability = F.round(_churn_probability(training), _DIGITS)
+    return current.select("customer_id", "recency_days", "churned", probability.alias("churn_probability"))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = defaults.CUSTOMER_CUTOFF) -> DataFrame:
@@ -42,16 +43,14 @@ def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = defaults.C
     amount on the log scale, which one huge order doesn't move; summed up it understates total turnover.
     """
     training, current = _snapshots(Star.read(spark, data_dir), cutoff)
-    scored = _with_churn_probability(training, current)
-    buyers = training.where("not churned").withColumn("label", _log(F.col("actual_money")))
+    buyers = training.where("not churned")
     if buyers.isEmpty():
-        scored = scored.withColumn("log_spend", _log(F.col("previous_money")))
+        log_spend = _log(F.col("previous_money"))
     else:
-        scored = LinearRegression(regParam=_RIDGE, solver="normal", predictionCol="log_spend").fit(buyers).transform(scored)
-    # No quarter is forecast above the largest total that the tables can hold.
-    log_spend = F.least(F.greatest("log_spend", F.lit(0.0)), F.log(F.lit(1e23)))
-    predicted = F.round(F.expm1((1 - F.col("churn")) * log_spend), 2)
-    return scored.select("customer_id", "previous_money", "actual_money", predicted.alias("predicted_money"))
+        log_spend = _fit(LinearRegression(regParam=_RIDGE), buyers, _log(F.col("actual_money")))
+    expected = (1 - _churn_probability(training)) * F.greatest(log_spend, F.lit(0.0))
+    predicted = F.round(F.least(F.expm1(expected), F.lit(_LARGEST_TOTAL)), 2)
+    return current.select("customer_id", "previous_money", "actual_money", predicted.alias("predicted_money"))
 
 
 def _snapshots(star: Star, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +77,7 @@ def _snapshots(star: Star, cutoff: date) -> tuple[DataFrame, DataFrame]:
             F.bool_and(past).alias("churned"),
         )
     )
-    snapshots = stage(customers.where("orders > 0")).withColumn("features", _features())
+    snapshots = stage(customers.where("orders > 0"))
     return snapshots.where(F.col("snapshot") < cutoff), snapshots.where(F.col("snapshot") == cutoff)
 
 
@@ -88,7 +87,7 @@ def _dates_around(cutoff: date, months: int) -> Column:
     return F.struct(*(months_after(cutoff, months + offset).alias(name) for name, offset in offsets.items()))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     recency, tenure, orders = F.col("recency_days"), F.col("tenure_days"), F.col("orders")
     daily_rate = orders / (tenure - recency + 30)
     amounts = [
@@ -102,16 +101,25 @@ def _features() -> Column:
         daily_rate * 90,
         daily_rate * recency,
     ]
-    return array_to_vector(F.array(*map(_log, amounts)))
+    return [_log(amount) for amount in amounts]
 
 
 def _log(amount: Column) -> Column:
     return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
 
 
-def _with_churn_probability(training: DataFrame, current: DataFrame) -> DataFrame:
-    if training.isEmpty():
-        return current.withColumn("churn", F.lit(0.5))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(training.withColumn("label", F.col("churned").cast("double")))
-    # Class 0 exists even if the model has seen only one kind of customer.
-    return model.transform(current).withColumn("churn", 1 - vector_to_array("probability")[0])
+def _churn_probability(training: DataFrame) -> Column:
+    churned, customers = training.agg(F.count_if("churned"), F.count("*")).first()
+    if churned in (0, customers):
+        # With one outcome or none there is nothing to tell apart, and only a smoothed rate to give.
+        return F.lit((churned + 1) / (customers + 2))
+    log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), training, F.col("churned").cast("double"))
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
+    """Fit a linear model and return its weighted sum as an expression, so that no model is sent to executors."""
+    features = _features()
+    model = estimator.fit(rows.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features, strict=True))
+    return sum(terms, F.lit(model.intercept))
