@@ -1,5 +1,6 @@
 """Dates, report months and load times. None of them depends on the session's time zone."""
 
+from calendar import monthrange
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -20,6 +21,14 @@ def period(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def period_bounds(first: str, last: str) -> tuple[date, date]:
+    """The first and the last day of a range of ``yyyy-MM`` periods."""
+    start, end = (date.fromisoformat(f"{name}-01") for name in (first, last))
+    if end < start:
+        raise ValueError(f"the period {last} lies before {first}")
+    return start, end.replace(day=monthrange(end.year, end.month)[1])
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -27,21 +27,20 @@ def total_money(amount: Column | str = "product_price") -> Column:
 
 def status_counts() -> list[Column]:
     """Aggregates named ``STATUS_COUNTS``. Statuses match exactly; a null status is in no count."""
-    status = F.col("order_status")
-    tests = [*(status == name for name in STATUSES), status != DONE]
-    return [F.count_if(test).alias(name) for name, test in zip(STATUS_COUNTS, tests, strict=True)]
+    tests = [*(f"order_status = '{name}'" for name in STATUSES), f"order_status != '{DONE}'"]
+    return [F.expr(f"count_if({test}) as {name}") for name, test in zip(STATUS_COUNTS, tests, strict=True)]
 
 
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add partial results up under their own names."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) as {column}") for column in columns]
 
 
 def median_part(value: str, weight: Column, group: Sequence[str]) -> Column:
     """What one row of a histogram adds to its group's exact median; the group's parts sum to it.
 
-    ``weight`` is how often ``value`` occurs, and must be 0 where it is null. Working on a histogram
-    keeps the window as short as the list of distinct values, however many rows the group had.
+    ``weight`` is how often the whole number ``value`` occurs, and must be 0 where it is null. Working on a
+    histogram keeps the window as short as the list of distinct values, however many rows the group had.
     """
     ordered = Window.partitionBy(*group).orderBy(value)
     reached = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -51,4 +50,5 @@ def median_part(value: str, weight: Column, group: Sequence[str]) -> Column:
         return ((reached - weight < position) & (position <= reached)).cast("int")
 
     middles_held = holds(F.shiftright(size + 1, 1)) + holds(F.shiftright(size, 1) + 1)
-    return F.col(value) * F.lit(Decimal("0.5")) * middles_held
+    # Halves of whole numbers are exact as doubles.
+    return F.col(value) / 2 * middles_held

@@ -1,4 +1,8 @@
-"""Tests and labels that look at several columns of a row at once."""
+"""Tests and labels that look at several columns of a row at once.
+
+They are written as SQL text where they can be: every operator on a ``Column`` is a dozen calls into the JVM,
+which adds up to seconds over the columns of a few wide tables.
+"""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -15,17 +19,28 @@ def any_of(tests: Iterable[Column]) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Empty text is a value."""
-    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+    return F.expr(" and ".join(f"{column} is not null" for column in columns))
 
 
-def names_where(tests: Mapping[str, Column]) -> Column:
-    """The names whose test is true, in the given order, joined by commas; empty if none is."""
-    return F.concat_ws(",", *(F.when(test, name) for name, test in tests.items()))
+def names_where(tests: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, in the given order, joined by commas; empty if none is."""
+    labels = ", ".join(f"if({test}, '{name}', null)" for name, test in tests.items())
+    return F.expr(f"concat_ws(',', {labels})")
 
 
 def null_columns(columns: Iterable[str]) -> Column:
     """The names of the columns that are null, joined by commas."""
-    return names_where({column: F.col(column).isNull() for column in columns})
+    return names_where({column: f"{column} is null" for column in columns})
+
+
+def differs_from(struct: str, columns: Iterable[str]) -> Column:
+    """True where a column differs from its namesake in a struct. Null equals null and differs from any value."""
+    return F.expr(" or ".join(_differences(struct, columns).values()))
+
+
+def columns_differing_from(struct: str, columns: Iterable[str]) -> Column:
+    """The names of the columns that make ``differs_from`` true, joined by commas."""
+    return names_where(_differences(struct, columns))
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
@@ -36,4 +51,8 @@ def fingerprint(columns: Iterable[str]) -> Column:
 def only(kept: Iterable[str], among: Iterable[str]) -> list[Column]:
     """The columns ``among``, with all but ``kept`` blanked, so that keys of several kinds share one shape."""
     wanted = set(kept)
-    return [F.when(F.lit(column in wanted), F.col(column)).alias(column) for column in among]
+    return [F.expr(column if column in wanted else f"if(false, {column}, null) as {column}") for column in among]
+
+
+def _differences(struct: str, columns: Iterable[str]) -> dict[str, str]:
+    return {column: f"{column} is distinct from {struct}.{column}" for column in columns}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import STATUS_COUNTS
-from stallbook.functions.rows import all_present, any_of, names_where, null_columns
+from stallbook.functions.rows import all_present, names_where, null_columns
 from stallbook.marts.metrics import ORDER_COLUMNS, monthly_figures, monthly_report
 from stallbook.model import BIGINT, CUSTOMER, DAY, LOAD_TIME, MEAN_PRICE, MEDIAN, PRICE, TEXT, TOTAL, TableSpec
 from stallbook.warehouse.star import Star
@@ -31,6 +31,9 @@ REQUIRED = tuple(name for name in _COLUMNS if name != "median_time_order_complet
 
 # Amounts are computed in these types, and may not fit the mart's.
 _WIDE_TYPES = {"customer_money": TOTAL, "avg_price_order": PRICE}
+_OVERSIZED = {
+    name: f"{name} is not null and try_cast({name} as {_COLUMNS[name].simpleString()}) is null" for name in _WIDE_TYPES
+}
 
 MART = TableSpec(
     "customer_report_datamart",
@@ -56,16 +59,15 @@ def customer_months(star: Star, orders: DataFrame | None = None) -> DataFrame:
     return described.withColumnRenamed("money", "customer_money").select(*_COLUMNS)
 
 
-def publishable(months: DataFrame) -> DataFrame:
-    """The customer months that have every required value and whose amounts fit, in the mart's types."""
-    narrowed = {name: F.col(name).try_cast(_COLUMNS[name]) for name in _WIDE_TYPES}
-    return months.withColumns(narrowed).where(all_present(REQUIRED))
+def is_publishable() -> Column:
+    """Whether a customer month has every required value, and amounts that fit the mart's types."""
+    return all_present(REQUIRED) & ~F.expr(" or ".join(_OVERSIZED.values()))
 
 
-def unpublishable(months: DataFrame) -> DataFrame:
-    """The other customer months, with the columns that are missing or too large named."""
-    broken = months.where(~all_present(REQUIRED) | any_of(_oversized().values()))
-    return broken.withColumns({"missing_columns": null_columns(REQUIRED), "oversized_columns": names_where(_oversized())})
+def with_reasons(rejected: DataFrame) -> DataFrame:
+    """Customer months as rows of ``REJECTS``, which name the columns that are missing or too large."""
+    reasons = {"missing_columns": null_columns(REQUIRED), "oversized_columns": names_where(_OVERSIZED)}
+    return rejected.select(*_COLUMNS).withColumns(reasons)
 
 
 def customer_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,3 @@ def customer_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = Star.read(spark, data_dir).orders("customer_id", "month", "days", "order_status", "product_price")
     return monthly_figures(orders, "customer_id").withColumnRenamed("money", "customer_money")
-
-
-def _oversized() -> dict[str, Column]:
-    return {name: F.isnotnull(name) & F.col(name).try_cast(_COLUMNS[name]).isNull() for name in _WIDE_TYPES}

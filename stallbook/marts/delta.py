@@ -12,24 +12,27 @@ from pyspark.sql import functions as F
 
 from stallbook import defaults
 from stallbook.functions.dates import instant, period
-from stallbook.marts.customer import customer_months, publishable
+from stallbook.marts.customer import customer_months, is_publishable
 from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, PRODUCT, TableSpec
 from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all
 from stallbook.storage.scratch import stage, stage_and_measure
 from stallbook.warehouse.star import Star, load_time_of
 
+# The columns of ``Star.orders`` that a refresh reads.
+HISTORY_COLUMNS = (*ORDER_COLUMNS, "last_load_dttm")
+
 
 def newer_than(mark: datetime, column: str = LOAD_TIME) -> Column:
     """Whether a load time is after the mark. A time equal to it has been seen already."""
     return F.col(column) > instant(mark)
 
 
-def touched_history(star: Star, mark: datetime) -> DataFrame:
-    """All orders, changed or not, of the customers who may have a changed order.
+def touched_customers(star: Star, mark: datetime) -> DataFrame:
+    """The distinct ``customer_id`` of all customers who may have a changed order.
 
-    Has the mart's ``ORDER_COLUMNS`` and ``last_load_dttm``. A customer whose only changed orders lack a
-    dimension row is included too: recomputing them changes nothing and is cheaper than ruling them out.
+    A customer whose only changed orders lack a dimension row is included too: recomputing them changes
+    nothing and is cheaper than ruling them out.
     """
     fact = star[FACT]
     older = fact.where(~newer_than(mark))
@@ -37,8 +40,7 @@ def touched_history(star: Star, mark: datetime) -> DataFrame:
     for spec in (CRAFTSMAN, PRODUCT):
         changed = sized(_changed_ids(star, spec, mark))
         touched.append(spread_join(older, changed, [spec.id_column], "left_semi", by=["order_id"]))
-    customers = sized(union_all(rows.select("customer_id") for rows in touched).distinct())
-    return star.orders(*ORDER_COLUMNS, "last_load_dttm", of_customers=customers)
+    return stage(union_all(rows.select("customer_id") for rows in touched).distinct())
 
 
 def changed_orders(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:
@@ -61,14 +63,14 @@ def affected_customers(spark: SparkSession, data_dir: str, mark: datetime = defa
     ``mart_rows`` counts a customer's rows in the mart as the rows loaded up to the mark would give it.
     """
     star = Star.read(spark, data_dir)
-    history = stage(touched_history(star, mark))
+    history = stage(star.orders(*HISTORY_COLUMNS, of_customers=touched_customers(star, mark)))
     changed = newer_than(mark, "last_load_dttm")
     customers = history.groupBy("customer_id").agg(
         F.count_if(changed).alias("delta_orders"),
         F.count("*").alias("history_orders"),
         period(F.min(F.when(changed, F.col("month")))).alias("first_period"),
     )
-    reported = publishable(customer_months(star, history.where(~changed))).groupBy("customer_id").count()
+    reported = customer_months(star, history.where(~changed)).where(is_publishable()).groupBy("customer_id").count()
     return (
         customers.where("delta_orders > 0")
         .join(reported, "customer_id", "left")

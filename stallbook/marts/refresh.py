@@ -1,6 +1,8 @@
 """The stored customer mart, and the jobs that build, refresh and backfill it."""
 
-from collections.abc import Callable, Collection
+from __future__ import annotations
+
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -8,14 +10,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import instant, period
-from stallbook.marts.customer import MART, REJECTS, customer_months, publishable, unpublishable
-from stallbook.marts.delta import newer_than, touched_history
+from stallbook.functions.dates import instant, period_bounds
+from stallbook.marts.customer import MART, REJECTS, customer_months, is_publishable, with_reasons
+from stallbook.marts.delta import HISTORY_COLUMNS, newer_than, touched_customers
 from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import BIGINT, FACT, INSTANT, LOAD_TIME, TableSpec
 from stallbook.operators.constraints import require_unique
-from stallbook.operators.joins import sized, union_all
-from stallbook.operators.merge import ACTIONS, Merged, apply_changes, plan_sync
+from stallbook.operators.joins import union_all
+from stallbook.operators.merge import ACTIONS, KEEP, Merge, plan_sync
 from stallbook.session import side_by_side
 from stallbook.storage.scratch import scratch_folder, stage, stage_and_measure
 from stallbook.storage.table import Table
@@ -28,22 +30,19 @@ LOAD_LOG = TableSpec(
     f"load_dates_{MART.name}", {"id": BIGINT, LOAD_TIME: INSTANT}, required=("id", LOAD_TIME), id_column="id"
 )
 
-# Says for each stored row, in a column ``in_scope``, whether a job has recomputed it.
-Scope = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Refreshed:
-    """What a refresh found and did. ``delta`` holds the changed orders; ``merged`` is ``None`` without any."""
+    """What a refresh found and did. ``delta`` holds the changed orders; ``merge`` is ``None`` without any."""
 
     old_mark: datetime
     new_mark: datetime
     delta: DataFrame
-    merged: Merged | None
+    merge: Merge | None
 
     def counts(self) -> dict[str, Any]:
         orders, customers = self.delta.agg(F.count("*"), F.count_distinct("customer_id")).first()
-        done = self.merged.counts() if self.merged else {}
+        done = self.merge.counts() if self.merge else {}
         return {
             "old_mark": self.old_mark,
             "new_mark": self.new_mark,
@@ -53,6 +52,25 @@ class Refreshed:
         }
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """The customer months that a job recomputes: those of some customers, of a range of periods, or all."""
+
+    customers: DataFrame | None = None
+    periods: tuple[str, str] | None = None
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        if self.customers is not None:
+            return rows.join(self.customers, "customer_id", "left_semi")
+        return rows.where(F.col("report_period").between(*self.periods)) if self.periods else rows
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        if self.customers is not None:
+            return rows.join(self.customers, "customer_id", "left_anti")
+        chosen = F.col("report_period").between(*self.periods) if self.periods else F.lit(True)
+        return rows.where(~chosen.eqNullSafe(True))
+
+
 class CustomerMart:
     """The customer mart in ``folder``, with its rejected rows and its log of load marks.
 
@@ -74,8 +92,8 @@ class CustomerMart:
 
     def mark(self) -> datetime:
         """The load time up to which the mart is current."""
-        logged = self.log.read().agg(F.max(LOAD_TIME)).first()[0] if self.log.version else None
-        return logged or FIRST_MARK
+        latest = self.log.read().orderBy(F.desc(LOAD_TIME)).first()
+        return latest[LOAD_TIME] if latest else FIRST_MARK
 
     def reset(self) -> None:
         """Recreate the tables empty, so that the next refresh rebuilds everything.
@@ -98,56 +116,52 @@ class CustomerMart:
         ``actions`` limits the kinds of change that are made. A later refresh makes the others.
         """
         mark = self.mark()
-        history, seen = stage_and_measure(touched_history(star, mark), latest=F.max("last_load_dttm"))
+        customers = None if mark == FIRST_MARK else touched_customers(star, mark)
+        history = star.orders(*HISTORY_COLUMNS, of_customers=customers)
+        history, seen = stage_and_measure(history, latest=F.max("last_load_dttm"))
         delta = history.where(newer_than(mark, "last_load_dttm"))
         if seen["latest"] is None or seen["latest"] <= mark:
             return Refreshed(mark, mark, delta, None)
-        merged = self._sync(customer_months(star, history), _of_customers(_customers_in(history)), actions)
-        return Refreshed(mark, seen["latest"], delta, merged)
+        merge = self._sync(customer_months(star, history), _Scope(customers), actions)
+        return Refreshed(mark, seen["latest"], delta, merge)
 
-    def recompute(self, star: Star, orders: DataFrame) -> Merged:
+    def recompute(self, star: Star, orders: DataFrame) -> Merge:
         """Recompute all months of the customers who placed ``orders``. The mark stays."""
         customers = _customers_in(orders)
         history = star.shared_orders(*ORDER_COLUMNS, of_customers=customers)
-        return self._sync(customer_months(star, history), _of_customers(customers))
+        return self._sync(customer_months(star, history), _Scope(customers))
 
-    def rebuild(self, star: Star) -> Merged:
+    def rebuild(self, star: Star) -> Merge:
         """Recompute the whole mart, whatever the load times say, and check its ids. The mark stays."""
-        merged = self._sync(customer_months(star), lambda rows: rows.withColumn("in_scope", F.lit(True)))
+        merge = self._sync(customer_months(star), _Scope())
         require_unique(self.read(), [MART.id_column], MART.name)
-        return merged
+        return merge
 
-    def rebuild_periods(self, star: Star, first: str, last: str) -> Merged:
+    def rebuild_periods(self, star: Star, first: str, last: str) -> Merge:
         """Recompute the report periods ``first`` to ``last`` (``yyyy-MM``, inclusive). All else stays."""
-        ordered_then = star[FACT].where(period("order_created_date").between(first, last))
+        ordered_then = star[FACT].where(F.col("order_created_date").between(*period_bounds(first, last)))
         history = star.shared_orders(*ORDER_COLUMNS, of_customers=_customers_in(ordered_then))
-        chosen = F.col("report_period").between(first, last)
-        return self._sync(customer_months(star, history).where(chosen), lambda rows: rows.withColumn("in_scope", chosen))
+        scope = _Scope(periods=(first, last))
+        return self._sync(scope.inside(customer_months(star, history)), scope)
 
     def describe(self) -> DataFrame:
         """One row per column of the mart and of its log, as storage records them, with size and mark."""
         mark = instant(self.mark()).alias("current_mark")
         return union_all(_describe(table).select("*", mark) for table in (self.table, self.log))
 
-    def _sync(self, months: DataFrame, scope: Scope, actions: Collection[str] = ACTIONS) -> Merged:
+    def _sync(self, months: DataFrame, scope: _Scope, actions: Collection[str] = ACTIONS) -> Merge:
         """Replace the rows in ``scope``, published or rejected, by ``months``."""
-        months = stage(months)
-
-        def write_rejects() -> None:
-            others = scope(self.rejects.read()).where("in_scope is not true").drop("in_scope")
-            self.rejects.overwrite(others.unionByName(unpublishable(months)))
-
-        def write_mart() -> Merged:
-            changes = plan_sync(scope(self.read()).where("in_scope"), publishable(months), MART)
-            changes = changes.where(F.col("action").isin(*actions))
-            # Against an empty mart the changes are a plain scan of the months, and need no copy of their own.
-            return apply_changes(self.table, stage(changes) if self.table.parts else changes)
-
-        return side_by_side(self.spark, write_mart, write_rejects)[0]
+        changes = plan_sync(scope.inside(self.read()), months, MART, valid=is_publishable())
+        allowed = F.when(F.col("action").isin(*actions), F.col("action")).otherwise(KEEP)
+        merge = Merge.prepare(self.table, changes.withColumn("action", allowed))
+        rejects = scope.outside(self.rejects.read()).unionByName(with_reasons(merge.changes.where("rejected")))
+        side_by_side(self.spark, merge.publish, lambda: self.rejects.overwrite(rejects))
+        return merge
 
     def _log_mark(self, mark: datetime) -> None:
         entry = self.log.last_id() + 1
         row = self.spark.range(entry, entry + 1, numPartitions=1).withColumn(LOAD_TIME, instant(mark))
+        # The log has one row per refresh, and is kept as a single file.
         self.log.overwrite(self.log.read().unionByName(row).coalesce(1), last_id=entry)
 
 
@@ -159,11 +173,7 @@ def build_customer_mart(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _customers_in(orders: DataFrame) -> DataFrame:
-    return sized(orders.select("customer_id").distinct())
-
-
-def _of_customers(customers: DataFrame) -> Scope:
-    return lambda rows: rows.join(customers.withColumn("in_scope", F.lit(True)), "customer_id", "left")
+    return stage(orders.select("customer_id").distinct())
 
 
 def _describe(table: Table) -> DataFrame:

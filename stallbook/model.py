@@ -44,7 +44,7 @@ class TableSpec:
         required: Columns that may not be null.
         id_column: The generated primary key, if the table has one.
         key: The natural key, on which incoming rows are matched with stored ones.
-        partition_by: SQL expression that cuts the table into parts that are rewritten separately.
+        partition_by: SQL expression, never null, that cuts the table into parts that are rewritten separately.
     """
 
     name: str
@@ -120,7 +120,7 @@ FACT = _warehouse_table(
     "f_order",
     _ids("order", "product", "craftsman", "customer") | _PROGRESS,
     ["product_id", "craftsman_id", "customer_id", "order_created_date"],
-    partition_by="date_format(order_created_date, 'yyyy-MM')",
+    partition_by="coalesce(year(order_created_date) * 100 + month(order_created_date), 0)",
 )
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT)

@@ -20,14 +20,11 @@ def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None
         raise ConstraintError(f"{table_name}: {repeated} values of ({', '.join(key)}) occur more than once")
 
 
-def later_copies(rows: DataFrame, key: Sequence[str], id_column: str, values: Sequence[str] = ()) -> DataFrame:
-    """The rows whose null-free key also belongs to a row with a lower id.
+def rows_sharing_key(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """The rows whose null-free key occurs more than once.
 
-    Adds ``key_rows``, the number of rows with the key, and ``original``, a struct of the id and the
-    ``values`` of the row with the lowest id.
+    Adds ``key_rows``, the number of rows with the key, and ``first_id``, the lowest of their ids.
     """
     keyed = rows.where(all_present(key))
-    original = F.min(F.struct(id_column, *values)) if values else F.struct(F.min(id_column).alias(id_column))
-    repeated = keyed.groupBy(*key).agg(original.alias("original"), F.count("*").alias("key_rows"))
-    copies = spread_join(keyed, sized(repeated.where("key_rows > 1")), key, by=[id_column])
-    return copies.where(F.col(id_column) != F.col(f"original.{id_column}"))
+    repeated = keyed.groupBy(*key).agg(F.min(id_column).alias("first_id"), F.count("*").alias("key_rows"))
+    return spread_join(keyed, sized(repeated.where("key_rows > 1")), key, by=[id_column])

@@ -3,6 +3,8 @@
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle and
 nothing downstream reuses the partitioning. A join to an aggregate, a join followed by a grouping on its
 key and a join inside a stateful stream all miss that, so hot keys are salted here explicitly.
+
+Nothing here forces a broadcast: a side is broadcast only if it is under the session's own threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.rows import all_present
 from stallbook.session import shuffle_partitions
 from stallbook.storage.scratch import stage
 
@@ -79,6 +82,12 @@ class HotKeys:
         """Repeat each row once for every salt that its key can have."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of_row() - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, by: Sequence[str]) -> DataFrame:
+        """``rows.join(lookup, key, how)``, salted if any key is hot."""
+        if not self.hashes:
+            return rows.join(lookup, list(self.key), how)
+        return self.scatter(rows, by).join(self.replicate(lookup), self.salted_key, how).drop(SALT)
+
     def _salts_of_row(self) -> Column:
         return F.when(F.xxhash64(*self.key).isin(*self.hashes), self.salts).otherwise(1)
 
@@ -106,7 +115,49 @@ def spread_join(
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    hot = HotKeys.find(rows if keys_like is None else keys_like, on)
+    return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, lookup, how, by)
+
+
+def fan_out_join(keys: DataFrame, rows: DataFrame, on: Sequence[str], *, by: Sequence[str]) -> DataFrame:
+    """``keys.join(rows, on, "left")``, where a key may match any number of ``rows``.
+
+    Few ``keys`` filter the scan of many ``rows``, so that only the matches are shuffled.
+    """
+    on = list(on)
+    if fits_broadcast(rows):
+        return keys.join(rows, on, "left")
+    hot = HotKeys.find(rows, on)
+    if fits_broadcast(keys):
+        rows = rows.join(keys, on, "left_semi")
     if not hot.hashes:
-        return rows.join(lookup, list(on), how)
-    return hot.scatter(rows, by).join(hot.replicate(lookup), hot.salted_key, how).drop(SALT)
+        return keys.join(rows, on, "left")
+    # An outer join can't be salted on the side that it keeps, so the keys without a match are found apart.
+    unmatched = keys.join(rows.select(*on).distinct(), on, "left_anti")
+    return hot.join(rows, keys, "inner", by).unionByName(unmatched, allowMissingColumns=True)
+
+
+def flag_dangling(
+    rows: DataFrame, known: DataFrame, flag: str, *, by: Sequence[str], keys_from: DataFrame
+) -> DataFrame:
+    """Add the column ``flag``: whether a row's key is missing from the ``known`` ones. A null is always missing.
+
+    Where the known keys are too many to broadcast, the missing ones usually aren't. Finding those shuffles
+    only distinct keys, and the rows themselves stay where they are.
+
+    Args:
+        known: Has only the key's columns, and no key twice.
+        keys_from: A table that is cheap to scan and has at least the keys of ``rows``.
+    """
+    on = known.columns
+    if fits_broadcast(known):
+        return rows.join(known.withColumn(flag, F.lit(False)), on, "left").fillna({flag: True})
+    missing = stage(keys_from.select(*on).distinct().join(known, on, "left_anti"))
+    flagged = spread_join(rows, missing.withColumn(flag, F.lit(True)), on, "left", by=by, keys_like=keys_from)
+    return flagged.withColumn(flag, F.coalesce(flag, ~all_present(on)))
+
+
+def without_dangling(rows: DataFrame, known: DataFrame, *, by: Sequence[str], keys_from: DataFrame) -> DataFrame:
+    """The rows that ``flag_dangling`` doesn't flag."""
+    if fits_broadcast(known):
+        return rows.join(known, known.columns, "left_semi")
+    return flag_dangling(rows, known, "_dangling", by=by, keys_from=keys_from).where("not _dangling").drop("_dangling")

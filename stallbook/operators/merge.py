@@ -1,10 +1,12 @@
 """MERGE for plain Parquet, in two steps: work out the changes, then rewrite the parts they fall in.
 
-A change is a row of the table as it should be, with two more columns: ``action``, and ``previous``, the
-stored row as a struct (null for an insert). Inserts get their ids when the changes are applied.
+A change is a row of the table as it should be, with two more columns: ``action``, and ``previous``, a struct
+of the stored values that it replaces (null for an insert). A change with the action ``KEEP`` alters nothing;
+it is listed so that the caller can see what became of every incoming row.
 """
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,34 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
-from stallbook.functions.rows import all_present, any_of
+from stallbook.functions.rows import all_present, differs_from
 from stallbook.model import LOAD_TIME, TableSpec
-from stallbook.operators.joins import spread_join, union_all
-from stallbook.operators.numbering import number_by_hash
-from stallbook.storage.table import Table, part_of
+from stallbook.operators.joins import fan_out_join, sized
+from stallbook.operators.numbering import number_in_order, stage_numbered
+from stallbook.storage.table import Table, parts_holding
 
 INSERT, UPDATE, DELETE = ACTIONS = ("insert", "update", "delete")
-
-Numbering = Callable[[DataFrame, Sequence[str], str, int], DataFrame]
-
-
-@dataclass(frozen=True)
-class Merged:
-    """What a merge did. Inserted rows are exactly those with an id above ``last_old_id``."""
-
-    changes: DataFrame
-    inserted: int
-    updated: int
-    deleted: int
-    last_old_id: int
-
-    def counts(self) -> dict[str, int]:
-        return {"inserted": self.inserted, "updated": self.updated, "deleted": self.deleted}
-
-
-def differences(spec: TableSpec) -> dict[str, Column]:
-    """Per attribute, whether a change alters it. Null equals null and differs from any value."""
-    return {name: ~F.col(name).eqNullSafe(F.col(f"previous.{name}")) for name in spec.attributes}
+KEEP = "keep"
 
 
 def plan_upsert(
@@ -48,53 +30,84 @@ def plan_upsert(
     """The changes that overwrite stored rows with ``incoming`` and add its new keys, stamped ``run_time``.
 
     ``incoming`` has one row per null-free key. ``stored`` may repeat a key any number of times, and every
-    copy is updated; that is why this is not one outer join, whose hot keys could not be split. With
-    ``only_changed``, rows that already hold the incoming values are left alone.
+    copy is updated. With ``only_changed``, rows that already hold the incoming values are kept as they are.
     """
     keyed = _as_previous(stored.where(all_present(spec.key)), spec)
-    updates = spread_join(keyed, incoming, spec.key, by=[spec.id_column]).withColumn("action", F.lit(UPDATE))
-    if only_changed:
-        updates = updates.where(any_of(differences(spec).values()))
-    inserts = incoming.join(keyed.select(*spec.key).distinct(), list(spec.key), "left_anti")
-    changes = updates.unionByName(inserts.withColumn("action", F.lit(INSERT)), allowMissingColumns=True)
-    return changes.withColumn(LOAD_TIME, instant(run_time)).select(*spec.columns, "action", "previous")
+    matched = fan_out_join(incoming, keyed, spec.key, by=[spec.id_column])
+    overwritten = differs_from("previous", spec.attributes) if only_changed else F.lit(True)
+    action = F.when(F.isnull("previous"), INSERT).when(overwritten, UPDATE).otherwise(KEEP)
+    return matched.withColumn(LOAD_TIME, instant(run_time)).select(*spec.columns, action.alias("action"), "previous")
 
 
-def plan_sync(stored: DataFrame, wanted: DataFrame, spec: TableSpec) -> DataFrame:
-    """The inserts, updates and deletes that turn ``stored`` into ``wanted``. Both have one row per key."""
-    both = _as_previous(stored, spec).join(wanted.withColumn("wanted", F.lit(True)), list(spec.key), "full")
+def plan_sync(stored: DataFrame, wanted: DataFrame, spec: TableSpec, valid: Column) -> DataFrame:
+    """The changes that turn ``stored`` into the ``valid`` rows of ``wanted``. Both have one row per key.
+
+    The other rows of ``wanted`` are listed too, with ``rejected`` set; rows that are right already are not.
+    """
+    both = _as_previous(stored, spec).join(wanted.withColumn("rejected", ~valid), list(spec.key), "full")
+    is_stored, is_wanted = F.isnotnull("previous"), F.col("rejected").eqNullSafe(False)
     action = (
-        F.when(F.isnull("previous"), INSERT)
-        .when(F.isnull("wanted"), DELETE)
-        .when(any_of(differences(spec).values()), UPDATE)
+        F.when(is_wanted & ~is_stored, INSERT)
+        .when(is_wanted & differs_from("previous", spec.attributes), UPDATE)
+        .when(~is_wanted & is_stored, DELETE)
+        .otherwise(KEEP)
     )
-    return both.select(*spec.columns, action.alias("action"), "previous").where(F.isnotnull("action"))
+    changes = both.select(*spec.columns, action.alias("action"), "previous", "rejected")
+    return changes.where((F.col("action") != KEEP) | F.col("rejected"))
 
 
-def apply_changes(table: Table, changes: DataFrame, numbering: Numbering = number_by_hash) -> Merged:
-    """Publish the table with the changes made, rewriting only the parts that hold one.
+@dataclass(frozen=True)
+class Merge:
+    """Changes to a table, written down and counted. Inserted rows are those with an id above ``last_old_id``."""
 
-    ``changes`` is read several times, so pass it staged. New rows get the next unused ids, without gaps.
-    A table that has been published before is left untouched if there are no changes.
-    """
-    spec, action = table.spec, F.col("action")
-    last_id = table.last_id()
-    inserted, updated, deleted, parts = changes.agg(
-        *(F.count_if(action == name) for name in ACTIONS), F.collect_set(part_of(spec))
-    ).first()
-
-    if parts or not table.version:
-        pieces = [table.read(parts)]
-        if updated or deleted:
-            replaced = changes.where(action != INSERT).select(spec.id_column)
-            pieces = [pieces[0].join(replaced, spec.id_column, "left_anti"), changes.where(action == UPDATE)]
-        if inserted:
-            new_rows = changes.where(action == INSERT).select(*spec.columns)
-            pieces.append(numbering(new_rows, spec.key, spec.id_column, last_id))
-        rows = union_all(piece.select(*spec.columns) for piece in pieces)
-        table.replace_parts(parts, rows, last_id + inserted)
-    return Merged(changes, inserted, updated, deleted, last_id)
+    table: Table
+    changes: DataFrame
+    inserted: int
+    updated: int
+    deleted: int
+    parts: list[str]
+    last_old_id: int
+    last_id: int
+
+    @classmethod
+    def prepare(cls, table: Table, changes: DataFrame, *, consecutive_ids: bool = False) -> Merge:
+        """Compute the changes once and give the inserts unused ids. The table stays as it is until ``publish``.
+
+        With ``consecutive_ids`` the new ids have no gaps and follow the order of the keys, so that every retry
+        gives the same ones. That costs a sort of the inserts.
+        """
+        spec, action, last_old_id = table.spec, F.col("action"), table.last_id()
+        counts = {name: F.count_if(action == name) for name in ACTIONS}
+        changes, last_id, seen = stage_numbered(
+            changes, "_new_id", last_old_id, parts=parts_holding(spec, action != KEEP), **counts
+        )
+        changes = changes.withColumn(spec.id_column, F.coalesce(spec.id_column, "_new_id")).drop("_new_id")
+        if not seen[INSERT]:
+            last_id = last_old_id
+        elif consecutive_ids:
+            inserts = number_in_order(changes.where(action == INSERT), spec.key, spec.id_column, last_old_id)
+            changes, last_id = changes.where(action != INSERT).unionByName(inserts), last_old_id + seen[INSERT]
+        return cls(table, changes, seen[INSERT], seen[UPDATE], seen[DELETE], seen["parts"], last_old_id, last_id)
+
+    def publish(self) -> Merge:
+        """Rewrite the parts that hold a change. Without any, a table that has been published stays untouched."""
+        spec = self.table.spec
+        if self.parts or not self.table.version:
+            kept = self.table.read(self.parts)
+            if self.updated or self.deleted:
+                kept = kept.join(sized(self.rows(UPDATE, DELETE).select(spec.id_column)), spec.id_column, "left_anti")
+            written = self.rows(INSERT, UPDATE).select(*spec.columns)
+            self.table.replace_parts(self.parts, kept.unionByName(written), self.last_id)
+        return self
+
+    def rows(self, *actions: str) -> DataFrame:
+        """The changes of the given kinds."""
+        return self.changes.where(F.col("action").isin(*actions))
+
+    def counts(self) -> dict[str, int]:
+        return {"inserted": self.inserted, "updated": self.updated, "deleted": self.deleted}
 
 
 def _as_previous(stored: DataFrame, spec: TableSpec) -> DataFrame:
-    return stored.select(spec.id_column, *spec.key, F.struct(*spec.columns).alias("previous"))
+    values = [name for name in spec.columns if name not in (spec.id_column, *spec.key)]
+    return stored.select(spec.id_column, *spec.key, F.struct(*values).alias("previous"))

@@ -1,24 +1,25 @@
 """Row numbers and running totals over a whole table, without a window that holds the whole table.
 
-Rows are cut into slices that are summed separately. Only one total per slice is collected, and each
-slice then continues from the totals of the slices before it.
+Rows are cut into ordered slices that are counted or summed separately. Only one total per slice is collected,
+and each slice then continues from the totals of the slices before it. Slices are always written down first,
+because Spark draws new range bounds, and may order rows differently, each time it runs a plan.
 """
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.session import shuffle_partitions
-from stallbook.storage.scratch import stage
+from stallbook.storage.scratch import stage, stage_and_measure
 
 _SLICE = "_slice"
+_PLACE = "_place"
 
-# Slices are hashed to tasks; several per task keep the tasks evenly filled.
-_SLICES_PER_TASK = 4
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+_PLACE_BITS = 33
 
 
 class RunningTotals(NamedTuple):
@@ -26,45 +27,62 @@ class RunningTotals(NamedTuple):
     grand_totals: dict[str, int | Decimal]
 
 
+class Numbered(NamedTuple):
+    rows: DataFrame
+    highest: int
+    measures: dict[str, Any]
+
+
 def totals_before(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> RunningTotals:
     """Add, under each name in ``amounts``, the sum of that amount over all earlier rows in ``order``.
 
-    ``order`` must tell all rows apart, so aggregate ties first; amounts must not be null. ``rows`` is read
-    twice. The slices are written down because Spark draws new range bounds each time it runs a plan.
+    ``order`` must tell all rows apart, so aggregate ties first; amounts must not be null. ``rows`` is read twice.
     """
-    sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    return _continue_slices(stage(sliced), order, amounts)
+    sliced = stage(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    per_slice = sliced.groupBy(_SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    collected = per_slice.collect()
+    within = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    running, grand_totals = {}, {}
+    for name, amount in amounts.items():
+        totals = {row[_SLICE]: row[name] for row in collected}
+        kind = per_slice.schema[name].dataType.simpleString()
+        running[name] = (_slice_start(totals, kind) + F.sum(amount).over(within) - amount).cast(kind)
+        grand_totals[name] = sum(totals.values())
+    return RunningTotals(sliced.withColumns(running).drop(_SLICE), grand_totals)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2`` and so on in ``order``, however the input is split."""
-    counted = totals_before(rows, order, {name: F.lit(1)}).rows
-    return counted.withColumn(name, F.col(name) + (after + 1))
+    """Number the rows ``after + 1``, ``after + 2`` and so on in ``order``, however the input is split.
+
+    ``rows`` is read twice. The result is a plain scan, and cheap to read again.
+    """
+    placed = _with_places(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    placed, seen = stage_and_measure(placed, last_slice=F.max(_SLICE))
+    sizes = dict(placed.groupBy(_SLICE).count().collect()) if seen["last_slice"] else {}
+    number = _slice_start(sizes, "bigint") + F.col(_PLACE) + (after + 1)
+    return placed.withColumn(name, number).drop(_SLICE, _PLACE)
 
 
-def number_by_hash(rows: DataFrame, key: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2`` and so on in an arbitrary but repeatable order.
+def stage_numbered(rows: DataFrame, name: str, after: int = 0, **aggregates: Column) -> Numbered:
+    """``stage_and_measure``, and give each row a different number from ``after + 1`` up to ``highest``.
 
-    Saves the range shuffle and the write of ``number_in_order``. ``key`` must be unique; ``rows`` is read twice.
+    The writing tasks take turns at the numbers, so this costs no shuffle and no second pass. The order is
+    arbitrary, and tasks with fewer rows than others leave gaps.
     """
-    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
-    sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*key), F.lit(slices)).cast("int"))
-    counted = _continue_slices(sliced, key, {name: F.lit(1)}).rows
-    return counted.withColumn(name, F.col(name) + (after + 1))
+    placed, seen = stage_and_measure(_with_places(rows), slices=F.max(_SLICE) + 1, depth=F.max(_PLACE) + 1, **aggregates)
+    slices, depth = seen.pop("slices") or 0, seen.pop("depth") or 0
+    number = F.col(_PLACE) * slices + F.col(_SLICE) + (after + 1)
+    return Numbered(placed.withColumn(name, number).drop(_SLICE, _PLACE), after + slices * depth, seen)
 
 
-def _continue_slices(sliced: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> RunningTotals:
-    per_slice = sliced.groupBy(_SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    totals = {row[_SLICE]: row for row in per_slice.collect()}
-    slices = range(max(totals, default=0) + 1)
-    within = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _with_places(rows: DataFrame) -> DataFrame:
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    return rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
 
-    running, grand_totals = {}, {}
-    for name, amount in amounts.items():
-        starts = list(accumulate((totals[index][name] if index in totals else 0 for index in slices), initial=0))
-        # One text literal, folded into an array by the optimiser, is far cheaper than one literal per slice.
-        kind = per_slice.schema[name].dataType.simpleString()
-        start = F.split(F.lit(",".join(map(str, starts))), ",").cast(f"array<{kind}>")[F.col(_SLICE)]
-        running[name] = (start + F.sum(amount).over(within) - amount).cast(kind)
-        grand_totals[name] = starts[-1]
-    return RunningTotals(sliced.withColumns(running).drop(_SLICE), grand_totals)
+
+def _slice_start(totals: Mapping[int, int | Decimal], kind: str) -> Column:
+    """For each row, the sum of the totals of all slices before its own."""
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    # One text literal, folded into an array by the optimiser, is far cheaper than one literal per slice.
+    return F.split(F.lit(",".join(map(str, starts))), ",").cast(f"array<{kind}>")[F.col(_SLICE)]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import sized, spread_join
 from stallbook.operators.numbering import number_in_order
-from stallbook.storage.scratch import stage
 
 _POSITIONS_PER_CHUNK = 4096
 
@@ -33,7 +32,7 @@ def unowned_from_shelves(
         shelves: One row per ``shelf`` and ``item``, which ``best_first`` puts in a strict order.
         owned: One row per ``buyer`` and ``item``. It is read twice.
     """
-    placed = stage(number_in_order(shelves, [shelf, *best_first], "_position"))
+    placed = number_in_order(shelves, [shelf, *best_first], "_position")
     extents = placed.groupBy(shelf).agg(F.min("_position").alias("_first"), F.max("_position").alias("_last"))
     holdings = owned.groupBy(buyer).agg(F.count("*").alias("_owned"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stallbook import defaults
 from stallbook.functions.dates import instant
-from stallbook.functions.rows import all_present, names_where, null_columns
+from stallbook.functions.rows import all_present, columns_differing_from
 from stallbook.model import (
     CRAFTSMAN,
     CUSTOMER,
@@ -21,32 +21,24 @@ from stallbook.model import (
     LOAD_TIME,
     ORDER_KEY,
     PRODUCT,
-    SOURCE_ROWS,
-    TEXT,
     WAREHOUSE_TABLES,
     TableSpec,
 )
 from stallbook.operators.joins import spread_join, union_all
-from stallbook.operators.merge import INSERT, UPDATE, Merged, differences
+from stallbook.operators.merge import INSERT, KEEP, UPDATE, Merge
 from stallbook.operators.numbering import number_in_order
 from stallbook.session import side_by_side
 from stallbook.sources.staging import stage_sources
 from stallbook.sources.systems import EXTERNAL, rows_by_system
 from stallbook.storage.scratch import scratch_folder, stage
-from stallbook.storage.table import Table
-from stallbook.warehouse.keys import DIMENSION_IDS, with_warehouse_ids
+from stallbook.warehouse.facts import stage_facts
+from stallbook.warehouse.keys import DIMENSION_IDS
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.repair import remove_double_inserts
 from stallbook.warehouse.star import Star, read_table
 
 _ATTRIBUTES = (*CUSTOMER.attributes, *CRAFTSMAN.attributes, *PRODUCT.attributes, *FACT.attributes)
 
-STAGED_FACTS = TableSpec(
-    "staged_facts",
-    {"source_order_id": FACT.types["order_id"]} | {name: FACT.types[name] for name in (*FACT.key, *FACT.attributes)},
-)
-UNRESOLVED = TableSpec("unresolved_orders", {**SOURCE_ROWS.types, "unresolved_ids": TEXT})
-
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse in scratch space that starts as the one in ``data_dir``."""
@@ -70,7 +62,7 @@ def prior_id(spec: TableSpec, last_old_id: int) -> Column:
 def full_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Load all four systems into the stored warehouse, and return every order with its dimensions' values."""
     warehouse = trial_warehouse(spark, data_dir)
-    fact = Load(warehouse, run_time).run(data_dir).merged[FACT]
+    fact = Load(warehouse, run_time).run(data_dir).merges[FACT]
     return described_orders(warehouse.star()).select(
         "order_id", prior_id(FACT, fact.last_old_id), *ORDER_KEY, *_ATTRIBUTES, LOAD_TIME
     )
@@ -98,7 +90,8 @@ def interrupted_load(
     """
     stopped = trial_warehouse(spark, data_dir)
     before = stopped.star()
-    Load(stopped, run_time).load_dimensions(stage_sources(spark, data_dir, stopped.folder))
+    rows = stage_sources(spark, data_dir, stopped.folder)
+    Load(stopped, run_time).merge_dimensions(dict.fromkeys(DIMENSIONS, rows))
 
     def reopen() -> Warehouse:
         return Warehouse(spark, stopped.folder, seed_dir=data_dir)
@@ -115,27 +108,27 @@ def changes_only_load(spark: SparkSession, data_dir: str, run_time: datetime = d
     """Load the sources, rewriting only rows whose values differ, and return which rows and columns did."""
     loaded = Load(trial_warehouse(spark, data_dir), run_time, only_changed=True).run(data_dir)
     return union_all(
-        _updates(merged).select(
+        merge.rows(UPDATE).select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.id_column).alias("row_id"),
-            names_where(dict(sorted(differences(spec).items()))).alias("changed_columns"),
+            columns_differing_from("previous", sorted(spec.attributes)).alias("changed_columns"),
             F.col(f"previous.{LOAD_TIME}").alias("old_load_dttm"),
         )
-        for spec, merged in loaded.merged.items()
+        for spec, merge in loaded.merges.items()
     )
 
 
 def external_site_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Load only the external site's history, and return its orders with what was new to the warehouse."""
     warehouse = trial_warehouse(spark, data_dir)
-    merged = Load(warehouse, run_time).run(data_dir, [EXTERNAL]).merged
+    merges = Load(warehouse, run_time).run(data_dir, [EXTERNAL]).merges
     # Stored orders that share a key were all updated alike, and are reported once.
-    orders = merged[FACT].changes.select(*FACT.key, *FACT.attributes, "action").distinct()
+    orders = merges[FACT].changes.select(*FACT.key, *FACT.attributes, "action").distinct()
     return described_orders(warehouse.star().with_fact(orders), told_apart_by=FACT.key).select(
         *ORDER_KEY,
         *FACT.attributes,
         *(
-            (F.col(spec.id_column) > merged[spec].last_old_id).alias(f"new_{spec.entity}")
+            (F.col(spec.id_column) > merges[spec].last_old_id).alias(f"new_{spec.entity}")
             for spec in (CUSTOMER, CRAFTSMAN, PRODUCT)
         ),
         (F.col("action") == INSERT).alias("new_order"),
@@ -159,14 +152,13 @@ def product_upsert(spark: SparkSession, data_dir: str, run_time: datetime = defa
 
 def resolved_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the source rows with the ids of the dimensions as stored. Unresolved rows are written apart."""
-    return _stage_facts(trial_warehouse(spark, data_dir), data_dir, DIMENSION_IDS)
+    return stage_facts(trial_warehouse(spark, data_dir), data_dir, DIMENSION_IDS)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Merge the dated orders that the stored dimensions resolve; return the fact with what became of each row."""
     warehouse = trial_warehouse(spark, data_dir)
-    merged = Load(warehouse, run_time).merge_orders(_stage_facts(warehouse, data_dir, FACT.key))
-    return _with_outcome(warehouse.tables[FACT], merged)
+    return _with_outcome(Load(warehouse, run_time).merge_orders(stage_facts(warehouse, data_dir)))
 
 
 def new_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,40 +179,18 @@ def double_insert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension_upsert(spark: SparkSession, data_dir: str, spec: TableSpec, run_time: datetime) -> DataFrame:
     load = Load(trial_warehouse(spark, data_dir), run_time)
-    rows = stage_sources(spark, data_dir, load.warehouse.folder)
-    merged, _ = side_by_side(spark, lambda: load.merge_dimension(rows, spec), lambda: load.quarantine(rows))
-    return _with_outcome(load.warehouse.tables[spec], merged)
-
-
-def _stage_facts(warehouse: Warehouse, data_dir: str, needed: Sequence[str]) -> DataFrame:
-    """Write the source rows that get all ``needed`` columns as fact rows, and the others as they came."""
-    spark = warehouse.spark
-    rows = stage_sources(spark, data_dir, warehouse.folder)
-    rows = rows.withColumns({f"source_{name}": F.col(name) for name in ("order_id", *DIMENSION_IDS)})
-    resolved = stage(with_warehouse_ids(rows, warehouse.star().tables, "left"))
-    unresolved = (
-        resolved.where(~all_present(needed))
-        .withColumn("unresolved_ids", null_columns(DIMENSION_IDS))
-        .withColumns({name: F.col(f"source_{name}") for name in DIMENSION_IDS})
-    )
-    facts = Table(spark, warehouse.folder, STAGED_FACTS)
-    side_by_side(
-        spark,
-        lambda: facts.overwrite(resolved.where(all_present(needed))),
-        lambda: Table(spark, warehouse.folder, UNRESOLVED).overwrite(unresolved),
-    )
-    return facts.read()
-
-
-def _updates(merged: Merged) -> DataFrame:
-    return merged.changes.where(F.col("action") == UPDATE)
-
-
-def _with_outcome(table: Table, merged: Merged) -> DataFrame:
-    spec = table.spec
-    rows = table.read().join(_updates(merged).select(spec.id_column, "action"), spec.id_column, "left")
-    action = F.when(F.col(spec.id_column) > merged.last_old_id, INSERT).otherwise(F.coalesce("action", F.lit("keep")))
-    return rows.select(*spec.columns, action.alias("action"), prior_id(spec, merged.last_old_id))
+    # One dimension needs few of the columns and ignores repeats, so the source rows aren't staged for it.
+    rows = rows_by_system(spark, data_dir).drop("source_system")
+    merge, _ = side_by_side(spark, lambda: load.merge_dimension(rows, spec), lambda: load.quarantine(rows.distinct()))
+    return _with_outcome(merge)
+
+
+def _with_outcome(merge: Merge) -> DataFrame:
+    """The merged table as it was written, with each row's ``action`` and ``prior_id``."""
+    spec = merge.table.spec
+    rows = merge.table.read().join(merge.rows(UPDATE).select(spec.id_column, "action"), spec.id_column, "left")
+    action = F.when(F.col(spec.id_column) > merge.last_old_id, INSERT).otherwise(F.coalesce("action", F.lit(KEEP)))
+    return rows.select(*spec.columns, action.alias("action"), prior_id(spec, merge.last_old_id))
 
 
 def _recovery_counts(spec: TableSpec, states: Sequence[DataFrame], rerun_time: datetime) -> DataFrame:

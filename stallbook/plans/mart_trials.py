@@ -17,7 +17,7 @@ from stallbook.marts.customer import MART
 from stallbook.marts.refresh import CustomerMart
 from stallbook.model import BIGINT, CUSTOMER
 from stallbook.operators.joins import union_all
-from stallbook.operators.merge import INSERT, UPDATE, plan_sync
+from stallbook.operators.merge import INSERT, UPDATE
 from stallbook.plans.load_trials import prior_id, trial_warehouse
 from stallbook.plans.nightly import run_nightly
 from stallbook.storage.scratch import scratch_folder, scratch_scope
@@ -102,10 +102,12 @@ def updated_months(spark: SparkSession, data_dir: str, mark: datetime = defaults
     """Rewrite in the mart as of ``mark`` only the rows that have changed; return them with key old values."""
     star = Star.read(spark, data_dir)
     mart = _mart_from(star.loaded_by(mark))
-    before = mart.read()
-    mart.write_delta(star, [UPDATE])
-    old_values = [F.col(f"previous.{name}").alias(f"old_{name}") for name in ("customer_money", "count_order", "top_craftsman")]
-    return plan_sync(before, mart.read().drop("id"), MART).select(*MART.columns, *old_values)
+    merge = mart.write_delta(star, [UPDATE]).merge
+    shown = ("customer_money", "count_order", "top_craftsman")
+    if merge is None:
+        return mart.read().where("false").withColumns({f"old_{name}": F.col(name) for name in shown})
+    updates = merge.rows(UPDATE).select("id", *(F.col(f"previous.{name}").alias(f"old_{name}") for name in shown))
+    return mart.read().join(updates, "id")
 
 
 def backfilled_mart(
@@ -156,7 +158,7 @@ def _views(star: Star, refresh_times: Sequence[datetime]) -> list[Star]:
 
 def _mart_from(*views: Star) -> CustomerMart:
     """A new mart in scratch space, refreshed from each view in turn."""
-    spark = views[0][CUSTOMER].sparkSession
+    spark = views[0].spark
     mart = CustomerMart(spark, scratch_folder(spark))
     for view in views:
         with scratch_scope():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import month_start, period
 from stallbook.functions.measures import total_money
 from stallbook.functions.rows import all_present, only
-from stallbook.model import DAY, DIMENSIONS, FACT, ORDER_KEY, PRICE, PRODUCT, TableSpec
+from stallbook.model import BIGINT, DAY, DIMENSIONS, FACT, ORDER_KEY, PRICE, PRODUCT, TableSpec
 from stallbook.operators.joins import spread_join, union_all
 from stallbook.operators.winners import greatest_per_key
 from stallbook.session import side_by_side
@@ -48,14 +48,20 @@ def order_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order keys under which several source rows collapse into one fact row, and the state that is kept."""
     state = F.struct(*precedence(FACT))
     rows = accepted(source_rows(spark, data_dir)).select(*ORDER_KEY, "order_id", state.alias("state"))
+    # An order has few states. Collecting them spares a second distinct count, which would triple the shuffle.
     keys = rows.groupBy(*ORDER_KEY).agg(
         F.count("*").alias("source_rows"),
         F.count_distinct("order_id").alias("order_ids"),
-        F.count_distinct("state").alias("states"),
-        F.max("state")["order_completion_date"].alias("kept_completion_date"),
-        F.max("state")["order_status"].alias("kept_status"),
+        F.collect_set("state").alias("states"),
+    )
+    kept = F.array_max("states")
+    return keys.where("source_rows > 1").withColumns(
+        {
+            "states": F.size("states").cast(BIGINT),
+            "kept_completion_date": kept["order_completion_date"],
+            "kept_status": kept["order_status"],
+        }
     )
-    return keys.where("source_rows > 1")
 
 
 def system_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +137,7 @@ def _orphans_of(spark: SparkSession, data_dir: str, system: System) -> DataFrame
     rows = orders = read_parquet(spark, data_dir, system.orders)
     for lookup in system.lookups:
         known = read_parquet(spark, data_dir, lookup.table).select(*lookup.on).distinct()
-        known = known.withColumn(lookup.subject, F.lit(True))
-        rows = spread_join(rows, known, lookup.on, "left", by=["order_id"], keys_like=orders)
+        rows = flag_dangling(rows, known, f"no_{lookup.subject}", by=["order_id"], keys_from=orders)
     return rows.select(
         F.lit(system.name).alias("source_system"),
         "order_id",
@@ -145,7 +150,7 @@ def _orphans_of(spark: SparkSession, data_dir: str, system: System) -> DataFrame
 
 
 def _what_is_missing(subjects: Sequence[str]) -> Column:
-    lacking = F.array_compact(F.array(*(F.when(F.isnull(subject), subject) for subject in subjects)))
+    lacking = F.array_compact(F.array(*(F.when(F.col(f"no_{subject}"), subject) for subject in subjects)))
     return F.when(F.size(lacking) > 1, "both").otherwise(F.get(lacking, 0))
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.rows import any_of
-from stallbook.marts.customer import REJECTS, customer_months, unpublishable
+from stallbook.functions.rows import any_of, differs_from
+from stallbook.marts.customer import REJECTS, customer_months, is_publishable, with_reasons
 from stallbook.model import DIMENSIONS, DONE, FACT, OPEN_STATUSES, STATUSES, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.constraints import later_copies
-from stallbook.operators.joins import spread_join, union_all
-from stallbook.storage.scratch import scratch_folder
+from stallbook.operators.constraints import rows_sharing_key
+from stallbook.operators.joins import flag_dangling, spread_join, union_all
+from stallbook.session import for_each
+from stallbook.storage.scratch import scratch_folder, stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
 
@@ -16,7 +17,7 @@ from stallbook.warehouse.star import Star
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse row that repeats the natural key of a row with a lower id, and whether it equals it."""
     star = Star.read(spark, data_dir)
-    return union_all(_repeats_in(star[spec], spec) for spec in WAREHOUSE_TABLES)
+    return union_all(for_each(spark, WAREHOUSE_TABLES, lambda spec: _repeats_in(star[spec], spec)).values())
 
 
 def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +25,11 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
     orders = star[FACT]
     for spec in DIMENSIONS:
-        known = star[spec].select(spec.id_column, F.lit(True).alias(spec.name))
-        orders = spread_join(orders, known, [spec.id_column], "left", by=["order_id"], keys_like=star[FACT])
+        known = star[spec].select(spec.id_column)
+        orders = flag_dangling(orders, known, f"no_{spec.entity}", by=["order_id"], keys_from=star[FACT])
 
     created, completed, status = map(F.col, ("order_created_date", "order_completion_date", "order_status"))
-    rules = {f"no_{spec.entity}": F.isnull(spec.name) for spec in DIMENSIONS} | {
+    rules = {f"no_{spec.entity}": F.col(f"no_{spec.entity}") for spec in DIMENSIONS} | {
         "no_created_date": created.isNull(),
         "unknown_status": status.isNull() | ~status.isin(*STATUSES),
         "done_without_date": (status == DONE) & completed.isNull(),
@@ -43,17 +44,19 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_customer_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the mart's reject table, and return the customer months that lack a required value, and which."""
     rejects = Table(spark, output_dir or scratch_folder(spark), REJECTS)
-    rejects.overwrite(unpublishable(customer_months(Star.read(spark, data_dir))))
+    rejects.overwrite(with_reasons(customer_months(Star.read(spark, data_dir)).where(~is_publishable())))
     incomplete = rejects.read().where("missing_columns != ''")
     return incomplete.select("customer_id", "report_period", "missing_columns", "count_order", "customer_money")
 
 
 def _repeats_in(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    differs = any_of(~F.col(name).eqNullSafe(F.col(f"original.{name}")) for name in spec.attributes)
-    return later_copies(rows, spec.key, spec.id_column, spec.attributes).select(
+    sharing = stage(rows_sharing_key(rows, spec.key, spec.id_column).drop(*spec.key))
+    is_first = F.col(spec.id_column) == F.col("first_id")
+    firsts = sharing.where(is_first).select("first_id", F.struct(*spec.attributes).alias("original"))
+    return spread_join(sharing.where(~is_first), firsts, ["first_id"], by=[spec.id_column]).select(
         F.lit(spec.name).alias("table_name"),
         F.col(spec.id_column).alias("row_id"),
-        F.col(f"original.{spec.id_column}").alias("first_id"),
+        "first_id",
         "key_rows",
-        (~differs).alias("same_values"),
+        (~differs_from("original", spec.attributes)).alias("same_values"),
     )

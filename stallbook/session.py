@@ -1,14 +1,18 @@
 """The Spark session the jobs are tuned for, and small helpers around a session."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # No result depends on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,3 +60,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, items: Collection[Item], step: Callable[[Item], Result]) -> dict[Item, Result]:
+    """Run one step on several items ``side_by_side``, and return each item's result."""
+    results = side_by_side(spark, *(partial(step, item) for item in items))
+    return dict(zip(items, results, strict=True))

@@ -29,14 +29,14 @@ def read_parquet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
 
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in spec.types.items())).where("false")
+    nulls = (f"cast(null as {kind.simpleString()}) as {name}" for name, kind in spec.types.items())
+    return spark.range(1).selectExpr(*nulls).where("false")
 
 
-def part_of(spec: TableSpec) -> Column:
-    """The name of the part of the table that a row belongs to."""
-    if spec.partition_by is None:
-        return F.lit(_WHOLE)
-    return F.coalesce(F.expr(spec.partition_by).cast("string"), F.lit("none"))
+def parts_holding(spec: TableSpec, chosen: Column | bool = True) -> Column:
+    """Aggregate: the names of the table's parts that the ``chosen`` rows belong to."""
+    part = F.expr(spec.partition_by) if spec.partition_by else F.lit(_WHOLE)
+    return F.collect_set(F.when(F.lit(chosen), part)).cast("array<string>")
 
 
 class Table:
@@ -125,13 +125,13 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, check the required columns and return the parts written."""
         spec, folder = self.spec, f"data/{uuid4().hex}"
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in spec.types.items()))
+        rows = rows.selectExpr(*(f"cast({name} as {kind.simpleString()})" for name, kind in spec.types.items()))
         if spec.partition_by:
             # Rebalancing splits a large part over many tasks and packs small parts into few files.
-            rows = rows.withColumn(_PART, part_of(spec)).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, F.expr(spec.partition_by)).hint("rebalance", _PART)
         nulls = Observation()
         if spec.required:
-            rows = rows.observe(nulls, *(F.count_if(F.isnull(name)).alias(name) for name in spec.required))
+            rows = rows.observe(nulls, *(F.expr(f"count_if({name} is null) as {name}") for name in spec.required))
         rows.write.parquet(f"{self._root}/{folder}", partitionBy=_PART if spec.partition_by else None)
         if spec.required and (broken := [name for name, count in nulls.get.items() if count]):
             raise ConstraintError(f"{spec.name}: null in required columns {broken}")

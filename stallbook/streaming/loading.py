@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from stallbook.sources.staging import QUARANTINE, rejected
 from stallbook.storage.table import Table, read_parquet
 from stallbook.streaming.feeds import Feeds, first_arrivals
 from stallbook.warehouse.keys import precedence
-from stallbook.warehouse.load import Load, Warehouse
+from stallbook.warehouse.load import Load, Warehouse, resolve
 from stallbook.warehouse.star import Star
 
 EXTERNAL_QUARANTINE = TableSpec("external_site_quarantine", QUARANTINE.types)
@@ -58,8 +57,8 @@ def load_external_orders(
 
     def merge(batch: DataFrame, _: str) -> None:
         load = Load(warehouse, clock())
-        side_by_side(spark, *(partial(load.merge_dimension, _claimed(batch, spec), spec) for spec in DIMENSIONS))
-        load.merge_orders(load.resolve(_claimed(batch, FACT)))
+        dimensions = load.merge_dimensions({spec: _claimed(batch, spec) for spec in DIMENSIONS})
+        load.merge_orders(resolve(_claimed(batch, FACT), dimensions))
 
     return [
         feeds.start("external-load", winners, merge, mode="update"),

@@ -22,7 +22,7 @@ from stallbook.model import (
     TableSpec,
 )
 from stallbook.sources.staging import accepted
-from stallbook.storage.table import Table, part_of
+from stallbook.storage.table import Table, parts_holding
 from stallbook.streaming.feeds import Feeds, first_arrivals
 
 LOYALTY_TOTALS = TableSpec(
@@ -74,7 +74,7 @@ def keep_loyalty_totals(feeds: Feeds) -> list[StreamingQuery]:
     )
 
     def write(changed: DataFrame, _: str) -> None:
-        if parts := changed.agg(F.collect_set(part_of(LOYALTY_TOTALS))).first()[0]:
+        if parts := changed.agg(parts_holding(LOYALTY_TOTALS)).first()[0]:
             unchanged = totals.read(parts).join(changed, list(LOYALTY_TOTALS.key), "left_anti")
             totals.replace_parts(parts, unchanged.unionByName(changed))
 

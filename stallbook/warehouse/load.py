@@ -7,17 +7,15 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.model import DIMENSIONS, FACT, WAREHOUSE_TABLES, TableSpec
 from stallbook.operators.constraints import require_unique
-from stallbook.operators.merge import Merged, apply_changes, plan_upsert
-from stallbook.operators.numbering import number_in_order
-from stallbook.session import side_by_side
+from stallbook.operators.merge import Merge, plan_upsert
+from stallbook.session import for_each, side_by_side
 from stallbook.sources.staging import QUARANTINE, accepted, rejected, stage_sources
 from stallbook.sources.systems import SYSTEMS, System
-from stallbook.storage.scratch import stage, stage_and_measure
-from stallbook.storage.table import Table, part_of
+from stallbook.storage.scratch import stage_and_measure
+from stallbook.storage.table import Table, parts_holding
 from stallbook.warehouse.keys import winning_rows, with_warehouse_ids
 from stallbook.warehouse.star import Star
 
@@ -54,13 +52,13 @@ class Loaded:
 
     source_rows: DataFrame
     quarantined: DataFrame
-    merged: Mapping[TableSpec, Merged]
+    merges: Mapping[TableSpec, Merge]
 
     def counts(self) -> dict[str, Any]:
         return {
             "source_rows": self.source_rows.count(),
             "quarantined_rows": self.quarantined.count(),
-            **{spec.name: merged.counts() for spec, merged in self.merged.items()},
+            **{spec.name: merge.counts() for spec, merge in self.merges.items()},
         }
 
 
@@ -83,8 +81,10 @@ class Load:
         """Load the systems' extracts in ``data_dir``."""
         spark = self.warehouse.spark
         rows = stage_sources(spark, data_dir, self.warehouse.folder, systems)
-        quarantined, dimensions = side_by_side(spark, lambda: self.quarantine(rows), lambda: self.load_dimensions(rows))
-        return Loaded(rows, quarantined, {**dimensions, FACT: self.merge_orders(self.resolve(rows))})
+        quarantined, dimensions = side_by_side(
+            spark, lambda: self.quarantine(rows), lambda: self.merge_dimensions(dict.fromkeys(DIMENSIONS, rows))
+        )
+        return Loaded(rows, quarantined, {**dimensions, FACT: self.merge_orders(resolve(rows, dimensions))})
 
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """File the source rows that lack part of an order key under this run, and return them."""
@@ -92,24 +92,27 @@ class Load:
         table.put(run, rejected(rows))
         return table.read([run])
 
-    def load_dimensions(self, rows: DataFrame) -> dict[TableSpec, Merged]:
-        """Merge source rows into all three dimensions."""
-        steps = [partial(self.merge_dimension, rows, spec) for spec in DIMENSIONS]
-        return dict(zip(DIMENSIONS, side_by_side(self.warehouse.spark, *steps), strict=True))
+    def merge_dimensions(self, rows: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Merge]:
+        """Merge into several dimensions at once, each from its own source rows."""
+        return for_each(self.warehouse.spark, rows, lambda spec: self.merge_dimension(rows[spec], spec))
 
-    def merge_dimension(self, rows: DataFrame, spec: TableSpec) -> Merged:
+    def merge_dimension(self, rows: DataFrame, spec: TableSpec) -> Merge:
         """Merge source rows into one dimension. A row unfit for the fact still feeds the keys it has."""
         table = self.warehouse.tables[spec]
         changes = plan_upsert(table.read(), winning_rows(rows, spec), spec, self.run_time, self.only_changed)
-        return apply_changes(table, stage(changes), number_in_order)
+        return Merge.prepare(table, changes, consecutive_ids=True).publish()
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """The source rows that are fit for the fact, with the ids that the dimensions hold now."""
-        return with_warehouse_ids(accepted(rows), {spec: self.warehouse.tables[spec].read() for spec in DIMENSIONS})
-
-    def merge_orders(self, resolved: DataFrame) -> Merged:
+    def merge_orders(self, resolved: DataFrame) -> Merge:
         """Merge orders that carry warehouse ids into the fact. Only their creation months are read."""
         table = self.warehouse.tables[FACT]
-        incoming, seen = stage_and_measure(winning_rows(resolved, FACT), months=F.collect_set(part_of(FACT)))
+        incoming, seen = stage_and_measure(winning_rows(resolved, FACT), months=parts_holding(FACT))
         changes = plan_upsert(table.read(seen["months"]), incoming, FACT, self.run_time, self.only_changed)
-        return apply_changes(table, stage(changes))
+        return Merge.prepare(table, changes).publish()
+
+
+def resolve(rows: DataFrame, dimensions: Mapping[TableSpec, Merge]) -> DataFrame:
+    """The source rows that are fit for the fact, with the ids that their keys have in the merged dimensions.
+
+    A merge lists every stored row that the sources mention, so the dimensions need not be read again.
+    """
+    return with_warehouse_ids(accepted(rows), {spec: merge.changes for spec, merge in dimensions.items()})

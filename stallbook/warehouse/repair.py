@@ -1,17 +1,16 @@
 """Repair double inserts: keep one dimension row per natural key and point the orders at it."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.rows import any_of
+from stallbook.functions.rows import differs_from
 from stallbook.model import DIMENSIONS, FACT, TableSpec
-from stallbook.operators.constraints import later_copies
+from stallbook.operators.constraints import rows_sharing_key
 from stallbook.operators.joins import spread_join
-from stallbook.operators.merge import DELETE, UPDATE, Merged, apply_changes
-from stallbook.session import side_by_side
+from stallbook.operators.merge import DELETE, UPDATE, Merge
+from stallbook.session import for_each
 from stallbook.storage.scratch import stage
 from stallbook.warehouse.keys import DIMENSION_IDS
 from stallbook.warehouse.load import Warehouse
@@ -19,27 +18,26 @@ from stallbook.warehouse.star import Star
 
 
 def double_inserts(star: Star) -> dict[TableSpec, DataFrame]:
-    """Per dimension, the rows that repeat an earlier row's natural key, with that row's id as ``kept_id``."""
+    """Per dimension, the rows that repeat an earlier row's natural key, with that row's id as ``first_id``."""
 
     def find(spec: TableSpec) -> DataFrame:
-        copies = later_copies(star[spec], spec.key, spec.id_column)
-        return stage(copies.select(*spec.columns, F.col(f"original.{spec.id_column}").alias("kept_id")))
+        sharing = rows_sharing_key(star[spec], spec.key, spec.id_column)
+        return stage(sharing.where(F.col(spec.id_column) != F.col("first_id")))
 
-    found = side_by_side(star[FACT].sparkSession, *(partial(find, spec) for spec in DIMENSIONS))
-    return dict(zip(DIMENSIONS, found, strict=True))
+    return for_each(star.spark, DIMENSIONS, find)
 
 
 def repointed_orders(fact: DataFrame, doubles: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Every order with the ids of double inserts replaced by the kept ids, and its old row as ``previous``."""
-    orders = fact.withColumn("previous", F.struct(*FACT.columns))
+    """Every order with the ids of double inserts replaced by the kept ids, and its old ids as ``previous``."""
+    orders = fact.withColumn("previous", F.struct(*DIMENSION_IDS))
     for spec, copies in doubles.items():
-        moves = copies.select(spec.id_column, "kept_id")
+        moves = copies.select(spec.id_column, "first_id")
         orders = spread_join(orders, moves, [spec.id_column], "left", by=["order_id"], keys_like=fact)
-        orders = orders.withColumn(spec.id_column, F.coalesce("kept_id", spec.id_column)).drop("kept_id")
+        orders = orders.withColumn(spec.id_column, F.coalesce("first_id", spec.id_column)).drop("first_id")
     return orders
 
 
-def remove_double_inserts(warehouse: Warehouse) -> dict[TableSpec, Merged]:
+def remove_double_inserts(warehouse: Warehouse) -> dict[TableSpec, Merge]:
     """Collapse dimension rows that share a natural key into the one with the lowest id.
 
     No order is removed or merged, and load times stay, so rebuild the marts afterwards. The fact is
@@ -47,14 +45,10 @@ def remove_double_inserts(warehouse: Warehouse) -> dict[TableSpec, Merged]:
     """
     star = warehouse.star()
     doubles = double_inserts(star)
-    moved = repointed_orders(star[FACT], doubles).where(
-        any_of(F.col(name) != F.col(f"previous.{name}") for name in DIMENSION_IDS)
-    )
-    fact = apply_changes(warehouse.tables[FACT], stage(moved.withColumn("action", F.lit(UPDATE))))
+    moved = repointed_orders(star[FACT], doubles).where(differs_from("previous", DIMENSION_IDS))
+    fact = Merge.prepare(warehouse.tables[FACT], moved.withColumn("action", F.lit(UPDATE))).publish()
 
-    def remove(spec: TableSpec) -> Merged:
-        deletes = doubles[spec].withColumns({"action": F.lit(DELETE), "previous": F.struct(*spec.columns)})
-        return apply_changes(warehouse.tables[spec], deletes)
+    def remove(spec: TableSpec) -> Merge:
+        return Merge.prepare(warehouse.tables[spec], doubles[spec].withColumn("action", F.lit(DELETE))).publish()
 
-    removed = side_by_side(warehouse.spark, *(partial(remove, spec) for spec in DIMENSIONS))
-    return {**dict(zip(DIMENSIONS, removed, strict=True)), FACT: fact}
+    return {**for_each(warehouse.spark, DIMENSIONS, remove), FACT: fact}

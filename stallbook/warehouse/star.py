@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, month_start, period
 from stallbook.model import CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import fits_broadcast, spread_join, union_all
+from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all, without_dangling
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
 
@@ -35,6 +35,10 @@ class Star:
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         return self.tables[spec]
 
+    @property
+    def spark(self) -> SparkSession:
+        return self[FACT].sparkSession
+
     def with_fact(self, fact: DataFrame) -> Star:
         """The same dimensions around other orders."""
         return Star({**self.tables, FACT: fact})
@@ -81,17 +85,24 @@ class Star:
             wanted.update(load_times)
             derived["last_load_dttm"] = F.greatest(*load_times)
 
-        lookups = [] if of_customers is None else [of_customers]
+        lookups = {}
         for spec in DIMENSIONS:
             dimension = self[spec].withColumnRenamed(LOAD_TIME, load_time_of(spec))
-            lookups.append(dimension.select(spec.id_column, *(name for name in dimension.columns[1:] if name in wanted)))
+            added = [name for name in dimension.columns if name in wanted and name != spec.id_column]
+            lookups[spec] = dimension.select(spec.id_column, *added)
 
-        # Customers are joined last. That leaves each customer's orders together for the groupings that follow.
         rows = fact.withColumnRenamed(LOAD_TIME, load_time_of(FACT))
-        for lookup in lookups:
-            id_column, *added = lookup.columns
-            how = "inner" if added else "left_semi"
-            rows = spread_join(rows, lookup, [id_column], how, by=["order_id"], keys_like=fact)
+        if of_customers is not None:
+            chosen = sized(lookups.pop(CUSTOMER).join(of_customers, "customer_id", "left_semi"))
+            rows = spread_join(rows, chosen, ["customer_id"], by=["order_id"])
+            if not all(map(fits_broadcast, lookups.values())):
+                # Preparing a shuffled join takes a pass of its own, which should see only these orders.
+                rows = fact = stage(rows)
+        for spec, lookup in lookups.items():
+            if len(lookup.columns) > 1:
+                rows = spread_join(rows, lookup, [spec.id_column], by=["order_id"], keys_like=fact)
+            else:
+                rows = without_dangling(rows, lookup, by=["order_id"], keys_from=fact)
         return rows.withColumns(derived).select(*columns)
 
     def shared_orders(self, *columns: str, of_customers: DataFrame | None = None) -> DataFrame:
