@@ -25,17 +25,15 @@ def frequent_category_sets(spark: SparkSession, data_dir: str, min_support: Deci
     # Half a basket below the bound, so that rounding can't drop a set that lies exactly on it.
     miner = FPGrowth(minSupport=(math.ceil(min_support * size) - 0.5) / size)
     sets = stage(miner.fit(baskets).freqItemsets)
+    sets = sets.withColumns({"set_size": F.size("items"), "support": F.col("freq") / size})
 
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / size).alias("alone"))
-    members = sets.where(F.size("items") > 1).select(
+    singles = sets.where("set_size = 1").select(F.col("items")[0].alias("item"), F.col("support").alias("alone"))
+    members = sets.where("set_size > 1").withColumn("item", F.explode("items")).join(singles, "item")
+    expected = members.groupBy(*sets.columns).agg(F.product("alone").alias("if_independent"))
+    return expected.select(
         F.array_join(F.array_sort("items"), "|").alias("categories"),
-        F.size("items").alias("set_size"),
+        "set_size",
         F.col("freq").alias("customers"),
-        F.explode("items").alias("item"),
-    )
-    support = F.col("customers") / size
-    return (
-        members.join(singles, "item")
-        .groupBy("categories", "set_size", "customers")
-        .agg(support.alias("support"), (support / F.product("alone")).alias("lift"))
+        "support",
+        (F.col("support") / F.col("if_independent")).alias("lift"),
     )

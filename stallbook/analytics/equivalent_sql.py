@@ -20,6 +20,14 @@ select customer_id, product_type, count(*) as count_product, sum(product_price):
 from sold where product_type is not null group by customer_id, product_type
 """
 
+CRAFTSMAN_PROFILE = f"""
+with {_SOLD}
+select customer_id, craftsman_id, count(*) as count_order, {_MONEY} as money,
+    count(*) / sum(count(*)) over (partition by customer_id) as share,
+    rank() over (partition by customer_id order by count(*) desc) as craftsman_rank
+from sold group by customer_id, craftsman_id
+"""
+
 FAVOURITE_CRAFTSMEN = f"""
 with {_SOLD},
 counts as (

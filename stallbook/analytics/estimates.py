@@ -30,12 +30,13 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("count_order"), F.theta_sketch_agg("customer_id", _DISTINCT_SKETCH_BITS).alias("buyers")
     )
     year = Window.partitionBy("product_type").orderBy(month_number("month")).rangeBetween(-11, 0)
+    buyers_in_year = F.theta_union_agg("buyers", _DISTINCT_SKETCH_BITS).over(year)
     return months.select(
         "product_type",
         period("month").alias("report_period"),
         "count_order",
         F.theta_sketch_estimate("buyers").alias("customers_month"),
-        F.theta_sketch_estimate(F.theta_union_agg("buyers", _DISTINCT_SKETCH_BITS).over(year)).alias("customers_12_months"),
+        F.theta_sketch_estimate(buyers_in_year).alias("customers_12_months"),
     )
 
 
@@ -52,7 +53,8 @@ def order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
-    return groups.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}).drop("quantiles")
+    named = {name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}
+    return groups.withColumns(named).drop("quantiles")
 
 
 def heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
@@ -63,15 +65,12 @@ def heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> Data
     ids = {spec.entity: spec.id_column for spec in DIMENSIONS}
     listed_from = 0.8 * share
     # Sketches are merged in two levels, so that no task receives one from every scan task.
-    merged = (
-        read_table(spark, data_dir, FACT)
-        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_IDS})").alias(name) for name, column in ids.items()),
-        )
-        .agg(F.sum("rows").alias("total_orders"), *(F.expr(f"approx_top_k_combine({name})").alias(name) for name in ids))
-    )
+    task_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    sketched = [F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_IDS}) as {name}") for name, column in ids.items()]
+    combined = [F.expr(f"approx_top_k_combine({name}) as {name}") for name in ids]
+    groups = read_table(spark, data_dir, FACT).groupBy(task_group).agg(F.count("*").alias("rows"), *sketched)
+    # Grouping by a constant gives no row for an empty table, where combining no sketches would fail.
+    merged = groups.groupBy(F.lit(True)).agg(F.sum("rows").alias("total_orders"), *combined)
     tops = [F.expr(f"approx_top_k_estimate({name}, {int(2 / listed_from)})").alias(name) for name in ids]
     return (
         merged.select("total_orders", *tops)

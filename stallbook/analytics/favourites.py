@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from stallbook.functions.measures import total_money
 from stallbook.model import TOTAL
 from stallbook.operators.joins import sized, spread_join
 from stallbook.operators.numbering import number_in_order
@@ -35,6 +36,22 @@ def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def craftsman_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders, spend, share and rank per craftsman. Tied craftsmen share a rank.
+
+    A wholesaler buys from nearly every craftsman, so what is ranked is a customer's distinct order counts.
+    """
+    orders = Star.read(spark, data_dir).orders("customer_id", "craftsman_id", "product_price")
+    pairs = orders.groupBy("customer_id", "craftsman_id")
+    counts = stage(pairs.agg(F.count("*").alias("count_order"), total_money().alias("money")))
+
+    level, customer, tied = ["customer_id", "count_order"], Window.partitionBy("customer_id"), F.col("count")
+    share = F.col("count_order") / F.sum(F.col("count_order") * tied).over(customer)
+    rank = F.sum(tied).over(customer.orderBy(F.desc("count_order"))) - tied + 1
+    levels = counts.groupBy(*level).count().select(*level, share.alias("share"), rank.alias("craftsman_rank"))
+    return spread_join(counts, levels, level, by=["craftsman_id"]).select(*counts.columns, "share", "craftsman_rank")
+
+
 def favourite_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's favourite craftsman over their whole history, and how clear that lead is."""
     orders = Star.read(spark, data_dir).orders("customer_id", "craftsman_id")
@@ -55,7 +72,8 @@ def mixed_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a mart repeats each month for every tied top category and every craftsman. The repeats are counted
     here, not produced, which explains the difference to anyone comparing old figures with new.
     """
-    orders = Star.read(spark, data_dir).shared_orders("customer_id", "craftsman_id", "month", "product_type", "product_price")
+    star = Star.read(spark, data_dir)
+    orders = star.shared_orders("customer_id", "craftsman_id", "month", "product_type", "product_price")
     months = orders.groupBy("customer_id", "month").agg(F.sum("product_price").alias("money"))
     spend = months.groupBy("customer_id").agg(F.count("*").alias("periods"), F.sum("money").alias("money"))
     categories = frequency_profile(orders, "customer_id", "product_type").select("customer_id", "tied_items")
@@ -111,10 +129,10 @@ def control_group(spark: SparkSession, data_dir: str, campaign: str = "default",
     """
     orders = Star.read(spark, data_dir).orders("customer_id", "product_type")
     strata = stage(most_frequent(orders, "customer_id", "product_type", "stratum"))
-    line = number_in_order(strata, ["stratum", F.xxhash64(F.lit(campaign), "customer_id"), "customer_id"], "place")
-
     # Wrapped in a struct, the null stratum joins like any other.
-    wrapped = F.struct("stratum").alias("wrapped")
-    sizes = sized(strata.groupBy(wrapped).agg(F.count("*").alias("stratum_size")))
-    customers = spread_join(line.select("*", wrapped), sizes, ["wrapped"], by=["customer_id"], keys_like=strata.select(wrapped))
-    return customers.select("customer_id", "stratum", "stratum_size", (F.col("place") % one_in == 0).alias("in_control"))
+    strata = strata.select("customer_id", F.struct("stratum").alias("wrapped"))
+    line = number_in_order(strata, ["wrapped", F.xxhash64(F.lit(campaign), "customer_id"), "customer_id"], "place")
+    sizes = sized(strata.groupBy("wrapped").agg(F.count("*").alias("stratum_size")))
+    return spread_join(line, sizes, ["wrapped"], by=["customer_id"]).select(
+        "customer_id", "wrapped.stratum", "stratum_size", (F.col("place") % one_in == 0).alias("in_control")
+    )

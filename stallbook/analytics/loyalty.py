@@ -31,7 +31,8 @@ def lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
     days = _order_days(star.orders("customer_id", "order_created_date", "product_price"))
     days = days.withColumn("median", median_part("gap", F.isnotnull("gap").cast("int"), ["customer_id"]))
-    opens_month = F.isnotnull("order_created_date") & ~month_start("order_created_date").eqNullSafe(month_start("day_before"))
+    month = month_start("order_created_date")
+    opens_month = month.isNotNull() & ~month.eqNullSafe(month_start("day_before"))
     buyers = days.groupBy("customer_id").agg(
         F.sum("orders").alias("orders"),
         total_money("money").alias("money"),
@@ -88,7 +89,8 @@ def loyalty_tiers(spark: SparkSession, data_dir: str, report_date: date = defaul
     """Rank the customers who spent anything in the twelve months before a day, and cut them into ``TIERS``."""
     year = Star.read(spark, data_dir).created_before(report_date)
     year = year.where(F.col("order_created_date") >= months_after(report_date, -12))
-    spend = year.orders("customer_id", "product_price").groupBy("customer_id").agg(total_money().alias("customer_money"))
+    orders = year.orders("customer_id", "product_price")
+    spend = orders.groupBy("customer_id").agg(total_money().alias("customer_money"))
     spenders = stage(spend.where("customer_money > 0"))
 
     # Ranking distinct amounts gives equal spend equal results, however many customers are tied.
@@ -177,7 +179,7 @@ def lapsed_customers(
     return (
         lapsed.join(most_frequent(orders, "customer_id", "product_type", "top_product_category"), "customer_id")
         .join(star[CUSTOMER], "customer_id")
-        .select("customer_id", "customer_email", "order_days", "longest_gap_days", "silent_days", "top_product_category")
+        .select("customer_id", "customer_email", *rhythm.columns[1:], "top_product_category")
     )
 
 

@@ -30,7 +30,9 @@ def similar_craftsmen(
 ) -> DataFrame:
     """Every pair of craftsmen whose buyers overlap enough for one's customers to be shown the other."""
     fact = read_table(spark, data_dir, FACT)
-    pairs = pairs_with_shared_buyers(fact, "craftsman_id", "customer_id", min_shared=min_buyers, min_jaccard=min_jaccard)
+    pairs = pairs_with_shared_buyers(
+        fact, "craftsman_id", "customer_id", min_shared=min_buyers, min_jaccard=min_jaccard
+    )
     return pairs.select(
         F.col("item_a").alias("craftsman_a"),
         F.col("item_b").alias("craftsman_b"),

@@ -16,19 +16,15 @@ AGE_GROUP_YEARS = 10
 UNKNOWN_AGE = -1
 
 # The subtotals of the revenue report, in the order of Spark's grouping id.
-_GRAINS = ["month_type", "month", "type", "total"]
+_GRAINS = {"month_type": ("month", "product_type"), "month": ("month",), "type": ("product_type",), "total": ()}
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, orders, turnover, commission and order states by month and category, with all subtotals."""
-    orders = Star.read(spark, data_dir).dated().orders("customer_id", "month", "product_type", "product_price", "order_status")
+    finest = ("month", "product_type", "customer_id")
+    orders = Star.read(spark, data_dir).dated().orders(*finest, "product_price", "order_status")
     # Both levels combine before their shuffle, so not even the grand total's customers meet in one task.
-    per_customer = orders.groupingSets(
-        [("month", "product_type", "customer_id"), ("month", "customer_id"), ("product_type", "customer_id"), ("customer_id",)],
-        "month",
-        "product_type",
-        "customer_id",
-    ).agg(
+    per_customer = orders.groupingSets([(*columns, "customer_id") for columns in _GRAINS.values()], *finest).agg(
         F.shiftright(F.grouping_id(), 1).cast("int").alias("level"),
         F.count("*").alias("count_order"),
         F.sum("product_price").alias("money"),
@@ -38,7 +34,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("customers"), total_money("money").alias("money"), *sums("count_order", *STATUS_COUNTS)
     )
     return groups.select(
-        F.lit(_GRAINS)[F.col("level")].alias("grain"),
+        F.lit(list(_GRAINS))[F.col("level")].alias("grain"),
         period("month").alias("report_period"),
         "product_type",
         "customers",
@@ -53,7 +49,9 @@ def completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and mean days from creation to completion per category and month."""
     group = ["product_type", "month"]
     orders = Star.read(spark, data_dir).dated().orders(*group, "days")
-    histogram = orders.groupBy(*group, "days").agg(F.count("*").alias("count_order"), F.count("days").alias("count_timed"))
+    histogram = orders.groupBy(*group, "days").agg(
+        F.count("*").alias("count_order"), F.count("days").alias("count_timed")
+    )
     return (
         histogram.withColumn("median", median_part("days", F.col("count_timed"), group))
         .groupBy(*group)
@@ -71,13 +69,17 @@ def age_group_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each age group buys. ``affinity`` above 1 means that it favours a category more than others do."""
     columns = ("customer_id", "customer_birthday", "order_created_date", "product_type", "product_price")
     born, created = F.col("customer_birthday"), F.col("order_created_date")
-    age = completed_years(born, created)
-    age_from = F.when((born != UNKNOWN_BIRTHDAY) & (born <= created), age - age % AGE_GROUP_YEARS).otherwise(UNKNOWN_AGE)
+    age, age_known = completed_years(born, created), (born != UNKNOWN_BIRTHDAY) & (born <= created)
+    age_from = F.when(age_known, age - age % AGE_GROUP_YEARS).otherwise(UNKNOWN_AGE)
     cells = (
         Star.read(spark, data_dir)
         .orders(*columns)
         .groupBy(age_from.alias("age_from"), "product_type")
-        .agg(F.count_distinct("customer_id").alias("customers"), F.count("*").alias("count_order"), total_money().alias("money"))
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count("*").alias("count_order"),
+            total_money().alias("money"),
+        )
     )
     cells, seen = stage_and_measure(cells, orders=F.sum("count_order"))
     share_in_group = F.col("count_order") / F.sum("count_order").over(Window.partitionBy("age_from"))
@@ -95,15 +97,16 @@ def craftsman_leaderboard(spark: SparkSession, data_dir: str, places: int = 10)
 
     # A leader's earlier place is found by counting who did as well then. No board is ever ranked in full.
     standing = F.struct((-F.col("count_order")).alias("orders"), (-F.col("money")).alias("money"), "craftsman_id")
-    month_before = sales.select("product_type", F.add_months("month", 1).alias("month"), "craftsman_id", standing.alias("standing"))
+    month_before = sales.withColumn("month", F.add_months("month", 1)).select(*entry, standing.alias("standing"))
     rivals = month_before.select(*board, F.col("standing").alias("rival"))
     earlier_places = (
         spread_join(rivals, stage(month_before.join(leaders, entry, "left_semi")), board, by=["rival"])
         .groupBy(*entry)
         .agg(F.count_if(F.col("rival") <= F.col("standing")).cast("int").alias("previous_place"))
     )
-    return leaders.join(earlier_places, entry, "left").select(
-        "product_type", period("month").alias("report_period"), "place", "craftsman_id", "count_order", "money", "previous_place"
+    moves = leaders.join(earlier_places, entry, "left").withColumn("report_period", period("month"))
+    return moves.select(
+        "product_type", "report_period", "place", "craftsman_id", "count_order", "money", "previous_place"
     )
 
 
@@ -125,10 +128,10 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     price = F.col("product_price")
     events = orders.select(F.inline(F.array(event(created, 1, 0, price), event(completed, 0, 1, -price))))
     busy_days = stage(events.groupBy("calendar_date").agg(*sums("created_orders", "completed_orders", "money")))
-    span = busy_days.where("created_orders > 0").agg(F.sequence(F.min("calendar_date"), F.max("calendar_date")).alias("days"))
-    days = span.select(F.explode("days").alias("calendar_date")).join(busy_days, "calendar_date", "left").fillna(0)
+    every_day = F.explode(F.sequence(F.min("calendar_date"), F.max("calendar_date"))).alias("calendar_date")
+    days = busy_days.where("created_orders > 0").select(every_day).join(busy_days, "calendar_date", "left").fillna(0)
 
-    moves = {"open_orders": F.col("created_orders") - F.col("completed_orders"), "open_money": F.col("money").cast(TOTAL)}
+    moves = {"open_orders": F.expr("created_orders - completed_orders"), "open_money": F.col("money").cast(TOTAL)}
     return totals_before(days, ["calendar_date"], moves).rows.select(
         "calendar_date",
         "created_orders",

@@ -14,12 +14,15 @@ from stallbook.analytics import bundles, estimates, favourites, loyalty, network
 from stallbook.identity import clusters, crosswalk, matching
 from stallbook.learning import completion, outlook, product_types, recommendations, segments
 from stallbook.marts import craftsman, customer, delta
-from stallbook.marts.refresh import CustomerMart
+from stallbook.marts.refresh import LOAD_LOG, CustomerMart
+from stallbook.model import SOURCE_ROWS, SRC2_ORDERS, SRC2_PRODUCTS, WAREHOUSE_TABLES
+from stallbook.operators.merge import ACTIONS
 from stallbook.plans import load_trials, mart_trials
 from stallbook.plans.nightly import run_nightly
 from stallbook.quality import extracts, profile, stored
 from stallbook.session import build_session
 from stallbook.sources import staging, systems
+from stallbook.storage.table import Table
 from stallbook.streaming import intake, loading, replays, totals
 from stallbook.streaming.feeds import Feeds, await_all
 from stallbook.warehouse import star
@@ -36,8 +39,15 @@ _REPORT_MODULES = (
     *(load_trials, mart_trials, replays),
 )
 
+_WRITTEN_TABLES = (
+    *(SOURCE_ROWS, staging.QUARANTINE, *WAREHOUSE_TABLES),
+    *(customer.MART, customer.REJECTS, LOAD_LOG, craftsman.CRAFTSMAN_MART),
+    *(intake.LANDED, intake.LANDING_QUARANTINE, intake.ASSEMBLED, SRC2_ORDERS, SRC2_PRODUCTS),
+    *(loading.EXTERNAL_QUARANTINE, loading.RECEIVED_FACTS, totals.LOYALTY_TOTALS, totals.LOAD_VOLUME),
+)
+
 # How a report's settings are read from text, by their type. Settings of other types keep their defaults.
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: Decimal, float: float, int: int, str: str}
+_READERS = {kind: getattr(kind, "fromisoformat", kind) for kind in (date, datetime, Decimal, float, int, str)}
 
 
 def reports() -> dict[str, Report]:
@@ -59,24 +69,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Load the extracts into the warehouse, then refresh the customer mart."""
     return run_nightly(
-        spark, options.input, options.output, options.run_time, seed_dir=options.seed, only_changed=not options.stamp_all
+        spark, options.input, options.output, options.run_time, seed_dir=options.seed, only_changed=options.only_changed
     )
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Load the extracts of all systems, or of some, into the warehouse."""
     chosen = [system for system in systems.SYSTEMS if system.name in options.systems]
-    load = Load(Warehouse(spark, options.output, options.seed), options.run_time, only_changed=not options.stamp_all)
+    load = Load(Warehouse(spark, options.output, options.seed), options.run_time, only_changed=options.only_changed)
     return load.run(options.input, chosen).counts()
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Remove the dimensions' double inserts, repoint their orders, and rebuild the mart if there is one."""
     warehouse, mart = Warehouse(spark, options.output, options.seed), CustomerMart(spark, options.output)
-    merged = remove_double_inserts(warehouse)
+    merges = remove_double_inserts(warehouse)
     if mart.table.version:
-        merged[customer.MART] = mart.rebuild(warehouse.star())
-    return {spec.name: done.counts() for spec, done in merged.items()}
+        merges[customer.MART] = mart.rebuild(warehouse.star())
+    return {spec.name: merge.counts() for spec, merge in merges.items()}
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
@@ -90,6 +100,12 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]
     return (mart.rebuild_periods(warehouse, *options.periods) if options.periods else mart.rebuild(warehouse)).counts()
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    """Count the rows that a rebuild of the mart would insert, update and delete, and write nothing."""
+    drift = CustomerMart(spark, options.output).drift(star.Star.read(spark, options.input))
+    return dict.fromkeys(ACTIONS, 0) | dict(drift.groupBy("action").count().collect())
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Recreate the mart and its log empty, so that the next refresh rebuilds everything."""
     mart = CustomerMart(spark, options.output)
@@ -97,6 +113,16 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     return {"mark": mart.mark()}
 
 
+def _folders(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    """List the folders that make up each table now, and the superseded ones that retention may remove."""
+    tables = [Table(spark, options.output, spec) for spec in _WRITTEN_TABLES]
+    return {
+        table.spec.name: {"current": table.folders(), "superseded": table.superseded()}
+        for table in tables
+        if table.version
+    }
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Run a streaming job on the files that arrive in an inbox."""
     feeds = Feeds(spark, options.input, options.output, options.files_per_batch, options.interval)
@@ -122,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (nightly, load):
         loader.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="load time of written rows")
         loader.add_argument("--seed", help=seed_help)
-        loader.add_argument("--stamp-all", action="store_true", help="stamp matched rows even if they are unchanged")
+        loader.add_argument("--stamp-all", dest="only_changed", action="store_false", help="stamp unchanged rows too")
     names = [system.name for system in systems.SYSTEMS]
     load.add_argument("--systems", nargs="+", choices=names, default=names)
     _command(commands, "repair", _repair, output="the warehouse and the mart").add_argument("--seed", help=seed_help)
@@ -130,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     _command(commands, "refresh-mart", _refresh, input="the warehouse", output="the mart")
     rebuild = _command(commands, "rebuild-mart", _rebuild, input="the warehouse", output="the mart")
     rebuild.add_argument("--periods", nargs=2, type=_period, metavar=("FIRST", "LAST"), help="yyyy-MM, inclusive")
+    _command(commands, "check-mart", _check, input="the warehouse", output="the mart")
     _command(commands, "reset-mart", _reset, output="the mart")
+    _command(commands, "folders", _folders, output="the tables")
 
     jobs = commands.add_parser("stream", help=_summary(_stream)).add_subparsers(required=True, metavar="JOB")
     _stream_command(jobs, "intake", intake.land_wide_orders)
@@ -148,8 +176,8 @@ def _parser() -> argparse.ArgumentParser:
         report = _command(menu, name, _report, function, input="the extracts or the warehouse", output="the result")
         report.set_defaults(report=function)
         for setting in _settings_of(function):
-            flag = f"--{setting.name.replace('_', '-')}"
-            report.add_argument(flag, type=_READERS[setting.annotation], default=setting.default, help="default: %(default)s")
+            flag, read = f"--{setting.name.replace('_', '-')}", _READERS[setting.annotation]
+            report.add_argument(flag, type=read, default=setting.default, help="default: %(default)s")
     return parser
 
 
@@ -179,8 +207,8 @@ def _is_report(function: Callable) -> bool:
 
 
 def _settings_of(report: Report) -> list[inspect.Parameter]:
-    parameters = inspect.signature(report).parameters.values()
-    return [setting for setting in parameters if setting.default is not setting.empty and setting.annotation in _READERS]
+    _, _, *optional = inspect.signature(report).parameters.values()
+    return [setting for setting in optional if setting.annotation in _READERS]
 
 
 def _summary(function: Callable) -> str:

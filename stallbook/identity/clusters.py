@@ -29,7 +29,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
     # The rows that share a value are tied to the first of them, not to each other.
     for link, key in _LINKS.items():
-        groups = traits.where(all_present(key)).groupBy(*key).agg(F.min("customer_id").alias(link), F.count("*").alias("rows"))
+        known = traits.where(all_present(key))
+        groups = known.groupBy(*key).agg(F.min("customer_id").alias(link), F.count("*").alias("rows"))
         shared = sized(groups.where("rows > 1").drop("rows"))
         rows = spread_join(rows, shared, key, "left", by=["customer_id"], keys_like=traits)
     rows = stage(rows.select("customer_id", *_LINKS))
@@ -40,7 +41,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     rooted = spread_join(anchored, roots, ["node"], "left", by=["customer_id"])
     members = stage(rooted.select("customer_id", F.coalesce("root", "node").alias("cluster_id")))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return spread_join(members, sizes, ["cluster_id"], by=["customer_id"]).select("customer_id", "cluster_id", "cluster_size")
+    return spread_join(members, sizes, ["cluster_id"], by=["customer_id"]).select(*members.columns, "cluster_size")
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,11 @@ def customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer that a system knows, with their warehouse id and the number of systems that know them."""
     known = union_all(_customers_of(spark, data_dir, system) for system in SYSTEMS).distinct()
     stored = read_table(spark, data_dir, CUSTOMER).where(all_present(CUSTOMER.key)).select("customer_id", *CUSTOMER.key)
+    known_to = [F.max(F.col("source_system").eqNullSafe(system.name).cast("int")) for system in SYSTEMS]
     people = (
         known.unionByName(stored, allowMissingColumns=True)
         .groupBy(*CUSTOMER.key)
-        .agg(
-            F.min("customer_id").alias("warehouse_customer_id"),
-            sum(F.max(F.col("source_system").eqNullSafe(system.name).cast("int")) for system in SYSTEMS).alias("systems"),
-        )
+        .agg(F.min("customer_id").alias("warehouse_customer_id"), sum(known_to).alias("systems"))
     )
     mapped = spread_join(known, people, CUSTOMER.key, by=["source_customer_id"])
     return mapped.select(*known.columns, "warehouse_customer_id", "systems")

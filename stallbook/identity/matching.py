@@ -58,26 +58,9 @@ def propose_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     offered = offered.withColumnRenamed("customer_id", "source_customer_id").distinct()
     offered = stage(spread_join(offered, ids_by_key(stored, CUSTOMER), CUSTOMER.key, "left", by=["source_customer_id"]))
     exact = offered.where("customer_id is not null").select(*_OFFERED, "customer_id").distinct()
-
-    unmatched, known = side_by_side(
-        offered.sparkSession,
-        lambda: stage(_traits(offered.where("customer_id is null"), *_OFFERED)),
-        lambda: stage(_traits(stored, "customer_id")),
-    )
-    asked = stage(_signatures(unmatched, *_OFFERED))
-    # Few customers are unmatched, so dropping the signatures that none of them has leaves little to group.
-    answers = spread_join(
-        _signatures(known, "customer_id"), asked.select("signature").distinct(), ["signature"], "left_semi", by=["customer_id"]
-    )
-    holders = stage(answers.groupBy("signature").agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high")))
-    fits = spread_join(asked, holders, ["signature"], by=_OFFERED).groupBy(*_OFFERED)
-    best = fits.agg(F.min(F.struct("rule", "low")).alias("best"), F.min(F.struct("rule", -F.col("high"), "high")).alias("last"))
-    similar = best.select(
-        *_OFFERED, F.col("best.low").alias("customer_id"), "best.rule", (F.col("best.low") != F.col("last.high")).alias("ambiguous")
-    )
-
+    similar = _best_fits(offered.where("customer_id is null"), stored)
     matches = stage(similar.unionByName(exact.withColumns({"rule": F.lit(0), "ambiguous": F.lit(False)})))
-    names = stored.select("customer_id", F.col("customer_name").alias("stored_name"), F.col("customer_email").alias("stored_email"))
+    names = stored.selectExpr("customer_id", "customer_name as stored_name", "customer_email as stored_email")
     rules = (SAME_KEY, *RULES)
     return spread_join(matches, names, ["customer_id"], by=_OFFERED).select(
         *_OFFERED,
@@ -95,6 +78,26 @@ def external_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_matches(read_parquet(spark, data_dir, EXT_CUSTOMERS), read_table(spark, data_dir, CUSTOMER))
 
 
+def _best_fits(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per offered customer whom any of the ``RULES`` fits: ``customer_id``, ``rule`` and ``ambiguous``."""
+    unmatched, known = side_by_side(
+        offered.sparkSession, lambda: stage(_traits(offered, *_OFFERED)), lambda: stage(_traits(stored, "customer_id"))
+    )
+    asked = stage(_signatures(unmatched, *_OFFERED))
+    # Few customers are unmatched, so dropping the signatures that none of them has leaves little to group.
+    wanted = asked.select("signature").distinct()
+    answers = spread_join(_signatures(known, "customer_id"), wanted, ["signature"], "left_semi", by=["customer_id"])
+    holders = answers.groupBy("signature").agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high"))
+
+    fits = spread_join(asked, stage(holders), ["signature"], by=_OFFERED)
+    lowest, highest = F.min(F.struct("rule", "low")), F.max(F.struct(-F.col("rule"), "high"))
+    return fits.groupBy(*_OFFERED).agg(
+        lowest["low"].alias("customer_id"),
+        lowest["rule"].alias("rule"),
+        (lowest["low"] != highest["high"]).alias("ambiguous"),
+    )
+
+
 def _traits(customers: DataFrame, *kept: str) -> DataFrame:
     return customers.select(
         *kept,

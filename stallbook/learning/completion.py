@@ -24,7 +24,8 @@ def completion_forecast(spark: SparkSession, data_dir: str, cutoff: date = defau
     """
     columns = ("order_id", "order_created_date", "order_completion_date", "order_status", "days", *_EFFECTS)
     orders = Star.read(spark, data_dir).dated().shared_orders(*columns)
-    orders = orders.withColumn("actual_days", F.when((F.col("order_status") == DONE) & (F.col("days") >= 0), F.col("days")))
+    timed = (F.col("order_status") == DONE) & (F.col("days") >= 0)
+    orders = orders.withColumn("actual_days", F.when(timed, F.col("days")))
 
     finished = orders.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < cutoff))
     cells, seen = stage_and_measure(
@@ -37,7 +38,9 @@ def completion_forecast(spark: SparkSession, data_dir: str, cutoff: date = defau
         unexplained = F.sum(F.col("log_days") - F.col("orders") * F.col("estimate"))
         effects = stage(fitted.groupBy(factor).agg((unexplained / (F.sum("orders") + doubt)).alias("effect")))
         fitted = _add_effect(spread_join(fitted, effects, [factor], "left", by=list(_EFFECTS), keys_like=cells))
-        predicted = _add_effect(spread_join(predicted, effects, [factor], "left", by=["order_id"], keys_like=new_orders))
+        predicted = _add_effect(
+            spread_join(predicted, effects, [factor], "left", by=["order_id"], keys_like=new_orders)
+        )
     days = F.round(F.greatest(F.expm1("estimate"), F.lit(0.0)), 3)
     return predicted.select("order_id", "actual_days", days.alias("predicted_days"))
 

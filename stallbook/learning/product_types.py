@@ -30,11 +30,8 @@ def predict_types(products: DataFrame) -> DataFrame:
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(
         products.select("product_id", "product_type", _terms().alias("terms"))
     )
-    rows, seen = stage_and_measure(
-        hashed.drop("terms").withColumn("fold", F.pmod(F.xxhash64("product_id"), F.lit(_FOLDS))),
-        labelled_folds=F.collect_set(F.when(F.isnotnull("product_type"), F.col("fold"))),
-    )
-    steps = [partial(_predict_fold, rows, fold, bool(set(seen["labelled_folds"]) - {fold})) for fold in range(_FOLDS)]
+    rows, labelled_folds = _deal_into_folds(hashed.drop("terms"))
+    steps = [partial(_predict_fold, rows, fold, bool(labelled_folds - {fold})) for fold in range(_FOLDS)]
     predicted = union_all(side_by_side(products.sparkSession, *steps))
     return predicted.withColumn("filled_type", F.coalesce("product_type", "predicted_type"))
 
@@ -51,6 +48,23 @@ def _terms() -> Column:
     return F.array_append(F.regexp_extract_all(text, F.lit(r"(?U)\b\p{L}[\p{L}\p{M}]+\b"), 0), price_band)
 
 
+def _deal_into_folds(products: DataFrame) -> tuple[DataFrame, set[int]]:
+    """The products with their ``fold``, and the folds that hold a label: at least two, given two labels."""
+    labelled = F.isnotnull("product_type")
+    rows, seen = stage_and_measure(
+        products.withColumn("fold", F.pmod(F.xxhash64("product_id"), F.lit(_FOLDS))),
+        folds=F.collect_set(F.when(labelled, F.col("fold"))),
+        labels=F.count_if(labelled),
+        first=F.min(F.when(labelled, F.col("product_id"))),
+    )
+    folds = set(seen["folds"])
+    if len(folds) == 1 and seen["labels"] > 1:
+        spare = (min(folds) + 1) % _FOLDS
+        rows = rows.withColumn("fold", F.when(F.col("product_id") == seen["first"], spare).otherwise(F.col("fold")))
+        folds.add(spare)
+    return rows, folds
+
+
 def _predict_fold(rows: DataFrame, fold: int, can_learn: bool) -> DataFrame:
     held_out, label = rows.where(F.col("fold") == fold), F.lit(None).cast(TEXT)
     if can_learn:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import defaults
+from stallbook.functions.measures import sums
 from stallbook.model import BIGINT, FACT
 from stallbook.operators.joins import spread_join
 from stallbook.operators.shelves import unowned_from_shelves
@@ -69,13 +70,11 @@ def _habits(orders: DataFrame) -> DataFrame:
     )
     discount = (seen["once"] + 1) / (seen["once"] + 2 * seen["twice"] + 2)
     customers = counts.groupBy("customer_id").agg(F.sum("count").alias("orders"), F.count("*").alias("craftsmen"))
-    known = spread_join(counts, customers, ["customer_id"], by=["craftsman_id"]).select(
-        "customer_id", _shelf_of(F.col("craftsman_id")), ((F.col("count") - discount) / F.col("orders")).alias("shelf_chance")
-    )
-    market = customers.select(
-        "customer_id", _shelf_of(F.lit(None)), (discount * F.col("craftsmen") / F.col("orders")).alias("shelf_chance")
-    )
-    return known.unionByName(market)
+    to_craftsman = ((F.col("count") - discount) / F.col("orders")).alias("shelf_chance")
+    to_market = (discount * F.col("craftsmen") / F.col("orders")).alias("shelf_chance")
+    known = spread_join(counts, customers, ["customer_id"], by=["craftsman_id"])
+    market = customers.select("customer_id", _shelf_of(F.lit(None)), to_market)
+    return known.select("customer_id", _shelf_of(F.col("craftsman_id")), to_craftsman).unionByName(market)
 
 
 def _shelves(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -84,7 +83,7 @@ def _shelves(orders: DataFrame, cutoff: date) -> DataFrame:
     weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, age / _HALF_LIFE_DAYS)) + 1
     buyers = orders.groupBy("craftsman_id", "product_id", "customer_id").agg(weight.alias("weight"))
     both_shelves = F.explode(F.array(_shelf_of(F.col("craftsman_id")), _shelf_of(F.lit(None))))
-    demand = stage(buyers.withColumn("shelf", both_shelves).groupBy("shelf", "product_id").agg(F.sum("weight").alias("weight")))
+    demand = stage(buyers.withColumn("shelf", both_shelves).groupBy("shelf", "product_id").agg(*sums("weight")))
     totals = demand.groupBy("shelf").agg(F.sum("weight").alias("total"))
     shares = spread_join(demand, totals, ["shelf"], by=["product_id"])
     return shares.select("shelf", "product_id", (F.col("weight") / F.col("total")).alias("product_chance"))

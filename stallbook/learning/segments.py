@@ -36,9 +36,9 @@ def customer_segments(
         **{f"{name}_mean": F.round(F.avg(value), 9) for name, value in logs.items()},
         **{f"{name}_spread": F.round(F.stddev_pop(value), 9) for name, value in logs.items()},
     )
-    if not seen["size"]:
+    if not any(seen[f"{name}_spread"] for name in logs):
         return customers.withColumn("segment", F.lit(0))
-    features = F.array(*((value - seen[f"{name}_mean"]) / (seen[f"{name}_spread"] or 1) for name, value in logs.items()))
+    features = F.array(*((log - seen[f"{name}_mean"]) / (seen[f"{name}_spread"] or 1) for name, log in logs.items()))
 
     # The grid has a few million cells at most, so iterating costs the same for any number of customers.
     # Its fixed layout makes the seeded starts independent of how the input was split.

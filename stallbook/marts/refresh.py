@@ -1,7 +1,5 @@
 """The stored customer mart, and the jobs that build, refresh and backfill it."""
 
-from __future__ import annotations
-
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, period_bounds
+from stallbook.functions.rows import columns_differing_from
 from stallbook.marts.customer import MART, REJECTS, customer_months, is_publishable, with_reasons
 from stallbook.marts.delta import HISTORY_COLUMNS, newer_than, touched_customers
 from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import BIGINT, FACT, INSTANT, LOAD_TIME, TableSpec
 from stallbook.operators.constraints import require_unique
 from stallbook.operators.joins import union_all
-from stallbook.operators.merge import ACTIONS, KEEP, Merge, plan_sync
+from stallbook.operators.merge import ACTIONS, KEEP, UPDATE, Merge, plan_sync
 from stallbook.session import side_by_side
 from stallbook.storage.scratch import scratch_folder, stage, stage_and_measure
 from stallbook.storage.table import Table
@@ -144,6 +143,15 @@ class CustomerMart:
         scope = _Scope(periods=(first, last))
         return self._sync(scope.inside(customer_months(star, history)), scope)
 
+    def drift(self, star: Star) -> DataFrame:
+        """The customer months in which the stored mart differs from the warehouse. Nothing is written.
+
+        ``action`` is what a rebuild would do to the row, and ``stale_columns`` what an update would change.
+        """
+        changes = plan_sync(self.read(), customer_months(star), MART, valid=is_publishable())
+        stale = F.when(F.col("action") == UPDATE, columns_differing_from("previous", MART.attributes))
+        return changes.where(F.col("action") != KEEP).select(*MART.key, "action", stale.alias("stale_columns"))
+
     def describe(self) -> DataFrame:
         """One row per column of the mart and of its log, as storage records them, with size and mark."""
         mark = instant(self.mark()).alias("current_mark")

@@ -27,8 +27,7 @@ def _downward(links: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = [F.struct(F.col(a).alias("centre"), F.col(b).alias("other")) for a, b in (("node", "root"), ("root", "node"))]
-    return edges.select(F.inline(F.array(*ends)))
+    return edges.selectExpr("stack(2, node, root, root, node) as (centre, other)")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -42,7 +41,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours, and itself, over to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     handed = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return _downward(spread_join(edges, smallest, ["node"], by=["root"]).withColumn("handed", handed), "handed", "smallest")
+    joined = spread_join(edges, smallest, ["node"], by=["root"])
+    return _downward(joined.withColumn("handed", handed), "handed", "smallest")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

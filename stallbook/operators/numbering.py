@@ -70,7 +70,8 @@ def stage_numbered(rows: DataFrame, name: str, after: int = 0, **aggregates: Col
     The writing tasks take turns at the numbers, so this costs no shuffle and no second pass. The order is
     arbitrary, and tasks with fewer rows than others leave gaps.
     """
-    placed, seen = stage_and_measure(_with_places(rows), slices=F.max(_SLICE) + 1, depth=F.max(_PLACE) + 1, **aggregates)
+    extent = {"slices": F.max(_SLICE) + 1, "depth": F.max(_PLACE) + 1}
+    placed, seen = stage_and_measure(_with_places(rows), **extent, **aggregates)
     slices, depth = seen.pop("slices") or 0, seen.pop("depth") or 0
     number = F.col(_PLACE) * slices + F.col(_SLICE) + (after + 1)
     return Numbered(placed.withColumn(name, number).drop(_SLICE, _PLACE), after + slices * depth, seen)

@@ -3,6 +3,7 @@
 Newly generated order and mart ids are left out, because their values are arbitrary.
 """
 
+from stallbook.marts.customer import MART
 from stallbook.marts.equivalent_sql import CUSTOMER_MART, CUSTOMER_MART_AT_MARK, MARK, customer_mart
 from stallbook.model import CRAFTSMAN, CUSTOMER, FACT, PRODUCT, WAREHOUSE_TABLES, TableSpec
 from stallbook.sources.equivalent_sql import DISTINCT_SOURCE_ROWS, EXTERNAL_SITE_ORDERS, ORDER_KEY_LIST
@@ -98,6 +99,17 @@ from (from new_mart except from old_mart) n
 join old_mart o on o.customer_id = n.customer_id and o.report_period = n.report_period
 """
 
+_STALE = ", ".join(f"if(n.{name} is distinct from o.{name}, '{name}', null)" for name in MART.attributes)
+
+DRIFT_SINCE_MARK = f"""
+{_OLD_AND_NEW}
+select customer_id, report_period,
+    case when o.count_order is null then 'insert' when n.count_order is null then 'delete' else 'update' end as action,
+    if(action = 'update', concat_ws(',', {_STALE}), null) as stale_columns
+from new_mart n full join old_mart o using (customer_id, report_period)
+where stale_columns is distinct from ''
+"""
+
 BACKFILLED_MART = f"""
 {_OLD_AND_NEW}
 select * from new_mart where report_period in ('2024-08', '2024-09', '2024-10')

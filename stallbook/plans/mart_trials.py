@@ -110,6 +110,12 @@ def updated_months(spark: SparkSession, data_dir: str, mark: datetime = defaults
     return mart.read().join(updates, "id")
 
 
+def drift_since_mark(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:
+    """What a mart that was last refreshed at ``mark`` gets wrong now: missing, stale and surplus months."""
+    star = Star.read(spark, data_dir)
+    return _mart_from(star.loaded_by(mark)).drift(star)
+
+
 def backfilled_mart(
     spark: SparkSession,
     data_dir: str,

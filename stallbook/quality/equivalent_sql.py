@@ -1,7 +1,7 @@
 """What the quality reports return, as plain DuckDB SQL over the input tables. The tests compare the two."""
 
 from stallbook.marts.customer import REQUIRED
-from stallbook.marts.equivalent_sql import customer_months
+from stallbook.marts.equivalent_sql import CUSTOMER_MART, customer_months
 from stallbook.model import DIMENSIONS, EXT_CUSTOMERS, EXT_ORDERS, ORDER_KEY, TEXT, WAREHOUSE_TABLES, TableSpec
 from stallbook.sources.equivalent_sql import DISTINCT_SOURCE_ROWS, HAS_ORDER_KEY, ORDER_KEY_LIST, ROWS_BY_SYSTEM
 from stallbook.warehouse.equivalent_sql import ORDERS
@@ -151,3 +151,32 @@ select customer_id, report_period,
     count_order, customer_money
 from ({customer_months(ORDERS)}) where missing_columns <> ''
 """
+
+ORDER_ACCOUNTING = f"""
+with outcomes as (
+    select strftime(f.order_created_date, '%Y-%m') as report_period, o.product_price,
+        case when o.order_id is null then 'dangling' when m.customer_id is null then 'rejected' else 'reported' end
+            as outcome
+    from f_order f
+    left join ({ORDERS}) o on o.order_id = f.order_id
+    left join ({CUSTOMER_MART}) m on m.customer_id = o.customer_id and m.report_period = o.report_period
+)
+select report_period, count(*) as stored_orders,
+    count(*) filter (outcome = 'reported') as reported_orders,
+    coalesce(sum(product_price) filter (outcome = 'reported'), 0)::decimal(25, 2) as reported_money,
+    count(*) filter (outcome = 'rejected') as rejected_orders,
+    coalesce(sum(product_price) filter (outcome = 'rejected'), 0)::decimal(25, 2) as rejected_money,
+    count(*) filter (outcome = 'dangling') as dangling_orders
+from outcomes group by report_period
+"""
+
+LOAD_LATENESS = """
+select report_period, months_later, count(*) as orders_written, max(settled) as settled_share
+from (
+    select strftime(order_created_date, '%Y-%m') as report_period,
+        date_diff('month', order_created_date, load_dttm::date)::int as months_later,
+        cume_dist() over (partition by report_period order by months_later) as settled
+    from f_order where order_created_date is not null
+)
+group by all
+"""

@@ -10,7 +10,7 @@ from stallbook.functions.dates import month_start, period
 from stallbook.functions.measures import total_money
 from stallbook.functions.rows import all_present, only
 from stallbook.model import BIGINT, DAY, DIMENSIONS, FACT, ORDER_KEY, PRICE, PRODUCT, TableSpec
-from stallbook.operators.joins import spread_join, union_all
+from stallbook.operators.joins import flag_dangling, spread_join, union_all
 from stallbook.operators.winners import greatest_per_key
 from stallbook.session import side_by_side
 from stallbook.sources.staging import accepted
@@ -108,7 +108,8 @@ def reconcile_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     fact is never widened by names and descriptions.
     """
     star = Star.read(spark, data_dir)
-    latest = greatest_per_key(accepted(rows_by_system(spark, data_dir)), ["source_system", *ORDER_KEY], precedence(FACT))
+    rows = accepted(rows_by_system(spark, data_dir))
+    latest = greatest_per_key(rows, ["source_system", *ORDER_KEY], precedence(FACT))
     offered, doubles = side_by_side(spark, lambda: stage(latest), lambda: double_inserts(star))
     resolved = stage(
         with_warehouse_ids(offered, star.tables, "left").select(

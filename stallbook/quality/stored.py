@@ -1,11 +1,13 @@
 """Checks on what is stored: the warehouse's keys and orders, and the customer months the mart must refuse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import month_number, month_start, period
+from stallbook.functions.measures import total_money
 from stallbook.functions.rows import any_of, differs_from
 from stallbook.marts.customer import REJECTS, customer_months, is_publishable, with_reasons
-from stallbook.model import DIMENSIONS, DONE, FACT, OPEN_STATUSES, STATUSES, WAREHOUSE_TABLES, TableSpec
+from stallbook.model import DIMENSIONS, DONE, FACT, LOAD_TIME, OPEN_STATUSES, STATUSES, WAREHOUSE_TABLES, TableSpec
 from stallbook.operators.constraints import rows_sharing_key
 from stallbook.operators.joins import flag_dangling, spread_join, union_all
 from stallbook.session import for_each
@@ -49,6 +51,48 @@ def incomplete_customer_months(spark: SparkSession, data_dir: str, output_dir: s
     return incomplete.select("customer_id", "report_period", "missing_columns", "count_order", "customer_money")
 
 
+def order_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every stored order, month by month: the mart reports it, rejects its month, or never sees it.
+
+    An order is never seen if one of its ids dangles. Undated orders form one row with a null period.
+    """
+    star = Star.read(spark, data_dir)
+    months = customer_months(star).withColumn("reported", is_publishable())
+    figures = []
+    for outcome, test in (("reported", F.col("reported")), ("rejected", ~F.col("reported"))):
+        figures.append(F.sum(F.when(test, F.col("count_order"))).alias(f"{outcome}_orders"))
+        figures.append(total_money(F.when(test, F.col("customer_money"))).alias(f"{outcome}_money"))
+    seen = months.groupBy(F.col("report_period").alias("period_seen")).agg(*figures)
+
+    stored = star[FACT].groupBy(month_start("order_created_date").alias("month")).count()
+    stored = stored.select(period("month").alias("report_period"), F.col("count").alias("stored_orders"))
+    both = stored.join(seen, F.expr("report_period <=> period_seen"), "left").drop("period_seen").fillna(0)
+    return both.withColumn("dangling_orders", F.expr("stored_orders - reported_orders - rejected_orders"))
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their creation month the stored orders were last written.
+
+    ``settled_share`` is the part of a month's orders that needed no later write. It shows when a report month
+    can be treated as final, and how far back a backfill must reach.
+    """
+    fact = Star.read(spark, data_dir).dated()[FACT]
+    month = month_start("order_created_date").alias("month")
+    months_later = (month_number(LOAD_TIME) - month_number("order_created_date")).alias("months_later")
+    same_month = Window.partitionBy("month")
+    settled = F.sum("count").over(same_month.orderBy("months_later")) / F.sum("count").over(same_month)
+    return (
+        fact.groupBy(month, months_later)
+        .count()
+        .select(
+            period("month").alias("report_period"),
+            "months_later",
+            F.col("count").alias("orders_written"),
+            settled.alias("settled_share"),
+        )
+    )
+
+
 def _repeats_in(rows: DataFrame, spec: TableSpec) -> DataFrame:
     sharing = stage(rows_sharing_key(rows, spec.key, spec.id_column).drop(*spec.key))
     is_first = F.col(spec.id_column) == F.col("first_id")

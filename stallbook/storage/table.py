@@ -20,6 +20,7 @@ from stallbook.storage.files import Location
 
 _PART = "part"
 _WHOLE = "all"
+_PACKED = "packed-up-to-"
 
 
 def read_parquet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -82,11 +83,15 @@ class Table:
             return recorded
         return self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
 
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders of plain Parquet that hold the published table, or some of its parts."""
+        return [f"{self._root}/{path}" for name, path in self.parts.items() if parts is None or name in parts]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With ``parts``, folders of other parts are not opened; a seed is always read whole."""
         if not self.version and self._seed_dir:
             return read_parquet(self.spark, self._seed_dir, self.spec)
-        paths = [f"{self._root}/{path}" for name, path in self.parts.items() if parts is None or name in parts]
+        paths = self.folders(parts)
         if not paths:
             return no_rows(self.spark, self.spec)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
@@ -111,6 +116,21 @@ class Table:
         """Add ``rows`` to an unpartitioned table as the part ``name``. Repeating a name replaces its rows."""
         self._publish(self.parts | {name: self._write(rows)[_WHOLE]})
 
+    def add_batch(self, rows: DataFrame, name: str, pack_every: int = 100) -> None:
+        """``put`` for a stream, of which only the latest batch can come again.
+
+        Earlier batches are packed together now and then, so that a long-lived table doesn't crumble into small files.
+        """
+        loose = [part for part in self.parts if part != name and not part.startswith(_PACKED)]
+        if len(loose) >= pack_every:
+            kept = {part: path for part, path in self.parts.items() if part not in loose}
+            self._publish(kept | {_PACKED + max(loose): self._write(self.read(loose).hint("rebalance"))[_WHOLE]})
+        self.put(name, rows)
+
+    def before_batch(self, name: str) -> DataFrame:
+        """The rows of all earlier batches, without what a failed attempt at this one has left."""
+        return self.read(self.parts.keys() - {name})
+
     def superseded(self) -> list[str]:
         """Folders that the current version doesn't use. They can go once no job that opened them is running."""
         live = set(self.parts.values())

@@ -12,6 +12,8 @@ from stallbook.model import TableSpec
 from stallbook.session import settings
 from stallbook.storage.scratch import scratch_scope, stage
 
+BatchWriter = Callable[[DataFrame, str], None]
+
 # State never expires here, so it is kept on disk instead of on the heap, and only its changes are uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +52,7 @@ class Feeds:
         """The table's files that have arrived so far, as a batch."""
         return self.spark.read.schema(spec.schema).parquet(f"{self.inbox}/{spec.name}", recursiveFileLookup=True)
 
-    def start(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def start(self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Call ``write`` with each batch of ``rows`` and the batch's name. Names sort in batch order.
 
         After a failure the last batch comes again under the same name, so ``write`` must be idempotent.

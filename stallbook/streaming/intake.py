@@ -23,7 +23,9 @@ def land_wide_orders(feeds: Feeds) -> list[StreamingQuery]:
     landed, quarantine = (Table(spark, feeds.output_dir, spec) for spec in (LANDED, LANDING_QUARANTINE))
 
     def write(batch: DataFrame, name: str) -> None:
-        side_by_side(spark, lambda: landed.put(name, accepted(batch)), lambda: quarantine.put(name, rejected(batch)))
+        side_by_side(
+            spark, lambda: landed.add_batch(accepted(batch), name), lambda: quarantine.add_batch(rejected(batch), name)
+        )
 
     return [feeds.start("intake", first_arrivals(feeds.stream(SRC1_ORDERS)), write)]
 
@@ -35,7 +37,8 @@ def assemble_two_table_orders(feeds: Feeds) -> list[StreamingQuery]:
     would keep every wide row in its state for good, with all orders of a best seller in one task.
     """
     spark = feeds.spark
-    orders, listings, assembled = (Table(spark, feeds.output_dir, spec) for spec in (SRC2_ORDERS, SRC2_PRODUCTS, ASSEMBLED))
+    orders, listings = (Table(spark, feeds.output_dir, spec) for spec in (SRC2_ORDERS, SRC2_PRODUCTS))
+    assembled = Table(spark, feeds.output_dir, ASSEMBLED)
 
     def matches(some_orders: DataFrame, some_listings: DataFrame) -> DataFrame:
         return spread_join(some_orders, some_listings, LISTINGS.on, by=["order_id"]).select(*ASSEMBLED.columns)
@@ -43,14 +46,16 @@ def assemble_two_table_orders(feeds: Feeds) -> list[StreamingQuery]:
     def write(batch: DataFrame, name: str) -> None:
         new_orders = batch.where("is_order").select(*SRC2_ORDERS.columns)
         new_listings = batch.where("not is_order").select(*SRC2_PRODUCTS.columns)
-        old_orders, old_listings = (table.read(table.parts.keys() - {name}) for table in (orders, listings))
-        found = matches(new_orders, old_listings.unionByName(new_listings)).unionByName(matches(old_orders, new_listings))
+        all_listings = listings.before_batch(name).unionByName(new_listings)
+        found = matches(new_orders, all_listings).unionByName(matches(orders.before_batch(name), new_listings))
         side_by_side(
             spark,
-            lambda: assembled.put(name, found),
-            lambda: orders.put(name, new_orders),
-            lambda: listings.put(name, new_listings),
+            lambda: assembled.add_batch(found, name),
+            lambda: orders.add_batch(new_orders, name),
+            lambda: listings.add_batch(new_listings, name),
         )
 
-    sides = [feeds.stream(spec).withColumn("is_order", F.lit(spec is SRC2_ORDERS)) for spec in (SRC2_ORDERS, SRC2_PRODUCTS)]
-    return [feeds.start("assembly", first_arrivals(sides[0].unionByName(sides[1], allowMissingColumns=True)), write)]
+    order_feed = feeds.stream(SRC2_ORDERS).withColumn("is_order", F.lit(True))
+    listing_feed = feeds.stream(SRC2_PRODUCTS).withColumn("is_order", F.lit(False))
+    both = order_feed.unionByName(listing_feed, allowMissingColumns=True)
+    return [feeds.start("assembly", first_arrivals(both), write)]

@@ -62,7 +62,7 @@ def load_external_orders(
 
     return [
         feeds.start("external-load", winners, merge, mode="update"),
-        feeds.start("external-rejects", first_arrivals(rejected(rows)), lambda batch, name: quarantine.put(name, batch)),
+        feeds.start("external-rejects", first_arrivals(rejected(rows)), quarantine.add_batch),
     ]
 
 
@@ -77,8 +77,8 @@ def refresh_mart_from_facts(feeds: Feeds, dimensions_dir: str) -> list[Streaming
     mart = CustomerMart(feeds.spark, feeds.output_dir)
 
     def write(batch: DataFrame, name: str) -> None:
-        history = received.read(received.parts.keys() - {name}).unionByName(batch)
-        side_by_side(feeds.spark, lambda: received.put(name, batch), lambda: mart.recompute(star.with_fact(history), batch))
+        so_far = star.with_fact(received.before_batch(name).unionByName(batch))
+        side_by_side(feeds.spark, lambda: received.add_batch(batch, name), lambda: mart.recompute(so_far, batch))
 
     return [feeds.start("mart", feeds.stream(FACT), write)]
 

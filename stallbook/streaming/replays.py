@@ -53,7 +53,8 @@ def replay_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_two_table_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the second system's orders and listings side by side, and return each distinct match once."""
-    return Table(spark, replay(spark, data_dir, assemble_two_table_orders, SRC2_ORDERS, SRC2_PRODUCTS), ASSEMBLED).read()
+    output_dir = replay(spark, data_dir, assemble_two_table_orders, SRC2_ORDERS, SRC2_PRODUCTS)
+    return Table(spark, output_dir, ASSEMBLED).read()
 
 
 def replay_external_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def stage_facts(warehouse: Warehouse, data_dir: str, needed: Sequence[str] = FAC
     resolved = with_warehouse_ids(rows, warehouse.star().tables, "left", keys_like=delivered)
 
     # Only unresolved rows carry their names and descriptions any further.
-    as_it_came = [F.col(f"source_{name}").alias(name) if name in DIMENSION_IDS else name for name in SOURCE_ROWS.columns]
+    as_it_came = [F.col(f"source_{name}").alias(name) if name in DIMENSION_IDS else name for name in delivered.columns]
     unresolved = F.when(~all_present(needed), F.struct(*as_it_came, null_columns(needed).alias("missing_columns")))
     sorted_out = stage(resolved.select(*STAGED_FACTS.columns, unresolved.alias("unresolved")))
 

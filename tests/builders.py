@@ -100,6 +100,7 @@ _NAMES = ["Zoé Oak", "Zoé Oak", "ZOÉ OAK", "zoé oak ", "Ян Дуб", "Ann
 _EMAILS = [*(f"{letter}@example.test" for letter in "abcdefghijklmnop"), "A@example.test ", ""]
 _ADDRESSES = ["1 Elm Row", "1 elm row", "\U0001f3e0 Quay", "～ Quay", "x" * 1300]
 _BIRTHDAYS = [date(1900, 1, 1), date(2004, 2, 29), date(1994, 3, 1), date(1899, 5, 5), date(2030, 1, 1)]
+_GOODS = ["mug", "Mug", "bowl"]
 _DESCRIPTIONS = ["plain", 'two\n"lines"', "", "long " * 4000 + "a", "long " * 4000 + "b"]
 _TYPES = ["toys", "Toys", "glass", "home décor", "a|b", ""]
 _PRICES = [*("0", "-25.00", "0.01", "0.02", "5.00", "255.00", "265.00", "19.99") * 3, "9999999999999.99", "150000000"]
@@ -129,7 +130,7 @@ def awkward_marketplace(seed: int, stored_orders: int = 1500) -> Tables:
         return values[0] if chance.random() < 1 / 3 else chance.choice(values[: chance.randint(1, len(values))])
 
     def key_of(spec: TableSpec, pick) -> dict:
-        pools = [["mug", "Mug", "bowl"], _DESCRIPTIONS, list(map(Decimal, _PRICES))] if spec is PRODUCT else [_NAMES, _EMAILS]
+        pools = [_GOODS, _DESCRIPTIONS, list(map(Decimal, _PRICES))] if spec is PRODUCT else [_NAMES, _EMAILS]
         return {name: pick(pool) for name, pool in zip(spec.key, pools, strict=True)}
 
     def attributes_of(spec: TableSpec, pick=maybe) -> dict:
@@ -148,20 +149,24 @@ def awkward_marketplace(seed: int, stored_orders: int = 1500) -> Tables:
         return {**row, "load_dttm": datetime.fromisoformat(chance.choice(_LOAD_TIMES))}
 
     sizes = {CUSTOMER: 120, CRAFTSMAN: 30, PRODUCT: 60}
-    keys = {spec: [key_of(spec, chance.choice), *(key_of(spec, maybe) for _ in range(2 * size))] for spec, size in sizes.items()}
+    keys = {
+        spec: [key_of(spec, chance.choice), *(key_of(spec, maybe) for _ in range(2 * size))]
+        for spec, size in sizes.items()
+    }
     ids = {spec: chance.sample([*range(1, 200), *range(2**33, 2**33 + 200)], size + 2) for spec, size in sizes.items()}
     tables = {
         spec: [
-            stamped({spec.id_column: ids[spec][at], **keys[spec][at], **attributes_of(spec, maybe if at else chance.choice)})
-            for at in range(size + 2)
+            stamped({spec.id_column: row_id, **keys[spec][at], **attributes_of(spec, maybe if at else chance.choice)})
+            for at, row_id in enumerate(ids[spec])
             if at not in (5, 9)
         ]
-        for spec, size in sizes.items()
+        for spec in sizes
     }
-    tables[FACT] = [
-        stamped({"order_id": 2**32 + 3 * at, **progress(), **{spec.id_column: mostly_first(ids[spec]) for spec in DIMENSIONS}})
-        for at in range(stored_orders)
-    ]
+
+    def references() -> dict:
+        return {spec.id_column: mostly_first(ids[spec]) for spec in DIMENSIONS}
+
+    tables[FACT] = [stamped({"order_id": 2**32 + 3 * at, **progress(), **references()}) for at in range(stored_orders)]
 
     def extract_row(pick_id) -> dict:
         row = {"order_id": chance.randint(1, 150), **progress()}
@@ -173,6 +178,7 @@ def awkward_marketplace(seed: int, stored_orders: int = 1500) -> Tables:
         orders = [extract_row(lambda: maybe([mostly_first(range(1, 10))])) for _ in range(200)]
         tables[system.orders] = orders + orders[:30] + [{**row, **progress()} for row in orders[30:60]]
         for lookup in system.lookups:
-            rows = [extract_row(lambda: chance.randint(1, 7)) for _ in range(8 ** len(lookup.on))] + [extract_row(lambda: 1)]
+            rows = [extract_row(lambda: chance.randint(1, 7)) for _ in range(8 ** len(lookup.on))]
+            rows.append(extract_row(lambda: 1))
             tables[lookup.table] = rows + rows[:3]
     return tables

@@ -20,7 +20,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, order and types, and the same rows in any order. Only doubles may differ slightly."""
     actual, expected = result.toArrow(), pa.table(connect(data_dir).sql(sql))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
 
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]

@@ -6,15 +6,17 @@ import pytest
 from stallbook.session import build_session, settings
 from tests.builders import awkward_marketplace, write_tables
 
+# The tests run thousands of tiny stages, none of which lasts long enough to repay the optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            # The tests run thousands of tiny stages, which small pages and the quick compiler alone serve best.
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -33,6 +35,13 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep even tiny shuffles spread over all their tasks, as large ones would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 27,000 stored orders."""

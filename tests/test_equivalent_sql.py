@@ -50,6 +50,7 @@ EQUIVALENT_SQL = {
     mart_trials.refresh_reports: plans_sql.REFRESH_REPORTS,
     mart_trials.inserted_months: plans_sql.INSERTED_MONTHS,
     mart_trials.updated_months: plans_sql.UPDATED_MONTHS,
+    mart_trials.drift_since_mark: plans_sql.DRIFT_SINCE_MARK,
     mart_trials.backfilled_mart: plans_sql.BACKFILLED_MART,
     mart_trials.mart_after_one_night: plans_sql.MART_AFTER_ONE_NIGHT,
     profile.external_site_profile: quality_sql.EXTERNAL_SITE_PROFILE,
@@ -61,9 +62,12 @@ EQUIVALENT_SQL = {
     stored.incomplete_customer_months: quality_sql.INCOMPLETE_CUSTOMER_MONTHS,
     stored.repeated_keys: quality_sql.REPEATED_KEYS,
     stored.order_audit: quality_sql.ORDER_AUDIT,
+    stored.order_accounting: quality_sql.ORDER_ACCOUNTING,
+    stored.load_lateness: quality_sql.LOAD_LATENESS,
     crosswalk.customer_crosswalk: identity_sql.CUSTOMER_CROSSWALK,
     clusters.customer_clusters: identity_sql.CUSTOMER_CLUSTERS,
     favourites.category_profile: analytics_sql.CATEGORY_PROFILE,
+    favourites.craftsman_profile: analytics_sql.CRAFTSMAN_PROFILE,
     favourites.favourite_craftsmen: analytics_sql.FAVOURITE_CRAFTSMEN,
     favourites.mixed_grain_audit: analytics_sql.MIXED_GRAIN_AUDIT,
     favourites.favourite_craftsman_offers: analytics_sql.FAVOURITE_CRAFTSMAN_OFFERS,
