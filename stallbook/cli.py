@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -63,6 +64,8 @@ def reports() -> dict[str, Report]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print what it did as one line of JSON."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("stallbook").setLevel(logging.INFO)
     print(json.dumps(options.run(build_session(), options), default=str))
 
 
@@ -125,7 +128,7 @@ def _folders(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Run a streaming job on the files that arrive in an inbox."""
-    feeds = Feeds(spark, options.input, options.output, options.files_per_batch, options.interval)
+    feeds = Feeds(spark, options.input, options.output, options.files_per_batch, options.interval, options.partitions)
     queries = options.job(feeds, *(getattr(options, name) for name in options.folders))
     await_all(queries)
     return {"batches": max(len(query.recentProgress) for query in queries)}
@@ -195,7 +198,8 @@ def _command(
 def _stream_command(jobs: Any, name: str, job: Callable, *folders: str) -> argparse.ArgumentParser:
     command = _command(jobs, name, _stream, job, input="the feeds, one folder per table", output="the job's tables")
     command.set_defaults(job=job, folders=folders)
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=int, help="the most files of a table that one batch takes")
+    command.add_argument("--partitions", type=int, help="tasks that share the job's state; fixed at its first start")
     command.add_argument("--interval", help="such as '5 minutes'; without it the job stops once it has caught up")
     return command
 

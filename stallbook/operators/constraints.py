@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.rows import all_present
+from stallbook.model import ConstraintError
 from stallbook.operators.joins import sized, spread_join
 
 
-class ConstraintError(Exception):
-    """A table breaks one of its declared constraints."""
-
-
 def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise ``ConstraintError`` if two rows share the key. As in SQL, keys holding a null never clash."""
     repeated = rows.where(all_present(key)).groupBy(*key).count().where("count > 1").count()

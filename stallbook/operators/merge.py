@@ -1,4 +1,4 @@
-"""MERGE for plain Parquet, in two steps: work out the changes, then rewrite the parts they fall in.
+"""MERGE for plain Parquet, in two steps: work out the changes, then write the parts they fall in.
 
 A change is a row of the table as it should be, with two more columns: ``action``, and ``previous``, a struct
 of the stored values that it replaces (null for an insert). A change with the action ``KEEP`` alters nothing;
@@ -23,6 +23,9 @@ from stallbook.storage.table import Table, parts_holding
 INSERT, UPDATE, DELETE = ACTIONS = ("insert", "update", "delete")
 KEEP = "keep"
 
+# A part that has been appended to this often is rewritten, which packs its small files.
+MAX_FOLDERS_PER_PART = 8
+
 
 def plan_upsert(
     stored: DataFrame, incoming: DataFrame, spec: TableSpec, run_time: datetime, only_changed: bool
@@ -65,7 +68,7 @@ class Merge:
     inserted: int
     updated: int
     deleted: int
-    parts: list[str]
+    outdated_parts: list[str]
     last_old_id: int
     last_id: int
 
@@ -78,9 +81,8 @@ class Merge:
         """
         spec, action, last_old_id = table.spec, F.col("action"), table.last_id()
         counts = {name: F.count_if(action == name) for name in ACTIONS}
-        changes, last_id, seen = stage_numbered(
-            changes, "_new_id", last_old_id, parts=parts_holding(spec, action != KEEP), **counts
-        )
+        outdated = parts_holding(spec, action.isin(UPDATE, DELETE))
+        changes, last_id, seen = stage_numbered(changes, "_new_id", last_old_id, parts=outdated, **counts)
         changes = changes.withColumn(spec.id_column, F.coalesce(spec.id_column, "_new_id")).drop("_new_id")
         if not seen[INSERT]:
             last_id = last_old_id
@@ -89,15 +91,24 @@ class Merge:
             changes, last_id = changes.where(action != INSERT).unionByName(inserts), last_old_id + seen[INSERT]
         return cls(table, changes, seen[INSERT], seen[UPDATE], seen[DELETE], seen["parts"], last_old_id, last_id)
 
+    @property
+    def alters_table(self) -> bool:
+        return any(self.counts().values())
+
     def publish(self) -> Merge:
-        """Rewrite the parts that hold a change. Without any, a table that has been published stays untouched."""
-        spec = self.table.spec
-        if self.parts or not self.table.version:
-            kept = self.table.read(self.parts)
-            if self.updated or self.deleted:
+        """Rewrite the parts with an updated or deleted row, and append the inserts to the others.
+
+        A table that has been published before stays untouched if nothing changes.
+        """
+        table, spec = self.table, self.table.spec
+        if self.alters_table or not table.version:
+            crumbled = [name for name, folders in table.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
+            rewritten = {*self.outdated_parts, *crumbled}
+            kept = table.read(rewritten)
+            if self.outdated_parts:
                 kept = kept.join(sized(self.rows(UPDATE, DELETE).select(spec.id_column)), spec.id_column, "left_anti")
             written = self.rows(INSERT, UPDATE).select(*spec.columns)
-            self.table.replace_parts(self.parts, kept.unionByName(written), self.last_id)
+            table.replace_parts(rewritten, kept.unionByName(written), self.last_id)
         return self
 
     def rows(self, *actions: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The nightly job, from raw extracts to the customer mart."""
 
+import logging
 from datetime import datetime
 from typing import Any
 
@@ -9,6 +10,8 @@ from stallbook.marts.refresh import CustomerMart
 from stallbook.storage.scratch import scratch_scope
 from stallbook.warehouse.load import Load, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def run_nightly(
     spark: SparkSession,
@@ -22,7 +25,7 @@ def run_nightly(
     """Load the extracts in ``input_dir`` into the warehouse in ``output_dir``, then refresh its mart.
 
     The mart is refreshed only after the load has succeeded, and its mark is logged last. After a failure,
-    call this again with the same arguments. Returns the counts and marks of the run.
+    call this again with the same arguments. Logs and returns the counts and marks of the run.
 
     Args:
         run_time: The load time of every row written. It must lie after the mart's mark.
@@ -37,4 +40,6 @@ def run_nightly(
         loaded = Load(warehouse, run_time, only_changed).run(input_dir).counts()
     with scratch_scope():
         refreshed = mart.refresh(warehouse.star()).counts()
-    return {"run_time": run_time, "load": loaded, "refresh": refreshed}
+    report = {"run_time": run_time, "load": loaded, "refresh": refreshed}
+    _log.info("nightly run finished: %s", report)
+    return report

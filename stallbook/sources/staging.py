@@ -41,7 +41,7 @@ def validate_sources(spark: SparkSession, data_dir: str, output_dir: str | None
     quarantine = Table(spark, folder, QUARANTINE)
     side_by_side(
         spark,
-        lambda: quarantine.put("validation", rejected(rows)),
+        lambda: quarantine.put(rejected(rows), "validation"),
         lambda: Table(spark, folder, ACCEPTED).overwrite(accepted(rows)),
     )
     return quarantine.read(["validation"])

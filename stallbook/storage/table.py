@@ -6,7 +6,8 @@ over by name. Nothing is changed or deleted in place, so a job can read the tabl
 """
 
 import json
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.model import TableSpec
-from stallbook.operators.constraints import ConstraintError
+from stallbook.model import ConstraintError, TableSpec
 from stallbook.storage.files import Location
 
+_log = logging.getLogger(__name__)
+
 _PART = "part"
 _WHOLE = "all"
 _PACKED = "packed-up-to-"
@@ -63,8 +65,8 @@ class Table:
         return self._state.get("version", 0)
 
     @property
-    def parts(self) -> dict[str, str]:
-        """The folder of each part, relative to the table."""
+    def parts(self) -> dict[str, list[str]]:
+        """The folders of each part, relative to the table."""
         return self._state.get("parts", {})
 
     @property
@@ -77,15 +79,18 @@ class Table:
         return self._state["primary_key"]
 
     def last_id(self) -> int:
-        """The greatest id ever given, even to a row that has since been deleted; 0 if there was none."""
+        """An id that none ever given exceeds, even that of a row since deleted; 0 if there was none."""
         recorded = self._state.get("last_id")
         if recorded is not None:
             return recorded
+        if not self.version and not self._seed_dir:
+            return 0
         return self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders of plain Parquet that hold the published table, or some of its parts."""
-        return [f"{self._root}/{path}" for name, path in self.parts.items() if parts is None or name in parts]
+        chosen = (paths for name, paths in self.parts.items() if parts is None or name in parts)
+        return [f"{self._root}/{path}" for paths in chosen for path in paths]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With ``parts``, folders of other parts are not opened; a seed is always read whole."""
@@ -98,23 +103,19 @@ class Table:
 
     def overwrite(self, rows: DataFrame, last_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._write(rows), last_id)
+        self.replace_parts(self.parts, rows, last_id)
 
     def reset(self) -> None:
         """Make the table empty and start its ids again."""
         self.overwrite(no_rows(self.spark, self.spec), last_id=0)
 
     def replace_parts(self, parts: Collection[str], rows: DataFrame, last_id: int | None = None) -> None:
-        """Put ``rows`` in the place of what ``read(parts)`` shows, and keep the other parts' files."""
-        kept = {name: path for name, path in self.parts.items() if name not in parts}
-        written = self._write(rows)
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"{self.spec.name}: rows belong to parts that are not being replaced: {strays}")
-        self._publish(kept | written, last_id)
-
-    def put(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of what ``read(parts)`` shows. Rows of other parts are added to those."""
+        self._publish(parts, self._write(rows), last_id)
+
+    def put(self, rows: DataFrame, name: str) -> None:
         """Add ``rows`` to an unpartitioned table as the part ``name``. Repeating a name replaces its rows."""
-        self._publish(self.parts | {name: self._write(rows)[_WHOLE]})
+        self._publish([name], {name: self._write(rows)[_WHOLE]})
 
     def add_batch(self, rows: DataFrame, name: str, pack_every: int = 100) -> None:
         """``put`` for a stream, of which only the latest batch can come again.
@@ -123,21 +124,19 @@ class Table:
         """
         loose = [part for part in self.parts if part != name and not part.startswith(_PACKED)]
         if len(loose) >= pack_every:
-            kept = {part: path for part, path in self.parts.items() if part not in loose}
-            self._publish(kept | {_PACKED + max(loose): self._write(self.read(loose).hint("rebalance"))[_WHOLE]})
-        self.put(name, rows)
+            self._publish(loose, {_PACKED + max(loose): self._write(self.read(loose).hint("rebalance"))[_WHOLE]})
+        self.put(rows, name)
 
     def before_batch(self, name: str) -> DataFrame:
         """The rows of all earlier batches, without what a failed attempt at this one has left."""
         return self.read(self.parts.keys() - {name})
 
     def superseded(self) -> list[str]:
-        """Folders that the current version doesn't use. They can go once no job that opened them is running."""
-        live = set(self.parts.values())
+        """Folders that the current version doesn't use. They can go while no job is using the table."""
+        live = {path for paths in self.parts.values() for path in paths}
         in_use = {path.split("/")[1] for path in live}
-        data = Location(self.spark, f"{self._root}/data")
         unused = []
-        for write in data.names():
+        for write in Location(self.spark, f"{self._root}/data").names():
             folders = self._part_folders(f"data/{write}").values() if write in in_use else [f"data/{write}"]
             unused += [f"{self._root}/{path}" for path in folders if path not in live]
         return unused
@@ -164,15 +163,17 @@ class Table:
         names = Location(self.spark, f"{self._root}/{folder}").names()
         return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
-    def _publish(self, parts: dict[str, str], last_id: int | None = None) -> None:
+    def _publish(self, replaced: Collection[str], written: Mapping[str, str], last_id: int | None = None) -> None:
+        parts = {name: paths for name, paths in self.parts.items() if name not in replaced}
         state = {
             "version": self.version + 1,
             "schema": self.spec.schema.jsonValue(),
             "primary_key": self.spec.id_column,
             "last_id": last_id,
-            "parts": parts,
+            "parts": parts | {name: [*parts.get(name, []), path] for name, path in written.items()},
         }
         draft = self._versions / f"{uuid4().hex}.draft"
         draft.write_text(json.dumps(state))
         draft.move_to(self._versions / f"{state['version']:010d}.json")
         self._state = state
+        _log.info("published version %d of %s, with %d parts written", self.version, self._root, len(written))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.rows import fingerprint
 from stallbook.model import TableSpec
-from stallbook.session import settings
+from stallbook.session import settings, shuffle_partitions
 from stallbook.storage.scratch import scratch_scope, stage
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -33,6 +33,8 @@ class Feeds:
         output_dir: Holds the job's tables and its checkpoints.
         files_per_batch: The most files of a table that one batch takes; ``None`` for all that are waiting.
         interval: How often to look for files, such as ``"5 minutes"``; ``None`` stops once caught up.
+        state_partitions: How many tasks share the job's state; ``None`` for the session's shuffle partitions.
+            It is fixed when the job first starts, and each one costs a store of its own in every batch.
     """
 
     spark: SparkSession
@@ -40,6 +42,7 @@ class Feeds:
     output_dir: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The table's files as a stream with its fixed schema."""
@@ -65,7 +68,8 @@ class Feeds:
 
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        with settings(self.spark, _STATE_SETTINGS):
+        partitions = self.state_partitions or shuffle_partitions(self.spark)
+        with settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.foreachBatch(write_batch).start()
 
 

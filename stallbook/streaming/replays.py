@@ -6,6 +6,7 @@ older states come late. The job is stopped before the last delivery and resumed
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from stallbook.functions.dates import instant
 from stallbook.marts.customer import MART
 from stallbook.model import EXT_ORDERS, FACT, LOAD_TIME, ORDER_KEY, SRC1_ORDERS, SRC2_ORDERS, SRC2_PRODUCTS, TableSpec
 from stallbook.plans.load_trials import described_orders, prior_id, trial_warehouse
+from stallbook.session import shuffle_partitions
 from stallbook.storage.files import Location
 from stallbook.storage.scratch import scratch_folder
 from stallbook.storage.table import Table, read_parquet
@@ -36,14 +38,16 @@ def replay(spark: SparkSession, data_dir: str, job: Job, *tables: TableSpec, del
         dealt.write.partitionBy("delivery").parquet(str(waiting / spec.name))
         (inbox / spec.name).make_folder()
 
-    for numbers in (range(deliveries - 1), [deliveries - 1]):
-        largest = 1
-        for delivery in (f"{spec.name}/delivery={number}" for spec in tables for number in numbers):
-            if files := [name for name in (waiting / delivery).names() if name.endswith(".parquet")]:
-                (waiting / delivery).move_to(inbox / delivery)
-                largest = max(largest, len(files))
-        await_all(job(Feeds(spark, str(inbox), str(folder / "output"), files_per_batch=largest)))
-    return str(folder / "output")
+    batches = [[f"{spec.name}/delivery={number}" for spec in tables] for number in range(deliveries)]
+    files = {delivery: _count_files(waiting / delivery) for delivery in chain(*batches)}
+    # The whole input is known, so small tables need not pay for as much state as the session is sized for.
+    partitions = min(shuffle_partitions(spark), max(sum(files.values()), spark.sparkContext.defaultParallelism))
+    feeds = Feeds(spark, str(inbox), str(folder / "output"), max(1, *files.values()), state_partitions=partitions)
+    for arriving in (batches[:-1], batches[-1:]):
+        for delivery in filter(files.get, chain(*arriving)):
+            (waiting / delivery).move_to(inbox / delivery)
+        await_all(job(feeds))
+    return feeds.output_dir
 
 
 def replay_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +91,7 @@ def replay_loyalty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order facts through the load monitor, and return its sliding weeks."""
     return Table(spark, replay(spark, data_dir, monitor_load_volume, FACT), LOAD_VOLUME).read()
+
+
+def _count_files(folder: Location) -> int:
+    return sum(name.endswith(".parquet") for name in folder.names())

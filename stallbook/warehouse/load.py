@@ -89,7 +89,7 @@ class Load:
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """File the source rows that lack part of an order key under this run, and return them."""
         table, run = Table(self.warehouse.spark, self.warehouse.folder, QUARANTINE), self.run_time.isoformat()
-        table.put(run, rejected(rows))
+        table.put(rejected(rows), run)
         return table.read([run])
 
     def merge_dimensions(self, rows: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Merge]:

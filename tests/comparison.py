@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 
@@ -29,7 +29,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name in inexact:
-            assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9), name
+            assert actual[name].is_null().equals(expected[name].is_null()), name
+            np.testing.assert_allclose(actual[name].drop_null(), expected[name].drop_null(), rtol=1e-9, err_msg=name)
         elif not actual[name].equals(expected[name]):
             differing = ((a, b) for a, b in zip(actual.to_pylist(), expected.to_pylist(), strict=True) if a != b)
             got, wanted = next(differing)

@@ -3,9 +3,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from stallbook.model import CUSTOMER, FACT, PRODUCT, SRC1_ORDERS
-from stallbook.operators.constraints import ConstraintError
+from stallbook.model import CUSTOMER, FACT, PRODUCT, SRC1_ORDERS, ConstraintError
+from stallbook.operators.merge import INSERT, MAX_FOLDERS_PER_PART, Merge
+from stallbook.storage.table import Table, read_parquet
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.repair import remove_double_inserts
 from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
@@ -62,6 +64,17 @@ def test_only_changed_rows_are_stamped_and_only_their_months_rewritten(prepare,
     assert warehouse.tables[CUSTOMER].version == 1
 
 
+def test_new_orders_are_appended_until_their_month_has_many_folders(spark, tmp_path):
+    fact, folders = Table(spark, str(tmp_path / "out"), FACT), []
+    for number in range(1, MAX_FOLDERS_PER_PART + 2):
+        incoming = read_parquet(spark, write_tables(tmp_path / str(number), {FACT: [order(None)]}), FACT)
+        Merge.prepare(fact, incoming.withColumn("action", F.lit(INSERT))).publish()
+        folders.append(fact.folders())
+    assert [len(paths) for paths in folders] == [*range(1, MAX_FOLDERS_PER_PART + 1), 1]
+    assert folders[0][0] == folders[-2][0]
+    assert rows_of(fact.read().select("order_id")) == [(number,) for number in range(1, MAX_FOLDERS_PER_PART + 2)]
+
+
 def test_repair_is_done_once_and_a_removed_id_is_not_given_again(prepare):
     stored = warehouse_of([order(1), order(2, "2024-01-11", customer_id=9)], customer(1, customer_id=9))
     warehouse, data_dir = prepare(stored, [source_row(1, customer_id=5)])
@@ -70,7 +83,7 @@ def test_repair_is_done_once_and_a_removed_id_is_not_given_again(prepare):
 
     assert remove_double_inserts(warehouse)[CUSTOMER].deleted == 1
     warehouse.check_keys()
-    assert not any(merge.parts for merge in remove_double_inserts(warehouse).values())
+    assert not any(merge.alters_table for merge in remove_double_inserts(warehouse).values())
 
     Load(warehouse, TONIGHT).run(data_dir)
     assert rows_of(warehouse.star()[FACT].select("customer_id")) == [(1,), (1,), (10,)]

@@ -98,7 +98,7 @@ def test_a_backfill_keeps_other_months_and_the_mark(mart, star_of):
     assert mart.rebuild_periods(repriced, "2024-02", "2024-02").updated == 1
     assert rows_of(mart.read().select("report_period", "customer_money")) == [("2024-01", 100), ("2024-02", 7)]
     assert (mart.mark(), mart.rejects.read().count()) == (FIRST_LOAD, 1)
-    assert not mart.rebuild_periods(repriced, "2024-02", "2024-02").parts
+    assert not mart.rebuild_periods(repriced, "2024-02", "2024-02").alters_table
     with pytest.raises(ValueError, match="lies before"):
         mart.rebuild_periods(repriced, "2024-03", "2024-02")
 

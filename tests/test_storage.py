@@ -2,8 +2,8 @@
 
 import pytest
 
-from stallbook.model import BIGINT, TableSpec
-from stallbook.operators.constraints import ConstraintError, require_unique
+from stallbook.model import BIGINT, ConstraintError, TableSpec
+from stallbook.operators.constraints import require_unique
 from stallbook.session import settings
 from stallbook.storage.scratch import scratch_scope, stage
 from stallbook.storage.table import Table
@@ -40,8 +40,10 @@ def test_replacing_parts_keeps_other_files_and_earlier_readers(spark, tmp_path):
     assert ids(before) == list(range(8, 22))
     assert table.folders(["0"]) == untouched
     assert table.superseded() == replaced
-    with pytest.raises(ValueError, match="not being replaced"):
-        table.replace_parts(["1"], spark.range(1))
+
+    table.replace_parts(["1"], spark.range(1))
+    assert ids(Table(spark, tmp_path, BY_TENS).read()) == [0, 8, 9]
+    assert table.folders(["0"])[:1] == untouched
 
 
 def test_a_batch_that_comes_again_replaces_itself_also_after_packing(spark, tmp_path):
