@@ -48,6 +48,11 @@ def fingerprint(columns: Iterable[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
+def file_position() -> Column:
+    """A hash of where a row lies in its Parquet file. It tells exact copies apart, the same way on every retry."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def only(kept: Iterable[str], among: Iterable[str]) -> list[Column]:
     """The columns ``among``, with all but ``kept`` blanked, so that keys of several kinds share one shape."""
     wanted = set(kept)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, period
 from stallbook.functions.measures import total_money
-from stallbook.functions.rows import all_present, only
+from stallbook.functions.rows import all_present, file_position, only
 from stallbook.model import BIGINT, DAY, DIMENSIONS, FACT, ORDER_KEY, PRICE, PRODUCT, TableSpec
 from stallbook.operators.joins import flag_dangling, spread_join, union_all
 from stallbook.operators.winners import greatest_per_key
@@ -135,10 +135,11 @@ def reconcile_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orphans_of(spark: SparkSession, data_dir: str, system: System) -> DataFrame:
-    rows = orders = read_parquet(spark, data_dir, system.orders)
+    orders = read_parquet(spark, data_dir, system.orders)
+    rows = orders.withColumn("_position", file_position())
     for lookup in system.lookups:
         known = read_parquet(spark, data_dir, lookup.table).select(*lookup.on).distinct()
-        rows = flag_dangling(rows, known, f"no_{lookup.subject}", by=["order_id"], keys_from=orders)
+        rows = flag_dangling(rows, known, f"no_{lookup.subject}", by=["_position"], keys_from=orders)
     return rows.select(
         F.lit(system.name).alias("source_system"),
         "order_id",

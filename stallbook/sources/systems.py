@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import model
+from stallbook.functions.rows import file_position
 from stallbook.model import SOURCE_ROWS, TableSpec
 from stallbook.operators.joins import spread_join, union_all
 from stallbook.storage.table import read_parquet
@@ -39,11 +40,16 @@ class System:
         Repeated lookup rows repeat their orders. Callers that ignore repeats anyway should pass
         ``keep_repeats=False``, which removes them before they can multiply.
         """
-        rows = orders = read_parquet(spark, data_dir, self.orders)
+        orders = read_parquet(spark, data_dir, self.orders)
+        return self.complete(orders, data_dir, keep_repeats=keep_repeats, keys_like=orders)
+
+    def complete(self, orders: DataFrame, data_dir: str, *, keep_repeats: bool, keys_like: DataFrame) -> DataFrame:
+        """``rows`` for a given scan or file stream of orders. ``keys_like`` is where to look for hot ids."""
+        rows = orders.withColumn("_position", file_position())
         for lookup in self.lookups:
-            found = read_parquet(spark, data_dir, lookup.table)
+            found = read_parquet(orders.sparkSession, data_dir, lookup.table)
             found = found if keep_repeats else found.distinct()
-            rows = spread_join(rows, found, lookup.on, by=["order_id"], keys_like=orders)
+            rows = spread_join(rows, found, lookup.on, by=["_position"], keys_like=keys_like)
         return rows.select(*SOURCE_ROWS.columns)
 
 

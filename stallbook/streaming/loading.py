@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.rows import all_present, only
 from stallbook.marts.refresh import CustomerMart
-from stallbook.model import DIMENSIONS, EXT_CUSTOMERS, EXT_ORDERS, FACT, ORDER_KEY, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import spread_join
+from stallbook.model import DIMENSIONS, FACT, ORDER_KEY, WAREHOUSE_TABLES, TableSpec
 from stallbook.session import side_by_side
 from stallbook.sources.staging import QUARANTINE, rejected
-from stallbook.storage.table import Table, read_parquet
+from stallbook.sources.systems import EXTERNAL
+from stallbook.storage.table import Table
 from stallbook.streaming.feeds import Feeds, first_arrivals
 from stallbook.warehouse.keys import precedence
 from stallbook.warehouse.load import Load, Warehouse, resolve
@@ -48,10 +48,8 @@ def load_external_orders(
     spark = feeds.spark
     warehouse = Warehouse(spark, feeds.output_dir, seed_dir)
     quarantine = Table(spark, feeds.output_dir, EXTERNAL_QUARANTINE)
-    customers = read_parquet(spark, customers_dir, EXT_CUSTOMERS).distinct()
-    rows = spread_join(
-        feeds.stream(EXT_ORDERS), customers, ["customer_id"], by=["order_id"], keys_like=feeds.delivered(EXT_ORDERS)
-    )
+    orders, delivered = feeds.stream(EXTERNAL.orders), feeds.delivered(EXTERNAL.orders)
+    rows = EXTERNAL.complete(orders, customers_dir, keep_repeats=False, keys_like=delivered)
     claims = rows.select(F.inline(F.array(*map(_claim, WAREHOUSE_TABLES)))).where("whole_key")
     winners = claims.groupBy("table_name", "key").agg(F.max("values").alias("values"))
 
