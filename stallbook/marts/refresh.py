@@ -18,7 +18,7 @@ from stallbook.operators.constraints import require_unique
 from stallbook.operators.joins import union_all
 from stallbook.operators.merge import ACTIONS, KEEP, UPDATE, Merge, plan_sync
 from stallbook.session import side_by_side
-from stallbook.storage.scratch import scratch_folder, stage, stage_and_measure
+from stallbook.storage.scratch import scratch_folder, scratch_scope, stage, stage_and_measure
 from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
 
@@ -122,7 +122,9 @@ class CustomerMart:
         if seen["latest"] is None or seen["latest"] <= mark:
             return Refreshed(mark, mark, delta, None)
         merge = self._sync(customer_months(star, history), _Scope(customers), actions)
-        return Refreshed(mark, seen["latest"], delta, merge)
+        # The mark stops short of an unfinished load, so that the rest of its rows are still newer when they come.
+        reached = min(seen["latest"], star.complete_until or datetime.max)
+        return Refreshed(mark, max(mark, reached), delta, merge)
 
     def recompute(self, star: Star, orders: DataFrame) -> Merge:
         """Recompute all months of the customers who placed ``orders``. The mark stays."""
@@ -176,7 +178,8 @@ class CustomerMart:
 def build_customer_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer mart from the whole warehouse, write it with its rejected rows apart, and return it."""
     mart = CustomerMart(spark, output_dir or scratch_folder(spark))
-    mart.rebuild(Star.read(spark, data_dir))
+    with scratch_scope():
+        mart.rebuild(Star.read(spark, data_dir))
     return mart.read()
 
 

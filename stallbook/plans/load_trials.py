@@ -13,24 +13,14 @@ from pyspark.sql import functions as F
 from stallbook import defaults
 from stallbook.functions.dates import instant
 from stallbook.functions.rows import all_present, columns_differing_from
-from stallbook.model import (
-    CRAFTSMAN,
-    CUSTOMER,
-    DIMENSIONS,
-    FACT,
-    LOAD_TIME,
-    ORDER_KEY,
-    PRODUCT,
-    WAREHOUSE_TABLES,
-    TableSpec,
-)
+from stallbook.model import CRAFTSMAN, CUSTOMER, FACT, LOAD_TIME, ORDER_KEY, PRODUCT, WAREHOUSE_TABLES, TableSpec
 from stallbook.operators.joins import spread_join, union_all
 from stallbook.operators.merge import INSERT, KEEP, UPDATE, Merge
 from stallbook.operators.numbering import number_in_order
 from stallbook.session import side_by_side
 from stallbook.sources.staging import stage_sources
 from stallbook.sources.systems import EXTERNAL, rows_by_system
-from stallbook.storage.scratch import scratch_folder, stage
+from stallbook.storage.scratch import scratch_folder, scratch_scope, stage
 from stallbook.warehouse.facts import stage_facts
 from stallbook.warehouse.keys import DIMENSION_IDS
 from stallbook.warehouse.load import Load, Warehouse
@@ -62,16 +52,18 @@ def prior_id(spec: TableSpec, last_old_id: int) -> Column:
 def full_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Load all four systems into the stored warehouse, and return every order with its dimensions' values."""
     warehouse = trial_warehouse(spark, data_dir)
-    fact = Load(warehouse, run_time).run(data_dir).merges[FACT]
+    with scratch_scope():
+        last_old_id = Load(warehouse, run_time).run(data_dir).merges[FACT].last_old_id
     return described_orders(warehouse.star()).select(
-        "order_id", prior_id(FACT, fact.last_old_id), *ORDER_KEY, *_ATTRIBUTES, LOAD_TIME
+        "order_id", prior_id(FACT, last_old_id), *ORDER_KEY, *_ATTRIBUTES, LOAD_TIME
     )
 
 
 def first_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Fill an empty warehouse from the four systems, check its keys, and return every order with its ids."""
     warehouse = Warehouse(spark, scratch_folder(spark))
-    Load(warehouse, run_time).run(data_dir)
+    with scratch_scope():
+        Load(warehouse, run_time).run(data_dir)
     warehouse.check_keys()
     return described_orders(warehouse.star()).select(
         "order_id", "customer_id", "craftsman_id", "product_id", *ORDER_KEY, *_ATTRIBUTES, LOAD_TIME
@@ -90,17 +82,17 @@ def interrupted_load(
     """
     stopped = trial_warehouse(spark, data_dir)
     before = stopped.star()
-    rows = stage_sources(spark, data_dir, stopped.folder)
-    Load(stopped, run_time).merge_dimensions(dict.fromkeys(DIMENSIONS, rows))
+    with scratch_scope():
+        Load(stopped, run_time).merge_dimensions(stage_sources(spark, data_dir, stopped.folder))
 
     def reopen() -> Warehouse:
         return Warehouse(spark, stopped.folder, seed_dir=data_dir)
 
-    at_stop = reopen().star()
-    Load(reopen(), run_time).run(data_dir)
-    restarted = reopen().star()
-    Load(reopen(), rerun_time).run(data_dir)
-    states = (before, at_stop, restarted, reopen().star())
+    states = [before, reopen().star()]
+    for moment in (run_time, rerun_time):
+        with scratch_scope():
+            Load(reopen(), moment).run(data_dir)
+        states.append(reopen().star())
     return union_all(_recovery_counts(spec, [star[spec] for star in states], rerun_time) for spec in WAREHOUSE_TABLES)
 
 
@@ -181,8 +173,10 @@ def _dimension_upsert(spark: SparkSession, data_dir: str, spec: TableSpec, run_t
     load = Load(trial_warehouse(spark, data_dir), run_time)
     # One dimension needs few of the columns and ignores repeats, so the source rows aren't staged for it.
     rows = rows_by_system(spark, data_dir).drop("source_system")
-    merge, _ = side_by_side(spark, lambda: load.merge_dimension(rows, spec), lambda: load.quarantine(rows.distinct()))
-    return _with_outcome(merge)
+    merges, _ = side_by_side(
+        spark, lambda: load.merge_dimensions(rows, [spec]), lambda: load.quarantine(rows.distinct())
+    )
+    return _with_outcome(merges[spec])
 
 
 def _with_outcome(merge: Merge) -> DataFrame:

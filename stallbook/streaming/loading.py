@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.rows import all_present, only
 from stallbook.marts.refresh import CustomerMart
-from stallbook.model import DIMENSIONS, FACT, ORDER_KEY, WAREHOUSE_TABLES, TableSpec
+from stallbook.model import FACT, ORDER_KEY, WAREHOUSE_TABLES, TableSpec
 from stallbook.session import side_by_side
 from stallbook.sources.staging import QUARANTINE, rejected
 from stallbook.sources.systems import EXTERNAL
 from stallbook.storage.table import Table
 from stallbook.streaming.feeds import Feeds, first_arrivals
 from stallbook.warehouse.keys import precedence
-from stallbook.warehouse.load import Load, Warehouse, resolve
+from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.star import Star
 
 EXTERNAL_QUARANTINE = TableSpec("external_site_quarantine", QUARANTINE.types)
@@ -54,9 +54,7 @@ def load_external_orders(
     winners = claims.groupBy("table_name", "key").agg(F.max("values").alias("values"))
 
     def merge(batch: DataFrame, _: str) -> None:
-        load = Load(warehouse, clock())
-        dimensions = load.merge_dimensions({spec: _claimed(batch, spec) for spec in DIMENSIONS})
-        load.merge_orders(resolve(_claimed(batch, FACT), dimensions))
+        Load(warehouse, clock()).merge_all({spec: _claimed(batch, spec) for spec in WAREHOUSE_TABLES})
 
     return [
         feeds.start("external-load", winners, merge, mode="update"),

@@ -17,6 +17,7 @@ from stallbook.sources.systems import SYSTEMS, System
 from stallbook.storage.scratch import stage_and_measure
 from stallbook.storage.table import Table, parts_holding
 from stallbook.warehouse.keys import winning_rows, with_warehouse_ids
+from stallbook.warehouse.runs import record_finished_load
 from stallbook.warehouse.star import Star
 
 
@@ -81,10 +82,10 @@ class Load:
         """Load the systems' extracts in ``data_dir``."""
         spark = self.warehouse.spark
         rows = stage_sources(spark, data_dir, self.warehouse.folder, systems)
-        quarantined, dimensions = side_by_side(
-            spark, lambda: self.quarantine(rows), lambda: self.merge_dimensions(dict.fromkeys(DIMENSIONS, rows))
+        quarantined, merges = side_by_side(
+            spark, lambda: self.quarantine(rows), lambda: self.merge_all(dict.fromkeys(WAREHOUSE_TABLES, rows))
         )
-        return Loaded(rows, quarantined, {**dimensions, FACT: self.merge_orders(resolve(rows, dimensions))})
+        return Loaded(rows, quarantined, merges)
 
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """File the source rows that lack part of an order key under this run, and return them."""
@@ -92,27 +93,38 @@ class Load:
         table.put(rejected(rows), run)
         return table.read([run])
 
-    def merge_dimensions(self, rows: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Merge]:
-        """Merge into several dimensions at once, each from its own source rows."""
-        return for_each(self.warehouse.spark, rows, lambda spec: self.merge_dimension(rows[spec], spec))
+    def merge_all(self, rows: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Merge]:
+        """Merge into all four tables, each from its own source rows, and record the load as finished.
 
-    def merge_dimension(self, rows: DataFrame, spec: TableSpec) -> Merge:
-        """Merge source rows into one dimension. A row unfit for the fact still feeds the keys it has."""
+        The rows for the dimensions must mention every key that the rows for the fact do.
+        """
+        spark = self.warehouse.spark
+        merges = for_each(spark, DIMENSIONS, lambda spec: self._prepare_dimension(rows[spec], spec))
+        # A merge lists every row that the sources mention with its id, so the dimensions aren't read again.
+        resolved = with_warehouse_ids(accepted(rows[FACT]), {spec: merge.changes for spec, merge in merges.items()})
+        publishing = [merge.publish for merge in merges.values()]
+        orders, *_ = side_by_side(spark, lambda: self._prepare_orders(resolved), *publishing)
+        merges[FACT] = orders.publish()
+        record_finished_load(spark, self.warehouse.folder, self.run_time)
+        return merges
+
+    def merge_dimensions(self, rows: DataFrame, specs: Sequence[TableSpec] = DIMENSIONS) -> dict[TableSpec, Merge]:
+        """Only the first half of a load: merge source rows into the dimensions, or into some of them."""
+        return for_each(self.warehouse.spark, specs, lambda spec: self._prepare_dimension(rows, spec).publish())
+
+    def merge_orders(self, resolved: DataFrame) -> Merge:
+        """Only the second half of a load: merge orders that carry warehouse ids into the fact."""
+        return self._prepare_orders(resolved).publish()
+
+    def _prepare_dimension(self, rows: DataFrame, spec: TableSpec) -> Merge:
+        """A row unfit for the fact still feeds the dimensions whose keys it has."""
         table = self.warehouse.tables[spec]
         changes = plan_upsert(table.read(), winning_rows(rows, spec), spec, self.run_time, self.only_changed)
-        return Merge.prepare(table, changes, consecutive_ids=True).publish()
+        return Merge.prepare(table, changes, consecutive_ids=True)
 
-    def merge_orders(self, resolved: DataFrame) -> Merge:
-        """Merge orders that carry warehouse ids into the fact. Only their creation months are read."""
+    def _prepare_orders(self, resolved: DataFrame) -> Merge:
+        """Only the creation months of the incoming orders are read from the fact."""
         table = self.warehouse.tables[FACT]
         incoming, seen = stage_and_measure(winning_rows(resolved, FACT), months=parts_holding(FACT))
         changes = plan_upsert(table.read(seen["months"]), incoming, FACT, self.run_time, self.only_changed)
-        return Merge.prepare(table, changes).publish()
-
-
-def resolve(rows: DataFrame, dimensions: Mapping[TableSpec, Merge]) -> DataFrame:
-    """The source rows that are fit for the fact, with the ids that their keys have in the merged dimensions.
-
-    A merge lists every stored row that the sources mention, so the dimensions need not be read again.
-    """
-    return with_warehouse_ids(accepted(rows), {spec: merge.changes for spec, merge in dimensions.items()})
+        return Merge.prepare(table, changes)

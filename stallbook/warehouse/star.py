@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from stallbook.model import CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, WAREHOUSE_TAB
 from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all, without_dangling
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
+from stallbook.warehouse.runs import last_finished_load
 
 
 def load_time_of(spec: TableSpec) -> str:
@@ -23,14 +24,20 @@ def load_time_of(spec: TableSpec) -> str:
 
 @dataclass(frozen=True)
 class Star:
-    """The order fact and its three dimensions, as DataFrames: ``star[FACT]``, ``star[CUSTOMER]`` and so on."""
+    """The order fact and its three dimensions, as DataFrames: ``star[FACT]``, ``star[CUSTOMER]`` and so on.
+
+    Rows stamped later than ``complete_until``, if that is known, belong to a load that has not finished.
+    """
 
     tables: Mapping[TableSpec, DataFrame]
+    complete_until: datetime | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Star:
         """Open a folder that the load has written, or one that holds the four tables as plain Parquet."""
-        return cls({spec: read_table(spark, folder, spec) for spec in WAREHOUSE_TABLES})
+        # Asked first, so that the tables opened next hold at least that load.
+        complete_until = last_finished_load(spark, folder)
+        return cls({spec: read_table(spark, folder, spec) for spec in WAREHOUSE_TABLES}, complete_until)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         return self.tables[spec]
@@ -41,7 +48,7 @@ class Star:
 
     def with_fact(self, fact: DataFrame) -> Star:
         """The same dimensions around other orders."""
-        return Star({**self.tables, FACT: fact})
+        return replace(self, tables={**self.tables, FACT: fact})
 
     def where(self, condition: Column) -> Star:
         """Only the orders whose fact row meets the condition."""
@@ -114,7 +121,7 @@ class Star:
         return orders if all(fits_broadcast(self[spec]) for spec in DIMENSIONS) else stage(orders)
 
     def _loaded(self, visible: Column) -> Star:
-        return Star({spec: rows.where(visible) for spec, rows in self.tables.items()})
+        return replace(self, tables={spec: rows.where(visible) for spec, rows in self.tables.items()})
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

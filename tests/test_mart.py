@@ -8,10 +8,12 @@ import pytest
 
 from stallbook.marts.customer import MART
 from stallbook.marts.refresh import FIRST_MARK, CustomerMart
-from stallbook.model import SRC1_ORDERS
+from stallbook.model import FACT, SRC1_ORDERS
+from stallbook.operators.merge import Merge
 from stallbook.plans.mart_trials import reset_after_refresh
 from stallbook.plans.nightly import run_nightly
-from stallbook.warehouse.load import Load
+from stallbook.sources.systems import source_rows
+from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.star import Star
 from tests.builders import FIRST_LOAD, customer, order, product, source_row, warehouse_of, write_tables
 from tests.comparison import rows_of
@@ -115,11 +117,13 @@ def test_reset_leaves_empty_typed_tables(spark, awkward_dir):
 def test_a_night_whose_load_fails_leaves_the_mart_alone_and_can_be_repeated(spark, tmp_path, monkeypatch):
     extracts, output = write_tables(tmp_path / "in", {SRC1_ORDERS: [source_row(1)]}), str(tmp_path / "out")
 
-    def fail(*_):
-        raise OSError("storage is gone")
+    def fail_on_the_fact(merge, publish=Merge.publish):
+        if merge.table.spec is FACT:
+            raise OSError("storage is gone")
+        return publish(merge)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is gone"):
-        patch.setattr(Load, "merge_orders", fail)
+        patch.setattr(Merge, "publish", fail_on_the_fact)
         run_nightly(spark, extracts, output, LATER)
     assert CustomerMart(spark, output).mark() == FIRST_MARK
 
@@ -127,3 +131,15 @@ def test_a_night_whose_load_fails_leaves_the_mart_alone_and_can_be_repeated(spar
     assert (report["load"]["d_customer"]["inserted"], report["refresh"]["rows_inserted"]) == (0, 1)
     with pytest.raises(ValueError, match="would never see"):
         run_nightly(spark, extracts, output, LATER)
+
+
+def test_a_refresh_in_the_middle_of_a_load_does_not_skip_its_orders(spark, mart, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    Load(warehouse, LATER).run(write_tables(tmp_path / "first", {SRC1_ORDERS: [source_row(1)]}))
+    extracts = write_tables(tmp_path / "second", {SRC1_ORDERS: [source_row(2, "2024-02-02", customer_id=2)]})
+
+    Load(warehouse, LATEST).merge_dimensions(source_rows(spark, extracts))
+    assert mart.refresh(Star.read(spark, warehouse.folder)).new_mark == LATER
+    Load(warehouse, LATEST).run(extracts)
+    assert mart.refresh(Star.read(spark, warehouse.folder)).new_mark == LATEST
+    assert rows_of(mart.read().select("report_period")) == [("2024-01",), ("2024-02",)]
