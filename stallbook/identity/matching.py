@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stallbook.functions.rows import all_present
 from stallbook.functions.text import caseless, plain_words, typo_hashes
 from stallbook.model import CUSTOMER, EXT_CUSTOMERS, UNKNOWN_BIRTHDAY
-from stallbook.operators.joins import spread_join
-from stallbook.session import side_by_side
+from stallbook.operators.joins import HotKeys, fits_broadcast, spread_join
+from stallbook.session import shuffle_partitions, side_by_side
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import read_parquet
 from stallbook.warehouse.keys import ids_by_key
@@ -48,6 +48,9 @@ RULES = (
 
 _OFFERED = ("source_customer_id", *CUSTOMER.key)
 
+# Two independent 64-bit hashes, because billions of signatures would make one collide.
+_SIGNATURE = ("hash_1", "hash_2")
+
 
 def propose_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """For each distinct id, name and email among ``offered`` that matches, the best ``stored`` customer.
@@ -83,13 +86,14 @@ def _best_fits(offered: DataFrame, stored: DataFrame) -> DataFrame:
     unmatched, known = side_by_side(
         offered.sparkSession, lambda: stage(_traits(offered, *_OFFERED)), lambda: stage(_traits(stored, "customer_id"))
     )
-    asked = stage(_signatures(unmatched, *_OFFERED))
-    # Few customers are unmatched, so dropping the signatures that none of them has leaves little to group.
-    wanted = asked.select("signature").distinct()
-    answers = spread_join(_signatures(known, "customer_id"), wanted, ["signature"], "left_semi", by=["customer_id"])
-    holders = answers.groupBy("signature").agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high"))
-
-    fits = spread_join(asked, stage(holders), ["signature"], by=_OFFERED)
+    asked, answers = stage(_signatures(unmatched, *_OFFERED)), _signatures(known, "customer_id")
+    # Where few customers are unmatched, dropping the signatures that none of them has leaves little to group.
+    if fits_broadcast(wanted := asked.select("hash_1")):
+        answers = answers.join(wanted, "hash_1", "left_semi")
+    holders = answers.groupBy(*_SIGNATURE).agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high"))
+
+    # Spark's size estimate ignores how rows multiply into signatures, so it must not decide on a broadcast.
+    fits = HotKeys.find(asked, _SIGNATURE).join(asked, holders.hint("merge"), "inner", by=_OFFERED)
     lowest, highest = F.min(F.struct("rule", "low")), F.max(F.struct(-F.col("rule"), "high"))
     return fits.groupBy(*_OFFERED).agg(
         lowest["low"].alias("customer_id"),
@@ -99,30 +103,33 @@ def _best_fits(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _traits(customers: DataFrame, *kept: str) -> DataFrame:
-    return customers.select(
+    # Each row becomes dozens of signatures, so tasks sized by their input would be too few.
+    spread = customers.repartition(shuffle_partitions(customers.sparkSession), *kept)
+    traits = spread.select(
         *kept,
-        plain_words("customer_name").alias("name"),
-        plain_words("customer_address").alias("address"),
+        caseless(plain_words("customer_name")).alias("name"),
+        caseless(plain_words("customer_address")).alias("address"),
         caseless("customer_email").alias("email"),
         F.nullif("customer_birthday", F.lit(UNKNOWN_BIRTHDAY)).alias("birthday"),
     )
+    return traits.withColumn("given_name", F.substring_index("name", " ", 1))
 
 
 def _signatures(traits: DataFrame, *kept: str) -> DataFrame:
-    """One row per customer, ``rule`` (numbered from 1) and ``signature``; equal signatures mean a match."""
-    known = traits.withColumns({name: F.nullif(name, F.lit("")) for name in ("name", "address")})
-    known = known.withColumns({"given_name": F.substring_index("name", " ", 1), "similar_name": typo_hashes("name")})
-    per_rule = [_signatures_of(number, rule) for number, rule in enumerate(RULES, start=1)]
-    return known.select(*kept, F.inline(F.concat(*per_rule)))
+    """One row per customer, ``rule`` (numbered from 1) and signature; equal signatures mean a match."""
 
+    def signed(rows: DataFrame, with_typos: bool) -> DataFrame:
+        signatures = [
+            _signature(number, rule)
+            for number, rule in enumerate(RULES, start=1)
+            if ("similar_name" in rule.traits) == with_typos
+        ]
+        return rows.select(*kept, F.inline(F.array(*signatures))).where("rule is not null")
 
-def _signatures_of(number: int, rule: Rule) -> Column:
-    exact = [trait for trait in rule.traits if trait != "similar_name"]
+    variants = traits.withColumn("similar_name", F.explode(typo_hashes("name")))
+    return signed(traits, with_typos=False).unionByName(signed(variants, with_typos=True))
 
-    def signed(variant: Column) -> Column:
-        # Two independent 64-bit hashes, because billions of signatures would make one collide.
-        halves = [F.xxhash64(F.lit(half), F.lit(number), variant, *exact) for half in (0, 1)]
-        return F.struct(F.lit(number).alias("rule"), F.struct(*halves).alias("signature"))
 
-    variants = F.col("similar_name") if "similar_name" in rule.traits else F.array(F.lit(0))
-    return F.when(all_present(rule.traits), F.transform(variants, signed)).otherwise(F.array())
+def _signature(number: int, rule: Rule) -> Column:
+    hashes = [F.xxhash64(F.lit(name), F.lit(number), *rule.traits).alias(name) for name in _SIGNATURE]
+    return F.struct(F.when(all_present(rule.traits), number).alias("rule"), *hashes)

@@ -66,8 +66,8 @@ class _Scope:
     def outside(self, rows: DataFrame) -> DataFrame:
         if self.customers is not None:
             return rows.join(self.customers, "customer_id", "left_anti")
-        chosen = F.col("report_period").between(*self.periods) if self.periods else F.lit(True)
-        return rows.where(~chosen.eqNullSafe(True))
+        period = F.col("report_period")
+        return rows.where(period.isNull() | ~period.between(*self.periods)) if self.periods else rows.where("false")
 
 
 class CustomerMart:

@@ -4,7 +4,7 @@ Adaptive execution splits a skewed partition only when both sides come straight
 nothing downstream reuses the partitioning. A join to an aggregate, a join followed by a grouping on its
 key and a join inside a stateful stream all miss that, so hot keys are salted here explicitly.
 
-Nothing here forces a broadcast: a side is broadcast only if it is under the session's own threshold.
+A side is broadcast only if it is under the session's own threshold, and shuffled beyond it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast these rows by itself, going by its size estimate and its threshold."""
+    """Whether Spark's estimate of the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
@@ -103,8 +103,8 @@ def spread_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which any key may be hot.
 
-    A lookup under the session's broadcast threshold is left to Spark to broadcast. Beyond it both sides
-    are shuffled, with the rows of hot keys scattered over all tasks and their lookup rows repeated.
+    A lookup under the session's broadcast threshold is broadcast. Beyond it both sides are shuffled, with
+    the rows of hot keys scattered over all tasks and their lookup rows repeated.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -114,7 +114,8 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if fits_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
+        # The hint keeps Spark from broadcasting the rows instead, whose compressed size can look smaller.
+        return rows.join(F.broadcast(lookup), list(on), how)
     return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, lookup, how, by)
 
 

@@ -11,11 +11,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import spread_join
+from stallbook.operators.joins import sized, spread_join
 from stallbook.session import shuffle_partitions
 from stallbook.storage.scratch import stage
 
-# A basket that still proposes pairs is cut into strips of about this many items, one strip per task.
+# A basket that still proposes pairs is cut into strips of about this many items, one strip per task. Baskets
+# that fit one strip are cheaper to pair up than to look up, so all their buyers count as equally light.
 _STRIP_ITEMS = 64
 
 _PAIR = ("item_a", "item_b", "buyers_a", "buyers_b")
@@ -37,9 +38,10 @@ def pairs_with_shared_buyers(
     """
     when = F.col(occasion) if occasion else F.lit(0)
     lines = purchases.select(F.col(item).alias("item"), F.col(buyer).alias("buyer"), when.alias("occasion"))
-    lines = _with_buyer_weights(stage(lines.distinct()))
-    items = stage(_cutoffs(lines, min_shared, min_jaccard))
-    lines = stage(spread_join(lines, items, ["item"], by=["buyer"]))
+    lines = stage(lines.distinct())
+    weighed = _with_buyer_weights(lines)
+    items = stage(_cutoffs(weighed, min_shared, min_jaccard))
+    lines = stage(spread_join(weighed, items, ["item"], by=["buyer"], keys_like=lines))
 
     def qualifies(shared: Column) -> Column:
         either = F.col("buyers_a") + F.col("buyers_b") - shared
@@ -64,7 +66,8 @@ def _pick(test: Column, if_true: str, if_false: str) -> Column:
 
 def _with_buyer_weights(lines: DataFrame) -> DataFrame:
     weights = lines.groupBy("buyer", "occasion").count().groupBy("buyer").agg(F.max("count").alias("weight"))
-    return stage(spread_join(lines, weights, ["buyer"], by=["item"]))
+    bulk_buyers = sized(weights.where(F.col("weight") > _STRIP_ITEMS))
+    return spread_join(lines, bulk_buyers, ["buyer"], "left", by=["item"]).fillna({"weight": _STRIP_ITEMS})
 
 
 def _cutoffs(lines: DataFrame, min_shared: int, min_jaccard: Decimal) -> DataFrame:
@@ -107,10 +110,11 @@ def _proposals(light: DataFrame, min_jaccard: Decimal, once_per_buyer: bool) ->
 
 def _heavy_buyers_shared(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """Per candidate, how many heavy buyers of its ``item`` also bought the pair's other item."""
-    heavy = lines.where("weight > cutoff").groupBy("item", "buyer").agg(F.collect_list("occasion").alias("occasions"))
-    probes = spread_join(heavy, candidates, ["item"], by=["buyer"])
+    in_bulk = lines.where(F.col("weight") > _STRIP_ITEMS).groupBy("item", "buyer", "weight", "cutoff")
+    bought = stage(in_bulk.agg(F.collect_list("occasion").alias("occasions")))
+    probes = spread_join(bought.where("weight > cutoff"), candidates, ["item"], by=["buyer"])
     probes = probes.withColumn("item", _pick(F.col("item") == F.col("item_a"), "item_b", "item_a"))
-    bought = lines.groupBy("item", "buyer").agg(F.collect_list("occasion").alias("other_occasions"))
-    found = spread_join(probes, bought, ["item", "buyer"], by=["item_a", "item_b"])
+    others = bought.select("item", "buyer", F.col("occasions").alias("other_occasions"))
+    found = spread_join(probes, others, ["item", "buyer"], by=["item_a", "item_b"])
     together = found.where(F.arrays_overlap("occasions", "other_occasions"))
     return together.groupBy(*_PAIR).agg(F.count("*").alias("shared"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stallbook.operators.joins import sized, spread_join
 from stallbook.operators.numbering import number_in_order
 
-_POSITIONS_PER_CHUNK = 4096
+# Visits fetch items a block at a time, so that they multiply in the join and not in the shuffle before it.
+_POSITIONS_PER_BLOCK = 16
+_BLOCKS_PER_CHUNK = 256
 
 
 def unowned_from_shelves(
@@ -41,11 +43,16 @@ def unowned_from_shelves(
     depth = F.coalesce("_owned", F.lit(0)) + count
     ranges = ranges.withColumn("_last", F.least("_last", F.col("_first") + depth - 1))
 
-    # A wholesaler's range is long, so ranges are dealt out in chunks before they are unrolled.
-    chunks = ranges.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_POSITIONS_PER_CHUNK))))
-    chunks = sized(chunks.repartition(buyer, shelf, "_first"))
-    positions = F.sequence("_first", F.least("_last", F.col("_first") + (_POSITIONS_PER_CHUNK - 1)))
-    looks = chunks.select(*visits.columns, F.explode(positions).alias("_position"))
+    # A wholesaler's range is long, so ranges are dealt out in chunks before they are unrolled into blocks.
+    chunk_starts = F.sequence(_block_of("_first"), _block_of("_last"), F.lit(_BLOCKS_PER_CHUNK))
+    chunks = sized(ranges.withColumn("_block", F.explode(chunk_starts)).repartition(buyer, shelf, "_block"))
+    blocks = F.sequence("_block", F.least(_block_of("_last"), F.col("_block") + (_BLOCKS_PER_CHUNK - 1)))
+    looks = chunks.withColumn("_block", F.explode(blocks))
 
-    seen = spread_join(looks, placed.drop(shelf), ["_position"], by=[buyer]).drop("_position")
-    return seen.join(owned, [buyer, item], "left_anti")
+    stock = placed.drop(shelf).withColumn("_block", _block_of("_position"))
+    seen = spread_join(looks, stock, ["_block"], by=[buyer]).where("_position between _first and _last")
+    return seen.drop("_block", "_position", "_first", "_last", "_owned").join(owned, [buyer, item], "left_anti")
+
+
+def _block_of(position: str) -> Column:
+    return F.expr(f"{position} div {_POSITIONS_PER_BLOCK}")

@@ -60,10 +60,11 @@ def test_influence_on_a_hub_a_path_and_a_lone_pair(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("occasion", "min_jaccard"), [("day", "0"), (None, "0.25")])
-def test_shared_buyers_with_more_wholesalers_than_a_pair_needs(spark, occasion, min_jaccard):
+@pytest.mark.parametrize("wholesalers", [2, 4])
+def test_shared_buyers_with_fewer_and_more_wholesalers_than_a_pair_needs(spark, occasion, min_jaccard, wholesalers):
     chance = random.Random(2)
     lines = [(chance.randrange(90), chance.randrange(60), chance.randrange(2)) for _ in range(600)]
-    lines += [(item, 100 + buyer, 0) for buyer in range(4) for item in range(90) if chance.random() < 0.8]
+    lines += [(item, 100 + buyer, 0) for buyer in range(wholesalers) for item in range(90) if chance.random() < 0.8]
     buyers, visits = defaultdict(set), defaultdict(set)
     for item, buyer, day in lines:
         buyers[item].add(buyer)
