@@ -163,10 +163,10 @@ def awkward_marketplace(seed: int, stored_orders: int = 1500) -> Tables:
         for spec in sizes
     }
 
-    def references() -> dict:
+    def some_ids() -> dict:
         return {spec.id_column: mostly_first(ids[spec]) for spec in DIMENSIONS}
 
-    tables[FACT] = [stamped({"order_id": 2**32 + 3 * at, **progress(), **references()}) for at in range(stored_orders)]
+    tables[FACT] = [stamped({"order_id": 2**32 + 3 * at, **progress(), **some_ids()}) for at in range(stored_orders)]
 
     def extract_row(pick_id) -> dict:
         row = {"order_id": chance.randint(1, 150), **progress()}
