@@ -61,7 +61,13 @@ def plan_sync(stored: DataFrame, wanted: DataFrame, spec: TableSpec, valid: Colu
 
 @dataclass(frozen=True)
 class Merge:
-    """Changes to a table, written down and counted. Inserted rows are those with an id above ``last_old_id``."""
+    """Changes to a table, written down and counted.
+
+    Attributes:
+        changes: The planned changes, in which the inserts now have their ids.
+        outdated_parts: The parts of the table that hold an updated or deleted row.
+        last_old_id: The inserted rows are exactly those with an id above this one, up to ``last_id``.
+    """
 
     table: Table
     changes: DataFrame

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.rows import all_present, null_columns
-from stallbook.model import ORDER_KEY, SOURCE_ROWS, TEXT, TableSpec
-from stallbook.session import side_by_side
+from stallbook.model import ORDER_KEY, SOURCE_ROWS, TEXT, ConstraintError, TableSpec
+from stallbook.session import for_each, side_by_side
 from stallbook.sources.systems import SYSTEMS, System, source_rows
 from stallbook.storage.scratch import scratch_folder
-from stallbook.storage.table import Table
+from stallbook.storage.table import Table, absent_columns
 
 ACCEPTED = TableSpec("accepted_orders", SOURCE_ROWS.types, required=ORDER_KEY)
 QUARANTINE = TableSpec("quarantined_orders", {**SOURCE_ROWS.types, "missing_columns": TEXT})
@@ -25,6 +25,14 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(~all_present(ORDER_KEY)).withColumn("missing_columns", null_columns(sorted(ORDER_KEY)))
 
 
+def require_columns(spark: SparkSession, data_dir: str, systems: Sequence[System] = SYSTEMS) -> None:
+    """Raise ``ConstraintError`` if an extract lacks a column. Spark would read it as nulls, and a load store those."""
+    extracts = [spec for system in systems for spec in system.tables]
+    absent = for_each(spark, extracts, lambda spec: absent_columns(spark, data_dir, spec))
+    if lacking := [f"{spec.name}.{name}" for spec, names in absent.items() for name in names]:
+        raise ConstraintError(f"the extracts lack {', '.join(lacking)}")
+
+
 def stage_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, systems: Sequence[System] = SYSTEMS
 ) -> DataFrame:

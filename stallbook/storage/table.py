@@ -30,6 +30,12 @@ def read_parquet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
 
 
+def absent_columns(spark: SparkSession, folder: str, spec: TableSpec) -> list[str]:
+    """The columns that ``read_parquet`` would fill with nulls, going by one file's footer."""
+    present = {name.lower() for name in spark.read.parquet(f"{folder}/{spec.name}.parquet").columns}
+    return [name for name in spec.columns if name not in present]
+
+
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
     nulls = (f"cast(null as {kind.simpleString()}) as {name}" for name, kind in spec.types.items())

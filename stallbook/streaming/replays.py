@@ -44,8 +44,9 @@ def replay(spark: SparkSession, data_dir: str, job: Job, *tables: TableSpec, del
     partitions = min(shuffle_partitions(spark), max(sum(files.values()), spark.sparkContext.defaultParallelism))
     feeds = Feeds(spark, str(inbox), str(folder / "output"), max(1, *files.values()), state_partitions=partitions)
     for arriving in (batches[:-1], batches[-1:]):
-        for delivery in filter(files.get, chain(*arriving)):
-            (waiting / delivery).move_to(inbox / delivery)
+        for delivery in chain(*arriving):
+            if files[delivery]:
+                (waiting / delivery).move_to(inbox / delivery)
         await_all(job(feeds))
     return feeds.output_dir
 

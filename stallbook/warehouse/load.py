@@ -12,12 +12,12 @@ from stallbook.model import DIMENSIONS, FACT, WAREHOUSE_TABLES, TableSpec
 from stallbook.operators.constraints import require_unique
 from stallbook.operators.merge import Merge, plan_upsert
 from stallbook.session import for_each, side_by_side
-from stallbook.sources.staging import QUARANTINE, accepted, rejected, stage_sources
+from stallbook.sources.staging import QUARANTINE, accepted, rejected, require_columns, stage_sources
 from stallbook.sources.systems import SYSTEMS, System
 from stallbook.storage.scratch import stage_and_measure
 from stallbook.storage.table import Table, parts_holding
 from stallbook.warehouse.keys import winning_rows, with_warehouse_ids
-from stallbook.warehouse.runs import record_finished_load
+from stallbook.warehouse.runs import last_finished_load, record_finished_load
 from stallbook.warehouse.star import Star
 
 
@@ -78,9 +78,15 @@ class Load:
     run_time: datetime
     only_changed: bool = False
 
+    def __post_init__(self) -> None:
+        last_load = last_finished_load(self.warehouse.spark, self.warehouse.folder)
+        if last_load and self.run_time < last_load:
+            raise ValueError(f"the last load ran at {last_load}, so a refresh could miss rows stamped {self.run_time}")
+
     def run(self, data_dir: str, systems: Sequence[System] = SYSTEMS) -> Loaded:
         """Load the systems' extracts in ``data_dir``."""
         spark = self.warehouse.spark
+        require_columns(spark, data_dir, systems)
         rows = stage_sources(spark, data_dir, self.warehouse.folder, systems)
         quarantined, merges = side_by_side(
             spark, lambda: self.quarantine(rows), lambda: self.merge_all(dict.fromkeys(WAREHOUSE_TABLES, rows))

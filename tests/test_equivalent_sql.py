@@ -12,6 +12,7 @@ from stallbook.plans import equivalent_sql as plans_sql
 from stallbook.plans import load_trials, mart_trials
 from stallbook.quality import equivalent_sql as quality_sql
 from stallbook.quality import extracts, profile, stored
+from stallbook.session import for_each
 from stallbook.sources import equivalent_sql as sources_sql
 from stallbook.sources import staging, systems
 from stallbook.streaming import equivalent_sql as streaming_sql
@@ -100,8 +101,6 @@ GENERATED_IDS = {
     replays.replay_external_load: ["order_id"],
 }
 
-every_job = pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
-
 
 def check(spark, job, data_dir):
     result = job(spark, data_dir)
@@ -113,17 +112,14 @@ def check(spark, job, data_dir):
         assert all(row[-1] in (None, row[0]) for row in rows)
 
 
-@every_job
-def test_on_realistic_tables(spark, job, sample_dir):
-    check(spark, job, sample_dir)
-
-
-@every_job
-@pytest.mark.usefixtures("no_broadcasts")
-def test_on_awkward_tables_with_shuffled_and_salted_joins(spark, job, awkward_dir):
-    check(spark, job, awkward_dir)
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, empty_dir):
+    """A session for each folder of tables. That of the awkward tables shuffles and salts every join."""
+    by_folder = {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+    by_folder[awkward_dir].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return by_folder
 
 
-@every_job
-def test_on_empty_tables(spark, job, empty_dir):
-    check(spark, job, empty_dir)
+@pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
+def test_on_realistic_awkward_and_empty_tables(spark, sessions, job):
+    for_each(spark, sessions, lambda folder: check(sessions[folder], job, folder))

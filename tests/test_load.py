@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,17 @@ def test_only_changed_rows_are_stamped_and_only_their_months_rewritten(prepare,
     assert rows_of(fact.read().select("order_id", "load_dttm")) == [(1, FIRST_LOAD), (2, TOMORROW)]
     assert january == fact.folders(["202401"]) != []
     assert warehouse.tables[CUSTOMER].version == 1
+    with pytest.raises(ValueError, match="could miss rows"):
+        Load(warehouse, TONIGHT)
+
+
+def test_an_extract_that_lacks_a_column_is_refused_before_anything_is_written(prepare):
+    warehouse, data_dir = prepare(warehouse_of([order(1)]), [source_row(1)])
+    path = f"{data_dir}/{SRC1_ORDERS.name}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("customer_address"), path)
+    with pytest.raises(ConstraintError, match="src1_orders_wide.customer_address"):
+        Load(warehouse, TONIGHT).run(data_dir)
+    assert not any(table.version for table in warehouse.tables.values())
 
 
 def test_new_orders_are_appended_until_their_month_has_many_folders(spark, tmp_path):
