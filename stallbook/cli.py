@@ -12,18 +12,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.analytics import bundles, estimates, favourites, loyalty, network, operations
+from stallbook.catalog import create_views, published_tables
 from stallbook.identity import clusters, crosswalk, matching
 from stallbook.learning import completion, outlook, product_types, recommendations, segments
 from stallbook.marts import craftsman, customer, delta
-from stallbook.marts.refresh import LOAD_LOG, CustomerMart
-from stallbook.model import SOURCE_ROWS, SRC2_ORDERS, SRC2_PRODUCTS, WAREHOUSE_TABLES
+from stallbook.marts.refresh import CustomerMart
 from stallbook.operators.merge import ACTIONS
 from stallbook.plans import load_trials, mart_trials
 from stallbook.plans.nightly import run_nightly
 from stallbook.quality import extracts, profile, stored
 from stallbook.session import build_session
 from stallbook.sources import staging, systems
-from stallbook.storage.table import Table
 from stallbook.streaming import intake, loading, replays, totals
 from stallbook.streaming.feeds import Feeds, await_all
 from stallbook.warehouse import star
@@ -40,13 +39,6 @@ _REPORT_MODULES = (
     *(load_trials, mart_trials, replays),
 )
 
-_WRITTEN_TABLES = (
-    *(SOURCE_ROWS, staging.QUARANTINE, *WAREHOUSE_TABLES),
-    *(customer.MART, customer.REJECTS, LOAD_LOG, craftsman.CRAFTSMAN_MART),
-    *(intake.LANDED, intake.LANDING_QUARANTINE, intake.ASSEMBLED, SRC2_ORDERS, SRC2_PRODUCTS),
-    *(loading.EXTERNAL_QUARANTINE, loading.RECEIVED_FACTS, totals.LOYALTY_TOTALS, totals.LOAD_VOLUME),
-)
-
 # How a report's settings are read from text, by their type. Settings of other types keep their defaults.
 _READERS = {kind: getattr(kind, "fromisoformat", kind) for kind in (date, datetime, Decimal, float, int, str)}
 
@@ -116,14 +108,21 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     return {"mark": mart.mark()}
 
 
+def _craftsman_mart(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    """Build the craftsman mart from the whole warehouse, in place of the last one."""
+    return {"rows": craftsman.build_craftsman_mart(spark, options.input, options.output).count()}
+
+
 def _folders(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """List the folders that make up each table now, and the superseded ones that retention may remove."""
-    tables = [Table(spark, options.output, spec) for spec in _WRITTEN_TABLES]
-    return {
-        table.spec.name: {"current": table.folders(), "superseded": table.superseded()}
-        for table in tables
-        if table.version
-    }
+    tables = published_tables(spark, options.output)
+    return {name: {"current": table.folders(), "superseded": table.superseded()} for name, table in tables.items()}
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    """Write the result of a Spark SQL query on the published tables as Parquet to a new folder."""
+    create_views(spark, options.input)
+    return _save(spark.sql(options.query), options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
@@ -137,8 +136,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
 def _report(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Write a report, a model's output or a trial run's result as Parquet to a new folder."""
     chosen = {setting.name: getattr(options, setting.name) for setting in _settings_of(options.report)}
-    options.report(spark, options.input, **chosen).write.parquet(options.output)
-    return {"rows": spark.read.parquet(options.output).count()}
+    return _save(options.report(spark, options.input, **chosen), options.output)
+
+
+def _save(result: DataFrame, folder: str) -> dict[str, Any]:
+    result.write.parquet(folder)
+    return {"rows": result.sparkSession.read.parquet(folder).count()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,7 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--periods", nargs=2, type=_period, metavar=("FIRST", "LAST"), help="yyyy-MM, inclusive")
     _command(commands, "check-mart", _check, input="the warehouse", output="the mart")
     _command(commands, "reset-mart", _reset, output="the mart")
+    _command(commands, "craftsman-mart", _craftsman_mart, input="the warehouse", output="the mart")
+
     _command(commands, "folders", _folders, output="the tables")
+    _command(commands, "sql", _sql, input="the tables", output="the result").add_argument("query")
 
     jobs = commands.add_parser("stream", help=_summary(_stream)).add_subparsers(required=True, metavar="JOB")
     _stream_command(jobs, "intake", intake.land_wide_orders)

@@ -10,7 +10,7 @@ from stallbook.functions.dates import month_start, period
 from stallbook.functions.measures import total_money
 from stallbook.functions.rows import all_present, file_position, only
 from stallbook.model import BIGINT, DAY, DIMENSIONS, FACT, ORDER_KEY, PRICE, PRODUCT, TableSpec
-from stallbook.operators.joins import fits_broadcast, flag_dangling, spread_join, union_all
+from stallbook.operators.joins import flag_dangling, spread_join, union_all
 from stallbook.operators.winners import greatest_per_key
 from stallbook.session import side_by_side
 from stallbook.sources.staging import accepted
@@ -48,14 +48,13 @@ def order_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order keys under which several source rows collapse into one fact row, and the state that is kept."""
     state = F.struct(*precedence(FACT))
     rows = accepted(rows_by_system(spark, data_dir)).drop("source_system")
-    # Most keys come once. A pass over their hashes rules those out before any wide row is shuffled.
+    # Most keys come once. A pass over their hashes rules those out before the costly grouping by text.
     rows = rows.withColumn("key_hash", F.xxhash64(*ORDER_KEY))
     repeated = stage(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
-    if fits_broadcast(repeated):
-        rows = rows.join(repeated, "key_hash", "left_semi")
-    rows = rows.distinct().select(*ORDER_KEY, "order_id", state.alias("state"))
+    suspects = spread_join(rows.distinct(), repeated, ["key_hash"], "left_semi", by=["order_id"], keys_like=rows)
+    suspects = suspects.select(*ORDER_KEY, "order_id", state.alias("state"))
     # An order has few states. Collecting them spares a second distinct count, which would triple the shuffle.
-    keys = rows.groupBy(*ORDER_KEY).agg(
+    keys = suspects.groupBy(*ORDER_KEY).agg(
         F.count("*").alias("source_rows"),
         F.count_distinct("order_id").alias("order_ids"),
         F.collect_set("state").alias("states"),

@@ -31,6 +31,13 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_entry(self, suffix: str = "") -> str | None:
+        """The last ``subfolder/name`` with this suffix. Filed like that, a long log is never listed whole."""
+        for subfolder in reversed(self.names()):
+            if names := [name for name in (self / subfolder).names() if name.endswith(suffix)]:
+                return f"{subfolder}/{names[-1]}"
+        return None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -62,8 +62,8 @@ class Table:
         self._seed_dir = seed_dir
         self._root = f"{folder}/{spec.name}"
         self._versions = Location(spark, f"{self._root}/versions")
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        self._state = json.loads((self._versions / published[-1]).read_text()) if published else {}
+        latest = self._versions.last_entry(".json")
+        self._state = json.loads((self._versions / latest).read_text()) if latest else {}
 
     @property
     def version(self) -> int:
@@ -178,8 +178,9 @@ class Table:
             "last_id": last_id,
             "parts": parts | {name: [*parts.get(name, []), path] for name, path in written.items()},
         }
-        draft = self._versions / f"{uuid4().hex}.draft"
+        thousand = self._versions / f"{state['version'] // 1000:07d}"
+        draft = thousand / f"{uuid4().hex}.draft"
         draft.write_text(json.dumps(state))
-        draft.move_to(self._versions / f"{state['version']:010d}.json")
+        draft.move_to(thousand / f"{state['version']:010d}.json")
         self._state = state
         _log.info("published version %d of %s, with %d parts written", self.version, self._root, len(written))

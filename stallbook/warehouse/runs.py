@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from stallbook.storage.files import Location
 
 _FOLDER = "finished_loads"
-_NAME = "%Y%m%dT%H%M%S.%f"
+_NAME = "%Y-%m-%d/%H%M%S.%f"
 
 
 def record_finished_load(spark: SparkSession, warehouse_dir: str, run_time: datetime) -> None:
@@ -23,5 +23,5 @@ def record_finished_load(spark: SparkSession, warehouse_dir: str, run_time: date
 
 def last_finished_load(spark: SparkSession, warehouse_dir: str) -> datetime | None:
     """The latest such run time; ``None`` for tables that no load has written."""
-    names = Location(spark, f"{warehouse_dir}/{_FOLDER}").names()
-    return datetime.strptime(names[-1], _NAME) if names else None
+    latest = Location(spark, f"{warehouse_dir}/{_FOLDER}").last_entry()
+    return datetime.strptime(latest, _NAME) if latest else None

@@ -1,6 +1,7 @@
 """The commands, run as an operator would run them."""
 
 import json
+import shlex
 
 import pytest
 
@@ -14,7 +15,7 @@ NOTHING = {"inserted": 0, "updated": 0, "deleted": 0}
 @pytest.fixture
 def run(spark, capsys):
     def command(line):
-        main(line.split())
+        main(shlex.split(line))
         return json.loads(capsys.readouterr().out)
 
     return command
@@ -35,6 +36,10 @@ def test_a_night_and_the_maintenance_after_it(spark, run, tmp_path):
     assert run(f"refresh-mart --input {out} --output {out}")["new_mark"] == "2024-04-01 02:00:00"
     assert run(f"repair --output {out}")["customer_report_datamart"] == NOTHING
 
+    assert run(f"craftsman-mart --input {out} --output {out}") == {"rows": 2}
+    query = "select count_order from craftsman_report_datamart union all select id from customer_report_datamart"
+    assert run(f"sql --input {out} --output {tmp_path}/both '{query}'") == {"rows": 4}
+
     folders = run(f"folders --output {out}")["customer_report_datamart"]
     assert spark.read.parquet(*folders["current"]).count() == 2
     assert folders["superseded"]

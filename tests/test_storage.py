@@ -5,6 +5,7 @@ import pytest
 from stallbook.model import BIGINT, ConstraintError, TableSpec
 from stallbook.operators.constraints import require_unique
 from stallbook.session import settings
+from stallbook.storage.files import Location
 from stallbook.storage.scratch import scratch_scope, stage
 from stallbook.storage.table import Table
 
@@ -55,6 +56,14 @@ def test_a_batch_that_comes_again_replaces_itself_also_after_packing(spark, tmp_
     assert len(table.parts) == 3
 
 
+def test_the_last_entry_of_a_log_is_found_past_unfinished_ones(spark, tmp_path):
+    log = Location(spark, tmp_path / "log")
+    assert log.last_entry() is None
+    for name in ("0/1.json", "1/2.json", "1/3.json", "1/4.draft", "2/5.draft"):
+        (log / name).write_text("")
+    assert log.last_entry(".json") == "1/3.json"
+
+
 def test_repeated_keys_are_refused_unless_they_hold_a_null(spark):
     require_unique(spark.range(4).selectExpr("if(id < 2, null, id) as id"), ["id"], "plain")
     with pytest.raises(ConstraintError, match="2 values"):
