@@ -47,14 +47,8 @@ def pairs_with_shared_buyers(
         either = F.col("buyers_a") + F.col("buyers_b") - shared
         return (shared >= min_shared) & (shared >= either * F.lit(min_jaccard))
 
-    # Buyers who were not counted yet are all among the heavy ones of the item with the lower cutoff.
-    a_decides = F.col("cutoff_a") <= F.col("cutoff_b")
     proposed = _proposals(lines.where("weight <= cutoff"), min_jaccard, once_per_buyer=occasion is not None)
-    candidates = stage(
-        proposed.where(qualifies(F.col("shared") + _pick(a_decides, "heavy_a", "heavy_b"))).select(
-            *_PAIR, "shared", _pick(a_decides, "item_a", "item_b").alias("item")
-        )
-    )
+    candidates = stage(proposed.where(qualifies(F.col("shared") + F.col("heavy"))).drop("heavy"))
     counted = candidates.drop("item").unionByName(_heavy_buyers_shared(candidates, lines))
     totals = counted.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     return totals.where(qualifies(F.col("shared"))).select("item_a", "item_b", "shared", "buyers_a", "buyers_b")
@@ -89,7 +83,10 @@ def _cutoffs(lines: DataFrame, min_shared: int, min_jaccard: Decimal) -> DataFra
 
 
 def _proposals(light: DataFrame, min_jaccard: Decimal, once_per_buyer: bool) -> DataFrame:
-    """The pairs that share a buyer who is light for both items, with the number of such buyers as ``shared``."""
+    """The pairs that share a buyer who is light for both items, with the number of such buyers as ``shared``.
+
+    Any other shared buyer is among the ``heavy`` buyers of ``item``, the one of the two with the lower cutoff.
+    """
     tasks = shuffle_partitions(light.sparkSession)
     strips = F.least(F.ceil(F.col("weight") / _STRIP_ITEMS), F.lit(tasks))
     basket_strip = ["buyer", "occasion", "strip"]
@@ -105,7 +102,9 @@ def _proposals(light: DataFrame, min_jaccard: Decimal, once_per_buyer: bool) ->
     sizes_fit = F.least("buyers_a", "buyers_b") >= F.floor(F.greatest("buyers_a", "buyers_b") * float(min_jaccard))
     met = left.join(right, basket_strip).where((F.col("item_a") < F.col("item_b")) & sizes_fit)
     shared = F.count_distinct("buyer") if once_per_buyer else F.count("*")
-    return met.groupBy(*(f"{name}_{suffix}" for name in facts for suffix in "ab")).agg(shared.alias("shared"))
+    a_decides = F.col("cutoff_a") <= F.col("cutoff_b")
+    deciding = [_pick(a_decides, f"{name}_a", f"{name}_b").alias(name) for name in ("item", "heavy")]
+    return met.groupBy(*_PAIR, *deciding).agg(shared.alias("shared"))
 
 
 def _heavy_buyers_shared(candidates: DataFrame, lines: DataFrame) -> DataFrame:

@@ -182,3 +182,34 @@ def awkward_marketplace(seed: int, stored_orders: int = 1500) -> Tables:
             rows.append(extract_row(lambda: 1))
             tables[lookup.table] = rows + rows[:3]
     return tables
+
+
+# What the products of each made-up category are called.
+_WARES = {"toys": "puppet юла", "glass": "vase goblet", "candles": "taper bougie", "textiles": "quilt écharpe"}
+
+
+def habitual_marketplace(seed: int, customers: int = 600) -> Tables:
+    """A warehouse with patterns for a model to find, and a few odd rows among them.
+
+    Customers order at their own pace, mostly from one craftsman, until they leave. Each craftsman makes eight
+    products of one category at their own speed.
+    """
+    chance, first_day, days, craftsmen = random.Random(seed), date(2023, 1, 1), 700, 40
+    goods = []
+    for number in range(8 * craftsmen):
+        kind = list(_WARES)[number // 8 % len(_WARES)]
+        name = f"{chance.choice(['small', 'plain', 'blue'])} {chance.choice(_WARES[kind].split())}"
+        goods.append(product(number, str(chance.randint(5, 200)), kind if number % 25 else None, product_name=name))
+    goods[1] |= {"product_name": None, "product_description": None, "product_price": None}
+    goods[2] |= {"product_description": _DESCRIPTIONS[-1], "product_price": Decimal(-5)}
+
+    orders = [order(-1, None), order(-2, days=-4), order(-3, order_status=None), order(-4, order_status="done")]
+    for buyer in range(customers):
+        day, pace, favourite = chance.randrange(days), chance.choice([10, 30, 90]), chance.randrange(craftsmen)
+        leaves = min(day + chance.expovariate(1 / 300), days)
+        while day < leaves:
+            seller = favourite if chance.random() < 0.7 else chance.randrange(craftsmen)
+            ids = {"customer_id": buyer, "craftsman_id": seller, "product_id": 8 * seller + chance.randrange(8)}
+            orders.append(order(len(orders), str(first_day + timedelta(day)), seller + chance.randrange(4), **ids))
+            day += round(chance.expovariate(1 / pace))
+    return warehouse_of(orders, *goods)

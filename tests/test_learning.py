@@ -16,7 +16,7 @@ from stallbook.learning.recommendations import product_recommendations
 from stallbook.learning.segments import customer_segments
 from stallbook.model import FACT, PRODUCT
 from stallbook.warehouse.equivalent_sql import ORDERS
-from tests.builders import awkward_marketplace, order, product, warehouse_of, write_tables
+from tests.builders import awkward_marketplace, habitual_marketplace, order, product, warehouse_of, write_tables
 from tests.comparison import connect, rows_of
 
 MODELS = [
@@ -38,6 +38,13 @@ OTHER_JOBS_WITHOUT_SQL = [
 ]
 
 
+@pytest.fixture(scope="module", params=["realistic", "made-up"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "realistic":
+        return sample_dir
+    return write_tables(tmp_path_factory.mktemp("habitual"), habitual_marketplace(seed=5))
+
+
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -47,28 +54,28 @@ def log_of(amounts):
     return np.log1p(amounts.astype(float).clip(lower=0))
 
 
-def test_churn_scores_rank_and_are_calibrated(spark, sample_dir):
-    scores = churn_scores(spark, sample_dir).toPandas()
+def test_churn_scores_rank_and_are_calibrated(spark, data_dir):
+    scores = churn_scores(spark, data_dir).toPandas()
     churned = scores.churned
     assert area_under_curve(scores.churn_probability, churned) > area_under_curve(scores.recency_days, churned)
     assert ((scores.churn_probability - churned) ** 2).mean() < churned.var(ddof=0)
 
 
-def test_spend_forecast_beats_repeating_the_last_quarter(spark, sample_dir):
-    money = log_of(spend_forecast(spark, sample_dir).toPandas())
+def test_spend_forecast_beats_repeating_the_last_quarter(spark, data_dir):
+    money = log_of(spend_forecast(spark, data_dir).toPandas())
     errors = money[["predicted_money", "previous_money"]].sub(money.actual_money, axis=0).pow(2).mean()
     assert errors.predicted_money < errors.previous_money
 
 
-def test_completion_forecast_beats_the_median_duration(spark, sample_dir):
+def test_completion_forecast_beats_the_median_duration(spark, data_dir):
     finished = f"order_status = 'done' and days >= 0 and order_completion_date < '{defaults.COMPLETION_CUTOFF}'"
-    [(median,)] = connect(sample_dir).sql(f"select median(days) from ({ORDERS}) where {finished}").fetchall()
-    timed = completion_forecast(spark, sample_dir).dropna().toPandas()
+    [(median,)] = connect(data_dir).sql(f"select median(days) from ({ORDERS}) where {finished}").fetchall()
+    timed = completion_forecast(spark, data_dir).dropna().toPandas()
     assert (timed.predicted_days - timed.actual_days).abs().mean() < 0.8 * (median - timed.actual_days).abs().mean()
 
 
-def test_segments_are_tighter_than_cuts_along_one_measure(spark, sample_dir):
-    customers = customer_segments(spark, sample_dir).toPandas()
+def test_segments_are_tighter_than_cuts_along_one_measure(spark, data_dir):
+    customers = customer_segments(spark, data_dir).toPandas()
     logs = log_of(customers[["recency_days", "count_order", "customer_money"]])
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
@@ -81,7 +88,7 @@ def test_segments_are_tighter_than_cuts_along_one_measure(spark, sample_dir):
     assert (nearest == customers.segment).mean() >= 0.95
     for measure in points:
         assert scatter(customers.segment) < scatter((points[measure].rank(method="first") - 1) * 5 // len(points))
-    rerun = customer_segments(spark, sample_dir).select("customer_id", "segment")
+    rerun = customer_segments(spark, data_dir).select("customer_id", "segment")
     assert rows_of(rerun) == sorted(zip(customers.customer_id, customers.segment, strict=True))
 
 
@@ -107,8 +114,8 @@ def checked_recommendations(spark, data_dir):
     return {buyer: {item for _, item, _ in offers} for buyer, offers in lists.items()}
 
 
-def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
-    owned, later = purchases(sample_dir, "<"), purchases(sample_dir, ">=")
+def test_recommendations_hit_more_often_than_best_sellers(spark, data_dir):
+    owned, later = purchases(data_dir, "<"), purchases(data_dir, ">=")
     buyers = Counter(item for items in owned.values() for item in items)
     best_sellers = sorted(buyers, key=lambda item: (-buyers[item], item))
     popular = {buyer: set(islice((item for item in best_sellers if item not in owned[buyer]), 10)) for buyer in owned}
@@ -116,7 +123,7 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     def hits(offers):
         return sum(bool(items & later[buyer]) for buyer, items in offers.items())
 
-    assert hits(checked_recommendations(spark, sample_dir)) > hits(popular)
+    assert hits(checked_recommendations(spark, data_dir)) > hits(popular)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -124,8 +131,8 @@ def test_recommendations_are_complete_on_awkward_tables(spark, awkward_dir):
     assert checked_recommendations(spark, awkward_dir)
 
 
-def test_product_types_are_mostly_right_and_always_filled(spark, sample_dir):
-    products = filled_product_types(spark, sample_dir).toPandas()
+def test_product_types_are_mostly_right_and_always_filled(spark, data_dir):
+    products = filled_product_types(spark, data_dir).toPandas()
     labelled = products.dropna(subset="product_type")
     assert (labelled.predicted_type == labelled.product_type).mean() >= 0.7
     assert (labelled.filled_type == labelled.product_type).all()
