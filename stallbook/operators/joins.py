@@ -9,7 +9,9 @@ A side is broadcast only if it is under the session's own threshold, and shuffle
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,7 +27,8 @@ SALT = "_salt"
 _SAMPLE_FRACTION = 0.02
 _MIN_SIGHTINGS = 3
 _MAX_HOT_KEYS = 1000
-_MIN_SALTS = 64
+_TIER_FACTOR = 16
+_MAX_SALTS_PER_TASK = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,22 +56,31 @@ class HotKeys:
     """The values of a key that would overload a task, and the means to spread their rows.
 
     Which keys are listed affects only the balance of a join, never its result.
+
+    Attributes:
+        tiers: For a few numbers of salts, the hashes of the keys that get so many.
     """
 
     key: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    tiers: Mapping[int, Sequence[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Estimate from a sample which keys alone fill over a quarter of an average partition."""
+        """Estimate from a sample which keys alone fill over a quarter of an average partition.
+
+        Heavier keys get more salts, so that a large cluster doesn't repeat every hot lookup row for every task.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
         sample = rows.select(*key).sample(fraction=_SAMPLE_FRACTION, seed=0)
         counts = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
         commonest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        enough = max(commonest.pop(None, 0) / (4 * partitions), _MIN_SIGHTINGS)
-        hashes = tuple(value for value, count in commonest.items() if count >= enough)
-        return cls(tuple(key), hashes, max(partitions, _MIN_SALTS))
+        bearable = max(commonest.pop(None, 0) / (4 * partitions), _MIN_SIGHTINGS)
+        tiers = defaultdict(list)
+        for value, count in commonest.items():
+            if count >= bearable:
+                salts = _TIER_FACTOR ** math.ceil(math.log(2 * count / bearable, _TIER_FACTOR))
+                tiers[min(salts, _MAX_SALTS_PER_TASK * partitions)].append(value)
+        return cls(tuple(key), tiers)
 
     @property
     def salted_key(self) -> list[str]:
@@ -84,12 +96,13 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, by: Sequence[str]) -> DataFrame:
         """``rows.join(lookup, key, how)``, salted if any key is hot."""
-        if not self.hashes:
+        if not self.tiers:
             return rows.join(lookup, list(self.key), how)
         return self.scatter(rows, by).join(self.replicate(lookup), self.salted_key, how).drop(SALT)
 
     def _salts_of_row(self) -> Column:
-        return F.when(F.xxhash64(*self.key).isin(*self.hashes), self.salts).otherwise(1)
+        hashed = F.xxhash64(*self.key)
+        return F.coalesce(*(F.when(hashed.isin(*hashes), salts) for salts, hashes in self.tiers.items()), F.lit(1))
 
 
 def spread_join(
@@ -104,7 +117,7 @@ def spread_join(
     """``rows.join(lookup, on, how)`` for ``rows`` in which any key may be hot.
 
     A lookup under the session's broadcast threshold is broadcast. Beyond it both sides are shuffled, with
-    the rows of hot keys scattered over all tasks and their lookup rows repeated.
+    the rows of hot keys scattered over many tasks and their lookup rows repeated.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -130,7 +143,7 @@ def fan_out_join(keys: DataFrame, rows: DataFrame, on: Sequence[str], *, by: Seq
     hot = HotKeys.find(rows, on)
     if fits_broadcast(keys):
         rows = rows.join(keys, on, "left_semi")
-    if not hot.hashes:
+    if not hot.tiers:
         return keys.join(rows, on, "left")
     # An outer join can't be salted on the side that it keeps, so the keys without a match are found apart.
     unmatched = keys.join(rows.select(*on).distinct(), on, "left_anti")

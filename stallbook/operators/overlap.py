@@ -111,7 +111,7 @@ def _heavy_buyers_shared(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """Per candidate, how many heavy buyers of its ``item`` also bought the pair's other item."""
     in_bulk = lines.where(F.col("weight") > _STRIP_ITEMS).groupBy("item", "buyer", "weight", "cutoff")
     bought = stage(in_bulk.agg(F.collect_list("occasion").alias("occasions")))
-    probes = spread_join(bought.where("weight > cutoff"), candidates, ["item"], by=["buyer"])
+    probes = spread_join(candidates, bought.where("weight > cutoff"), ["item"], by=["item_a", "item_b"])
     probes = probes.withColumn("item", _pick(F.col("item") == F.col("item_a"), "item_b", "item_a"))
     others = bought.select("item", "buyer", F.col("occasions").alias("other_occasions"))
     found = spread_join(probes, others, ["item", "buyer"], by=["item_a", "item_b"])

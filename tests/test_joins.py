@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import fan_out_join, flag_dangling, spread_join, without_dangling
+from stallbook.operators.joins import SALT, HotKeys, fan_out_join, flag_dangling, spread_join, without_dangling
 from stallbook.session import settings
 from stallbook.storage.scratch import stage
 from tests.comparison import rows_of
@@ -39,6 +39,14 @@ def test_hot_key_is_spread_over_tasks(rows, lookup):
         assert max(loads) < sum(loads) / 3
 
 
+def test_lookup_rows_are_repeated_according_to_their_keys_weight(spark):
+    rows = spark.range(300_000).selectExpr("case when id < 100000 then 1 when id < 101000 then 2 else id end as key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        hot = HotKeys.find(rows, ["key"])
+    repeated = hot.replicate(spark.range(1, 4).toDF("key")).groupBy("key").agg(F.count_distinct(SALT))
+    assert rows_of(repeated) == [(1, 1600), (2, 16), (3, 1)]
+
+
 def test_spread_join_refuses_to_keep_the_lookup_side(rows, lookup):
     with pytest.raises(ValueError, match="full join"):
         spread_join(rows, lookup, ["key"], "full", by=["id"])
