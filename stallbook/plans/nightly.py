@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from stallbook.marts.refresh import CustomerMart
 from stallbook.storage.scratch import scratch_scope
 from stallbook.warehouse.load import Load, Warehouse
+from stallbook.warehouse.star import Star
 
 _log = logging.getLogger(__name__)
 
@@ -35,11 +36,10 @@ def run_nightly(
     mart = CustomerMart(spark, output_dir)
     if run_time <= (mark := mart.mark()):
         raise ValueError(f"the mart is current up to {mark} and would never see rows stamped {run_time}")
-    warehouse = Warehouse(spark, output_dir, seed_dir)
     with scratch_scope():
-        loaded = Load(warehouse, run_time, only_changed).run(input_dir).counts()
+        loaded = Load(Warehouse(spark, output_dir, seed_dir), run_time, only_changed).run(input_dir).counts()
     with scratch_scope():
-        refreshed = mart.refresh(warehouse.star()).counts()
+        refreshed = mart.refresh(Star.read(spark, output_dir)).counts()
     report = {"run_time": run_time, "load": loaded, "refresh": refreshed}
     _log.info("nightly run finished: %s", report)
     return report
