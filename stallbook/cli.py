@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,23 +32,33 @@ from stallbook.warehouse.repair import remove_double_inserts
 
 Report = Callable[..., DataFrame]
 
-_REPORT_MODULES = (
-    *(systems, staging, star, customer, craftsman, delta),
-    *(profile, extracts, stored, crosswalk, clusters, matching),
-    *(favourites, loyalty, operations, network, bundles, estimates),
-    *(segments, outlook, completion, product_types, recommendations),
-    *(load_trials, mart_trials, replays),
-)
+# The modules whose reports the command line offers, by subject.
+_REPORT_MODULES = {
+    "sources": (systems, staging),
+    "marts": (star, customer, craftsman, delta),
+    "quality": (profile, extracts, stored),
+    "identity": (crosswalk, clusters, matching),
+    "analytics": (favourites, loyalty, operations, network, bundles, estimates),
+    "models": (segments, outlook, completion, product_types, recommendations),
+    "trial runs": (load_trials, mart_trials, replays),
+}
 
 # How a report's settings are read from text, by their type. Settings of other types keep their defaults.
-_READERS = {kind: getattr(kind, "fromisoformat", kind) for kind in (date, datetime, Decimal, float, int, str)}
+_READERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Decimal: Decimal,
+    float: float,
+    int: int,
+    str: str,
+}
 
 
 def reports() -> dict[str, Report]:
     """Every public function that turns a session and a data folder into a DataFrame, by its command name."""
     return {
         name.replace("_", "-"): function
-        for module in _REPORT_MODULES
+        for module in chain(*_REPORT_MODULES.values())
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and _is_report(function)
     }

@@ -36,6 +36,7 @@ def stage_facts(warehouse: Warehouse, data_dir: str, needed: Sequence[str] = FAC
     sorted_out = stage(resolved.select(*STAGED_FACTS.columns, unresolved.alias("unresolved")))
 
     facts, others = (Table(spark, warehouse.folder, spec) for spec in (STAGED_FACTS, UNRESOLVED))
+    # Testing one field spares the first write from reading the rest of the struct.
     side_by_side(
         spark,
         lambda: facts.overwrite(sorted_out.where("unresolved.missing_columns is null")),
