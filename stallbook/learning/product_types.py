@@ -27,7 +27,7 @@ def predict_types(products: DataFrame) -> DataFrame:
     ``filled_type`` fills the missing categories. A ``predicted_type`` that differs from a stored category
     marks it as doubtful. Products are dealt into folds, and each fold is predicted from all the others.
     """
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(
         products.select("product_id", "product_type", _terms().alias("terms"))
     )
     rows, labelled_folds = _deal_into_folds(hashed.drop("terms"))
@@ -42,10 +42,17 @@ def filled_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terms() -> Column:
-    """Every word of the name and the description, and the price's order of magnitude."""
-    text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
+    """Every distinct word of the name and the description, and the price's order of magnitude.
+
+    The name's words count twice, so that the stock phrases of a long description don't drown them.
+    """
+
+    def words(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\b\p{L}[\p{L}\p{M}]+\b"), 0))
+
+    name = F.coalesce("product_name", F.lit(""))
     price_band = F.concat_ws(":", F.lit("price"), F.floor(F.log2("product_price")))
-    return F.array_append(F.regexp_extract_all(text, F.lit(r"(?U)\b\p{L}[\p{L}\p{M}]+\b"), 0), price_band)
+    return F.concat(words(name), words(F.concat_ws(" ", name, "product_description")), F.array(price_band))
 
 
 def _deal_into_folds(products: DataFrame) -> tuple[DataFrame, set[int]]:
