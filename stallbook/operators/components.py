@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import spread_join
-from stallbook.storage.scratch import stage
+from stallbook.storage.scratch import discard, stage
 
 
 def component_roots(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node that is not a root."""
     edges = stage(_downward(links, first, second))
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        halfway = stage(_large_star(edges))
+        discard(edges)
+        edges = stage(_small_star(halfway))
+        discard(halfway)
     return edges
 
 

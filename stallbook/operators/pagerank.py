@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import HotKeys
 from stallbook.session import shuffle_partitions, side_by_side
-from stallbook.storage.scratch import stage, stage_and_measure
+from stallbook.storage.scratch import discard, stage, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def bipartite_pagerank(
     """
     spark = pairs.sparkSession
     edges = stage(pairs.select(side, other_side).distinct())
-    outward, homeward, (state, start), others = side_by_side(
+    outward, homeward, (stored, start), others = side_by_side(
         spark,
         lambda: _EdgesByEnd.prepare(edges, side, other_side),
         lambda: _EdgesByEnd.prepare(edges, other_side, side),
@@ -55,22 +55,24 @@ def bipartite_pagerank(
     )
     teleport = (1 - damping) / max(start["nodes"] + others, 1)
     by_degree = F.col("degree") / (2 * (start["edges"] or 1))
-    state = state.withColumns({"score": by_degree, "previous": by_degree})
+    state = stored.withColumns({"score": by_degree, "previous": by_degree})
     reach = 2 / (2 - damping**2)
     try:
         for momentum in _chebyshev_weights(damping**2 / (2 - damping**2)):
             swept = state.join(_sweep(state, outward, homeward, damping, teleport), side)
             residual = F.col("swept") - F.col("score")
-            state, seen = stage_and_measure(swept, error=F.max(F.abs(residual) / F.col("floor")))
+            outdated = stored
+            stored, seen = stage_and_measure(swept, error=F.max(F.abs(residual) / F.col("floor")))
+            discard(outdated)
             if (seen["error"] or 0) <= tolerance:
                 break
             stepped = F.col("score") + reach * residual
             accelerated = F.col("previous") + momentum * (stepped - F.col("previous"))
-            state = state.select(side, "degree", accelerated.alias("score"), F.col("score").alias("previous"))
+            state = stored.select(side, "degree", accelerated.alias("score"), F.col("score").alias("previous"))
     finally:
         outward.edges.unpersist()
         homeward.edges.unpersist()
-    return state.select(side, "degree", F.col("swept").alias("score"))
+    return stored.select(side, "degree", F.col("swept").alias("score"))
 
 
 def _sweep(state: DataFrame, outward: _EdgesByEnd, homeward: _EdgesByEnd, damping: float, teleport: float) -> DataFrame:

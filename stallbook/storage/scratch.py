@@ -8,14 +8,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stallbook.storage.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_staged_in: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,18 +26,21 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stallbook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until the enclosing ``scratch_scope`` or, without one, the application ends."""
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, f"{_shared_root(spark)}/stallbook-{uuid4().hex}")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return str(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing ``scratch_scope`` or, without one, the application ends."""
+    return str(_new_folder(spark))
 
 
 @contextmanager
@@ -53,9 +59,17 @@ def scratch_scope() -> Iterator[None]:
 def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan that has no lineage."""
     spark = read_with or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _staged_in[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the files of frames that ``stage`` returned. Nothing read later may depend on them."""
+    for rows in staged:
+        _staged_in.pop(rows).remove()
 
 
 def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

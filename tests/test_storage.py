@@ -6,7 +6,7 @@ from stallbook.model import BIGINT, ConstraintError, TableSpec
 from stallbook.operators.constraints import require_unique
 from stallbook.session import settings
 from stallbook.storage.files import Location
-from stallbook.storage.scratch import scratch_scope, stage
+from stallbook.storage.scratch import discard, scratch_scope, stage
 from stallbook.storage.table import Table
 
 PLAIN = TableSpec("plain", {"id": BIGINT}, required=("id",), id_column="id")
@@ -81,3 +81,12 @@ def test_a_scope_frees_only_its_own_folders_in_the_shared_one(spark, tmp_path):
             assert len(set(tmp_path.iterdir()) - before) == 1
     assert set(tmp_path.iterdir()) == before
     assert ids(lasting) == [0, 1]
+
+
+def test_discarding_frees_one_result_and_local_scratch_leaves_the_context_alone(spark):
+    kept, dropped = stage(spark.range(2)), stage(spark.range(3))
+    files = [Location(spark, path) for path in dropped.inputFiles()]
+    discard(dropped)
+    assert files and not any(file.exists() for file in files)
+    assert ids(kept) == [0, 1]
+    assert spark.sparkContext.getCheckpointDir() is None
