@@ -19,6 +19,11 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, for readers other than Spark."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
