@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from stallbook import defaults
 from stallbook.analytics.loyalty import recency_frequency_money
-from stallbook.session import side_by_side
+from stallbook.session import shuffle_partitions, side_by_side
 from stallbook.storage.scratch import stage_and_measure
 from stallbook.warehouse.star import Star
 
 _MEASURES = ("recency_days", "count_order", "customer_money")
 
-# Customers closer than this many standard deviations are fitted as one weighted point.
-_GRID_STEP = 0.02
-_GRID_PARTITIONS = 4
 _STARTS = 3
 
 
@@ -27,7 +24,8 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster the customers with k-means on the standardised logarithms of recency, frequency and spend.
 
-    Segments are numbered by spend, from 0 for the lowest.
+    Segments are numbered by spend, from 0 for the lowest. With fewer distinct customers than segments, each of them
+    is a segment.
     """
     logs = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES}
     customers, seen = stage_and_measure(
@@ -40,17 +38,16 @@ def customer_segments(
         return customers.withColumn("segment", F.lit(0))
     features = F.array(*((log - seen[f"{name}_mean"]) / (seen[f"{name}_spread"] or 1) for name, log in logs.items()))
 
-    # The grid has a few million cells at most, so iterating costs the same for any number of customers.
-    # Its fixed layout makes the seeded starts independent of how the input was split.
-    cell = F.transform(features, lambda value: F.round(value / _GRID_STEP) * _GRID_STEP).alias("cell")
-    grid = customers.groupBy(cell).count().repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
-    points = grid.select(array_to_vector("cell").alias("features"), "count").persist()
+    # Customers with equal features are one weighted point. Sorting makes the seeded starts the same on every run.
+    distinct = customers.groupBy(features.alias("point")).count()
+    distinct = distinct.repartition(shuffle_partitions(spark), "point").sortWithinPartitions("point")
+    points = distinct.select(array_to_vector("point").alias("features"), "count").persist()
     try:
-        points.count()
+        segments = min(segments, points.count())
         models = side_by_side(spark, *(partial(_fit, points, segments, seed) for seed in range(_STARTS)))
+        best = min(models, key=lambda model: _shortcomings(model, seen["size"]))
     finally:
         points.unpersist()
-    best = min(models, key=lambda model: round(model.summary.trainingCost / seen["size"], 9))
 
     centres = [tuple(reversed(centre)) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
@@ -59,4 +56,10 @@ def customer_segments(
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, weightCol="count", tol=_GRID_STEP / 2, maxIter=60).fit(points)
+    """A seeding step per segment finds enough distinct centres even if the points lie in fewer, tight clumps."""
+    return KMeans(k=segments, seed=seed, weightCol="count", initSteps=segments, tol=1e-3, maxIter=100).fit(points)
+
+
+def _shortcomings(model: KMeansModel, customers: int) -> tuple[int, float]:
+    used = sum(size > 0 for size in model.summary.clusterSizes)
+    return -used, round(model.summary.trainingCost / customers, 9)

@@ -92,6 +92,47 @@ def test_segments_are_tighter_than_cuts_along_one_measure(spark, data_dir):
     assert rows_of(rerun) == sorted(zip(customers.customer_id, customers.segment, strict=True))
 
 
+@pytest.mark.parametrize(
+    "prices",
+    [
+        ["10.00", "10.01", "10.02", "5000", "5001", "5002", "5003", "5004"],
+        [f"{10**power}.0{cents}" for power in (2, 3, 4, 5) for cents in range(3)],
+        ["10.00", "10.01"],
+        ["1", "2", "3", "4"],
+    ],
+)
+def test_customers_in_tight_clumps_fill_as_many_segments_as_they_can(spark, tmp_path, prices):
+    orders = [order(number, customer_id=number, product_id=number % len(prices)) for number in range(120)]
+    data_dir = write_tables(tmp_path, warehouse_of(orders, *map(product, range(len(prices)), prices)))
+    segments = [segment for _, segment in sorted({row[-2:] for row in customer_segments(spark, data_dir).collect()})]
+    assert len(segments) == len(prices)
+    assert segments == sorted(segments) and set(segments) == set(range(min(5, len(prices))))
+
+
+def test_outcomes_cover_exactly_the_three_months_around_the_cutoff(spark, tmp_path):
+    days = ["2024-05-31", "2024-06-01", "2024-08-31", "2024-09-01", "2024-11-30", "2024-12-01"]
+    orders = [order(number, day, customer_id=number) for number, day in enumerate(days)]
+    orders += [order(10 + number, "2023-01-01", customer_id=number) for number in range(len(days))]
+    data_dir = write_tables(tmp_path, warehouse_of(orders))
+    money = [row[1:] for row in rows_of(spend_forecast(spark, data_dir).drop("predicted_money"))]
+    assert money == [(0, 0), (100, 0), (100, 0), (0, 100), (0, 100), (0, 0)]
+    churned = rows_of(churn_scores(spark, data_dir).where("churned").select("customer_id", "recency_days"))
+    assert churned == [(0, 93), (1, 92), (2, 1), (5, 609)]
+
+
+def test_actual_days_are_known_only_for_orders_properly_done(spark, tmp_path):
+    orders = [
+        order(1, "2024-06-30", days=3),
+        order(2, "2024-07-01", days=4),
+        order(3, "2024-07-01", days=0),
+        order(4, "2024-07-02", days=-1),
+        order(5, "2024-07-02", days=5, order_status="delivery"),
+        order(6, "2024-07-02"),
+    ]
+    forecast = completion_forecast(spark, write_tables(tmp_path, warehouse_of(orders)))
+    assert rows_of(forecast.drop("predicted_days")) == [(2, 4), (3, 0), (4, None), (5, None), (6, None)]
+
+
 def purchases(data_dir, when):
     bought = defaultdict(set)
     sql = f"select customer_id, product_id from f_order where order_created_date {when} ?"
