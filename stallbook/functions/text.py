@@ -20,6 +20,9 @@ _ACCENTED = {
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
+# Latin letters that Unicode doesn't decompose, and their usual plain spelling.
+_UNUSUAL = {"æ": "ae", "đ": "d", "ð": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o", "œ": "oe", "ß": "ss", "þ": "th"}
+
 
 def caseless(text: Column | str) -> Column:
     """Text in lower case without surrounding spaces; null if nothing is left."""
@@ -31,7 +34,7 @@ def plain_words(text: Column | str) -> Column:
 
     Other scripts stay as they are. Text without a letter or digit becomes empty.
     """
-    spellings = _ACCENTED | _CYRILLIC
+    spellings = _ACCENTED | _UNUSUAL | _CYRILLIC
     single = {letter: latin for letter, latin in spellings.items() if len(latin) == 1}
     folded = F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), "".join(single), "".join(single.values()))
     for letter, latin in spellings.items():

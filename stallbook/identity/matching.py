@@ -17,7 +17,6 @@ from stallbook.operators.joins import HotKeys, fits_broadcast, spread_join
 from stallbook.session import shuffle_partitions, side_by_side
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import read_parquet
-from stallbook.warehouse.keys import ids_by_key
 from stallbook.warehouse.star import read_table
 
 
@@ -32,6 +31,7 @@ class Rule(NamedTuple):
 SAME_KEY = Rule("same key", 1.0, CUSTOMER.key)
 
 # Strongest first. A household shares an address, a surname and sometimes an email, so none is enough alone.
+# Twins share a birthday as well, so every rule needs a name or an email.
 RULES = (
     Rule("name and email", 0.99, ("name", "email")),
     Rule("similar name and email", 0.98, ("similar_name", "email")),
@@ -43,7 +43,6 @@ RULES = (
     Rule("name and birthday", 0.88, ("name", "birthday")),
     Rule("similar name and birthday", 0.8, ("similar_name", "birthday")),
     Rule("name and address", 0.75, ("name", "address")),
-    Rule("birthday and address", 0.6, ("birthday", "address")),
 )
 
 _OFFERED = ("source_customer_id", *CUSTOMER.key)
@@ -56,13 +55,18 @@ def propose_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """For each distinct id, name and email among ``offered`` that matches, the best ``stored`` customer.
 
     The strongest rule decides, and then the lowest stored id. ``ambiguous`` says that this rule fits other
-    stored customers too, as it does when the warehouse already holds the person twice.
+    stored customers too, as it does when the warehouse already holds the person twice. A key with a blank name or
+    email identifies nobody, and is left to the other rules.
     """
     offered = offered.withColumnRenamed("customer_id", "source_customer_id").distinct()
-    offered = stage(spread_join(offered, ids_by_key(stored, CUSTOMER), CUSTOMER.key, "left", by=["source_customer_id"]))
-    exact = offered.where("customer_id is not null").select(*_OFFERED, "customer_id").distinct()
+    telling = stored.where(caseless("customer_name").isNotNull() & caseless("customer_email").isNotNull())
+    keys = telling.groupBy(*CUSTOMER.key).agg(
+        F.min("customer_id").alias("customer_id"), (F.count("*") > 1).alias("ambiguous")
+    )
+    offered = stage(spread_join(offered, keys, CUSTOMER.key, "left", by=["source_customer_id"]))
+    exact = offered.where("customer_id is not null").select(*_OFFERED, "customer_id", "ambiguous").distinct()
     similar = _best_fits(offered.where("customer_id is null"), stored)
-    matches = stage(similar.unionByName(exact.withColumns({"rule": F.lit(0), "ambiguous": F.lit(False)})))
+    matches = stage(similar.unionByName(exact.withColumn("rule", F.lit(0))))
     names = stored.selectExpr("customer_id", "customer_name as stored_name", "customer_email as stored_email")
     rules = (SAME_KEY, *RULES)
     return spread_join(matches, names, ["customer_id"], by=_OFFERED).select(

@@ -46,3 +46,30 @@ def test_variants_match_and_other_people_do_not(spark, tmp_path):
 def test_many_equally_good_candidates_give_one_ambiguous_match(spark, tmp_path):
     stored = [customer(1, customer_id=number, customer_email=f"{number}@example.test") for number in range(5, 900)]
     assert matches(spark, tmp_path, stored, [customer(1)]) == {1: (5, "name, birthday and address", True)}
+
+
+def test_a_key_that_is_stored_twice_is_ambiguous(spark, tmp_path):
+    stored = [customer(1), customer(1, customer_id=7), customer(2)]
+    expected = {1: (1, "same key", True), 2: (2, "same key", False)}
+    assert matches(spark, tmp_path, stored, [customer(1), customer(2)]) == expected
+
+
+def test_a_blank_email_or_a_shared_home_and_birthday_is_no_proof_but_special_letters_fold(spark, tmp_path):
+    stored = [
+        customer(1, customer_name="Sam Ash", customer_email=""),
+        customer(2, customer_name="Anna Roe"),
+        customer(3, customer_name="Lukasz Weiss"),
+        customer(4, customer_name="Soren Doric"),
+    ]
+    offered = [
+        customer(11, customer_name="Sam Ash", customer_email=""),
+        stored[0],
+        customer(2, customer_name="Boris Quill", customer_email=None),
+        customer(3, customer_name="Łukasz Weiß", customer_email=None, customer_address=None),
+        customer(4, customer_name="Søren Đorić", customer_email=None, customer_address=None),
+    ]
+    assert matches(spark, tmp_path, stored, offered) == {
+        1: (1, "name, birthday and address", False),
+        3: (3, "name and birthday", False),
+        4: (4, "name and birthday", False),
+    }
