@@ -248,3 +248,22 @@ from edges a join edges b using (customer_id) where a.craftsman_id < b.craftsman
 group by a.craftsman_id, b.craftsman_id, a.n, b.n
 having count(*) >= 3 and count(*) * 10 >= a.n + b.n - count(*)
 """
+
+PRICE_CHANGE_EFFECT = """
+with sold as materialized (
+    select product_name, product_description, product_price as paid, order_created_date as day
+    from f_order join d_product using (product_id)
+    where product_name is not null and product_description is not null and paid is not null and day is not null
+), changes as (
+    select product_name, product_description, paid as product_price,
+        lag(paid) over (partition by product_name, product_description order by min(day), paid) as previous_price,
+        min(day) as change_date
+    from sold group by product_name, product_description, paid qualify previous_price is not null
+)
+select changes.*,
+    count(*) filter (day - change_date between -30 and -1) as orders_before,
+    count(*) filter (day - change_date between 0 and 29) as orders_after,
+    coalesce(sum(paid) filter (day - change_date between -30 and -1), 0)::decimal(25, 2) as money_before,
+    coalesce(sum(paid) filter (day - change_date between 0 and 29), 0)::decimal(25, 2) as money_after
+from changes join sold using (product_name, product_description) group by all
+"""

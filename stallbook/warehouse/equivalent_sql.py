@@ -88,3 +88,40 @@ select order_id, customer_id, customer_name, customer_address, customer_birthday
     product_id, product_price, product_type, order_status, days as diff_order_date, report_period, last_load_dttm
 from ({ORDERS})
 """
+
+
+def _people_seen(role: str, table: str) -> str:
+    return f"""
+    select '{role}' as entity, {role}_name as key_name, {role}_email as key_detail, null::decimal(15, 2) as key_price,
+        {role}_address as address, {role}_birthday as birthday, null::varchar as product_type,
+        order_created_date as valid_from
+    from {table}
+    """
+
+
+def _products_seen(table: str) -> str:
+    return f"""
+    select 'product', product_name, product_description, product_price, null, null, product_type, order_created_date
+    from {table} where product_price is not null
+    """
+
+
+DIMENSION_HISTORY = f"""
+with seen as (
+    {_people_seen("customer", "src1_orders_wide")} union all {_people_seen("customer", "src2_orders")}
+    union all {_people_seen("craftsman", "src1_orders_wide")} union all {_people_seen("craftsman", "ext_orders")}
+    union all {" union all ".join(map(_products_seen, ["src1_orders_wide", "src3_orders", "ext_orders"]))}
+), winners as (
+    from seen where key_name is not null and key_detail is not null and valid_from is not null
+    qualify row_number() over (partition by entity, key_name, key_detail, key_price, valid_from
+        order by address desc nulls last, birthday desc nulls last, product_type desc nulls last) = 1
+), starts as (
+    from winners window days as (partition by entity, key_name, key_detail, key_price order by valid_from)
+    qualify row_number() over days = 1 or address is distinct from lag(address) over days
+        or birthday is distinct from lag(birthday) over days
+        or product_type is distinct from lag(product_type) over days
+)
+select entity, key_name, key_detail, key_price, (row_number() over versions)::int as version_no, address, birthday,
+    product_type, valid_from, lead(valid_from) over versions as valid_to
+from starts window versions as (partition by entity, key_name, key_detail, key_price order by valid_from)
+"""
