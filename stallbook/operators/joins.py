@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.02
 _MIN_SIGHTINGS = 3
-_MAX_HOT_KEYS = 1000
+_HOT_KEYS_PER_TASK = 4
 _TIER_FACTOR = 16
 _MAX_SALTS_PER_TASK = 8
 
@@ -66,21 +66,8 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Estimate from a sample which keys alone fill over a quarter of an average partition.
-
-        Heavier keys get more salts, so that a large cluster doesn't repeat every hot lookup row for every task.
-        """
-        partitions = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(*key).sample(fraction=_SAMPLE_FRACTION, seed=0)
-        counts = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
-        commonest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        bearable = max(commonest.pop(None, 0) / (4 * partitions), _MIN_SIGHTINGS)
-        tiers = defaultdict(list)
-        for value, count in commonest.items():
-            if count >= bearable:
-                salts = _TIER_FACTOR ** math.ceil(math.log(2 * count / bearable, _TIER_FACTOR))
-                tiers[min(salts, _MAX_SALTS_PER_TASK * partitions)].append(value)
-        return cls(tuple(key), tiers)
+        """The hot values of one key; see ``KeySample``."""
+        return KeySample(rows, [key])[key]
 
     @property
     def salted_key(self) -> list[str]:
@@ -101,8 +88,41 @@ class HotKeys:
         return self.scatter(rows, by).join(self.replicate(lookup), self.salted_key, how).drop(SALT)
 
     def _salts_of_row(self) -> Column:
-        hashed = F.xxhash64(*self.key)
-        return F.coalesce(*(F.when(hashed.isin(*hashes), salts) for salts, hashes in self.tiers.items()), F.lit(1))
+        # As SQL text, thousands of hashes take one call into the JVM instead of one each.
+        hashed = f"xxhash64({', '.join(f'`{name}`' for name in self.key)})"
+        cases = (f"if({hashed} in ({','.join(map(str, tier))}), {salts}, null)" for salts, tier in self.tiers.items())
+        return F.coalesce(*map(F.expr, cases), F.lit(1))
+
+
+class KeySample:
+    """The hot values of several keys of some rows, found together in one pass when the first is asked for.
+
+    A value is hot if it alone fills a quarter of an average partition, so a key has at most four per partition.
+    Heavier ones get more salts, so that a large cluster doesn't repeat every hot lookup row for every task.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Iterable[Sequence[str]]):
+        self._rows = rows
+        self._keys = [tuple(key) for key in keys]
+
+    def __getitem__(self, key: Sequence[str]) -> HotKeys:
+        return HotKeys(tuple(key), self._tiers[self._keys.index(tuple(key))])
+
+    @cached_property
+    def _tiers(self) -> list[Mapping[int, Sequence[int]]]:
+        partitions, keys = shuffle_partitions(self._rows.sparkSession), len(self._keys)
+        sample = self._rows.select(*sorted(set().union(*self._keys))).sample(fraction=_SAMPLE_FRACTION, seed=0)
+        hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys))).alias("key", "hash"))
+        counts = hashes.groupingSets([["key", "hash"], []], "key", "hash").count()
+        commonest = counts.orderBy(F.desc("count")).take(_HOT_KEYS_PER_TASK * partitions * keys + 1)
+        sampled = max((count for *_, count in commonest), default=0) / keys
+        bearable = max(sampled / (_HOT_KEYS_PER_TASK * partitions), _MIN_SIGHTINGS)
+        tiers = [defaultdict(list) for _ in range(keys)]
+        for key, value, count in commonest:
+            if key is not None and count >= bearable:
+                salts = _TIER_FACTOR ** math.ceil(math.log(2 * count / bearable, _TIER_FACTOR))
+                tiers[key][min(salts, _MAX_SALTS_PER_TASK * partitions)].append(value)
+        return tiers
 
 
 def spread_join(
@@ -112,7 +132,7 @@ def spread_join(
     how: str = "inner",
     *,
     by: Sequence[str],
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which any key may be hot.
 
@@ -122,14 +142,16 @@ def spread_join(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         by: Columns of ``rows`` that tell the rows of one key apart.
-        keys_like: Where to look for hot keys, if ``rows`` is a stream or costly to compute twice.
+        keys_like: Where to look for hot keys, if ``rows`` is costly to compute twice or is joined several times.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if fits_broadcast(lookup):
         # The hint keeps Spark from broadcasting the rows instead, whose compressed size can look smaller.
         return rows.join(F.broadcast(lookup), list(on), how)
-    return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, lookup, how, by)
+    if not isinstance(keys_like, KeySample):
+        keys_like = KeySample(rows if keys_like is None else keys_like, [on])
+    return keys_like[on].join(rows, lookup, how, by)
 
 
 def fan_out_join(keys: DataFrame, rows: DataFrame, on: Sequence[str], *, by: Sequence[str]) -> DataFrame:
