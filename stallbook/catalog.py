@@ -4,23 +4,25 @@ from pyspark.sql import SparkSession
 
 from stallbook.marts.craftsman import CRAFTSMAN_MART
 from stallbook.marts.customer import MART, REJECTS
-from stallbook.marts.refresh import LOAD_LOG
+from stallbook.marts.refresh import load_log_of
 from stallbook.model import SOURCE_ROWS, SRC2_ORDERS, SRC2_PRODUCTS, WAREHOUSE_TABLES
 from stallbook.sources.staging import ACCEPTED, QUARANTINE
 from stallbook.storage.table import Table
 from stallbook.streaming.intake import ASSEMBLED, LANDED, LANDING_QUARANTINE
-from stallbook.streaming.loading import EXTERNAL_QUARANTINE, RECEIVED_FACTS
+from stallbook.streaming.loading import CUSTOMER_TALLIES, EXTERNAL_QUARANTINE, WINNERS
 from stallbook.streaming.totals import LOAD_VOLUME, LOYALTY_TOTALS
 from stallbook.warehouse.facts import STAGED_FACTS, UNRESOLVED
+from stallbook.warehouse.history import HISTORY
 
 _STAGING = (SOURCE_ROWS, ACCEPTED, QUARANTINE, STAGED_FACTS, UNRESOLVED)
-_MARTS = (MART, REJECTS, LOAD_LOG, CRAFTSMAN_MART, LOYALTY_TOTALS, LOAD_VOLUME)
-_FEEDS = (LANDED, LANDING_QUARANTINE, ASSEMBLED, SRC2_ORDERS, SRC2_PRODUCTS, EXTERNAL_QUARANTINE, RECEIVED_FACTS)
+_MARTS = (MART, REJECTS, CRAFTSMAN_MART, HISTORY, LOYALTY_TOTALS, LOAD_VOLUME)
+_BOOKKEEPING = (load_log_of(MART), load_log_of(CRAFTSMAN_MART), WINNERS, CUSTOMER_TALLIES)
+_FEEDS = (LANDED, LANDING_QUARANTINE, ASSEMBLED, SRC2_ORDERS, SRC2_PRODUCTS, EXTERNAL_QUARANTINE)
 
 
 def published_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
     """The tables that have been written to the folder, by name."""
-    tables = (Table(spark, folder, spec) for spec in (*_STAGING, *WAREHOUSE_TABLES, *_MARTS, *_FEEDS))
+    tables = (Table(spark, folder, spec) for spec in (*_STAGING, *WAREHOUSE_TABLES, *_MARTS, *_BOOKKEEPING, *_FEEDS))
     return {table.spec.name: table for table in tables if table.version}
 
 

@@ -12,12 +12,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.analytics import bundles, estimates, favourites, loyalty, network, operations
+from stallbook.analytics import bundles, estimates, favourites, loyalty, network, operations, pricing
 from stallbook.catalog import create_views, published_tables
 from stallbook.identity import clusters, crosswalk, matching
 from stallbook.learning import completion, outlook, product_types, recommendations, segments
-from stallbook.marts import craftsman, customer, delta
-from stallbook.marts.refresh import CustomerMart
+from stallbook.marts import customer, delta
+from stallbook.marts.refresh import CraftsmanMart, CustomerMart, Mart, build_craftsman_mart
 from stallbook.operators.merge import ACTIONS
 from stallbook.plans import load_trials, mart_trials
 from stallbook.plans.nightly import run_nightly
@@ -26,7 +26,7 @@ from stallbook.session import build_session
 from stallbook.sources import staging, systems
 from stallbook.streaming import intake, loading, replays, totals
 from stallbook.streaming.feeds import Feeds, await_all
-from stallbook.warehouse import star
+from stallbook.warehouse import history, star
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.repair import remove_double_inserts
 
@@ -35,14 +35,16 @@ Report = Callable[..., DataFrame]
 # The modules whose reports the command line offers, by subject.
 _REPORT_MODULES = {
     "sources": (systems, staging),
-    "marts": (star, customer, craftsman, delta),
+    "marts": (star, history, customer, delta),
     "quality": (profile, extracts, stored),
     "identity": (crosswalk, clusters, matching),
-    "analytics": (favourites, loyalty, operations, network, bundles, estimates),
+    "analytics": (favourites, loyalty, operations, pricing, network, bundles, estimates),
     "models": (segments, outlook, completion, product_types, recommendations),
     "trial runs": (load_trials, mart_trials, replays),
 }
 
+_MARTS = {"customer": CustomerMart, "craftsman": CraftsmanMart}
+
 # How a report's settings are read from text, by their type. Settings of other types keep their defaults.
 _READERS = {
     date: date.fromisoformat,
@@ -87,47 +89,62 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
-    """Remove the dimensions' double inserts, repoint their orders, and rebuild the mart if there is one."""
-    warehouse, mart = Warehouse(spark, options.output, options.seed), CustomerMart(spark, options.output)
+    """Remove the dimensions' double inserts, repoint their orders, and rebuild the marts that there are."""
+    warehouse = Warehouse(spark, options.output, options.seed)
     merges = remove_double_inserts(warehouse)
-    if mart.table.version:
-        merges[customer.MART] = mart.rebuild(warehouse.star())
+    for kind in _MARTS.values():
+        if (mart := kind(spark, options.output)).table.version:
+            merges[mart.spec] = mart.rebuild(warehouse.star())
     return {spec.name: merge.counts() for spec, merge in merges.items()}
 
 
+def _mart(spark: SparkSession, options: argparse.Namespace) -> Mart:
+    return _MARTS[options.mart](spark, options.output)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
-    """Recompute the mart's customers who have an order changed since the logged mark."""
-    return CustomerMart(spark, options.output).refresh(star.Star.read(spark, options.input)).counts()
+    """Recompute the mart's customers, or craftsmen, who have an order changed since the logged mark."""
+    return _mart(spark, options).refresh(star.Star.read(spark, options.input)).counts()
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Recompute the whole mart, or a range of its periods. Ids and the mark are kept."""
-    mart, warehouse = CustomerMart(spark, options.output), star.Star.read(spark, options.input)
+    mart, warehouse = _mart(spark, options), star.Star.read(spark, options.input)
     return (mart.rebuild_periods(warehouse, *options.periods) if options.periods else mart.rebuild(warehouse)).counts()
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Count the rows that a rebuild of the mart would insert, update and delete, and write nothing."""
-    drift = CustomerMart(spark, options.output).drift(star.Star.read(spark, options.input))
+    drift = _mart(spark, options).drift(star.Star.read(spark, options.input))
     return dict.fromkeys(ACTIONS, 0) | dict(drift.groupBy("action").count().collect())
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """Recreate the mart and its log empty, so that the next refresh rebuilds everything."""
-    mart = CustomerMart(spark, options.output)
+    mart = _mart(spark, options)
     mart.reset()
     return {"mark": mart.mark()}
 
 
 def _craftsman_mart(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
-    """Build the craftsman mart from the whole warehouse, in place of the last one."""
-    return {"rows": craftsman.build_craftsman_mart(spark, options.input, options.output).count()}
+    """Build the craftsman mart from the whole warehouse. From then on, nightly runs on its folder refresh it."""
+    return {"rows": build_craftsman_mart(spark, options.input, options.output).count()}
 
 
 def _folders(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """List the folders that make up each table now, and the superseded ones that retention may remove."""
-    tables = published_tables(spark, options.output)
-    return {name: {"current": table.folders(), "superseded": table.superseded()} for name, table in tables.items()}
+    return {
+        name: {"current": table.folders(), "patches": table.patches, "superseded": table.superseded()}
+        for name, table in published_tables(spark, options.output).items()
+    }
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    """Fold every table's patches into its parts, so that any Parquet reader can use its current folders."""
+    patched = {name: table for name, table in published_tables(spark, options.output).items() if table.patches}
+    for table in patched.values():
+        table.compact()
+    return {"compacted": list(patched)}
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
@@ -141,7 +158,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     feeds = Feeds(spark, options.input, options.output, options.files_per_batch, options.interval, options.partitions)
     queries = options.job(feeds, *(getattr(options, name) for name in options.folders))
     await_all(queries)
-    return {"batches": max(len(query.recentProgress) for query in queries)}
+    return {"batches": max(feeds.batches.values(), default=0)}
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
@@ -170,14 +187,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--systems", nargs="+", choices=names, default=names)
     _command(commands, "repair", _repair, output="the warehouse and the mart").add_argument("--seed", help=seed_help)
 
-    _command(commands, "refresh-mart", _refresh, input="the warehouse", output="the mart")
+    refresh = _command(commands, "refresh-mart", _refresh, input="the warehouse", output="the mart")
     rebuild = _command(commands, "rebuild-mart", _rebuild, input="the warehouse", output="the mart")
     rebuild.add_argument("--periods", nargs=2, type=_period, metavar=("FIRST", "LAST"), help="yyyy-MM, inclusive")
-    _command(commands, "check-mart", _check, input="the warehouse", output="the mart")
-    _command(commands, "reset-mart", _reset, output="the mart")
+    check = _command(commands, "check-mart", _check, input="the warehouse", output="the mart")
+    reset = _command(commands, "reset-mart", _reset, output="the mart")
+    for command in (refresh, rebuild, check, reset):
+        command.add_argument("--mart", choices=_MARTS, default="customer", help="default: %(default)s")
     _command(commands, "craftsman-mart", _craftsman_mart, input="the warehouse", output="the mart")
 
     _command(commands, "folders", _folders, output="the tables")
+    _command(commands, "compact", _compact, output="the tables")
     _command(commands, "sql", _sql, input="the tables", output="the result").add_argument("query")
 
     jobs = commands.add_parser("stream", help=_summary(_stream)).add_subparsers(required=True, metavar="JOB")

@@ -12,6 +12,7 @@ RERUN_TIME = datetime(2025, 1, 2, 2)
 # The load that the mart has caught up with, and the moments at which a replay refreshes it.
 MARK = datetime(2024, 11, 1, 2)
 REFRESH_TIMES = (datetime(2024, 9, 1), datetime(2024, 11, 21))
+CRAFTSMAN_REFRESH_TIMES = (datetime(2024, 9, 1), datetime(2024, 12, 1))
 BACKFILL_PERIODS = ("2024-08", "2024-10")
 
 # Reports count the orders created before this day.

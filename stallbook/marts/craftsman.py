@@ -1,17 +1,16 @@
 """The craftsman mart: the sellers' counterpart of the customer mart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stallbook.functions.measures import STATUS_COUNTS
-from stallbook.marts.metrics import ORDER_COLUMNS, monthly_report
+from stallbook.marts.metrics import DESCRIPTIONS, ORDER_COLUMNS, Tallies, monthly_report
 from stallbook.model import BIGINT, CRAFTSMAN, MEDIAN, PRICE, TEXT, TOTAL, TableSpec
-from stallbook.storage.scratch import scratch_folder
-from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
 
 CRAFTSMAN_MART = TableSpec(
     "craftsman_report_datamart",
     {
+        "id": BIGINT,
         "craftsman_id": BIGINT,
         "report_period": TEXT,
         "craftsman_name": TEXT,
@@ -24,22 +23,29 @@ CRAFTSMAN_MART = TableSpec(
         "top_customer": BIGINT,
         **dict.fromkeys(STATUS_COUNTS, BIGINT),
     },
-    required=("craftsman_id", "report_period"),
+    required=("id", "craftsman_id", "report_period"),
+    id_column="id",
     key=("craftsman_id", "report_period"),
     partition_by="report_period",
+    descriptions={
+        **DESCRIPTIONS,
+        "craftsman_id": "The warehouse's id of the craftsman who got the orders.",
+        "craftsman_name": "The craftsman's name, as the warehouse holds it now.",
+        "sales_money": "What the craftsman sold in the month: the sum of the orders' known prices.",
+        "top_customer": "Id of the customer with the most of the craftsman's orders ever. Ties go to the lowest.",
+    },
+    checks_ids=True,
 )
 
 
-def craftsman_months(star: Star) -> DataFrame:
-    """One row per craftsman and month with an order. Undated orders count only towards the favourites."""
-    report = monthly_report(star.shared_orders(*ORDER_COLUMNS), "craftsman_id", "customer_id", "top_customer")
+def craftsman_months(star: Star, orders: DataFrame | None = None) -> DataFrame:
+    """One row, without an id, per craftsman and month with an order. Undated orders count only towards favourites.
+
+    ``orders`` narrows the work to some craftsmen, and must hold their whole history.
+    """
+    orders = star.shared_orders(*ORDER_COLUMNS) if orders is None else orders
+    tallies = Tallies.of(orders, "craftsman_id", "customer_id")
+    report = monthly_report(tallies, "craftsman_id", "customer_id", "top_customer")
     named = report.join(star[CRAFTSMAN].select("craftsman_id", "craftsman_name"), "craftsman_id")
     dated = named.where("report_period is not null")
-    return dated.withColumnRenamed("money", "sales_money").select(*CRAFTSMAN_MART.columns)
-
-
-def build_craftsman_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return each craftsman's monthly sales, commission, order states, lead time and favourites."""
-    table = Table(spark, output_dir or scratch_folder(spark), CRAFTSMAN_MART)
-    table.overwrite(craftsman_months(Star.read(spark, data_dir)))
-    return table.read()
+    return dated.withColumnRenamed("money", "sales_money").select(*CRAFTSMAN_MART.columns[1:])

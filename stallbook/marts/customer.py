@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.measures import STATUS_COUNTS
 from stallbook.functions.rows import all_present, names_where, null_columns
-from stallbook.marts.metrics import ORDER_COLUMNS, monthly_figures, monthly_report
+from stallbook.marts.metrics import DESCRIPTIONS, ORDER_COLUMNS, Tallies, monthly_figures, monthly_report, tally_durations
 from stallbook.model import BIGINT, CUSTOMER, DAY, LOAD_TIME, MEAN_PRICE, MEDIAN, PRICE, TEXT, TOTAL, TableSpec
 from stallbook.warehouse.star import Star
 
@@ -42,9 +42,22 @@ MART = TableSpec(
     id_column="id",
     key=("customer_id", "report_period"),
     partition_by="report_period",
+    descriptions={
+        **DESCRIPTIONS,
+        "customer_id": "The warehouse's id of the customer who placed the orders.",
+        "customer_name": "The customer's name, as the warehouse holds it now.",
+        "customer_address": "The customer's present address, also in rows of earlier months.",
+        "customer_birthday": "The customer's date of birth; 1900-01-01 where the order systems don't know it.",
+        "customer_email": "The customer's email address, which may be empty.",
+        "customer_money": "What the customer spent in the month: the sum of the orders' known prices.",
+        "top_craftsman": "Id of the craftsman with the most of the customer's orders ever. Ties go to the lowest.",
+    },
+    checks_ids=True,
 )
 REJECTS = TableSpec(
-    "customer_report_rejects", {**_COLUMNS, **_WIDE_TYPES, "missing_columns": TEXT, "oversized_columns": TEXT}
+    "customer_report_rejects",
+    {**_COLUMNS, **_WIDE_TYPES, "missing_columns": TEXT, "oversized_columns": TEXT},
+    key=MART.key,
 )
 
 
@@ -54,8 +67,13 @@ def customer_months(star: Star, orders: DataFrame | None = None) -> DataFrame:
     ``orders`` narrows the work to some customers, and must hold their whole history.
     """
     orders = star.shared_orders(*ORDER_COLUMNS) if orders is None else orders
-    report = monthly_report(orders, "customer_id", "craftsman_id", "top_craftsman")
-    described = report.join(star[CUSTOMER].drop(LOAD_TIME), "customer_id")
+    return tallied_months(Tallies.of(orders, "customer_id", "craftsman_id"), star[CUSTOMER])
+
+
+def tallied_months(tallies: Tallies, customers: DataFrame) -> DataFrame:
+    """``customer_months`` from the tallies of the customers' whole history, and the customer dimension."""
+    report = monthly_report(tallies, "customer_id", "craftsman_id", "top_craftsman")
+    described = report.join(customers.drop(LOAD_TIME), "customer_id")
     return described.withColumnRenamed("money", "customer_money").select(*_COLUMNS)
 
 
@@ -76,4 +94,5 @@ def customer_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     Finance needs these to tie the mart back to the orders: unlike the mart, they add up to all of them.
     """
     orders = Star.read(spark, data_dir).orders("customer_id", "month", "days", "order_status", "product_price")
-    return monthly_figures(orders, "customer_id").withColumnRenamed("money", "customer_money")
+    figures = monthly_figures(tally_durations(orders, "customer_id"), "customer_id")
+    return figures.withColumnRenamed("money", "customer_money")

@@ -5,6 +5,7 @@ after the mark. That condition spans four tables, so Spark cannot push it into a
 filter each table by itself first.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, PRODUCT, TableSpec
 from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all
 from stallbook.storage.scratch import stage, stage_and_measure
-from stallbook.warehouse.star import Star, load_time_of
+from stallbook.warehouse.star import Star, hot_ids, load_time_of
 
 # The columns of ``Star.orders`` that a refresh reads.
 HISTORY_COLUMNS = (*ORDER_COLUMNS, "last_load_dttm")
@@ -28,19 +29,21 @@ def newer_than(mark: datetime, column: str = LOAD_TIME) -> Column:
     return F.col(column) > instant(mark)
 
 
-def touched_customers(star: Star, mark: datetime) -> DataFrame:
-    """The distinct ``customer_id`` of all customers who may have a changed order.
+def touched(star: Star, mark: datetime, owner: TableSpec = CUSTOMER) -> DataFrame:
+    """The distinct ids of all customers, or craftsmen, who may have a changed order. The fact is read once.
 
-    A customer whose only changed orders lack a dimension row is included too: recomputing them changes
-    nothing and is cheaper than ruling them out.
+    One whose only changed orders lack a dimension row is included too: recomputing them changes nothing and is
+    cheaper than ruling them out.
     """
-    fact = star[FACT]
-    older = fact.where(~newer_than(mark))
-    touched = [fact.where(newer_than(mark)), _changed_ids(star, CUSTOMER, mark)]
-    for spec in (CRAFTSMAN, PRODUCT):
-        changed = sized(_changed_ids(star, spec, mark))
-        touched.append(spread_join(older, changed, [spec.id_column], "left_semi", by=["order_id"]))
-    return stage(union_all(rows.select("customer_id") for rows in touched).distinct())
+    ids = union_all(_changed_ids(star, spec, mark).toDF("id").withColumn("of", F.lit(spec.name)) for spec in DIMENSIONS)
+    ids, seen = stage_and_measure(ids, tables=F.collect_set("of"))
+    changed = {
+        spec: ids.where(F.col("of") == spec.name).select(F.col("id").alias(spec.id_column))
+        for spec in DIMENSIONS
+        if spec is owner or spec.name in seen["tables"]
+    }
+    own = changed.pop(owner)
+    return stage(_changed_facts(star[FACT], mark, changed).select(owner.id_column).union(own).distinct())
 
 
 def changed_orders(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:
@@ -63,7 +66,7 @@ def affected_customers(spark: SparkSession, data_dir: str, mark: datetime = defa
     ``mart_rows`` counts a customer's rows in the mart as the rows loaded up to the mark would give it.
     """
     star = Star.read(spark, data_dir)
-    history = stage(star.orders(*HISTORY_COLUMNS, of_customers=touched_customers(star, mark)))
+    history = stage(star.orders(*HISTORY_COLUMNS, of=touched(star, mark)))
     changed = newer_than(mark, "last_load_dttm")
     customers = history.groupBy("customer_id").agg(
         F.count_if(changed).alias("delta_orders"),
@@ -88,13 +91,19 @@ def _changed_ids(star: Star, spec: TableSpec, mark: datetime) -> DataFrame:
 
 def _without_unchanged_orders(star: Star, mark: datetime) -> Star:
     """Drop unchanged orders while scanning the fact, where that spares the star join from shuffling them."""
-    if all(fits_broadcast(star[spec]) for spec in DIMENSIONS):
+    if star.has_small_dimensions():
         return star
     changed = {spec: sized(_changed_ids(star, spec, mark)) for spec in DIMENSIONS}
     if not all(map(fits_broadcast, changed.values())):
         return star
-    fact, wanted = star[FACT], newer_than(mark)
+    return star.with_fact(_changed_facts(star[FACT], mark, changed))
+
+
+def _changed_facts(fact: DataFrame, mark: datetime, changed: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The fact rows that are newer than the mark or name a ``changed`` id. Without any, old files are skipped."""
+    rows, wanted, hot = fact, newer_than(mark), hot_ids(fact)
     for spec, ids in changed.items():
-        fact = fact.join(ids.withColumn(spec.name, F.lit(True)), spec.id_column, "left")
+        flags = ids.withColumn(spec.name, F.lit(True))
+        rows = spread_join(rows, flags, [spec.id_column], "left", by=["order_id"], keys_like=hot)
         wanted |= F.isnotnull(spec.name)
-    return star.with_fact(fact.where(wanted).select(*FACT.columns))
+    return rows.where(wanted).select(*FACT.columns)

@@ -63,6 +63,20 @@ def customer_mart(order_rows: str) -> str:
     """
 
 
+def craftsman_mart(order_rows: str) -> str:
+    """The craftsman mart of the given orders."""
+    return f"""
+    with sold as materialized ({order_rows})
+    select craftsman_id, report_period, craftsman_name, money as sales_money, platform_money, count_order,
+        avg_price_order, median_time_order_completed, top_product_category, top_customer, count_order_created,
+        count_order_in_progress, count_order_delivery, count_order_done, count_order_not_done
+    from (select craftsman_id, craftsman_name, report_period, {_FIGURES} from sold group by all)
+    left join ({favourite("sold", "craftsman_id", "product_type", "top_product_category")}) using (craftsman_id)
+    left join ({favourite("sold", "craftsman_id", "customer_id", "top_customer")}) using (craftsman_id)
+    where report_period is not null
+    """
+
+
 CUSTOMER_MART = customer_mart(ORDERS)
 CUSTOMER_MART_AT_MARK = customer_mart(orders(visible=f"load_dttm <= {MARK}"))
 
@@ -71,16 +85,7 @@ select * rename (money as customer_money)
 from (select customer_id, report_period, {_FIGURES} from ({ORDERS}) group by all)
 """
 
-CRAFTSMAN_MART = f"""
-with sold as materialized ({ORDERS})
-select craftsman_id, report_period, craftsman_name, money as sales_money, platform_money, count_order,
-    avg_price_order, median_time_order_completed, top_product_category, top_customer, count_order_created,
-    count_order_in_progress, count_order_delivery, count_order_done, count_order_not_done
-from (select craftsman_id, craftsman_name, report_period, {_FIGURES} from sold group by all)
-left join ({favourite("sold", "craftsman_id", "product_type", "top_product_category")}) using (craftsman_id)
-left join ({favourite("sold", "craftsman_id", "customer_id", "top_customer")}) using (craftsman_id)
-where report_period is not null
-"""
+CRAFTSMAN_MART = craftsman_mart(ORDERS)
 
 CHANGED_ORDERS = f"""
 select order_id, customer_id, craftsman_id, product_id, report_period,

@@ -1,33 +1,76 @@
 """The monthly figures that the customer mart and the craftsman mart have in common."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import period
 from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, sums
-from stallbook.model import MEDIAN, PRICE, TOTAL
-from stallbook.operators.winners import most_frequent
+from stallbook.model import DONE, MEDIAN, PRICE, STATUSES, TOTAL
+from stallbook.operators.winners import most_counted
 
 # The columns of ``Star.orders`` that a mart is computed from.
 ORDER_COLUMNS = ("customer_id", "craftsman_id", "month", "days", "order_status", "product_type", "product_price")
 
+TALLIED = ("count_order", "money", "priced", *STATUS_COUNTS)
 
-def monthly_figures(orders: DataFrame, owner: str) -> DataFrame:
-    """Turnover, commission, mean price, exact median days and status counts per ``owner`` and report period.
+# What the columns mean that both marts have.
+DESCRIPTIONS = {
+    "id": "Number of the row. It is unique, and stays the same for as long as the row is in the mart.",
+    "report_period": "The month in which the orders were created, as yyyy-MM.",
+    "platform_money": "The platform's 10% of the month's turnover, rounded half away from zero to whole units.",
+    "count_order": "Orders created in the month, whatever their status.",
+    "avg_price_order": "Mean of the known prices of the month's orders, rounded half away from zero to cents.",
+    "median_time_order_completed": "Median days from creation to completion; null if no order has both dates.",
+    "top_product_category": "The category with the most orders over all months. Ties go to the first by code point.",
+    **{
+        name: f"The month's orders whose status is exactly '{status}'."
+        for name, status in zip(STATUS_COUNTS[:-1], STATUSES, strict=True)
+    },
+    STATUS_COUNTS[-1]: f"The month's orders that have a status, and one other than '{DONE}'.",
+}
+
+
+class Tallies(NamedTuple):
+    """All that a mart needs to know of each owner's orders. Tallies of further orders can simply be added.
 
-    Undated orders form one group with a null period. Orders are first reduced to one row per month and
-    duration, so what reaches an owner's task is bounded by the calendar, not by the number of orders.
+    Attributes:
+        durations: The ``TALLIED`` sums per month and days to completion, so at most a calendar's worth per owner.
+        categories: ``count_order`` per product category.
+        partners: ``count_order`` per craftsman of a customer, or customer of a craftsman.
     """
-    histogram = orders.groupBy(owner, "month", "days").agg(
+
+    durations: DataFrame
+    categories: DataFrame
+    partners: DataFrame
+
+    @classmethod
+    def of(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":
+        counted = F.count("*").alias("count_order")
+        favourites = (orders.groupBy(owner, item).agg(counted) for item in ("product_type", partner))
+        return cls(tally_durations(orders, owner), *favourites)
+
+
+def tally_durations(orders: DataFrame, owner: str) -> DataFrame:
+    """``Tallies.durations``."""
+    return orders.groupBy(owner, "month", "days").agg(
         F.count("*").alias("count_order"),
         F.sum("product_price").alias("money"),
         F.count("product_price").alias("priced"),
         *status_counts(),
     )
+
+
+def monthly_figures(histogram: DataFrame, owner: str) -> DataFrame:
+    """Turnover, commission, mean price, exact median days and status counts per ``owner`` and report period.
+
+    They follow from the ``histogram`` of ``tally_durations``. Undated orders form one group with a null period.
+    """
     timed = F.when(F.isnotnull("days"), F.col("count_order")).otherwise(0)
     # Partitioning by owner serves the median, the monthly sums and the joins that follow.
     parts = histogram.repartition(owner).withColumn("median", median_part("days", timed, [owner, "month"]))
-    months = parts.groupBy(owner, "month").agg(*sums("count_order", "money", "priced", "median", *STATUS_COUNTS))
+    months = parts.groupBy(owner, "month").agg(*sums(*TALLIED, "median"))
     money = F.col("money").cast(TOTAL)
     return months.select(
         owner,
@@ -41,8 +84,8 @@ def monthly_figures(orders: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def monthly_report(orders: DataFrame, owner: str, partner: str, top_partner: str) -> DataFrame:
+def monthly_report(tallies: Tallies, owner: str, partner: str, top_partner: str) -> DataFrame:
     """``monthly_figures`` with the owner's most frequent category and ``partner`` over all their orders."""
-    category = most_frequent(orders, owner, "product_type", "top_product_category")
-    favourite = most_frequent(orders, owner, partner, top_partner)
-    return monthly_figures(orders, owner).join(category.join(favourite, owner), owner)
+    category = most_counted(tallies.categories, owner, "product_type", "count_order", "top_product_category")
+    favourite = most_counted(tallies.partners, owner, partner, "count_order", top_partner)
+    return monthly_figures(tallies.durations, owner).join(category.join(favourite, owner), owner)

@@ -1,23 +1,24 @@
-"""The stored customer mart, and the jobs that build, refresh and backfill it."""
+"""The stored marts, and the jobs that build, refresh and backfill them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, period_bounds
 from stallbook.functions.rows import columns_differing_from
+from stallbook.marts.craftsman import CRAFTSMAN_MART, craftsman_months
 from stallbook.marts.customer import MART, REJECTS, customer_months, is_publishable, with_reasons
-from stallbook.marts.delta import HISTORY_COLUMNS, newer_than, touched_customers
+from stallbook.marts.delta import HISTORY_COLUMNS, newer_than, touched
 from stallbook.marts.metrics import ORDER_COLUMNS
-from stallbook.model import BIGINT, FACT, INSTANT, LOAD_TIME, TableSpec
-from stallbook.operators.constraints import require_unique
-from stallbook.operators.joins import union_all
+from stallbook.model import BIGINT, CRAFTSMAN, CUSTOMER, FACT, INSTANT, LOAD_TIME, TableSpec
 from stallbook.operators.merge import ACTIONS, KEEP, UPDATE, Merge, plan_sync
 from stallbook.session import side_by_side
+from stallbook.storage.patches import difference
 from stallbook.storage.scratch import scratch_folder, scratch_scope, stage, stage_and_measure
 from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
@@ -25,65 +26,69 @@ from stallbook.warehouse.star import Star
 # The mark of a mart that has never been refreshed.
 FIRST_MARK = datetime(1900, 1, 1)
 
-LOAD_LOG = TableSpec(
-    f"load_dates_{MART.name}", {"id": BIGINT, LOAD_TIME: INSTANT}, required=("id", LOAD_TIME), id_column="id"
-)
+
+def load_log_of(mart: TableSpec) -> TableSpec:
+    """The table in which a mart logs the mark that each refresh reached."""
+    types = {"id": BIGINT, LOAD_TIME: INSTANT}
+    return TableSpec(f"load_dates_{mart.name}", types, required=tuple(types), id_column="id", checks_ids=True)
 
 
 @dataclass(frozen=True)
 class Refreshed:
     """What a refresh found and did. ``delta`` holds the changed orders; ``merge`` is ``None`` without any."""
 
+    owner: TableSpec
     old_mark: datetime
     new_mark: datetime
     delta: DataFrame
     merge: Merge | None
 
     def counts(self) -> dict[str, Any]:
-        orders, customers = self.delta.agg(F.count("*"), F.count_distinct("customer_id")).first()
+        orders, owners = self.delta.agg(F.count("*"), F.count_distinct(self.owner.id_column)).first()
         done = self.merge.counts() if self.merge else {}
         return {
             "old_mark": self.old_mark,
             "new_mark": self.new_mark,
             "delta_orders": orders,
-            "affected_customers": customers,
+            "affected_customers" if self.owner is CUSTOMER else "affected_craftsmen": owners,
             **{f"rows_{action}": done.get(action, 0) for action in ("inserted", "updated", "deleted")},
         }
 
 
 @dataclass(frozen=True)
 class _Scope:
-    """The customer months that a job recomputes: those of some customers, of a range of periods, or all."""
+    """The months that a job recomputes: those of some owners, of a range of periods, or all."""
 
-    customers: DataFrame | None = None
+    owners: DataFrame | None = None
     periods: tuple[str, str] | None = None
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        if self.customers is not None:
-            return rows.join(self.customers, "customer_id", "left_semi")
+        if self.owners is not None:
+            return rows.join(self.owners, self.owners.columns, "left_semi")
         return rows.where(F.col("report_period").between(*self.periods)) if self.periods else rows
 
-    def outside(self, rows: DataFrame) -> DataFrame:
-        if self.customers is not None:
-            return rows.join(self.customers, "customer_id", "left_anti")
-        period = F.col("report_period")
-        return rows.where(period.isNull() | ~period.between(*self.periods)) if self.periods else rows.where("false")
-
 
-class CustomerMart:
-    """The customer mart in ``folder``, with its rejected rows and its log of load marks.
+class Mart(ABC):
+    """A mart in ``folder`` with one row per ``owner`` and month, and its own log of load marks.
 
-    Every job recomputes some customer months from their customers' whole history and makes the stored rows
-    equal to them. A row keeps its id for as long as it stays, and only months with a change are rewritten.
+    Every job recomputes some months from their owners' whole history and makes the stored rows equal to them.
+    A row keeps its id for as long as it stays, and a small change writes only the rows that it changes.
     Running a job twice is therefore harmless.
     """
 
+    spec: ClassVar[TableSpec]
+    owner: ClassVar[TableSpec]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = Table(spark, folder, MART)
-        self.rejects = Table(spark, folder, REJECTS)
-        self.log = Table(spark, folder, LOAD_LOG)
+        self.table = Table(spark, folder, self.spec)
+        self.log = Table(spark, folder, load_log_of(self.spec))
+
+    @staticmethod
+    @abstractmethod
+    def months(star: Star, orders: DataFrame | None = None) -> DataFrame:
+        """The months of all owners, or of those whose whole history ``orders`` holds."""
 
     def read(self) -> DataFrame:
         """The mart as it is now. Later writes don't show in it."""
@@ -99,8 +104,8 @@ class CustomerMart:
 
         The log goes first: a mark must never claim more than the mart holds.
         """
-        for table in (self.log, self.table, self.rejects):
-            table.reset()
+        self.log.reset()
+        self.table.reset()
 
     def refresh(self, star: Star) -> Refreshed:
         """Catch up with the warehouse. The mark is logged last, so a run that stops early is simply repeated."""
@@ -110,62 +115,57 @@ class CustomerMart:
         return refreshed
 
     def write_delta(self, star: Star, actions: Collection[str] = ACTIONS) -> Refreshed:
-        """Recompute the customers who have an order changed since the mark, and leave the mark as it is.
+        """Recompute the owners who have an order changed since the mark, and leave the mark as it is.
 
         ``actions`` limits the kinds of change that are made. A later refresh makes the others.
         """
         mark = self.mark()
-        customers = None if mark == FIRST_MARK else touched_customers(star, mark)
-        history = star.orders(*HISTORY_COLUMNS, of_customers=customers)
-        history, seen = stage_and_measure(history, latest=F.max("last_load_dttm"))
+        owners = None if mark == FIRST_MARK else touched(star, mark, self.owner)
+        history, seen = stage_and_measure(star.orders(*HISTORY_COLUMNS, of=owners), latest=F.max("last_load_dttm"))
         delta = history.where(newer_than(mark, "last_load_dttm"))
         if seen["latest"] is None or seen["latest"] <= mark:
-            return Refreshed(mark, mark, delta, None)
-        merge = self._sync(customer_months(star, history), _Scope(customers), actions)
+            return Refreshed(self.owner, mark, mark, delta, None)
+        merge = self._sync(self.months(star, history), _Scope(owners), actions)
         # The mark stops short of an unfinished load, so that the rest of its rows are still newer when they come.
         reached = min(seen["latest"], star.complete_until or datetime.max)
-        return Refreshed(mark, max(mark, reached), delta, merge)
+        return Refreshed(self.owner, mark, max(mark, reached), delta, merge)
 
-    def recompute(self, star: Star, orders: DataFrame) -> Merge:
-        """Recompute all months of the customers who placed ``orders``. The mark stays."""
-        customers = _customers_in(orders)
-        history = star.shared_orders(*ORDER_COLUMNS, of_customers=customers)
-        return self._sync(customer_months(star, history), _Scope(customers))
+    def replace(self, owners: DataFrame, months: DataFrame) -> Merge:
+        """Make ``months`` all that the mart holds of some ``owners``, given by distinct ids. The mark stays."""
+        return self._sync(months, _Scope(owners))
 
     def rebuild(self, star: Star) -> Merge:
-        """Recompute the whole mart, whatever the load times say, and check its ids. The mark stays."""
-        merge = self._sync(customer_months(star), _Scope())
-        require_unique(self.read(), [MART.id_column], MART.name)
-        return merge
+        """Recompute the whole mart, whatever the load times say. The mark stays."""
+        return self._sync(self.months(star), _Scope())
 
     def rebuild_periods(self, star: Star, first: str, last: str) -> Merge:
         """Recompute the report periods ``first`` to ``last`` (``yyyy-MM``, inclusive). All else stays."""
         ordered_then = star[FACT].where(F.col("order_created_date").between(*period_bounds(first, last)))
-        history = star.shared_orders(*ORDER_COLUMNS, of_customers=_customers_in(ordered_then))
+        history = star.shared_orders(*ORDER_COLUMNS, of=stage(ordered_then.select(self.owner.id_column).distinct()))
         scope = _Scope(periods=(first, last))
-        return self._sync(scope.inside(customer_months(star, history)), scope)
+        return self._sync(scope.inside(self.months(star, history)), scope)
 
     def drift(self, star: Star) -> DataFrame:
-        """The customer months in which the stored mart differs from the warehouse. Nothing is written.
+        """The months in which the stored mart differs from the warehouse. Nothing is written.
 
         ``action`` is what a rebuild would do to the row, and ``stale_columns`` what an update would change.
         """
-        changes = plan_sync(self.read(), customer_months(star), MART, valid=is_publishable())
-        stale = F.when(F.col("action") == UPDATE, columns_differing_from("previous", MART.attributes))
-        return changes.where(F.col("action") != KEEP).select(*MART.key, "action", stale.alias("stale_columns"))
+        changes = plan_sync(self.read(), self.months(star), self.spec, valid=self._is_valid())
+        stale = F.when(F.col("action") == UPDATE, columns_differing_from("previous", self.spec.attributes))
+        return changes.where(F.col("action") != KEEP).select(*self.spec.key, "action", stale.alias("stale_columns"))
+
+    def _is_valid(self) -> Column:
+        return F.lit(True)
 
-    def describe(self) -> DataFrame:
-        """One row per column of the mart and of its log, as storage records them, with size and mark."""
-        mark = instant(self.mark()).alias("current_mark")
-        return union_all(_describe(table).select("*", mark) for table in (self.table, self.log))
+    def _publish(self, merge: Merge, scope: _Scope) -> None:
+        merge.publish()
 
     def _sync(self, months: DataFrame, scope: _Scope, actions: Collection[str] = ACTIONS) -> Merge:
-        """Replace the rows in ``scope``, published or rejected, by ``months``."""
-        changes = plan_sync(scope.inside(self.read()), months, MART, valid=is_publishable())
+        """Replace the rows in ``scope`` by ``months``."""
+        changes = plan_sync(scope.inside(self.read()), months, self.spec, valid=self._is_valid())
         allowed = F.when(F.col("action").isin(*actions), F.col("action")).otherwise(KEEP)
         merge = Merge.prepare(self.table, changes.withColumn("action", allowed))
-        rejects = scope.outside(self.rejects.read()).unionByName(with_reasons(merge.changes.where("rejected")))
-        side_by_side(self.spark, merge.publish, lambda: self.rejects.overwrite(rejects))
+        self._publish(merge, scope)
         return merge
 
     def _log_mark(self, mark: datetime) -> None:
@@ -175,28 +175,50 @@ class CustomerMart:
         self.log.overwrite(self.log.read().unionByName(row).coalesce(1), last_id=entry)
 
 
+class CraftsmanMart(Mart):
+    """Each craftsman's monthly sales, commission, order states, lead time and favourites."""
+
+    spec, owner, months = CRAFTSMAN_MART, CRAFTSMAN, staticmethod(craftsman_months)
+
+
+class CustomerMart(Mart):
+    """Each customer's months. Those that break the mart's constraints are kept apart, in ``rejects``."""
+
+    spec, owner, months = MART, CUSTOMER, staticmethod(customer_months)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.rejects = Table(spark, folder, REJECTS)
+
+    def reset(self) -> None:
+        super().reset()
+        self.rejects.reset()
+
+    def _is_valid(self) -> Column:
+        return is_publishable()
+
+    def _publish(self, merge: Merge, scope: _Scope) -> None:
+        rejects = with_reasons(merge.changes.where("rejected"))
+        side_by_side(self.spark, merge.publish, lambda: self._replace_rejects(rejects, scope))
+
+    def _replace_rejects(self, rejects: DataFrame, scope: _Scope) -> None:
+        if scope.owners is None and scope.periods is None:
+            self.rejects.overwrite(rejects)
+        else:
+            self.rejects.patch(difference(scope.inside(self.rejects.read()), rejects))
+
+
 def build_customer_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer mart from the whole warehouse, write it with its rejected rows apart, and return it."""
-    mart = CustomerMart(spark, output_dir or scratch_folder(spark))
-    with scratch_scope():
-        mart.rebuild(Star.read(spark, data_dir))
-    return mart.read()
+    return _built(CustomerMart(spark, output_dir or scratch_folder(spark)), data_dir)
 
 
-def _customers_in(orders: DataFrame) -> DataFrame:
-    return stage(orders.select("customer_id").distinct())
+def build_craftsman_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the craftsman mart from the whole warehouse, write it, and return its rows without their ids."""
+    return _built(CraftsmanMart(spark, output_dir or scratch_folder(spark)), data_dir).drop("id")
 
 
-def _describe(table: Table) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(table.spec.name).alias("table_name"),
-            F.lit(position).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(not field.nullable).alias("required"),
-            F.lit(field.name == table.stored_primary_key).alias("is_primary_key"),
-        )
-        for position, field in enumerate(table.stored_schema, start=1)
-    ]
-    return table.read().agg(F.count("*").alias("row_count")).select(F.inline(F.array(*columns)), "row_count")
+def _built(mart: Mart, data_dir: str) -> DataFrame:
+    with scratch_scope():
+        mart.rebuild(Star.read(mart.spark, data_dir))
+    return mart.read()

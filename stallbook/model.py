@@ -1,8 +1,10 @@
 """The marketplace's tables: columns, types, required columns and keys."""
 
+import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.sql.types import (
     DataType,
@@ -49,6 +51,9 @@ class TableSpec:
         id_column: The generated primary key, if the table has one.
         key: The natural key, on which incoming rows are matched with stored ones.
         partition_by: SQL expression, never null, that cuts the table into parts that are rewritten separately.
+        descriptions: What the columns mean. They are stored with the table and shown by its views.
+        checks_ids: Whether a write is refused if it repeats an id. That costs a pass over the ids written.
+        max_patched_rows: A bound on the rows kept in patches, for a table too large to shuffle on every read.
     """
 
     name: str
@@ -57,6 +62,9 @@ class TableSpec:
     id_column: str | None = None
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    descriptions: Mapping[str, str] = field(default_factory=dict)
+    checks_ids: bool = False
+    max_patched_rows: float = math.inf
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -72,9 +80,17 @@ class TableSpec:
         """What one row stands for, such as ``customer``."""
         return self.id_column.removesuffix("_id")
 
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """The columns by which a patch names the rows that it replaces."""
+        return (self.id_column,) if self.id_column else self.key
+
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(name, kind, name not in self.required) for name, kind in self.types.items()])
+        notes = {name: {"comment": text} for name, text in self.descriptions.items()}
+        return StructType(
+            [StructField(name, kind, name not in self.required, notes.get(name)) for name, kind in self.types.items()]
+        )
 
 
 def _ids(*entities: str) -> dict[str, DataType]:
@@ -110,11 +126,9 @@ EXT_CUSTOMERS = TableSpec("ext_customers", _CUSTOMER)
 SOURCE_ROWS = TableSpec("staged_orders", _ORDER | _CRAFTSMAN | _PRODUCT | _CUSTOMER)
 
 
-def _warehouse_table(
-    name: str, types: Mapping[str, DataType], key: Iterable[str], partition_by: str | None = None
-) -> TableSpec:
+def _warehouse_table(name: str, types: Mapping[str, DataType], key: Iterable[str], **storage: Any) -> TableSpec:
     id_column = next(iter(types))
-    return TableSpec(name, {**types, LOAD_TIME: INSTANT}, (id_column, LOAD_TIME), id_column, tuple(key), partition_by)
+    return TableSpec(name, {**types, LOAD_TIME: INSTANT}, (id_column, LOAD_TIME), id_column, tuple(key), **storage)
 
 
 CRAFTSMAN = _warehouse_table("d_craftsman", _CRAFTSMAN, ["craftsman_name", "craftsman_email"])
@@ -125,6 +139,7 @@ FACT = _warehouse_table(
     _ids("order", "product", "craftsman", "customer") | _PROGRESS,
     ["product_id", "craftsman_id", "customer_id", "order_created_date"],
     partition_by="coalesce(year(order_created_date) * 100 + month(order_created_date), 0)",
+    max_patched_rows=200_000,
 )
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT)

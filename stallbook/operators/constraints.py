@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.rows import all_present
-from stallbook.model import ConstraintError
+from stallbook.model import ConstraintError, TableSpec
 from stallbook.operators.joins import sized, spread_join
 
 
@@ -17,6 +17,14 @@ def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None
         raise ConstraintError(f"{table_name}: {repeated} values of ({', '.join(key)}) occur more than once")
 
 
+def flag_violations(batch: DataFrame, stored: DataFrame, spec: TableSpec, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row lacks a required value, or has the id of another row of the batch or the table."""
+    ids = batch.select(spec.id_column).union(stored.select(spec.id_column))
+    repeated = sized(ids.groupBy(spec.id_column).agg((F.count("*") > 1).alias(flag)).where(flag))
+    flagged = spread_join(batch, repeated, [spec.id_column], "left", by=spec.key)
+    return flagged.withColumn(flag, F.coalesce(flag, ~all_present(spec.required)))
+
+
 def rows_sharing_key(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """The rows whose null-free key occurs more than once.
 

@@ -1,4 +1,4 @@
-"""MERGE for plain Parquet, in two steps: work out the changes, then write the parts they fall in.
+"""MERGE for plain Parquet, in two steps: work out the changes, then write them as a patch or into their parts.
 
 A change is a row of the table as it should be, with two more columns: ``action``, and ``previous``, a struct
 of the stored values that it replaces (null for an insert). A change with the action ``KEEP`` alters nothing;
@@ -18,6 +18,7 @@ from stallbook.functions.rows import all_present, differs_from
 from stallbook.model import LOAD_TIME, TableSpec
 from stallbook.operators.joins import fan_out_join, sized
 from stallbook.operators.numbering import number_in_order, stage_numbered
+from stallbook.storage.patches import as_patch
 from stallbook.storage.table import Table, parts_holding
 
 INSERT, UPDATE, DELETE = ACTIONS = ("insert", "update", "delete")
@@ -102,19 +103,15 @@ class Merge:
         return any(self.counts().values())
 
     def publish(self) -> Merge:
-        """Rewrite the parts with an updated or deleted row, and append the inserts to the others.
+        """Write the changes: few as a patch, many into their parts.
 
         A table that has been published before stays untouched if nothing changes.
         """
-        table, spec = self.table, self.table.spec
-        if self.alters_table or not table.version:
-            crumbled = [name for name, folders in table.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
-            rewritten = {*self.outdated_parts, *crumbled}
-            kept = table.read(rewritten)
-            if self.outdated_parts:
-                kept = kept.join(sized(self.rows(UPDATE, DELETE).select(spec.id_column)), spec.id_column, "left_anti")
-            written = self.rows(INSERT, UPDATE).select(*spec.columns)
-            table.replace_parts(rewritten, kept.unionByName(written), self.last_id)
+        table, action, changed = self.table, F.col("action"), sum(self.counts().values())
+        if not table.has_room_to_patch(changed):
+            self._rewrite_parts()
+        elif changed:
+            table.patch(as_patch(self.rows(*ACTIONS), action != INSERT, action == DELETE), self.last_id)
         return self
 
     def rows(self, *actions: str) -> DataFrame:
@@ -124,6 +121,17 @@ class Merge:
     def counts(self) -> dict[str, int]:
         return {"inserted": self.inserted, "updated": self.updated, "deleted": self.deleted}
 
+    def _rewrite_parts(self) -> None:
+        """Rewrite the parts with an updated or deleted row, and append the inserts to the others."""
+        table, spec = self.table, self.table.spec
+        crumbled = [name for name, folders in table.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
+        rewritten = {*self.outdated_parts, *crumbled}
+        kept = table.read(rewritten)
+        if self.outdated_parts:
+            kept = kept.join(sized(self.rows(UPDATE, DELETE).select(spec.id_column)), spec.id_column, "left_anti")
+        written = self.rows(INSERT, UPDATE).select(*spec.columns)
+        table.replace_parts(rewritten, kept.unionByName(written), self.last_id)
+
 
 def _as_previous(stored: DataFrame, spec: TableSpec) -> DataFrame:
     values = [name for name in spec.columns if name not in (spec.id_column, *spec.key)]

@@ -27,8 +27,12 @@ def most_frequent(rows: DataFrame, group: str, item: str, name: str) -> DataFram
 
     Every group has a row: the item is null where the group has no other.
     """
-    counts = rows.groupBy(group, item).count()
-    standing = F.when(F.col(item).isNotNull(), F.struct(-F.col("count"), F.col(item)))
+    return most_counted(rows.groupBy(group, item).count(), group, item, "count", name)
+
+
+def most_counted(counts: DataFrame, group: str, item: str, count: str, name: str) -> DataFrame:
+    """``most_frequent`` from one row per group and item that has its ``count``."""
+    standing = F.when(F.col(item).isNotNull(), F.struct(-F.col(count), F.col(item)))
     return counts.groupBy(group).agg(F.min(standing)[item].alias(name))
 
 

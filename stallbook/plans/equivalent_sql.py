@@ -4,7 +4,7 @@ Newly generated order and mart ids are left out, because their values are arbitr
 """
 
 from stallbook.marts.customer import MART
-from stallbook.marts.equivalent_sql import CUSTOMER_MART, CUSTOMER_MART_AT_MARK, MARK, customer_mart
+from stallbook.marts.equivalent_sql import CUSTOMER_MART, CUSTOMER_MART_AT_MARK, MARK, craftsman_mart, customer_mart
 from stallbook.model import CRAFTSMAN, CUSTOMER, FACT, PRODUCT, WAREHOUSE_TABLES, TableSpec
 from stallbook.sources.equivalent_sql import DISTINCT_SOURCE_ROWS, EXTERNAL_SITE_ORDERS, ORDER_KEY_LIST
 from stallbook.warehouse.equivalent_sql import ORDERS, loaded, merged, orders, resolved
@@ -157,6 +157,21 @@ with {", ".join(_state_after(run_no, visible) for run_no, visible in enumerate(_
 {" union all ".join(map(_report_of, range(1, len(_VIEWS))))}
 """
 
+CRAFTSMAN_REFRESHES = f"""
+with run_1 as materialized ({craftsman_mart(orders(visible="load_dttm < '2024-09-01'"))}),
+run_2 as materialized ({craftsman_mart(orders(visible="load_dttm < '2024-12-01'"))}),
+run_3 as materialized ({craftsman_mart(ORDERS)}),
+writes as (
+    select *, 1 as run from run_1
+    union all select *, 2 from (from run_2 except from run_1)
+    union all select *, 3 from (from run_3 except from run_2)
+)
+select *, (select coalesce(max(last_load_dttm), {_FIRST_MARK}) from ({ORDERS})) as final_mark
+from run_3
+join (select craftsman_id, report_period, min(run) as inserted_run, max(run) as changed_run from writes group by all)
+    using (craftsman_id, report_period)
+"""
+
 MART_AFTER_ONE_NIGHT = f"""
 {_LOADED},
 new_orders as materialized ({orders("new_")})

@@ -6,6 +6,7 @@ steps into scratch space, and returns what was written. The given folder is only
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,19 @@ from stallbook.operators.joins import spread_join, union_all
 from stallbook.operators.merge import INSERT, KEEP, UPDATE, Merge
 from stallbook.operators.numbering import number_in_order
 from stallbook.session import side_by_side
-from stallbook.sources.staging import stage_sources
+from stallbook.sources.staging import rejected, stage_sources
 from stallbook.sources.systems import EXTERNAL, rows_by_system
 from stallbook.storage.scratch import scratch_folder, scratch_scope, stage
 from stallbook.warehouse.facts import stage_facts
 from stallbook.warehouse.keys import DIMENSION_IDS
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.repair import remove_double_inserts
-from stallbook.warehouse.star import Star, read_table
+from stallbook.warehouse.star import Star, hot_ids, read_table
 
 _ATTRIBUTES = (*CUSTOMER.attributes, *CRAFTSMAN.attributes, *PRODUCT.attributes, *FACT.attributes)
 
+_trial_load = partial(Load, rehearsal=True)
+
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse in scratch space that starts as the one in ``data_dir``."""
@@ -37,10 +40,10 @@ def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def described_orders(star: Star, told_apart_by: Sequence[str] = ("order_id",)) -> DataFrame:
     """Every fact row with its dimensions' values, which are null where an id dangles."""
-    orders = star[FACT]
+    orders, hot = star[FACT], hot_ids(star[FACT])
     for spec in (CRAFTSMAN, CUSTOMER, PRODUCT):
         dimension = star[spec].drop(LOAD_TIME)
-        orders = spread_join(orders, dimension, [spec.id_column], "left", by=told_apart_by, keys_like=star[FACT])
+        orders = spread_join(orders, dimension, [spec.id_column], "left", by=told_apart_by, keys_like=hot)
     return orders
 
 
@@ -53,7 +56,7 @@ def full_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.
     """Load all four systems into the stored warehouse, and return every order with its dimensions' values."""
     warehouse = trial_warehouse(spark, data_dir)
     with scratch_scope():
-        last_old_id = Load(warehouse, run_time).run(data_dir).merges[FACT].last_old_id
+        last_old_id = _trial_load(warehouse, run_time).run(data_dir).merges[FACT].last_old_id
     return described_orders(warehouse.star()).select(
         "order_id", prior_id(FACT, last_old_id), *ORDER_KEY, *_ATTRIBUTES, LOAD_TIME
     )
@@ -63,7 +66,7 @@ def first_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults
     """Fill an empty warehouse from the four systems, check its keys, and return every order with its ids."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     with scratch_scope():
-        Load(warehouse, run_time).run(data_dir)
+        _trial_load(warehouse, run_time).run(data_dir)
     warehouse.check_keys()
     return described_orders(warehouse.star()).select(
         "order_id", "customer_id", "craftsman_id", "product_id", *ORDER_KEY, *_ATTRIBUTES, LOAD_TIME
@@ -83,7 +86,7 @@ def interrupted_load(
     stopped = trial_warehouse(spark, data_dir)
     before = stopped.star()
     with scratch_scope():
-        Load(stopped, run_time).merge_dimensions(stage_sources(spark, data_dir, stopped.folder))
+        _trial_load(stopped, run_time).merge_dimensions(stage_sources(spark, data_dir, stopped.folder))
 
     def reopen() -> Warehouse:
         return Warehouse(spark, stopped.folder, seed_dir=data_dir)
@@ -91,14 +94,14 @@ def interrupted_load(
     states = [before, reopen().star()]
     for moment in (run_time, rerun_time):
         with scratch_scope():
-            Load(reopen(), moment).run(data_dir)
+            _trial_load(reopen(), moment).run(data_dir)
         states.append(reopen().star())
     return union_all(_recovery_counts(spec, [star[spec] for star in states], rerun_time) for spec in WAREHOUSE_TABLES)
 
 
 def changes_only_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Load the sources, rewriting only rows whose values differ, and return which rows and columns did."""
-    loaded = Load(trial_warehouse(spark, data_dir), run_time, only_changed=True).run(data_dir)
+    loaded = _trial_load(trial_warehouse(spark, data_dir), run_time, only_changed=True).run(data_dir)
     return union_all(
         merge.rows(UPDATE).select(
             F.lit(spec.name).alias("table_name"),
@@ -113,7 +116,7 @@ def changes_only_load(spark: SparkSession, data_dir: str, run_time: datetime = d
 def external_site_load(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Load only the external site's history, and return its orders with what was new to the warehouse."""
     warehouse = trial_warehouse(spark, data_dir)
-    merges = Load(warehouse, run_time).run(data_dir, [EXTERNAL]).merges
+    merges = _trial_load(warehouse, run_time).run(data_dir, [EXTERNAL]).merges
     # Stored orders that share a key were all updated alike, and are reported once.
     orders = merges[FACT].changes.select(*FACT.key, *FACT.attributes, "action").distinct()
     return described_orders(warehouse.star().with_fact(orders), told_apart_by=FACT.key).select(
@@ -150,7 +153,7 @@ def resolved_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Merge the dated orders that the stored dimensions resolve; return the fact with what became of each row."""
     warehouse = trial_warehouse(spark, data_dir)
-    return _with_outcome(Load(warehouse, run_time).merge_orders(stage_facts(warehouse, data_dir)))
+    return _with_outcome(_trial_load(warehouse, run_time).merge_orders(stage_facts(warehouse, data_dir)))
 
 
 def new_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +173,11 @@ def double_insert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dimension_upsert(spark: SparkSession, data_dir: str, spec: TableSpec, run_time: datetime) -> DataFrame:
-    load = Load(trial_warehouse(spark, data_dir), run_time)
+    load = _trial_load(trial_warehouse(spark, data_dir), run_time)
     # One dimension needs few of the columns and ignores repeats, so the source rows aren't staged for it.
     rows = rows_by_system(spark, data_dir).drop("source_system")
     merges, _ = side_by_side(
-        spark, lambda: load.merge_dimensions(rows, [spec]), lambda: load.quarantine(rows.distinct())
+        spark, lambda: load.merge_dimensions(rows, [spec]), lambda: load.quarantine(rejected(rows, spec.key).distinct())
     )
     return _with_outcome(merges[spec])
 

@@ -14,13 +14,15 @@ from stallbook import defaults
 from stallbook.functions.dates import instant
 from stallbook.functions.measures import sums
 from stallbook.marts.customer import MART
-from stallbook.marts.refresh import CustomerMart
+from stallbook.marts.refresh import CraftsmanMart, CustomerMart
 from stallbook.model import BIGINT, CUSTOMER
 from stallbook.operators.joins import union_all
 from stallbook.operators.merge import INSERT, UPDATE
 from stallbook.plans.load_trials import prior_id, trial_warehouse
 from stallbook.plans.nightly import run_nightly
+from stallbook.storage.dictionary import describe_columns
 from stallbook.storage.scratch import scratch_folder, scratch_scope
+from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
 
 
@@ -28,7 +30,18 @@ def reset_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a mart, reset it, and return the columns, size and mark of the recreated tables."""
     mart = _mart_from(Star.read(spark, data_dir))
     mart.reset()
-    return CustomerMart(spark, mart.folder).describe()
+    mart = CustomerMart(spark, mart.folder)
+    columns = union_all(map(describe_columns, (mart.table, mart.log))).drop("description", "filled_rows")
+    return columns.withColumn("current_mark", instant(mart.mark()))
+
+
+def data_dictionary(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:
+    """Create a mart, refresh it up to ``mark`` and then in full, and return what storage says of each column."""
+    star, mart = Star.read(spark, data_dir), CustomerMart(spark, scratch_folder(spark))
+    mart.reset()
+    _refresh_in_turn(mart, star.loaded_by(mark), star)
+    columns = describe_columns(Table(spark, mart.folder, MART))
+    return columns.select("column_name", "position", "data_type", "description", "filled_rows")
 
 
 def successive_refreshes(
@@ -38,6 +51,22 @@ def successive_refreshes(
     return _mart_from(*_views(Star.read(spark, data_dir), refresh_times)).read()
 
 
+def craftsman_refreshes(
+    spark: SparkSession, data_dir: str, refresh_times: Sequence[datetime] = defaults.CRAFTSMAN_REFRESH_TIMES
+) -> DataFrame:
+    """Refresh an empty craftsman mart as of each of ``refresh_times``, then twice from all rows, and return it.
+
+    ``inserted_run`` is the refresh, counted from 1, that stored a row, and ``changed_run`` the last that wrote it.
+    """
+    star, mart = Star.read(spark, data_dir), CraftsmanMart(spark, scratch_folder(spark))
+    writes = [mart.read().select("id", F.lit(0).alias("run"))]
+    for run_no, view in enumerate([*_views(star, refresh_times), star], start=1):
+        if merge := mart.refresh(view).merge:
+            writes.append(merge.rows(INSERT, UPDATE).select("id", F.lit(run_no).alias("run")))
+    runs = union_all(writes).groupBy("id").agg(F.min("run").alias("inserted_run"), F.max("run").alias("changed_run"))
+    return mart.read().join(runs, "id").withColumn("final_mark", instant(mart.mark()))
+
+
 def refresh_reports(
     spark: SparkSession, data_dir: str, refresh_times: Sequence[datetime] = defaults.REFRESH_TIMES
 ) -> DataFrame:
@@ -164,9 +193,12 @@ def _views(star: Star, refresh_times: Sequence[datetime]) -> list[Star]:
 
 def _mart_from(*views: Star) -> CustomerMart:
     """A new mart in scratch space, refreshed from each view in turn."""
-    spark = views[0].spark
-    mart = CustomerMart(spark, scratch_folder(spark))
+    mart = CustomerMart(views[0].spark, scratch_folder(views[0].spark))
+    _refresh_in_turn(mart, *views)
+    return mart
+
+
+def _refresh_in_turn(mart: CustomerMart, *views: Star) -> None:
     for view in views:
         with scratch_scope():
             mart.refresh(view)
-    return mart

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from stallbook.marts.refresh import CustomerMart
+from stallbook.marts.refresh import CraftsmanMart, CustomerMart
 from stallbook.storage.scratch import scratch_scope
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.star import Star
@@ -26,7 +26,8 @@ def run_nightly(
     """Load the extracts in ``input_dir`` into the warehouse in ``output_dir``, then refresh its mart.
 
     The mart is refreshed only after the load has succeeded, and its mark is logged last. After a failure,
-    call this again with the same arguments. Logs and returns the counts and marks of the run.
+    call this again with the same arguments. A craftsman mart in the same folder is refreshed too.
+    Logs and returns the counts and marks of the run.
 
     Args:
         run_time: The load time of every row written. It must lie after the mart's mark.
@@ -38,8 +39,11 @@ def run_nightly(
         raise ValueError(f"the mart is current up to {mark} and would never see rows stamped {run_time}")
     with scratch_scope():
         loaded = Load(Warehouse(spark, output_dir, seed_dir), run_time, only_changed).run(input_dir).counts()
+    report = {"run_time": run_time, "load": loaded}
+    if (craftsman_mart := CraftsmanMart(spark, output_dir)).table.version:
+        with scratch_scope():
+            report["craftsman_refresh"] = craftsman_mart.refresh(Star.read(spark, output_dir)).counts()
     with scratch_scope():
-        refreshed = mart.refresh(Star.read(spark, output_dir)).counts()
-    report = {"run_time": run_time, "load": loaded, "refresh": refreshed}
+        report["refresh"] = mart.refresh(Star.read(spark, output_dir)).counts()
     _log.info("nightly run finished: %s", report)
     return report

@@ -20,9 +20,9 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(all_present(ORDER_KEY))
 
 
-def rejected(rows: DataFrame) -> DataFrame:
-    """The other source rows, with ``missing_columns`` naming in alphabetical order what they lack."""
-    return rows.where(~all_present(ORDER_KEY)).withColumn("missing_columns", null_columns(sorted(ORDER_KEY)))
+def rejected(rows: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFrame:
+    """The source rows without a whole ``key``, with ``missing_columns`` naming in alphabetical order what they lack."""
+    return rows.where(~all_present(key)).withColumn("missing_columns", null_columns(sorted(key)))
 
 
 def require_columns(spark: SparkSession, data_dir: str, systems: Sequence[System] = SYSTEMS) -> None:

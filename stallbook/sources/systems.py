@@ -40,16 +40,15 @@ class System:
         Repeated lookup rows repeat their orders. Callers that ignore repeats anyway should pass
         ``keep_repeats=False``, which removes them before they can multiply.
         """
-        orders = read_parquet(spark, data_dir, self.orders)
-        return self.complete(orders, data_dir, keep_repeats=keep_repeats, keys_like=orders)
+        return self.complete(read_parquet(spark, data_dir, self.orders), data_dir, keep_repeats=keep_repeats)
 
-    def complete(self, orders: DataFrame, data_dir: str, *, keep_repeats: bool, keys_like: DataFrame) -> DataFrame:
-        """``rows`` for a given scan or file stream of orders. ``keys_like`` is where to look for hot ids."""
+    def complete(self, orders: DataFrame, data_dir: str, *, keep_repeats: bool) -> DataFrame:
+        """``rows`` for a given scan of orders."""
         rows = orders.withColumn("_position", file_position())
         for lookup in self.lookups:
             found = read_parquet(orders.sparkSession, data_dir, lookup.table)
             found = found if keep_repeats else found.distinct()
-            rows = spread_join(rows, found, lookup.on, by=["_position"], keys_like=keys_like)
+            rows = spread_join(rows, found, lookup.on, by=["_position"], keys_like=orders)
         return rows.select(*SOURCE_ROWS.columns)
 
 

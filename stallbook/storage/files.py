@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,12 +39,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_entry(self, suffix: str = "") -> str | None:
-        """The last ``subfolder/name`` with this suffix. Filed like that, a long log is never listed whole."""
+    def entries_backwards(self, suffix: str = "") -> Iterator[str]:
+        """Every ``subfolder/name`` with this suffix, last first. Filed like that, a long log isn't listed whole."""
         for subfolder in reversed(self.names()):
-            if names := [name for name in (self / subfolder).names() if name.endswith(suffix)]:
-                return f"{subfolder}/{names[-1]}"
-        return None
+            names = reversed((self / subfolder).names())
+            yield from (f"{subfolder}/{name}" for name in names if name.endswith(suffix))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -51,8 +53,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create this file. Fails if it exists."""
-        stream = self._files.create(self._path, False)
+        """Create this file. The file system itself refuses if it exists, so of two writers only one succeeds."""
+        try:
+            stream = self._files.create(self._path, False)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(str(self)) from error
+            raise
         try:
             stream.write(text.encode())
         finally:

@@ -3,11 +3,17 @@
 Every write goes to a new folder under ``data/``. It becomes visible when a small numbered file under
 ``versions/`` names the folders that now make up the table. Parts that a write doesn't touch are carried
 over by name. Nothing is changed or deleted in place, so a job can read the table it is replacing.
+
+A few changed rows are written as a patch instead of rewriting their parts. Patches are folded into the parts
+once they amount to a good share of the table, so the rows written stay in proportion to the rows changed.
 """
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
+from copy import copy
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.model import ConstraintError, TableSpec
 from stallbook.storage.files import Location
+from stallbook.storage.patches import MARKS, NUMBER, REMOVED, REPLACES, as_patch, in_force, not_replaced, patch_schema
 
 _log = logging.getLogger(__name__)
 
@@ -24,6 +31,10 @@ _PART = "part"
 _WHOLE = "all"
 _PACKED = "packed-up-to-"
 
+# Patches may hold this share of a table's rows, and are merged into one when there are this many.
+_PATCHED_SHARE = 0.25
+MAX_PATCHES = 8
+
 
 def read_parquet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read the plain file or folder ``<folder>/<table>.parquet`` with the table's fixed schema."""
@@ -39,13 +50,34 @@ def absent_columns(spark: SparkSession, folder: str, spec: TableSpec) -> list[st
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
     nulls = (f"cast(null as {kind.simpleString()}) as {name}" for name, kind in spec.types.items())
-    return spark.range(1).selectExpr(*nulls).where("false")
+    return _described(spark.range(1).selectExpr(*nulls).where("false"), spec)
 
 
 def parts_holding(spec: TableSpec, chosen: Column | bool = True) -> Column:
     """Aggregate: the names of the table's parts that the ``chosen`` rows belong to."""
-    part = F.expr(spec.partition_by) if spec.partition_by else F.lit(_WHOLE)
-    return F.collect_set(F.when(F.lit(chosen), part)).cast("array<string>")
+    return F.collect_set(F.when(F.lit(chosen), _part_of_row(spec))).cast("array<string>")
+
+
+def _described(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    if not spec.descriptions:
+        return rows
+    notes = {column.name: column.metadata for column in spec.schema}
+    return rows.select(*(F.col(name).alias(name, metadata=notes.get(name)) for name in rows.columns))
+
+
+def _part_of_row(spec: TableSpec) -> Column:
+    return F.expr(spec.partition_by) if spec.partition_by else F.lit(_WHOLE)
+
+
+class _Written(NamedTuple):
+    """A finished write: its folder for each part, its rows, and the lowest id among those that replace nothing."""
+
+    folders: Mapping[str, str]
+    rows: int
+    lowest_new_id: int | None
+
+    def named(self, part: str) -> "_Written":
+        return self._replace(folders={part: self.folders[_WHOLE]})
 
 
 class Table:
@@ -62,8 +94,7 @@ class Table:
         self._seed_dir = seed_dir
         self._root = f"{folder}/{spec.name}"
         self._versions = Location(spark, f"{self._root}/versions")
-        latest = self._versions.last_entry(".json")
-        self._state = json.loads((self._versions / latest).read_text()) if latest else {}
+        self._state = self._published_state()
 
     @property
     def version(self) -> int:
@@ -75,6 +106,11 @@ class Table:
         """The folders of each part, relative to the table."""
         return self._state.get("parts", {})
 
+    @property
+    def patches(self) -> list[str]:
+        """The folders of the patches that are not yet folded into the parts, relative to the table."""
+        return self._state.get("patches", [])
+
     @property
     def stored_schema(self) -> StructType:
         """The schema recorded with the table. Required columns are not nullable."""
@@ -94,7 +130,7 @@ class Table:
         return self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders of plain Parquet that hold the published table, or some of its parts."""
+        """The folders of plain Parquet that hold the table, or some of its parts, before ``patches`` are applied."""
         chosen = (paths for name, paths in self.parts.items() if parts is None or name in parts)
         return [f"{self._root}/{path}" for paths in chosen for path in paths]
 
@@ -102,14 +138,19 @@ class Table:
         """The table's rows. With ``parts``, folders of other parts are not opened; a seed is always read whole."""
         if not self.version and self._seed_dir:
             return read_parquet(self.spark, self._seed_dir, self.spec)
-        paths = self.folders(parts)
-        if not paths:
-            return no_rows(self.spark, self.spec)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        spec, wanted = self.spec, self._patched_parts.union(self.parts) if parts is None else set(parts)
+        plain = self._scan(self.folders(wanted - self._patched_parts))
+        if not (patched := wanted & self._patched_parts):
+            return plain
+        patches = self._scan_patches(self.patches)
+        if patched != self._patched_parts:
+            patches = patches.where(_part_of_row(spec).cast("string").isin(*patched))
+        added = (in_force(patches, spec) if len(self.patches) > 1 else patches).where(~F.col(REMOVED)).drop(*MARKS)
+        return plain.union(not_replaced(self._scan(self.folders(patched)), patches, spec)).union(added)
 
     def overwrite(self, rows: DataFrame, last_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.replace_parts(self.parts, rows, last_id)
+        self.replace_parts(self._patched_parts.union(self.parts), rows, last_id)
 
     def reset(self) -> None:
         """Make the table empty and start its ids again."""
@@ -117,11 +158,45 @@ class Table:
 
     def replace_parts(self, parts: Collection[str], rows: DataFrame, last_id: int | None = None) -> None:
         """Put ``rows`` in the place of what ``read(parts)`` shows. Rows of other parts are added to those."""
-        self._publish(parts, self._write(rows), last_id)
+        if folded := self._patched_parts.difference(parts):
+            rows = rows.select(*self.spec.columns).union(self.read(folded))
+        self._publish_parts(folded.union(parts), self._write(rows), last_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, all of them or, if one breaks a constraint, none."""
+        self.patch(as_patch(rows, replaces=False))
+
+    def has_room_to_patch(self, rows: int) -> bool:
+        """Whether so many more patched rows would still be few, by an estimate of the table's size."""
+        room = min(_PATCHED_SHARE * sum(self._state.get("rows", {}).values()), self.spec.max_patched_rows)
+        return bool(self.version) and self._state.get("patched_rows", 0) + rows <= room
+
+    def patch(self, changes: DataFrame, last_id: int | None = None) -> None:
+        """Apply rows marked by ``as_patch``, without rewriting any others while there is room for that."""
+        if not self.parts and not self.patches:
+            kept = not_replaced(self.read(), changes, self.spec)
+            self.overwrite(kept.union(changes.where(~F.col(REMOVED)).select(*self.spec.columns)), last_id)
+            return
+        changes = changes.withColumn(NUMBER, F.lit(self.version)).select(*self.spec.columns, *MARKS)
+        earlier, earlier_rows = self.patches, self._state.get("patched_rows", 0)
+        if len(earlier) >= MAX_PATCHES:
+            changes, earlier, earlier_rows = in_force(self._scan_patches(earlier).union(changes), self.spec), [], 0
+        if (written := self._write(changes)).rows:
+            patched = sorted(self._patched_parts.union(written.folders))
+            patches = [*earlier, *set(written.folders.values())]
+            layout = {"patches": patches, "patched_parts": patched, "patched_rows": earlier_rows + written.rows}
+            self._publish(self._state | layout, written, last_id)
+        if not self.has_room_to_patch(0):
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the patches into their parts, after which ``folders`` alone hold the table."""
+        if self.patches:
+            self.replace_parts(self._patched_parts, self.read(self._patched_parts), self._state["last_id"])
 
     def put(self, rows: DataFrame, name: str) -> None:
         """Add ``rows`` to an unpartitioned table as the part ``name``. Repeating a name replaces its rows."""
-        self._publish([name], {name: self._write(rows)[_WHOLE]})
+        self._publish_parts([name], self._write(rows).named(name))
 
     def add_batch(self, rows: DataFrame, name: str, pack_every: int = 100) -> None:
         """``put`` for a stream, of which only the latest batch can come again.
@@ -130,7 +205,7 @@ class Table:
         """
         loose = [part for part in self.parts if part != name and not part.startswith(_PACKED)]
         if len(loose) >= pack_every:
-            self._publish(loose, {_PACKED + max(loose): self._write(self.read(loose).hint("rebalance"))[_WHOLE]})
+            self._publish_parts(loose, self._write(self.read(loose).hint("rebalance")).named(_PACKED + max(loose)))
         self.put(rows, name)
 
     def before_batch(self, name: str) -> DataFrame:
@@ -143,24 +218,45 @@ class Table:
         in_use = {path.split("/")[1] for path in live}
         unused = []
         for write in Location(self.spark, f"{self._root}/data").names():
+            if f"data/{write}" in self.patches:
+                continue
             folders = self._part_folders(f"data/{write}").values() if write in in_use else [f"data/{write}"]
             unused += [f"{self._root}/{path}" for path in folders if path not in live]
         return unused
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, check the required columns and return the parts written."""
-        spec, folder = self.spec, f"data/{uuid4().hex}"
-        rows = rows.selectExpr(*(f"cast({name} as {kind.simpleString()})" for name, kind in spec.types.items()))
-        if spec.partition_by:
+    @property
+    def _patched_parts(self) -> set[str]:
+        return set(self._state.get("patched_parts", ()))
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*paths) if paths else no_rows(self.spark, self.spec)
+
+    def _scan_patches(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(patch_schema(self.spec)).parquet(*(f"{self._root}/{path}" for path in folders))
+
+    def _write(self, rows: DataFrame) -> _Written:
+        """Write rows, or a patch, to a new folder and check the required columns."""
+        spec, folder, is_patch = self.spec, f"data/{uuid4().hex}", NUMBER in rows.columns
+        typed = [f"cast({name} as {kind.simpleString()})" for name, kind in spec.types.items()]
+        rows, by_part = _described(rows.selectExpr(*typed, *MARKS * is_patch), spec), spec.partition_by and not is_patch
+        if by_part:
             # Rebalancing splits a large part over many tasks and packs small parts into few files.
             rows = rows.withColumn(_PART, F.expr(spec.partition_by)).hint("rebalance", _PART)
-        nulls = Observation()
-        if spec.required:
-            rows = rows.observe(nulls, *(F.expr(f"count_if({name} is null) as {name}") for name in spec.required))
-        rows.write.parquet(f"{self._root}/{folder}", partitionBy=_PART if spec.partition_by else None)
-        if spec.required and (broken := [name for name, count in nulls.get.items() if count]):
+
+        is_row, is_new = (f"not {REMOVED}", f"not {REPLACES}") if is_patch else ("true", "true")
+        measures = [
+            F.expr("count(*) as _rows"),
+            F.expr(f"min(if({is_new}, {spec.id_column if spec.checks_ids else 'null'}, null)) as _lowest"),
+            *[parts_holding(spec).alias("_parts")] * is_patch,
+            *(F.expr(f"count_if({is_row} and {name} is null) as {name}") for name in spec.required),
+        ]
+        rows = rows.observe(observed := Observation(), *measures)
+        rows.write.parquet(f"{self._root}/{folder}", partitionBy=_PART if by_part else None)
+        seen = observed.get
+        if broken := [name for name in spec.required if seen[name]]:
             raise ConstraintError(f"{spec.name}: null in required columns {broken}")
-        return self._part_folders(folder)
+        folders = dict.fromkeys(seen["_parts"], folder) if is_patch else self._part_folders(folder)
+        return _Written(folders, seen["_rows"], seen["_lowest"])
 
     def _part_folders(self, folder: str) -> dict[str, str]:
         if self.spec.partition_by is None:
@@ -169,18 +265,41 @@ class Table:
         names = Location(self.spark, f"{self._root}/{folder}").names()
         return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
-    def _publish(self, replaced: Collection[str], written: Mapping[str, str], last_id: int | None = None) -> None:
+    def _publish_parts(self, replaced: Collection[str], written: _Written, last_id: int | None = None) -> None:
         parts = {name: paths for name, paths in self.parts.items() if name not in replaced}
-        state = {
-            "version": self.version + 1,
-            "schema": self.spec.schema.jsonValue(),
-            "primary_key": self.spec.id_column,
-            "last_id": last_id,
-            "parts": parts | {name: [*parts.get(name, []), path] for name, path in written.items()},
-        }
-        thousand = self._versions / f"{state['version'] // 1000:07d}"
-        draft = thousand / f"{uuid4().hex}.draft"
-        draft.write_text(json.dumps(state))
-        draft.move_to(thousand / f"{state['version']:010d}.json")
+        sizes = {name: rows for name, rows in self._state.get("rows", {}).items() if name in parts}
+        for name, path in written.folders.items():
+            parts[name] = [*parts.get(name, []), path]
+            sizes[name] = sizes.get(name, 0) + written.rows / len(written.folders)
+        self._publish({"parts": parts, "rows": sizes}, written, last_id)
+
+    def _publish(self, layout: Mapping[str, Any], written: _Written, last_id: int | None) -> None:
+        taken = next(self._versions.entries_backwards(".json"), "0/0.json")
+        version = int(taken.rpartition("/")[2].partition(".")[0]) + 1
+        declared = {"schema": self.spec.schema.jsonValue(), "primary_key": self.spec.id_column}
+        state = {**layout, **declared, "version": version, "last_id": last_id}
+        if self.spec.checks_ids and written.rows:
+            self._check_ids(state, written)
+        if self._published_state() != self._state:
+            raise FileExistsError(f"another writer has published {self._root}")
+        (self._versions / f"{version // 1000:07d}/{version:010d}.json").write_text(json.dumps(state))
         self._state = state
-        _log.info("published version %d of %s, with %d parts written", self.version, self._root, len(written))
+        _log.info("published version %d of %s, with %d rows written", version, self._root, written.rows)
+
+    def _check_ids(self, state: Mapping[str, Any], written: _Written) -> None:
+        """Raise if the table would repeat an id. New ids normally exceed the stored ones, whose files are skipped."""
+        afterwards, name = copy(self), self.spec.id_column
+        afterwards._state = state
+        is_new = F.coalesce(F.col(name) >= written.lowest_new_id, F.lit(False))
+        ids = afterwards.read().where(F.col(name) >= written.lowest_new_id).select(name)
+        if afterwards.patches:
+            ids = ids.union(self._scan_patches(afterwards.patches[-1:]).where(~is_new & ~F.col(REMOVED)).select(name))
+        for repeated in ids.groupBy(name).count().where("count > 1").orderBy(name).take(1):
+            raise ConstraintError(f"{self.spec.name}: {name} {repeated[name]} would occur more than once")
+
+    def _published_state(self) -> dict[str, Any]:
+        """The last version whose file is whole. A writer can be lost while it writes one."""
+        for entry in self._versions.entries_backwards(".json"):
+            with suppress(json.JSONDecodeError):
+                return json.loads((self._versions / entry).read_text())
+        return {}

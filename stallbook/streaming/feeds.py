@@ -1,7 +1,8 @@
 """What all streaming jobs share: feeds of files, removal of repeats, and batches that are safe to run twice."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class Feeds:
         interval: How often to look for files, such as ``"5 minutes"``; ``None`` stops once caught up.
         state_partitions: How many tasks share the job's state; ``None`` for the session's shuffle partitions.
             It is fixed when the job first starts, and each one costs a store of its own in every batch.
+        batches: How many batches each query that was started from here has written.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class Feeds:
     files_per_batch: int | None = None
     interval: str | None = None
     state_partitions: int | None = None
+    batches: Counter[str] = field(default_factory=Counter, init=False, compare=False)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The table's files as a stream with its fixed schema."""
@@ -51,10 +54,6 @@ class Feeds:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.inbox}/{spec.name}")
 
-    def delivered(self, spec: TableSpec) -> DataFrame:
-        """The table's files that have arrived so far, as a batch."""
-        return self.spark.read.schema(spec.schema).parquet(f"{self.inbox}/{spec.name}", recursiveFileLookup=True)
-
     def start(self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Call ``write`` with each batch of ``rows`` and the batch's name. Names sort in batch order.
 
@@ -65,6 +64,7 @@ class Feeds:
             # Staging runs the stream's state once, and hands the rest to a session with adaptive execution.
             with scratch_scope():
                 write(stage(batch, read_with=self.spark), f"{name}-{number:010d}")
+            self.batches[name] += 1
 
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.model import ORDER_KEY, SOURCE_ROWS, SRC1_ORDERS, SRC2_ORDERS, SRC2_PRODUCTS, TableSpec
-from stallbook.operators.joins import spread_join
+from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all
 from stallbook.session import side_by_side
 from stallbook.sources.staging import QUARANTINE, accepted, rejected
 from stallbook.sources.systems import LISTINGS
@@ -33,8 +33,9 @@ def land_wide_orders(feeds: Feeds) -> list[StreamingQuery]:
 def assemble_two_table_orders(feeds: Feeds) -> list[StreamingQuery]:
     """Append to ``ASSEMBLED`` each distinct match of an order and a listing, whichever of them comes first.
 
-    Both sides are kept as tables, and a batch joins its new rows to the other side. A stream-to-stream join
-    would keep every wide row in its state for good, with all orders of a best seller in one task.
+    Both sides are kept as tables, and a batch joins its new rows to the other side. A small batch filters the scan
+    of that side, so no earlier row is shuffled unless it matches. A stream-to-stream join would keep every wide row
+    in its state for good, with all orders of a best seller in one task.
     """
     spark = feeds.spark
     orders, listings = (Table(spark, feeds.output_dir, spec) for spec in (SRC2_ORDERS, SRC2_PRODUCTS))
@@ -46,14 +47,19 @@ def assemble_two_table_orders(feeds: Feeds) -> list[StreamingQuery]:
     def write(batch: DataFrame, name: str) -> None:
         new_orders = batch.where("is_order").select(*SRC2_ORDERS.columns)
         new_listings = batch.where("not is_order").select(*SRC2_PRODUCTS.columns)
-        all_listings = listings.before_batch(name).unionByName(new_listings)
-        found = matches(new_orders, all_listings).unionByName(matches(orders.before_batch(name), new_listings))
-        side_by_side(
-            spark,
-            lambda: assembled.add_batch(found, name),
-            lambda: orders.add_batch(new_orders, name),
-            lambda: listings.add_batch(new_listings, name),
-        )
+        has_orders, has_listings = batch.agg(F.bool_or("is_order"), F.bool_or(~F.col("is_order"))).first()
+        found, steps = [], []
+        if has_orders:
+            wanted, earlier = sized(new_orders.select(*LISTINGS.on).distinct()), listings.before_batch(name)
+            if fits_broadcast(wanted):
+                earlier = earlier.join(F.broadcast(wanted), list(LISTINGS.on), "left_semi")
+            found.append(matches(new_orders, earlier.unionByName(new_listings)))
+            steps.append(lambda: orders.add_batch(new_orders, name))
+        if has_listings:
+            found.append(matches(orders.before_batch(name), sized(new_listings)))
+            steps.append(lambda: listings.add_batch(new_listings, name))
+        if found:
+            side_by_side(spark, lambda: assembled.add_batch(union_all(found), name), *steps)
 
     order_feed = feeds.stream(SRC2_ORDERS).withColumn("is_order", F.lit(True))
     listing_feed = feeds.stream(SRC2_PRODUCTS).withColumn("is_order", F.lit(False))

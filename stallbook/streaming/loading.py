@@ -1,29 +1,69 @@
-"""Keep the warehouse and the customer mart current from feeds."""
+"""Keep the warehouse and the customer mart current from feeds.
+
+Both jobs join inside the batch, where its own hot keys can be found. What they must remember of earlier batches is
+a table that each batch patches, so a batch writes in proportion to what it brings.
+"""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType, IntegerType
 
-from stallbook.functions.rows import all_present, only
+from stallbook.functions.rows import all_present, fingerprint, only
+from stallbook.marts.customer import tallied_months
+from stallbook.marts.metrics import ORDER_COLUMNS, TALLIED, Tallies
 from stallbook.marts.refresh import CustomerMart
-from stallbook.model import FACT, ORDER_KEY, WAREHOUSE_TABLES, TableSpec
+from stallbook.model import (
+    BIGINT,
+    CUSTOMER,
+    DAY,
+    FACT,
+    ORDER_KEY,
+    SOURCE_ROWS,
+    TEXT,
+    TOTAL,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
+from stallbook.operators.joins import sized
 from stallbook.session import side_by_side
 from stallbook.sources.staging import QUARANTINE, rejected
 from stallbook.sources.systems import EXTERNAL
+from stallbook.storage.patches import as_patch
+from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
-from stallbook.streaming.feeds import Feeds, first_arrivals
+from stallbook.streaming.feeds import Feeds
 from stallbook.warehouse.keys import precedence
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.star import Star
 
-EXTERNAL_QUARANTINE = TableSpec("external_site_quarantine", QUARANTINE.types)
-RECEIVED_FACTS = TableSpec("received_facts", FACT.types)
-
 # Every table's precedence columns in one list that keeps the order of each.
 _VALUES = tuple(dict.fromkeys(name for spec in WAREHOUSE_TABLES for name in precedence(spec)))
+_TALLY_KEY = {
+    "customer_id": BIGINT,
+    "tally": TEXT,
+    "month": DAY,
+    "days": IntegerType(),
+    "product_type": TEXT,
+    "craftsman_id": BIGINT,
+}
+
+EXTERNAL_QUARANTINE = TableSpec("external_site_quarantine", QUARANTINE.types)
+WINNERS = TableSpec(
+    "external_site_winners",
+    {"subject": BinaryType(), **{name: SOURCE_ROWS.types[name] for name in _VALUES}},
+    required=("subject",),
+    key=("subject",),
+)
+CUSTOMER_TALLIES = TableSpec(
+    "customer_tallies",
+    {**_TALLY_KEY, **dict.fromkeys(TALLIED, BIGINT), "money": TOTAL, "last_batch": TEXT},
+    required=("customer_id", "tally"),
+    key=tuple(_TALLY_KEY),
+)
 
 
 def utc_now() -> datetime:
@@ -36,49 +76,79 @@ def load_external_orders(
 ) -> list[StreamingQuery]:
     """Merge the external site's order feed into the warehouse in the output folder, batch after batch.
 
-    The stream's state holds the winning version of every customer, craftsman, product and order seen so far.
-    A batch merges the current winners of the keys it mentions, so an outdated row that comes late changes
-    nothing, and the tables end as one load of all the rows would leave them.
+    ``WINNERS`` holds the winning version of every customer, craftsman, product and order seen so far, under a
+    fingerprint of its key. A batch merges the winners of the keys it mentions, so an outdated row that comes late
+    changes nothing, and the tables end as one load of all the rows would leave them.
 
     Args:
-        customers_dir: Holds the site's customer table, which is read as it is when the job starts.
+        customers_dir: Holds the site's customer table, which each batch reads as it is then.
         seed_dir: Plain Parquet copies of an existing warehouse, which the first batch starts from.
-        clock: Gives each batch its load time.
+        clock: Gives each batch its load time. If that isn't after the last load, the next instant is taken.
     """
     spark = feeds.spark
     warehouse = Warehouse(spark, feeds.output_dir, seed_dir)
-    quarantine = Table(spark, feeds.output_dir, EXTERNAL_QUARANTINE)
-    orders, delivered = feeds.stream(EXTERNAL.orders), feeds.delivered(EXTERNAL.orders)
-    rows = EXTERNAL.complete(orders, customers_dir, keep_repeats=False, keys_like=delivered)
-    claims = rows.select(F.inline(F.array(*map(_claim, WAREHOUSE_TABLES)))).where("whole_key")
-    winners = claims.groupBy("table_name", "key").agg(F.max("values").alias("values"))
+    quarantine, winners = (Table(spark, feeds.output_dir, spec) for spec in (EXTERNAL_QUARANTINE, WINNERS))
 
-    def merge(batch: DataFrame, _: str) -> None:
-        Load(warehouse, clock()).merge_all({spec: _claimed(batch, spec) for spec in WAREHOUSE_TABLES})
+    def write(batch: DataFrame, name: str) -> None:
+        rows = stage(EXTERNAL.complete(batch, customers_dir, keep_repeats=False))
+        won = stage(_winning_claims(rows, winners.read()))
+        load = Load(warehouse, max(clock(), (warehouse.finished_until() or datetime.min) + timedelta.resolution))
+        side_by_side(
+            spark,
+            lambda: load.merge_all({spec: _claimed(won, spec) for spec in WAREHOUSE_TABLES}),
+            lambda: winners.patch(as_patch(won.where("is_new").select("subject", "values.*"))),
+            lambda: quarantine.add_batch(rejected(rows).subtract(quarantine.before_batch(name)), name),
+        )
 
-    return [
-        feeds.start("external-load", winners, merge, mode="update"),
-        feeds.start("external-rejects", first_arrivals(rejected(rows)), quarantine.add_batch),
-    ]
+    return [feeds.start("external-load", feeds.stream(EXTERNAL.orders), write)]
 
 
 def refresh_mart_from_facts(feeds: Feeds, dimensions_dir: str) -> list[StreamingQuery]:
     """Keep a customer mart in the output folder current from a feed of new order facts.
 
-    Each batch is added to the facts received so far, and its customers are recomputed over all of those, so
-    a changed favourite reaches their earlier months too. The dimensions are read when the job starts.
+    Each batch is added to ``CUSTOMER_TALLIES``, and its customers' months are derived from their tallies, so a changed
+    favourite reaches earlier months too. No fact is read twice. The dimensions are read when the job starts.
     """
     star = Star.read(feeds.spark, dimensions_dir)
-    received = Table(feeds.spark, feeds.output_dir, RECEIVED_FACTS)
+    stored = Table(feeds.spark, feeds.output_dir, CUSTOMER_TALLIES)
     mart = CustomerMart(feeds.spark, feeds.output_dir)
 
     def write(batch: DataFrame, name: str) -> None:
-        so_far = star.with_fact(received.before_batch(name).unionByName(batch))
-        side_by_side(feeds.spark, lambda: received.add_batch(batch, name), lambda: mart.recompute(so_far, batch))
+        customers = stage(batch.select("customer_id").distinct())
+        arrived = Tallies.of(star.with_fact(batch).shared_orders(*ORDER_COLUMNS), "customer_id", "craftsman_id")
+        totals = stage(_added_once(stored.read().join(customers, "customer_id", "left_semi"), arrived, name))
+        tallies = Tallies(*(totals.where(F.col("tally") == tally) for tally in Tallies._fields))
+        side_by_side(
+            feeds.spark,
+            lambda: stored.patch(as_patch(totals.where(F.col("last_batch") == name))),
+            lambda: mart.replace(customers, tallied_months(tallies, star[CUSTOMER])),
+        )
 
     return [feeds.start("mart", feeds.stream(FACT), write)]
 
 
+def _added_once(stored: DataFrame, arrived: Tallies, batch: str) -> DataFrame:
+    """The stored tallies plus a batch's. A row that a failed attempt has already added the batch to stays as it is."""
+    rows = stored.withColumn("has_batch", F.col("last_batch") == batch)
+    for tally, counts in arrived._asdict().items():
+        marked = counts.withColumns({"tally": F.lit(tally), "last_batch": F.lit(batch)})
+        rows = rows.unionByName(marked, allowMissingColumns=True)
+    totals = (F.expr(f"coalesce(sum({name}) filter (where has_batch), sum({name})) as {name}") for name in TALLIED)
+    in_batch = F.when(F.bool_or(F.col("last_batch") == batch), batch).alias("last_batch")
+    return rows.groupBy(*_TALLY_KEY).agg(*totals, in_batch)
+
+
+def _winning_claims(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per key that source rows mention, the best ``values`` among them and the ``winners`` so far."""
+    claims = rows.select(F.inline(F.array(*map(_claim, WAREHOUSE_TABLES)))).where("whole_key")
+    claims = claims.groupBy(fingerprint(["table_name", "key"]).alias("subject"), "table_name")
+    claims = stage(claims.agg(F.first("key").alias("key"), F.max("values").alias("values")))
+    earlier = winners.join(sized(claims.select("subject")), "subject", "left_semi")
+    both = claims.join(earlier.select("subject", F.struct(*_VALUES).alias("earlier")), "subject", "left")
+    is_new = F.coalesce(F.col("values") > F.col("earlier"), F.lit(True))
+    return both.withColumns({"is_new": is_new, "values": F.greatest("values", "earlier")}).drop("earlier")
+
+
 def _natural_key(spec: TableSpec) -> tuple[str, ...]:
     return ORDER_KEY if spec is FACT else spec.key
 

@@ -5,6 +5,7 @@ older states come late. The job is stopped before the last delivery and resumed
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from itertools import chain
 
@@ -22,7 +23,7 @@ from stallbook.storage.scratch import scratch_folder
 from stallbook.storage.table import Table, read_parquet
 from stallbook.streaming.feeds import Feeds, await_all
 from stallbook.streaming.intake import ASSEMBLED, LANDED, assemble_two_table_orders, land_wide_orders
-from stallbook.streaming.loading import load_external_orders, refresh_mart_from_facts, utc_now
+from stallbook.streaming.loading import load_external_orders, refresh_mart_from_facts
 from stallbook.streaming.totals import LOAD_VOLUME, LOYALTY_TOTALS, keep_loyalty_totals, monitor_load_volume
 from stallbook.warehouse.load import Warehouse
 
@@ -64,10 +65,11 @@ def replay_two_table_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_external_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the external site's orders into a copy of the warehouse, and return the orders it wrote."""
-    started, last_old_id = utc_now(), trial_warehouse(spark, data_dir).tables[FACT].last_id()
-    job = partial(load_external_orders, customers_dir=data_dir, seed_dir=data_dir, clock=lambda: started)
+    seed = trial_warehouse(spark, data_dir)
+    last_old_id, last_old_load = seed.tables[FACT].last_id(), seed.finished_until() or datetime.min
+    job = partial(load_external_orders, customers_dir=data_dir, seed_dir=data_dir)
     loaded = Warehouse(spark, replay(spark, data_dir, job, EXT_ORDERS), seed_dir=data_dir).star()
-    return described_orders(loaded.where(F.col(LOAD_TIME) == instant(started))).select(
+    return described_orders(loaded.where(F.col(LOAD_TIME) > instant(last_old_load))).select(
         "order_id",
         prior_id(FACT, last_old_id),
         *ORDER_KEY,

@@ -22,7 +22,8 @@ from stallbook.model import (
     TableSpec,
 )
 from stallbook.sources.staging import accepted
-from stallbook.storage.table import Table, parts_holding
+from stallbook.storage.patches import as_patch
+from stallbook.storage.table import Table
 from stallbook.streaming.feeds import Feeds, first_arrivals
 
 LOYALTY_TOTALS = TableSpec(
@@ -72,13 +73,7 @@ def keep_loyalty_totals(feeds: Feeds) -> list[StreamingQuery]:
             F.max("order_created_date").alias("last_order_date"),
         )
     )
-
-    def write(changed: DataFrame, _: str) -> None:
-        if parts := changed.agg(parts_holding(LOYALTY_TOTALS)).first()[0]:
-            unchanged = totals.read(parts).join(changed, list(LOYALTY_TOTALS.key), "left_anti")
-            totals.replace_parts(parts, unchanged.unionByName(changed))
-
-    return [feeds.start("loyalty", years, write, mode="update")]
+    return [feeds.start("loyalty", years, lambda changed, _: totals.patch(as_patch(changed)), mode="update")]
 
 
 def monitor_load_volume(feeds: Feeds) -> list[StreamingQuery]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.rows import all_present, null_columns
 from stallbook.model import BIGINT, FACT, SOURCE_ROWS, TEXT, TableSpec
 from stallbook.session import side_by_side
-from stallbook.sources.systems import rows_by_system
+from stallbook.sources.systems import source_rows
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.keys import DIMENSION_IDS, with_warehouse_ids
@@ -25,10 +25,12 @@ def stage_facts(warehouse: Warehouse, data_dir: str, needed: Sequence[str] = FAC
 
     The others go to ``UNRESOLVED`` as they came, with ``missing_columns`` naming what was not found.
     """
-    spark = warehouse.spark
-    delivered = rows_by_system(spark, data_dir).drop("source_system")
-    rows = delivered.distinct().withColumns({f"source_{name}": F.col(name) for name in ("order_id", *DIMENSION_IDS)})
-    resolved = with_warehouse_ids(rows, warehouse.star().tables, "left", keys_like=delivered)
+    spark, star = warehouse.spark, warehouse.star()
+    delivered = source_rows(spark, data_dir)
+    if not star.has_small_dimensions():
+        delivered = stage(delivered)
+    rows = delivered.withColumns({f"source_{name}": F.col(name) for name in ("order_id", *DIMENSION_IDS)})
+    resolved = with_warehouse_ids(rows, star.tables, "left")
 
     # Only unresolved rows carry their names and descriptions any further.
     as_it_came = [F.col(f"source_{name}").alias(name) if name in DIMENSION_IDS else name for name in delivered.columns]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.rows import all_present
 from stallbook.model import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, TableSpec
-from stallbook.operators.joins import spread_join
+from stallbook.operators.joins import KeySample, spread_join
 from stallbook.operators.winners import greatest_per_key
 
 DIMENSION_IDS = tuple(spec.id_column for spec in DIMENSIONS)
@@ -34,21 +34,16 @@ def ids_by_key(dimension: DataFrame, spec: TableSpec) -> DataFrame:
     return keyed.groupBy(*spec.key).agg(F.min(spec.id_column).alias(spec.id_column))
 
 
-def with_warehouse_ids(
-    rows: DataFrame,
-    dimensions: Mapping[TableSpec, DataFrame],
-    how: str = "inner",
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
+def with_warehouse_ids(rows: DataFrame, dimensions: Mapping[TableSpec, DataFrame], how: str = "inner") -> DataFrame:
     """Replace the three source ids of each row by warehouse ids, found through the natural keys.
 
     Rows never multiply. One whose key is unknown is dropped, or gets a null id if ``how`` is ``left``.
-    ``keys_like`` is where to look for hot keys, if ``rows`` is costly to compute twice.
+    If a dimension is too large to broadcast, ``rows`` is read a second time to find hot keys.
     """
-    keys_like = rows if keys_like is None else keys_like
+    hot = KeySample(rows, [spec.key for spec in DIMENSIONS])
     resolved = rows.withColumn("_row", F.hash(*rows.columns)).drop(*DIMENSION_IDS)
     # Products go first, so that their long descriptions can be pruned from the other two shuffles.
     for spec in (PRODUCT, CRAFTSMAN, CUSTOMER):
         ids = ids_by_key(dimensions[spec], spec)
-        resolved = spread_join(resolved, ids, spec.key, how, by=["_row"], keys_like=keys_like)
+        resolved = spread_join(resolved, ids, spec.key, how, by=["_row"], keys_like=hot)
     return resolved.drop("_row")

@@ -3,8 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from typing import Any
+from functools import cached_property, partial
+from typing import Any, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,9 @@ from stallbook.operators.constraints import require_unique
 from stallbook.operators.merge import Merge, plan_upsert
 from stallbook.session import for_each, side_by_side
 from stallbook.sources.staging import QUARANTINE, accepted, rejected, require_columns, stage_sources
-from stallbook.sources.systems import SYSTEMS, System
-from stallbook.storage.scratch import stage_and_measure
-from stallbook.storage.table import Table, parts_holding
+from stallbook.sources.systems import SYSTEMS, System, source_rows
+from stallbook.storage.scratch import stage, stage_and_measure
+from stallbook.storage.table import Table, parts_holding, read_parquet
 from stallbook.warehouse.keys import winning_rows, with_warehouse_ids
 from stallbook.warehouse.runs import last_finished_load, record_finished_load
 from stallbook.warehouse.star import Star
@@ -31,12 +31,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._seed_dir = seed_dir
         self.tables = {spec: Table(spark, folder, spec, seed_dir) for spec in WAREHOUSE_TABLES}
 
     def star(self) -> Star:
         """The tables as they are now. Later writes don't show in it."""
         return Star({spec: table.read() for spec, table in self.tables.items()})
 
+    def finished_until(self) -> datetime | None:
+        """The time of the last finished load, or else the seed's last. A refresh may have passed it already."""
+        finished = last_finished_load(self.spark, self.folder)
+        if finished or not self._seed_dir:
+            return finished
+        seed = Star({spec: read_parquet(self.spark, self._seed_dir, spec) for spec in WAREHOUSE_TABLES})
+        return seed.last_load_time()
+
     def check_keys(self) -> None:
         """Raise ``ConstraintError`` if any table repeats an id or a natural key."""
         checks = [
@@ -72,31 +81,36 @@ class Load:
 
     With ``only_changed``, stored rows that already hold the sources' values keep their load time, which
     keeps the next mart refresh small. Without it, every row that the sources mention is stamped.
+
+    A refresh sees only rows stamped after its mark. So a load is refused, before it changes any table, if it is
+    stamped earlier than the last finished one, or at the same time unless it merely repeats it. A ``rehearsal``,
+    on a copy that no mart reads, is exempt.
     """
 
     warehouse: Warehouse
     run_time: datetime
     only_changed: bool = False
+    rehearsal: bool = False
 
     def __post_init__(self) -> None:
-        last_load = last_finished_load(self.warehouse.spark, self.warehouse.folder)
-        if last_load and self.run_time < last_load:
-            raise ValueError(f"the last load ran at {last_load}, so a refresh could miss rows stamped {self.run_time}")
+        if self._finished_until and self.run_time < self._finished_until:
+            self._refuse()
 
     def run(self, data_dir: str, systems: Sequence[System] = SYSTEMS) -> Loaded:
         """Load the systems' extracts in ``data_dir``."""
         spark = self.warehouse.spark
         require_columns(spark, data_dir, systems)
+        if self._is_repeat:
+            rows = stage(source_rows(spark, data_dir, systems))
+            return Loaded(rows, rejected(rows), self.merge_all(dict.fromkeys(WAREHOUSE_TABLES, rows)))
         rows = stage_sources(spark, data_dir, self.warehouse.folder, systems)
-        quarantined, merges = side_by_side(
-            spark, lambda: self.quarantine(rows), lambda: self.merge_all(dict.fromkeys(WAREHOUSE_TABLES, rows))
-        )
-        return Loaded(rows, quarantined, merges)
+        merging = partial(self.merge_all, dict.fromkeys(WAREHOUSE_TABLES, rows))
+        return Loaded(rows, *side_by_side(spark, lambda: self.quarantine(rejected(rows)), merging))
 
-    def quarantine(self, rows: DataFrame) -> DataFrame:
-        """File the source rows that lack part of an order key under this run, and return them."""
+    def quarantine(self, rejects: DataFrame) -> DataFrame:
+        """File ``rejected`` source rows under this run, and return them."""
         table, run = Table(self.warehouse.spark, self.warehouse.folder, QUARANTINE), self.run_time.isoformat()
-        table.put(rejected(rows), run)
+        table.put(rejects, run)
         return table.read([run])
 
     def merge_all(self, rows: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Merge]:
@@ -108,6 +122,8 @@ class Load:
         merges = for_each(spark, DIMENSIONS, lambda spec: self._prepare_dimension(rows[spec], spec))
         # A merge lists every row that the sources mention with its id, so the dimensions aren't read again.
         resolved = with_warehouse_ids(accepted(rows[FACT]), {spec: merge.changes for spec, merge in merges.items()})
+        if self._is_repeat:
+            return merges | {FACT: self._prepare_orders(resolved)}
         publishing = [merge.publish for merge in merges.values()]
         orders, *_ = side_by_side(spark, lambda: self._prepare_orders(resolved), *publishing)
         merges[FACT] = orders.publish()
@@ -122,15 +138,31 @@ class Load:
         """Only the second half of a load: merge orders that carry warehouse ids into the fact."""
         return self._prepare_orders(resolved).publish()
 
+    @cached_property
+    def _finished_until(self) -> datetime | None:
+        return None if self.rehearsal else self.warehouse.finished_until()
+
+    @property
+    def _is_repeat(self) -> bool:
+        return self.run_time == self._finished_until
+
+    def _refuse(self) -> NoReturn:
+        last_load = self._finished_until
+        raise ValueError(f"the last load ran at {last_load}, so a refresh could miss rows stamped {self.run_time}")
+
     def _prepare_dimension(self, rows: DataFrame, spec: TableSpec) -> Merge:
         """A row unfit for the fact still feeds the dimensions whose keys it has."""
-        table = self.warehouse.tables[spec]
-        changes = plan_upsert(table.read(), winning_rows(rows, spec), spec, self.run_time, self.only_changed)
-        return Merge.prepare(table, changes, consecutive_ids=True)
+        return self._prepare(spec, winning_rows(rows, spec))
 
     def _prepare_orders(self, resolved: DataFrame) -> Merge:
         """Only the creation months of the incoming orders are read from the fact."""
-        table = self.warehouse.tables[FACT]
         incoming, seen = stage_and_measure(winning_rows(resolved, FACT), months=parts_holding(FACT))
-        changes = plan_upsert(table.read(seen["months"]), incoming, FACT, self.run_time, self.only_changed)
-        return Merge.prepare(table, changes)
+        return self._prepare(FACT, incoming, seen["months"])
+
+    def _prepare(self, spec: TableSpec, incoming: DataFrame, parts: Sequence[str] | None = None) -> Merge:
+        table = self.warehouse.tables[spec]
+        changes = plan_upsert(table.read(parts), incoming, spec, self.run_time, self.only_changed or self._is_repeat)
+        merge = Merge.prepare(table, changes, consecutive_ids=spec is not FACT)
+        if self._is_repeat and merge.alters_table:
+            self._refuse()
+        return merge

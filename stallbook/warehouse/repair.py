@@ -14,7 +14,7 @@ from stallbook.session import for_each
 from stallbook.storage.scratch import stage
 from stallbook.warehouse.keys import DIMENSION_IDS
 from stallbook.warehouse.load import Warehouse
-from stallbook.warehouse.star import Star
+from stallbook.warehouse.star import Star, hot_ids
 
 
 def double_inserts(star: Star) -> dict[TableSpec, DataFrame]:
@@ -29,10 +29,10 @@ def double_inserts(star: Star) -> dict[TableSpec, DataFrame]:
 
 def repointed_orders(fact: DataFrame, doubles: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Every order with the ids of double inserts replaced by the kept ids, and its old ids as ``previous``."""
-    orders = fact.withColumn("previous", F.struct(*DIMENSION_IDS))
+    orders, hot = fact.withColumn("previous", F.struct(*DIMENSION_IDS)), hot_ids(fact)
     for spec, copies in doubles.items():
         moves = copies.select(spec.id_column, "first_id")
-        orders = spread_join(orders, moves, [spec.id_column], "left", by=["order_id"], keys_like=fact)
+        orders = spread_join(orders, moves, [spec.id_column], "left", by=["order_id"], keys_like=hot)
         orders = orders.withColumn(spec.id_column, F.coalesce("first_id", spec.id_column)).drop("first_id")
     return orders
 

@@ -23,5 +23,5 @@ def record_finished_load(spark: SparkSession, warehouse_dir: str, run_time: date
 
 def last_finished_load(spark: SparkSession, warehouse_dir: str) -> datetime | None:
     """The latest such run time; ``None`` for tables that no load has written."""
-    latest = Location(spark, f"{warehouse_dir}/{_FOLDER}").last_entry()
+    latest = next(Location(spark, f"{warehouse_dir}/{_FOLDER}").entries_backwards(), None)
     return datetime.strptime(latest, _NAME) if latest else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, month_start, period
 from stallbook.model import CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all, without_dangling
+from stallbook.operators.joins import KeySample, fits_broadcast, sized, spread_join, union_all, without_dangling
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.runs import last_finished_load
@@ -73,13 +73,13 @@ class Star:
         """When any of the four tables was last written; ``None`` if all are empty."""
         return union_all(rows.select(LOAD_TIME) for rows in self.tables.values()).agg(F.max(LOAD_TIME)).first()[0]
 
-    def orders(self, *columns: str, of_customers: DataFrame | None = None) -> DataFrame:
+    def orders(self, *columns: str, of: DataFrame | None = None) -> DataFrame:
         """The named columns for every order whose customer, craftsman and product all exist.
 
         Besides the columns of the four tables there are ``month`` (first day of the creation month),
         ``days`` (from creation to completion), each table's ``load_time_of`` and their greatest,
         ``last_load_dttm``. A dimension none of whose columns is named is only checked for the id.
-        ``of_customers``, a table of distinct ``customer_id``, drops other customers' orders before the joins.
+        ``of``, a table of just the distinct ids of some customers or craftsmen, drops others' orders first.
         """
         fact = self[FACT]
         wanted = set(columns)
@@ -99,31 +99,42 @@ class Star:
             lookups[spec] = dimension.select(spec.id_column, *added)
 
         rows = fact.withColumnRenamed(LOAD_TIME, load_time_of(FACT))
-        if of_customers is not None:
-            chosen = sized(lookups.pop(CUSTOMER).join(of_customers, "customer_id", "left_semi"))
-            rows = spread_join(rows, chosen, ["customer_id"], by=["order_id"])
+        if of is not None:
+            (owner,) = (spec for spec in DIMENSIONS if [spec.id_column] == of.columns)
+            chosen = sized(lookups.pop(owner).join(of, of.columns, "left_semi"))
+            rows = spread_join(rows, chosen, of.columns, by=["order_id"])
             if not all(map(fits_broadcast, lookups.values())):
                 # Preparing a shuffled join takes a pass of its own, which should see only these orders.
                 rows = fact = stage(rows)
+        hot = hot_ids(fact)
         for spec, lookup in lookups.items():
             if len(lookup.columns) > 1:
-                rows = spread_join(rows, lookup, [spec.id_column], by=["order_id"], keys_like=fact)
+                rows = spread_join(rows, lookup, [spec.id_column], by=["order_id"], keys_like=hot)
             else:
                 rows = without_dangling(rows, lookup, by=["order_id"], keys_from=fact)
         return rows.withColumns(derived).select(*columns)
 
-    def shared_orders(self, *columns: str, of_customers: DataFrame | None = None) -> DataFrame:
+    def shared_orders(self, *columns: str, of: DataFrame | None = None) -> DataFrame:
         """``orders`` for a caller that reads them more than once.
 
         They are written down if the joins need a shuffle. If not, scanning the fact again is cheaper.
         """
-        orders = self.orders(*columns, of_customers=of_customers)
-        return orders if all(fits_broadcast(self[spec]) for spec in DIMENSIONS) else stage(orders)
+        orders = self.orders(*columns, of=of)
+        return orders if self.has_small_dimensions() else stage(orders)
+
+    def has_small_dimensions(self) -> bool:
+        """Whether all three can be broadcast, so that joining them shuffles no order."""
+        return all(fits_broadcast(self[spec]) for spec in DIMENSIONS)
 
     def _loaded(self, visible: Column) -> Star:
         return replace(self, tables={spec: rows.where(visible) for spec, rows in self.tables.items()})
 
 
+def hot_ids(fact: DataFrame) -> KeySample:
+    """The hot customers, craftsmen and products among orders, for all three joins to share."""
+    return KeySample(fact, [[spec.id_column] for spec in DIMENSIONS])
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """One warehouse table: as the load last published it in ``folder``, or else as plain Parquet there."""
     return Table(spark, folder, spec, seed_dir=folder).read()

@@ -1,9 +1,12 @@
 import os
+from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from stallbook.session import build_session, settings
+from stallbook.storage.table import Table
 from tests.builders import awkward_marketplace, write_tables
 
 # The tests run thousands of tiny stages, none of which lasts long enough to repay the optimising compiler.
@@ -42,9 +45,24 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def published(monkeypatch):
+    """Collects, by table name, every version that is published and the rows that were written for it."""
+    versions, publish = defaultdict(list), Table._publish
+
+    def publish_and_note(table, layout, written, last_id):
+        publish(table, layout, written, last_id)
+        versions[table.spec.name].append(SimpleNamespace(rows=table.read(), written=written.rows))
+
+    monkeypatch.setattr(Table, "_publish", publish_and_note)
+    return versions
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 27,000 stored orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

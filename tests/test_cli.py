@@ -40,6 +40,10 @@ def test_a_night_and_the_maintenance_after_it(spark, run, tmp_path):
     query = "select count_order from craftsman_report_datamart union all select id from customer_report_datamart"
     assert run(f"sql --input {out} --output {tmp_path}/both '{query}'") == {"rows": 4}
 
+    assert run(f"refresh-mart --mart craftsman --input {out} --output {out}")["rows_updated"] == 0
+    assert run(f"repair --output {out}")["craftsman_report_datamart"] == NOTHING
+    assert run(f"compact --output {out}") == {"compacted": []}
+
     folders = run(f"folders --output {out}")["customer_report_datamart"]
     assert spark.read.parquet(*folders["current"]).count() == 2
     assert folders["superseded"]

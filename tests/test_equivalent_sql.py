@@ -3,10 +3,10 @@
 import pytest
 
 from stallbook.analytics import equivalent_sql as analytics_sql
-from stallbook.analytics import favourites, loyalty, network, operations
+from stallbook.analytics import favourites, loyalty, network, operations, pricing
 from stallbook.identity import clusters, crosswalk
 from stallbook.identity import equivalent_sql as identity_sql
-from stallbook.marts import craftsman, customer, delta, refresh
+from stallbook.marts import customer, delta, refresh
 from stallbook.marts import equivalent_sql as marts_sql
 from stallbook.plans import equivalent_sql as plans_sql
 from stallbook.plans import load_trials, mart_trials
@@ -18,8 +18,8 @@ from stallbook.sources import staging, systems
 from stallbook.streaming import equivalent_sql as streaming_sql
 from stallbook.streaming import replays
 from stallbook.warehouse import equivalent_sql as warehouse_sql
-from stallbook.warehouse import star
-from tests.comparison import assert_matches_sql
+from stallbook.warehouse import history, star
+from tests.comparison import assert_matches_sql, connect
 
 EQUIVALENT_SQL = {
     systems.wide_system_orders: sources_sql.WIDE_SYSTEM_ORDERS,
@@ -40,12 +40,14 @@ EQUIVALENT_SQL = {
     load_trials.changes_only_load: plans_sql.CHANGES_ONLY_LOAD,
     load_trials.external_site_load: plans_sql.EXTERNAL_SITE_LOAD,
     load_trials.double_insert_repair: plans_sql.DOUBLE_INSERT_REPAIR,
+    history.dimension_history: warehouse_sql.DIMENSION_HISTORY,
     star.flat_orders: warehouse_sql.FLAT_ORDERS,
     delta.changed_orders: marts_sql.CHANGED_ORDERS,
     delta.affected_customers: marts_sql.AFFECTED_CUSTOMERS,
     customer.customer_monthly_figures: marts_sql.CUSTOMER_MONTHLY_FIGURES,
     refresh.build_customer_mart: marts_sql.CUSTOMER_MART,
-    craftsman.build_craftsman_mart: marts_sql.CRAFTSMAN_MART,
+    refresh.build_craftsman_mart: marts_sql.CRAFTSMAN_MART,
+    mart_trials.craftsman_refreshes: plans_sql.CRAFTSMAN_REFRESHES,
     mart_trials.successive_refreshes: marts_sql.CUSTOMER_MART,
     mart_trials.interrupted_refresh: plans_sql.INTERRUPTED_REFRESH,
     mart_trials.refresh_reports: plans_sql.REFRESH_REPORTS,
@@ -83,6 +85,7 @@ EQUIVALENT_SQL = {
     operations.revenue_rollup: analytics_sql.REVENUE_ROLLUP,
     operations.craftsman_leaderboard: analytics_sql.CRAFTSMAN_LEADERBOARD,
     operations.open_order_backlog: analytics_sql.OPEN_ORDER_BACKLOG,
+    pricing.price_change_effect: analytics_sql.PRICE_CHANGE_EFFECT,
     network.products_bought_together: analytics_sql.PRODUCTS_BOUGHT_TOGETHER,
     network.similar_craftsmen: analytics_sql.SIMILAR_CRAFTSMEN,
     replays.replay_intake: streaming_sql.LANDED_ORDERS,
@@ -107,9 +110,12 @@ def check(spark, job, data_dir):
     generated = GENERATED_IDS.get(job, ["id"] if "id" in result.columns else [])
     assert_matches_sql(result.drop(*generated), EQUIVALENT_SQL[job], data_dir)
     if generated:
-        rows = result.select(generated[0], *{"prior_id"} & set(result.columns)).collect()
-        assert len({row[0] for row in rows} - {None}) == len(rows)
-        assert all(row[-1] in (None, row[0]) for row in rows)
+        ids = [row[0] for row in result.select(generated[0]).collect()]
+        assert len(set(ids) - {None}) == len(ids)
+    if generated and "prior_id" in result.columns:
+        stored = {row[0] for row in connect(data_dir).sql("select order_id from f_order").fetchall()}
+        for order_id, prior_id in result.select("order_id", "prior_id").collect():
+            assert prior_id == (order_id if order_id in stored else None)
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """The warehouse load on tables small enough to work out by hand."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from stallbook.model import CUSTOMER, FACT, PRODUCT, SRC1_ORDERS, ConstraintError
 from stallbook.operators.merge import INSERT, MAX_FOLDERS_PER_PART, Merge
+from stallbook.plans import load_trials
+from stallbook.sources.staging import ACCEPTED, QUARANTINE, validate_sources
 from stallbook.storage.table import Table, read_parquet
+from stallbook.warehouse.facts import UNRESOLVED
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.repair import remove_double_inserts
 from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
@@ -67,6 +71,57 @@ def test_only_changed_rows_are_stamped_and_only_their_months_rewritten(prepare,
         Load(warehouse, TONIGHT)
 
 
+@pytest.mark.parametrize("change", [source_row(2, "2024-02-02"), source_row(1, customer_address="New Street")])
+def test_a_finished_load_may_be_repeated_but_its_time_not_used_for_other_rows(prepare, tmp_path, published, change):
+    warehouse, data_dir = prepare(warehouse_of([order(1)]), [source_row(1, days=1)])
+    Load(warehouse, TONIGHT).run(data_dir)
+    published.clear()
+    assert not any(merge.alters_table for merge in Load(warehouse, TONIGHT).run(data_dir).merges.values())
+    with pytest.raises(ValueError, match="could miss rows"):
+        Load(warehouse, TONIGHT).run(write_tables(tmp_path / "other", {SRC1_ORDERS: [change]}))
+    assert not published
+
+
+@pytest.mark.parametrize("run_time", [datetime(2020, 1, 1), FIRST_LOAD])
+def test_a_load_must_come_after_the_seed(prepare, published, run_time):
+    warehouse, data_dir = prepare(warehouse_of([order(1)]), [source_row(2, "2024-02-02")])
+    with pytest.raises(ValueError, match="could miss rows"):
+        Load(warehouse, run_time).run(data_dir)
+    assert not published
+
+
+def test_one_changed_address_writes_one_row(prepare, tmp_path, published):
+    warehouse, data_dir = prepare(warehouse_of([order(number, customer_id=number) for number in range(50)]))
+    Load(warehouse, TONIGHT).run(data_dir)
+    moved = write_tables(tmp_path / "next", {SRC1_ORDERS: [source_row(1, customer_address="New Street")]})
+    Load(warehouse, TOMORROW, only_changed=True).run(moved)
+    assert [version.written for version in published[CUSTOMER.name]] == [50, 1]
+    addresses = dict(rows_of(warehouse.star()[CUSTOMER].select("customer_id", "customer_address")))
+    assert addresses == {number: f"{number} Market Lane" for number in range(50)} | {1: "New Street"}
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "expected"),
+    [
+        (load_trials.customer_upsert, QUARANTINE, [(2, "customer_email")]),
+        (load_trials.craftsman_upsert, QUARANTINE, []),
+        (load_trials.product_upsert, QUARANTINE, [(3, "product_price")]),
+        (load_trials.resolved_fact_rows, UNRESOLVED, [(2, "customer_id"), (3, "product_id"), (5, "craftsman_id")]),
+        (
+            load_trials.fact_upsert,
+            UNRESOLVED,
+            [(2, "customer_id"), (3, "product_id"), (4, "order_created_date"), (5, "craftsman_id")],
+        ),
+        (validate_sources, ACCEPTED, [(1,), (5,)]),
+    ],
+)
+def test_rows_are_set_apart_in_a_table_of_their_own(spark, prepare, published, job, spec, expected):
+    unfit = [source_row(2, customer_email=None), source_row(3, product_price=None), source_row(4, None)]
+    job(spark, prepare(warehouse_of([order(1)]), [source_row(1), *unfit, *unfit, source_row(5, craftsman_id=9)])[1])
+    (version,) = published[spec.name]
+    assert rows_of(version.rows.select("order_id", *{"missing_columns"} & set(spec.columns))) == expected
+
+
 def test_an_extract_that_lacks_a_column_is_refused_before_anything_is_written(prepare):
     warehouse, data_dir = prepare(warehouse_of([order(1)]), [source_row(1)])
     path = f"{data_dir}/{SRC1_ORDERS.name}.parquet"
@@ -76,8 +131,8 @@ def test_an_extract_that_lacks_a_column_is_refused_before_anything_is_written(pr
     assert not any(table.version for table in warehouse.tables.values())
 
 
-def test_new_orders_are_appended_until_their_month_has_many_folders(spark, tmp_path):
-    fact, folders = Table(spark, str(tmp_path / "out"), FACT), []
+def test_new_orders_too_many_to_patch_are_appended_until_their_month_has_many_folders(spark, tmp_path):
+    fact, folders = Table(spark, str(tmp_path / "out"), replace(FACT, max_patched_rows=0)), []
     for number in range(1, MAX_FOLDERS_PER_PART + 2):
         incoming = read_parquet(spark, write_tables(tmp_path / str(number), {FACT: [order(None)]}), FACT)
         Merge.prepare(fact, incoming.withColumn("action", F.lit(INSERT))).publish()

@@ -2,21 +2,26 @@
 
 from datetime import datetime
 from decimal import Decimal
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
-
-from stallbook.marts.customer import MART
-from stallbook.marts.refresh import FIRST_MARK, CustomerMart
-from stallbook.model import FACT, SRC1_ORDERS
+from pyspark.sql import functions as F
+
+from stallbook.catalog import create_views
+from stallbook.marts.craftsman import CRAFTSMAN_MART
+from stallbook.marts.customer import MART, REJECTS
+from stallbook.marts.equivalent_sql import CUSTOMER_MART
+from stallbook.marts.refresh import FIRST_MARK, CraftsmanMart, CustomerMart
+from stallbook.model import FACT, SRC1_ORDERS, ConstraintError
 from stallbook.operators.merge import Merge
-from stallbook.plans.mart_trials import reset_after_refresh
+from stallbook.plans import mart_trials
 from stallbook.plans.nightly import run_nightly
 from stallbook.sources.systems import source_rows
+from stallbook.streaming.replays import replay_mart_refresh
 from stallbook.warehouse.load import Load, Warehouse
 from stallbook.warehouse.star import Star
 from tests.builders import FIRST_LOAD, customer, order, product, source_row, warehouse_of, write_tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, connect, rows_of
 
 LATER, LATEST = datetime(2024, 4, 1, 2), datetime(2024, 4, 2, 2)
 
@@ -105,8 +110,87 @@ def test_a_backfill_keeps_other_months_and_the_mark(mart, star_of):
         mart.rebuild_periods(repriced, "2024-03", "2024-02")
 
 
+def test_one_night_writes_only_the_rows_it_changes_and_equals_a_rebuild(spark, mart, sample_dir, published):
+    star = Star.read(spark, sample_dir)
+    mart.refresh(star.loaded_before(datetime(2024, 12, 1)))
+    months = mart.table.folders()
+    changed = sum(mart.refresh(star).merge.counts().values())
+    assert mart.table.folders() == months
+    for first, night in (published[MART.name], published[REJECTS.name]):
+        assert 0 < night.written < first.written / 10
+    assert published[MART.name][-1].written == changed
+
+    patched = rows_of(mart.read())
+    assert_matches_sql(mart.read().drop("id"), CUSTOMER_MART, sample_dir)
+    mart.table.compact()
+    assert rows_of(spark.read.parquet(*mart.table.folders())) == patched
+    rejects = rows_of(mart.rejects.read())
+    assert not mart.rebuild(star).alters_table
+    assert rows_of(mart.rejects.read()) == rejects
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (mart_trials.backfilled_mart, MART),
+        (mart_trials.mart_after_one_night, MART),
+        (replay_mart_refresh, MART),
+        (mart_trials.craftsman_refreshes, CRAFTSMAN_MART),
+    ],
+)
+def test_a_month_has_one_id_in_every_version_that_a_job_publishes(spark, awkward_dir, published, job, spec):
+    job(spark, awkward_dir)
+    versions = [dict(rows_of(version.rows.select(F.struct(*spec.key), "id"))) for version in published[spec.name]]
+    assert len(versions) > 1
+    for before, after in pairwise(versions):
+        stayed = before.keys() & after.keys()
+        assert stayed and all(before[key] == after[key] for key in stayed)
+
+
+def test_a_refresh_that_would_repeat_an_id_leaves_mart_and_mark_as_they_were(mart, star_of, monkeypatch):
+    mart.refresh(star_of([order(1)]))
+    before = rows_of(mart.read())
+    monkeypatch.setattr(mart.table, "last_id", lambda: before[0][0] - 1)
+    with pytest.raises(ConstraintError, match="more than once"):
+        mart.refresh(star_of([order(1), order(2, "2024-02-02", load_dttm=LATER)]))
+    reopened = CustomerMart(mart.spark, mart.folder)
+    assert (rows_of(reopened.read()), reopened.mark()) == (before, FIRST_LOAD)
+
+
+def test_the_craftsman_mart_has_its_own_mark_and_the_nightly_job_keeps_it_current(spark, tmp_path):
+    output = str(tmp_path / "out")
+    run_nightly(spark, write_tables(tmp_path / "first", {SRC1_ORDERS: [source_row(1)]}), output, LATER)
+    assert CraftsmanMart(spark, output).mark() == FIRST_MARK
+    CraftsmanMart(spark, output).refresh(Star.read(spark, output))
+    assert CustomerMart(spark, output).log.version == 1
+
+    second = write_tables(tmp_path / "second", {SRC1_ORDERS: [source_row(2, craftsman_id=2)]})
+    report = run_nightly(spark, second, output, LATEST)["craftsman_refresh"]
+    assert (report["old_mark"], report["affected_craftsmen"], report["rows_inserted"]) == (LATER, 1, 1)
+    assert rows_of(CraftsmanMart(spark, output).log.read()) == [(1, LATER), (2, LATEST)]
+
+
+def test_every_column_has_its_own_stored_description(spark, sample_dir, empty_dir):
+    rows = mart_trials.data_dictionary(spark, sample_dir).collect()
+    texts = {row.column_name: row.description for row in rows}
+    assert tuple(texts) == MART.columns and len(set(texts.values()) - {None, ""}) == 19
+    assert "10%" in texts["platform_money"] and "days" in texts["median_time_order_completed"]
+    (filled,) = connect(sample_dir).sql(f"select count(*), count(columns(*)) from ({CUSTOMER_MART})").fetchall()
+    assert tuple(row.filled_rows for row in rows) == filled
+    assert mart_trials.data_dictionary(spark, empty_dir).collect() == [(*row[:-1], 0) for row in rows]
+
+
+def test_views_show_the_descriptions_also_of_a_patched_mart(spark, mart, star_of):
+    orders = [order(number, customer_id=number) for number in range(9)]
+    for stored in (orders, [*orders, order(9, load_dttm=LATER)]):
+        mart.refresh(star_of(stored))
+        create_views(spark, mart.folder)
+        assert {row.col_name: row.comment for row in spark.sql(f"describe {MART.name}").collect()} == MART.descriptions
+    assert mart.table.patches
+
+
 def test_reset_leaves_empty_typed_tables(spark, awkward_dir):
-    columns = reset_after_refresh(spark, awkward_dir).collect()
+    columns = mart_trials.reset_after_refresh(spark, awkward_dir).collect()
     assert [row.column_name for row in columns] == [*MART.columns, "id", "load_dttm"]
     assert [row.data_type for row in columns if row.position in (7, 10)] == ["decimal(15,2)", "decimal(10,2)"]
     assert [row.column_name for row in columns if not row.required] == ["median_time_order_completed"]

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stallbook.analytics import favourites, loyalty, operations
-from stallbook.marts.delta import touched_customers
+from stallbook.marts.delta import touched
 from stallbook.marts.refresh import build_customer_mart
 from stallbook.model import EXT_CUSTOMERS, EXT_ORDERS, FACT
-from stallbook.plans.load_trials import new_product_ids
+from stallbook.plans.load_trials import fact_upsert, new_product_ids
 from stallbook.session import settings
 from stallbook.sources.systems import external_site_orders
-from stallbook.warehouse.star import Star
+from stallbook.warehouse.star import Star, flat_orders
 from tests.builders import customer, order, source_row, warehouse_of, write_tables
 
 
@@ -59,12 +59,33 @@ def test_ranking_and_numbering_never_gather_rows_in_one_place(spark, awkward_dir
         assert not re.search("SinglePartition|Broadcast|Cartesian|EvalPython", plan)
 
 
-def test_the_mark_reaches_the_scan_of_every_table(spark, sample_dir, written_plans):
-    touched_customers(Star.read(spark, sample_dir), datetime(2024, 11, 1))
-    scans = [line for line in written_plans[-1].splitlines() if "FileScan" in line]
-    assert len(scans) == 6
-    assert all(re.search(r"DataFilters: [^\]]*load_dttm#\d+ (>|<=) 2024-11-01", scan) for scan in scans)
-    assert not any("_name" in scan for scan in scans)
+def test_the_mark_reaches_the_scans_and_the_fact_is_read_once(spark, sample_dir, written_plans):
+    star = Star.read(spark, sample_dir)
+    # After the second mark no dimension has changed, so the mark can skip the fact's files too.
+    for mark, filtered in ((datetime(2024, 11, 1), 3), (datetime(2030, 1, 1), 4)):
+        written_plans.clear()
+        touched(star, mark)
+        scans = [line for plan in written_plans for line in plan.splitlines() if re.search("FileScan.*/[df]_", line)]
+        assert len(scans) == 4
+        assert sum(bool(re.search(r"DataFilters: [^\]]*load_dttm#\d+ > 20", scan)) for scan in scans) == filtered
+        assert not any("_name" in scan for scan in scans)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_hot_keys_are_found_once_and_sources_are_joined_once(spark, awkward_dir, monkeypatch, written_plans):
+    frame, sampled = type(spark.range(0)), []
+
+    def record_and_sample(rows, sample=frame.sample, **options):
+        sampled.append({path.rpartition("/")[2] for path in rows.inputFiles()})
+        return sample(rows, **options)
+
+    monkeypatch.setattr(frame, "sample", record_and_sample)
+    flat_orders(spark, awkward_dir)
+    assert (sampled, written_plans) == ([{"f_order.parquet"}], [])
+
+    fact_upsert(spark, awkward_dir)
+    assert not any("src1_orders_wide.parquet" in files for files in sampled)
+    assert sum("src1_orders_wide" in plan for plan in written_plans) == 1
 
 
 def test_checking_ids_against_large_dimensions_shuffles_no_order(spark, tmp_path, plan_of):

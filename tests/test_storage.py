@@ -1,13 +1,20 @@
 """Tables are published whole or not at all, and scratch space is taken from the shared folder."""
 
+import random
+from collections import Counter
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.model import BIGINT, ConstraintError, TableSpec
 from stallbook.operators.constraints import require_unique
 from stallbook.session import settings
 from stallbook.storage.files import Location
+from stallbook.storage.patches import as_patch
 from stallbook.storage.scratch import discard, scratch_scope, stage
-from stallbook.storage.table import Table
+from stallbook.storage.table import MAX_PATCHES, Table
+from tests.comparison import rows_of
 
 PLAIN = TableSpec("plain", {"id": BIGINT}, required=("id",), id_column="id")
 BY_TENS = TableSpec("by_tens", {"id": BIGINT}, id_column="id", partition_by="id div 10")
@@ -58,10 +65,58 @@ def test_a_batch_that_comes_again_replaces_itself_also_after_packing(spark, tmp_
 
 def test_the_last_entry_of_a_log_is_found_past_unfinished_ones(spark, tmp_path):
     log = Location(spark, tmp_path / "log")
-    assert log.last_entry() is None
+    assert not list(log.entries_backwards())
     for name in ("0/1.json", "1/2.json", "1/3.json", "1/4.draft", "2/5.draft"):
         (log / name).write_text("")
-    assert log.last_entry(".json") == "1/3.json"
+    assert list(log.entries_backwards(".json")) == ["1/3.json", "1/2.json", "0/1.json"]
+    with pytest.raises(FileExistsError):
+        (log / "1/3.json").write_text("again")
+
+
+def test_a_version_that_a_lost_writer_left_unfinished_is_passed_over(spark, tmp_path):
+    Table(spark, tmp_path, PLAIN).overwrite(spark.range(2))
+    Location(spark, tmp_path / "plain/versions/0000000/0000000002.json").write_text('{"parts": ')
+    table = Table(spark, tmp_path, PLAIN)
+    assert ids(table.read()) == [0, 1]
+    table.overwrite(spark.range(3))
+    assert ids(Table(spark, tmp_path, PLAIN).read()) == [0, 1, 2]
+
+
+def test_patches_read_like_changes_in_place_while_they_are_merged_and_folded(spark, tmp_path):
+    spec = TableSpec("keyed", {"key": BIGINT, "value": BIGINT}, key=("key",), partition_by="coalesce(key div 100, -1)")
+    table, expected, rng = Table(spark, tmp_path, spec), dict.fromkeys(range(300), 0), random.Random(1)
+    table.overwrite(spark.range(300).selectExpr("id as key", "0 as value"))
+    base, patches = table.folders(), []
+    for step in range(1, MAX_PATCHES + 4):
+        keys = rng.sample([None, 1, 2, 3, 150, 400, 401], 3) if step <= MAX_PATCHES + 2 else range(80)
+        changes = {key: rng.choice([step, step, None]) for key in keys}
+        assert table.folders() == base
+        table.patch(as_patch(spark.createDataFrame(changes.items(), spec.schema), removed=F.isnull("value")))
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+        assert Counter(rows_of(Table(spark, tmp_path, spec).read())) == Counter(expected.items())
+        assert rows_of(table.read(["4"])) == [(key, expected[key]) for key in (400, 401) if key in expected]
+        assert not any(path.endswith(tuple(table.patches)) for path in table.superseded())
+        patches.append(len(table.patches))
+    assert patches == [*range(1, MAX_PATCHES + 1), 1, 2, 0]
+    assert table.folders(["2"]) == base[2:]
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda table, rows: table.overwrite(rows(5, 15, 5)),
+        lambda table, rows: table.replace_parts(["1"], rows(15, 5)),
+        lambda table, rows: table.append(rows(200, 5)),
+        lambda table, rows: table.append(rows(200, 200)),
+        lambda table, rows: table.patch(as_patch(rows(5, 5))),
+    ],
+)
+def test_a_repeated_id_stops_any_kind_of_write_before_it_is_published(spark, tmp_path, write):
+    spec = replace(BY_TENS, checks_ids=True)
+    Table(spark, tmp_path, spec).overwrite(spark.range(30))
+    with pytest.raises(ConstraintError, match="more than once"):
+        write(Table(spark, tmp_path, spec), lambda *given: spark.tvf.explode(F.lit([*given])).toDF("id"))
+    assert ids(Table(spark, tmp_path, spec).read()) == list(range(30))
 
 
 def test_repeated_keys_are_refused_unless_they_hold_a_null(spark):
@@ -84,9 +139,10 @@ def test_a_scope_frees_only_its_own_folders_in_the_shared_one(spark, tmp_path):
 
 
 def test_discarding_frees_one_result_and_local_scratch_leaves_the_context_alone(spark):
+    checkpoints = spark.sparkContext.getCheckpointDir()
     kept, dropped = stage(spark.range(2)), stage(spark.range(3))
     files = [Location(spark, path) for path in dropped.inputFiles()]
     discard(dropped)
     assert files and not any(file.exists() for file in files)
     assert ids(kept) == [0, 1]
-    assert spark.sparkContext.getCheckpointDir() is None
+    assert spark.sparkContext.getCheckpointDir() == checkpoints

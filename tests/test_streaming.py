@@ -1,6 +1,6 @@
 """Streaming jobs survive a failure after a batch is written, and rows that come late."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from stallbook.marts.customer import MART
 from stallbook.model import CUSTOMER, EXT_CUSTOMERS, EXT_ORDERS, FACT, SRC1_ORDERS, SRC2_ORDERS, SRC2_PRODUCTS
+from stallbook.operators.joins import HotKeys
 from stallbook.storage.table import Table
 from stallbook.streaming import intake, loading, totals
 from stallbook.streaming.feeds import Feeds, await_all
@@ -89,3 +90,47 @@ def test_mart_follows_a_favourite_that_changes_in_a_later_batch(run_twice, tmp_p
     job = partial(loading.refresh_mart_from_facts, dimensions_dir=dimensions_dir)
     read = run_twice(job, {FACT: first}, {FACT: second})
     assert read(MART, "report_period", "count_order", "top_craftsman") == [("2024-01", 1, 2), ("2024-02", 2, 2)]
+
+
+def test_load_volume_counts_a_batch_that_comes_again_once(run_twice):
+    second = [order(2, days=1), order(3, "2024-03-02", load_dttm=datetime(2024, 3, 2))]
+    read = run_twice(totals.monitor_load_volume, {FACT: [order(1)]}, {FACT: second})
+    weeks = read(totals.LOAD_VOLUME, "window_start", "orders_written", "orders_done", "earlier_month_orders")
+    assert [week[1:] for week in weeks] == [(2, 1, 2), *[(3, 1, 2)] * 6, (1, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (lambda feeds, _: totals.keep_loyalty_totals(feeds), [SRC1_ORDERS]),
+        (lambda feeds, _: intake.assemble_two_table_orders(feeds), [SRC2_ORDERS, SRC2_PRODUCTS]),
+        (loading.load_external_orders, [EXT_ORDERS]),
+        (loading.refresh_mart_from_facts, [FACT]),
+    ],
+)
+def test_a_small_batch_after_a_large_one_writes_few_rows(spark, tmp_path, published, job, feed):
+    large = [source_row(at, customer_id=at, craftsman_id=at, product_id=at) for at in range(200)]
+    static_dir = write_tables(tmp_path / "static", {**warehouse_of(large), EXT_CUSTOMERS: large})
+    for name, rows in (("large", large), ("small", [source_row(1, days=2), source_row(201, "2024-02-02")])):
+        published.clear()
+        for spec in feed:
+            write_rows(tmp_path / "inbox" / spec.name / f"{name}.parquet", spec, rows)
+        await_all(job(Feeds(spark, str(tmp_path / "inbox"), str(tmp_path / "out")), static_dir))
+    assert 0 < max(sum(version.written for version in versions) for versions in published.values()) <= 4 * len(rows)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_load_started_on_an_empty_inbox_still_spreads_the_wholesaler(spark, tmp_path, monkeypatch):
+    salted, scatter = [], HotKeys.scatter
+    monkeypatch.setattr(HotKeys, "scatter", lambda hot, *given: salted.append(hot.key) or scatter(hot, *given))
+    feed = tmp_path / "inbox" / EXT_ORDERS.name
+    feed.mkdir(parents=True)
+    feeds = Feeds(spark, str(feed.parent), str(tmp_path / "out"), interval="100 milliseconds")
+    (query,) = loading.load_external_orders(feeds, write_tables(tmp_path / "site", {EXT_CUSTOMERS: [customer(1)]}))
+    try:
+        write_rows(tmp_path / "orders.parquet", EXT_ORDERS, [source_row(number) for number in range(2000)])
+        (tmp_path / "orders.parquet").rename(feed / "orders.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ("customer_id",) in salted
