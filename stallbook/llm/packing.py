@@ -9,7 +9,7 @@ their class's share, and the sequences still open when a task ends are poured to
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, count
 from typing import NamedTuple
@@ -78,7 +78,8 @@ def pack_documents(
     texts = pick(docs, doc_id=F.col("doc_id").cast("bigint"), text="text", **keys)
     if keys:
         texts = texts.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
-    return map_batches(texts, partial(_pack, vocabulary=vocabulary, capacity=capacity, max_slack=max_slack), PIECES)
+    encoder = vocabulary.worker_encoder(docs.sparkSession)
+    return map_batches(texts, partial(_pack, encoder=encoder, capacity=capacity, max_slack=max_slack), PIECES)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -90,11 +91,11 @@ def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -
     return pick(sequences, sequence_id="sequence_id", offsets="parts.offset", ids=padded)
 
 
-def _pack(batches: Batches, vocabulary: Vocabulary, capacity: int, max_slack: int) -> Batches:
-    encoder, open_by_class = Encoder(vocabulary), defaultdict(list)
+def _pack(batches: Batches, encoder: Callable[[], Encoder], capacity: int, max_slack: int) -> Batches:
+    open_by_class = defaultdict(list)
     sequence_ids = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
     for batch in in_chunks(batches, "text", ENCODED_AT_ONCE):
-        ids, bounds = encoder.encode(batch["text"])
+        ids, bounds = encoder().encode(batch["text"])
         full = []
         for doc_id, doc_ids in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
             for piece in _cut(_Piece(doc_id, len(doc_ids), 0, doc_ids), capacity, max_slack):

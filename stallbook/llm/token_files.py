@@ -8,7 +8,7 @@ document; a 64-bit checkpoint per block, its bit offset in the payload, and one
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -62,7 +62,7 @@ def write_token_files(
     address = new_folder(docs.sparkSession, folder)
     with scratch_scope():
         texts = pick(docs, doc_id=F.col("doc_id").cast("bigint"), text="text")
-        ids = settle(map_batches(texts, partial(_tokenize, vocabulary=vocabulary), _IDS))
+        ids = settle(map_batches(texts, partial(_tokenize, encoder=vocabulary.worker_encoder(docs.sparkSession)), _IDS))
         code = HuffmanCode(limited_code_lengths(_id_counts(ids, vocabulary), max_code_bits), block_ids)
         coded = settle(map_batches(ids, partial(_encode, code=code, id_type=vocabulary.id_type), _CODED))
         discard(ids)
@@ -87,10 +87,9 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
     return map_batches(files, partial(_read_files, folder=Location(spark, folder).uri, between=between), _DECODED)
 
 
-def _tokenize(batches: Batches, vocabulary: Vocabulary) -> Batches:
-    encoder = Encoder(vocabulary)
+def _tokenize(batches: Batches, encoder: Callable[[], Encoder]) -> Batches:
     for batch in in_chunks(batches, "text", ENCODED_AT_ONCE):
-        yield pa.record_batch([batch["doc_id"], binary_array(*encoder.encode(batch["text"]))], schema=_IDS)
+        yield pa.record_batch([batch["doc_id"], binary_array(*encoder().encode(batch["text"]))], schema=_IDS)
 
 
 def _id_counts(ids: DataFrame, vocabulary: Vocabulary) -> np.ndarray:

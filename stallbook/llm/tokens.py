@@ -1,18 +1,21 @@
 """Texts as token ids, with the ``tokenizers`` library.
 
 Most of a corpus is the same words again. So texts are cut where no token can span the cut, and the library sees
-each distinct piece once per task. The ids are exactly those of the whole text.
+each distinct piece once per worker. The ids are exactly those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, product, repeat
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stallbook.llm.batches import binary_array, bounds_of, flat_bytes, ranges
@@ -20,7 +23,8 @@ from stallbook.llm.batches import binary_array, bounds_of, flat_bytes, ranges
 # Bytes of text. The more they are, the fewer distinct pieces there are per byte.
 ENCODED_AT_ONCE = 1 << 22
 
-_REMEMBERED_IDS = 1 << 22
+_REMEMBERED_BYTES = 1 << 25
+_PIECES_PER_CALL = 1024
 
 # Strung together in every order, these show whether a tokenizer's tokens can span a cut.
 _PROBE_PARTS = ("the", "'s", "é", "7", ".", ",", " ", "\n", " ")
@@ -55,6 +59,18 @@ class Vocabulary:
         """The narrowest little-endian type that holds every id."""
         return np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
+    def worker_encoder(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """A function that gives a task its worker's encoder, so that the tasks of a job share what it remembers."""
+        # A worker keeps its own copy of a broadcast value for as long as its tasks use it.
+        kept = spark.sparkContext.broadcast([])
+
+        def encoder() -> Encoder:
+            if not kept.value:
+                kept.value.append(Encoder(self))
+            return kept.value[0]
+
+        return encoder
+
 
 class Encoder:
     """Encodes batches of texts, and remembers the ids of a bounded number of pieces between them."""
@@ -75,30 +91,32 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        slots = self._slots_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        slots = self._slots_of(pieces.dictionary)
         starts, which = self._bounds[slots], pieces.indices.to_numpy()
         lengths = (self._bounds[slots + 1] - starts)[which]
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(self._ids[ranges(starts[which], lengths)], bounds[1:], self._vocabulary.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _slots_of(self, pieces: np.ndarray) -> np.ndarray:
+    def _slots_of(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of each distinct piece are kept. New pieces go to the library first."""
-        if len(self._ids) > _REMEMBERED_IDS:
+        if self._ids.nbytes + self._pieces.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
-        is_new = slots < 0
-        new = pieces[is_new]
-        encoded = self._tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        slots[is_new] = free = range(len(self._slots), len(self._slots) + len(new))
-        self._slots.update(zip(new, free, strict=True))
+        places, slots = pc.index_in(self._pieces, pieces), np.full(len(pieces), -1)
+        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = pieces.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        texts, ids = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(texts), _PIECES_PER_CALL):
+            some = texts[first : first + _PIECES_PER_CALL]
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        self._pieces = pa.concat_arrays([self._pieces, new])
         self._bounds = np.append(self._bounds, len(self._ids) + np.fromiter(map(len, ids), np.int64).cumsum())
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), self._ids.dtype))
         return slots
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
+        self._pieces = pa.array([], pa.binary())
         self._ids = np.zeros(0, self._vocabulary.id_type)
         self._bounds = np.zeros(1, np.int64)
 

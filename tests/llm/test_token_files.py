@@ -27,7 +27,7 @@ def encoded(encoder, texts):
 
 @pytest.mark.parametrize("name", [BYTES, "word_bpe_49k.json"])
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 3000)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     rng, vocabulary = random.Random(2), Vocabulary.load(name, end_id=1)
     parts = [*"ab'sT1.,;!  \n\n\t\r \u0085 　éèΣİ̸́漢<", "'ll", "<|endoftext|>", "the"]
     encoder = Encoder(vocabulary)
