@@ -113,3 +113,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_documents(docs, quality_model(docs, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+JOBS = (
+    archived_pages,
+    main_texts,
+    outlier_verdicts,
+    quality_scores,
+    duplicate_groups,
+    removed_repeats,
+    mixed_documents,
+    packed_pieces,
+    stored_token_ids,
+    best_matches,
+)
