@@ -23,7 +23,7 @@ def by_all_pairs(rows, similarity):
         common = len(first & second)
         if common and 100 * common >= similarity.percent * (len(first) + len(second) - common):
             labels[labels == max(labels[[one, other]])] = min(labels[[one, other]])
-    return sorted((doc_id, len(own), label) for (doc_id, _), own, label in zip(rows, sets, labels.tolist(), strict=True))
+    return sorted(zip((doc_id for doc_id, _ in rows), map(len, sets), labels.tolist(), strict=True))
 
 
 def families(rng):

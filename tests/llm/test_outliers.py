@@ -95,8 +95,6 @@ def test_the_job_counts_right_keeps_good_documents_and_rejects_junk(
     rows = sorted(jobs.outlier_verdicts(spark, sample_dir).collect())
     assert [row[1:6] for row in rows] == [by_counting(doc["text"]) for doc in sample_documents]
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
-    kept = {
-        quality: np.mean([row.kept for row in rows if not row.base_failed and sample_quality.get(row.doc_id) == quality])
-        for quality in (0, 1)
-    }
-    assert kept[0] < 0.1 and kept[1] > 0.98
+    judged = [row for row in rows if not row.base_failed]
+    bad, good = (np.mean([row.kept for row in judged if sample_quality.get(row.doc_id) == label]) for label in (0, 1))
+    assert bad < 0.1 and good > 0.98

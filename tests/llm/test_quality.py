@@ -33,7 +33,8 @@ def random_field(seed):
 def model(spark):
     rng = random.Random(17)
     texts = [(prose if number % 3 else junk)(rng, rng.randint(10, 300)) for number in range(300)]
-    labels = [(number, int(number % 3 > 0)) for number in range(300)] + [(1, 1), (2, None), (None, 0), (300, 1), (999, 0)]
+    labels = [(number, int(number % 3 > 0)) for number in range(300)]
+    labels += [(1, 1), (2, None), (None, 0), (300, 1), (999, 0)]
     docs = documents(spark, [*enumerate([*texts, None]), (1, texts[1])])
     return fit_quality_model(docs, documents(spark, labels, LABELS), max_documents=250, max_lines=1200)
 

@@ -24,7 +24,8 @@ def by_scoring_all(queries, vectors, k):
 def test_results_equal_scoring_all_pairs_across_shards_and_blocks(spark, dimensions, largest):
     rng = random.Random(dimensions)
     vectors = [(number, [rng.randint(-largest, largest) for _ in range(dimensions)]) for number in range(-20, 200)]
-    vectors += [(number, vectors[0][1]) for number in range(200, 320)] + [(320, [0] * dimensions), (330, []), (340, [1])]
+    vectors += [(number, vectors[0][1]) for number in range(200, 320)]
+    vectors += [(320, [0] * dimensions), (330, []), (340, [1])]
     rng.shuffle(vectors)
     stored = documents(spark, [*vectors, (400, None), (410, [1, None]), (None, [9])], SCHEMA)
     found = top_inner_products(stored.where("vec_id % 10 = 0"), stored, 5, shard_rows=120, block_rows=16)
