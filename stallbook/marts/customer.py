@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.measures import STATUS_COUNTS
 from stallbook.functions.rows import all_present, names_where, null_columns
-from stallbook.marts.metrics import DESCRIPTIONS, ORDER_COLUMNS, Tallies, monthly_figures, monthly_report, tally_durations
+from stallbook.marts.metrics import (
+    DESCRIPTIONS,
+    ORDER_COLUMNS,
+    Tallies,
+    monthly_figures,
+    monthly_report,
+    tally_durations,
+)
 from stallbook.model import BIGINT, CUSTOMER, DAY, LOAD_TIME, MEAN_PRICE, MEDIAN, PRICE, TEXT, TOTAL, TableSpec
 from stallbook.warehouse.star import Star
 
