@@ -5,10 +5,10 @@ suffix array is cut into shards that keep those together, and no step sorts the
 
 1. A window's anchor is the smallest hash among its substrings of half its length. Equal windows have equal anchors,
    and so have most neighbours. A run of windows with one anchor is a stretch, and travels as one row.
-2. A stretch whose anchor occurs nowhere else can't hold a repeat and stays where it is. Identical stretches are
-   counted instead of sent, so that a passage in a third of all documents weighs as much as any other.
-3. The others are shuffled by anchor. Each shard gets its suffix array by the difference-cover algorithm, and a
-   window is repeated if it equals that of an adjacent suffix.
+2. A stretch whose anchor occurs nowhere else can't hold a repeat and stays where it is. Identical stretches travel
+   once and are sorted twice at most, so that a passage in a third of all documents costs no more than any other.
+3. They are shuffled by anchor. Each shard gets its suffix array by the difference-cover algorithm, and a window is
+   repeated if it equals that of an adjacent suffix. Nothing is removed on any other evidence.
 4. If one anchor's stretches overfill a shard, they are anchored again on longer substrings, which parts them.
 """
 
@@ -38,15 +38,14 @@ from stallbook.llm.frames import (
 from stallbook.operators.joins import spread_join
 from stallbook.storage.scratch import discard
 
-# A text is a document, or the part of one from the byte ``origin`` on. Other offsets count from the document's start.
-_TEXT_KEY = [*ROW_KEY, "origin"]
+# Identical stretches are one variant.
 _VARIANT = ["anchor", "fingerprint"]
-_STRETCHES = pa.schema(dict.fromkeys([*_TEXT_KEY, "copies", "start", "length", *_VARIANT, "sightings"], pa.int64()))
-_SPANS = pa.schema(dict.fromkeys([*ROW_KEY, "start", "end"], pa.int64()))
+_STRETCHES = pa.schema(dict.fromkeys([*ROW_KEY, "copies", "offset", "length", *_VARIANT, "sightings"], pa.int64()))
+_SPANS = pa.schema(dict.fromkeys([*_VARIANT, "start", "end"], pa.int64()))
 
 # Arrays of about this many bytes of text stay in a core's cache.
 _HASHED_AT_ONCE = 1 << 15
-_SORTED_AT_ONCE = 40_000
+_SORTED_AT_ONCE = 24_000
 
 _SHARD_BYTES = 1 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -91,8 +90,8 @@ def _utf8(text: str) -> Column:
 
 
 def _with_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    key, zero, one = row_key("doc_id", "text"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    texts = pick(docs, **key, origin=zero, copies=one, data=_utf8("text")).where(F.length("data") >= width)
+    key = row_key("doc_id", "text")
+    texts = pick(docs, **key, copies=F.lit(1).cast("bigint"), data=_utf8("text")).where(F.length("data") >= width)
     found = _repeated_spans(texts, width, max(width // 2, 1), shard_bytes)
     spans = settle(_merged_per_document(found))
     discard(found)
@@ -105,45 +104,38 @@ def _repeated_spans(texts: DataFrame, width: int, choices: int, shard_bytes: int
     stretches = settle(map_batches(texts, partial(_cut_stretches, width=width, choices=choices), _STRETCHES))
     sighted = stretches.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
     shared = settle(sighted.where("sightings > 1").select("anchor"))
-    suspects = settle(spread_join(stretches.drop("sightings"), shared, ["anchor"], "left_semi", by=["id", "start"]))
+    suspects = settle(spread_join(stretches.drop("sightings"), shared, ["anchor"], "left_semi", by=["id", "offset"]))
     discard(stretches, shared)
 
-    one_place = F.min(F.struct(*_TEXT_KEY, "start", "length")).alias("place")
+    one_place = F.min(F.struct(*ROW_KEY, "offset", "length")).alias("place")
     variants = suspects.groupBy(*_VARIANT).agg(F.sum("copies").alias("copies"), one_place)
     variants = settle(variants.select(*_VARIANT, "copies", "place.*"))
-    copied = settle(variants.where("copies > 1").select(*_VARIANT))
-    spans = spread_join(suspects, copied, _VARIANT, "left_semi", by=["id", "start"])
-    spans = spans.select(*ROW_KEY, "start", (F.col("start") + F.col("length")).alias("end"))
-
-    loads = variants.groupBy("anchor").agg(F.sum("length").alias("bytes"), F.min("copies").alias("fewest_copies"))
-    is_crowded = (F.col("bytes") > shard_bytes) & F.lit(choices > 1)
-    undecided = loads.where("fewest_copies = 1").select("anchor", is_crowded.alias("crowded"))
-    undecided, seen = settle_and_measure(undecided, crowded=F.count_if("crowded"))
-    fetched = settle(_with_bytes(spread_join(variants, undecided, ["anchor"], by=["fingerprint"]), texts))
-
-    shards = fetched.where("not crowded").select("anchor", *_TEXT_KEY, "data")
-    shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    spans = spans.unionByName(map_batches(shards, partial(_search_shards, width=width), _SPANS))
-    if seen["crowded"]:
-        crowded = fetched.where("crowded").select(*texts.columns)
-        spans = spans.unionByName(_repeated_spans(crowded, width, max(choices // _NARROWING, 1), shard_bytes))
-    spans = settle(spans)
-    discard(suspects, variants, copied, undecided, fetched)
+    overfills = (F.sum("length") > shard_bytes) & F.lit(choices > 1)
+    crowded = variants.groupBy("anchor").agg(overfills.alias("crowded")).where("crowded")
+    crowded, seen = settle_and_measure(crowded, anchors=F.count("*"))
+    fetched = settle(_with_bytes(spread_join(variants, crowded, ["anchor"], "left", by=["fingerprint"]), texts))
+
+    shards = fetched.where("crowded is null").repartition("anchor").sortWithinPartitions("anchor")
+    found = settle(map_batches(shards, partial(_search_shards, width=width), _SPANS))
+    if seen["anchors"]:
+        parted = fetched.where("crowded").select(*_VARIANT, "copies", "data").toDF(*texts.columns)
+        found = found.union(_repeated_spans(parted, width, max(choices // _NARROWING, 1), shard_bytes))
+    placed = spread_join(suspects, found, _VARIANT, by=["id", "offset"])
+    spans = settle(placed.selectExpr(*ROW_KEY, "`offset` + start as start", "`offset` + end as end"))
+    discard(suspects, variants, crowded, fetched)
     return spans
 
 
 def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each stretch as a text of its own. A text is joined once, with the list of all that is wanted from it."""
-    wish = F.struct("anchor", "crowded", "copies", "start", "length")
-    wishes = stretches.groupBy(*_TEXT_KEY).agg(F.collect_list(wish).alias("wishes"))
-    joined = texts.drop("copies").join(as_lookup(wishes), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    """The stretches with their ``data``. A text is joined once, with the list of all that is wanted from it."""
+    wish = F.struct(*stretches.drop(*ROW_KEY).columns)
+    wishes = stretches.groupBy(*ROW_KEY).agg(F.collect_list(wish).alias("wishes"))
+    joined = texts.drop("copies").join(as_lookup(wishes), ROW_KEY).dropDuplicates(ROW_KEY)
 
-    def granted(data: Column, wish: Column) -> Column:
-        part = F.substr(data, wish.start - F.col("origin") + 1, wish["length"])
-        return wish.withField("origin", wish.start).withField("data", part).dropFields("start", "length")
+    def granted(data: Column) -> Column:
+        return F.transform("wishes", lambda wish: wish.withField("data", F.substr(data, wish.offset + 1, wish.length)))
 
-    parts = let(F.col("data"), lambda data: F.transform("wishes", lambda wish: granted(data, wish)))
-    return joined.select(*ROW_KEY, F.inline(parts))
+    return joined.select(F.inline(let(F.col("data"), granted))).drop("offset", "length")
 
 
 def _merged_per_document(spans: DataFrame) -> DataFrame:
@@ -197,8 +189,8 @@ def _cut_stretches(batches: Batches, width: int, choices: int) -> Batches:
         stretches = list(map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist())))
         fingerprints = np.fromiter(map(xxhash.xxh3_64_intdigest, stretches), np.uint64).view(np.int64)
         periodic = np.fromiter((_may_repeat_itself(stretch, width) for stretch in stretches), bool)
-        ids, hashes, origins, copies = (batch[name].to_numpy()[text] for name in (*_TEXT_KEY, "copies"))
-        places = [ids, hashes, origins, copies, origins + starts - bounds[text], ends - starts]
+        ids, hashes, copies = (batch[name].to_numpy()[text] for name in (*ROW_KEY, "copies"))
+        places = [ids, hashes, copies, starts - bounds[text], ends - starts]
         anchors = anchors[np.searchsorted(run_at, starts, "right") - 1]
         yield pa.record_batch([*places, anchors, fingerprints, copies + periodic], schema=_STRETCHES)
 
@@ -252,18 +244,18 @@ def _search_shards(batches: Batches, width: int) -> Batches:
     yield from (_search_shard(rows, width) for rows in waiting)
 
 
-def _search_shard(stretches: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    data, bounds = flat_bytes(stretches["data"])
+def _search_shard(variants: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    second_copies = variants["data"].filter(variants["copies"].to_numpy() > 1)
+    data, bounds = flat_bytes(pa.concat_arrays([variants["data"], second_copies]))
     starts_window = np.zeros(len(data), bool)
     starts_window[ranges(bounds[:-1], np.diff(bounds) - width + 1)] = True
     suffixes = suffix_array(data.astype(np.int64) + 1)
     suffixes = suffixes[starts_window[suffixes]]
-    repeated = np.sort(suffixes[equal_to_a_neighbour(data, suffixes, width)])
+    repeated = np.sort(suffixes[equal_to_a_neighbour(data, suffixes, width) & (suffixes < bounds[len(variants)])])
 
     # Windows of one stretch that follow each other make one span.
     stretch = np.searchsorted(bounds, repeated, "right") - 1
     firsts = run_starts(repeated - np.arange(len(repeated)) + stretch)
-    ids, hashes, origins = (stretches[name].to_numpy()[stretch[firsts]] for name in _TEXT_KEY)
-    starts = origins + repeated[firsts] - bounds[stretch[firsts]]
+    starts = repeated[firsts] - bounds[stretch[firsts]]
     ends = starts + np.diff(firsts, append=len(repeated)) + width - 1
-    return pa.record_batch([ids, hashes, starts, ends], schema=_SPANS)
+    return pa.record_batch([*variants.select(_VARIANT).take(stretch[firsts]).columns, starts, ends], schema=_SPANS)
