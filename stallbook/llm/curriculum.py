@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ class Curriculum:
         sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"), F.min("before").alias("origin"))
         joined = spread_join(slices, self._targets(sources), ["source"], by=["slice"])
         supplied = (F.col("before") - F.col("origin")).alias("supplied")
-        return settle(joined.select("source", "slice", supplied, "source_size", "target", "schedule"))
+        return settle(joined.select("source", "slice", supplied, "source_size", "target", "schedule", "areas"))
 
     def _targets(self, sources: DataFrame) -> DataFrame:
         """Raise all targets in proportion to weight, each up to its limit, until the budget is spent.
@@ -103,8 +104,9 @@ class Curriculum:
         gives words per weight that are never too many and for one source exact. So the greatest is right.
         """
         ranked = totals_before(sources, ["source"], {"rank": F.lit(1)}).rows
-        weighted = ranked.withColumn("schedule", self.schedules(F.col("source.name"), F.col("rank"))).withColumns(
-            {"weight": F.element_at(_areas(F.col("schedule")), -1), "most": self.max_epochs * F.col("source_size")}
+        scheduled = ranked.withColumn("schedule", self.schedules(F.col("source.name"), F.col("rank")))
+        weighted = scheduled.withColumn("areas", _areas(F.col("schedule"))).withColumns(
+            {"weight": F.element_at("areas", -1), "most": self.max_epochs * F.col("source_size")}
         )
         fills_at = F.try_divide("most", "weight").asc_nulls_last()
         amounts = {"most_before": F.col("most"), "weight_before": F.col("weight")}
@@ -113,7 +115,7 @@ class Curriculum:
         per_weight = F.try_divide(words_left, totals["weight_before"] - F.col("weight_before"))
         level = filled.where("weight > 0").agg(F.max(per_weight)).first()[0] or 0.0
         target = F.least(F.col("most").cast("double"), level * F.col("weight"))
-        return filled.select("source", "source_size", "origin", "schedule", target.alias("target"))
+        return filled.select("source", "source_size", "origin", "schedule", "areas", target.alias("target"))
 
     def _turn(self, epoch: Column) -> Column:
         size, target = F.col("size"), F.col("target")
@@ -122,8 +124,8 @@ class Curriculum:
             words = F.when(supplied + size / 2 < target, size).otherwise(0)
         else:
             words = F.least(size, F.round(target).cast("bigint") - supplied)
-        position = F.when(words > 0, _time_of_demand(F.col("schedule"), (supplied + words / 2) / target))
-        return F.struct(epoch.alias("epoch"), words.alias("words"), position.alias("position"))
+        position = let((supplied + words / 2) / target, partial(_time_of_demand, F.col("schedule"), F.col("areas")))
+        return F.struct(epoch.alias("epoch"), words.alias("words"), F.when(words > 0, position).alias("position"))
 
 
 def _weights(schedule: Sequence[float]) -> Column:
@@ -142,14 +144,13 @@ def _areas(schedule: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), steps - 1), F.array(F.lit(0.0)), extend)
 
 
-def _time_of_demand(schedule: Column, share: Column) -> Column:
+def _time_of_demand(schedule: Column, areas: Column, share: Column) -> Column:
     """The time at which the schedule's integral reaches a ``share``, above 0, of its total."""
+    area, steps = F.least(share, F.lit(1.0)) * F.element_at(areas, -1), F.size(schedule) - 1
 
-    def solve(areas: Column) -> Column:
-        area, steps = F.least(share, F.lit(1.0)) * F.element_at(areas, -1), F.size(schedule) - 1
-        step = F.size(F.filter(areas, lambda reached: reached < area)) - 1
+    def time_within(step: Column) -> Column:
         low, rise, rest = schedule[step], schedule[step + 1] - schedule[step], (area - areas[step]) * steps
         # This root of low * x + rise * x^2 / 2 = rest also holds where the schedule is flat.
         return (step + 2 * rest / (low + F.sqrt(F.greatest(low * low + 2 * rise * rest, F.lit(0.0))))) / steps
 
-    return let(_areas(schedule), solve)
+    return let(F.size(F.filter(areas, lambda reached: reached < area)) - 1, time_within)

@@ -92,7 +92,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mixed = Curriculum(SCHEDULES).allocate(settle(docs), F.col("size"))
     first_position = F.array_min("turns.position").alias("first_position")
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", first_position).orderBy("first_position")
+    placed = settle(mixed.select("doc_id", "size", "source_size", "target", "taken", first_position))
+    return placed.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
