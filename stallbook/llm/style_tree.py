@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Batches, batch_of, in_chunks, tuples
-from stallbook.llm.dom import TEXT_BLOCKS, Element, parse_page
+from stallbook.llm.dom import TEXT_BLOCKS, Block, Element, parse_page
 from stallbook.llm.frames import map_batches, pick, settle
 from stallbook.operators.joins import spread_join
 from stallbook.storage.scratch import discard
@@ -36,7 +36,7 @@ _FURNITURE_NAMES = frozenset(
     "sidebar complementary widget related share social newsletter notice cookie cookies consent popup modal "
     "ad ads advert adverts advertisement banner promo sponsor sponsored comment comments".split()
 )
-_ARTICLE_MARKS = frozenset({"article", "main"})
+_ARTICLE_TAGS = frozenset({"article", "main"})
 
 # The weight of content beside a marked article, and how fast more styles make presentation count (the paper's gamma).
 _BESIDE_ARTICLE = 0.4
@@ -82,7 +82,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     """Every node with text below it: ``site``, ``node``, ``is_content``, ``pages``, ``site_pages``, ``importance``."""
     located = pick(pages, site=_site(), html="html").dropna()
     with_copies = settle(map_batches(located, _outline, _OUTLINES))
-    outlines = settle(with_copies.dropDuplicates(["site", "content"]))
+    one_copy = F.min(F.struct("features", "uses")).alias("copy")
+    outlines = settle(with_copies.groupBy("site", "content").agg(one_copy).select("site", "copy.*"))
     discard(with_copies)
     sizes = settle(outlines.groupBy("site").agg(F.count("*").alias("site_pages")))
 
@@ -129,6 +130,7 @@ class _Page:
     Attributes:
         node: The id of each element that is a node. Plain paragraphs, headings and lists are not: they are prose.
         owner: For every element, the node whose content its text is.
+        article: The elements that the markup calls the article.
         weight: What the markup says of each element, from 0 for furniture to 1.
     """
 
@@ -143,34 +145,9 @@ class _Page:
                 label = f"{self.node[parent]} {element.tag} {element.names}"
                 seen[label] += not is_text and not element.names
                 self.node[element], self.owner[element] = _hash(f"{label} {seen[label]}"), element
-        self.weight = self._weights()
-
-    def _weights(self) -> dict[Element, float]:
-        chars, titled = Counter(), set()
-        for block in self.blocks:
-            chars[block.element] += len(block.text)
-        for element in reversed(self.elements):
-            chars[element.parent] += chars[element]
-            if element in titled or element.tag in ("h1", "main"):
-                titled.add(element.parent)
-
-        in_article, furniture = set(), set()
-        for element in self.elements:
-            marks = {element.tag} & _FURNITURE_TAGS | _FURNITURE_NAMES.intersection(element.names)
-            if element.parent in in_article:
-                marks.discard("header")
-            # A class such as "with-sidebar" also stands on elements that wrap the whole article.
-            wraps_article = element in titled and 2 * chars[element] > chars[None]
-            if element.parent in furniture or (marks and not wraps_article):
-                furniture.add(element)
-            elif element.parent in in_article or element.tag in _ARTICLE_MARKS:
-                in_article.add(element)
-
-        # Teasers are marked as articles too. The mark is believed if it is on a good part of the text.
-        prose = [block for block in self.blocks if block.element not in furniture]
-        marked = sum(len(block.text) for block in prose if block.element in in_article)
-        beside = _BESIDE_ARTICLE if 3 * marked >= sum(len(block.text) for block in prose) else 1
-        return {each: 0 if each in furniture else 1 if each in in_article else beside for each in self.elements}
+        self.article, furniture = _marked(self.elements, self.blocks)
+        self.weight = dict.fromkeys(self.elements, _BESIDE_ARTICLE if self.article else 1)
+        self.weight |= dict.fromkeys(self.article, 1) | dict.fromkeys(furniture, 0)
 
     def content_node(self, owner: Element) -> int:
         return ~self.node[owner]
@@ -198,26 +175,64 @@ class _Page:
         return content, [(*key, sum(each), len(each)) for key, each in lengths.items()], list(uses.values())
 
     def main_text(self, template: Mapping[int, float], threshold: float) -> str:
-        """The blocks that are in no unimportant branch. A branch that holds the page's best content is important."""
+        """The blocks that are in no unimportant branch.
+
+        The page's main content keeps itself and its ancestors. It is the marked article's longest, which stays even
+        if the site's other pages are versions of this one, or else the longest that is important.
+        """
         chars, link_chars = Counter(), Counter()
         for block in self.blocks:
             chars[self.owner[block.element]] += len(block.text)
             link_chars[self.owner[block.element]] += block.link_chars
 
-        def importance(owner: Element) -> float:
+        def weight(owner: Element) -> float:
             unlinked = 1 - link_chars[owner] / chars[owner]
-            return template.get(self.content_node(owner), 1) * self.weight[owner] * min(2 * unlinked, 1)
+            return self.weight[owner] * min(2 * unlinked, 1)
 
-        important = [owner for owner in chars if importance(owner) >= threshold]
-        trunk = set(self.path(max(important, key=chars.get, default=None)))
+        def importance(owner: Element) -> float:
+            return weight(owner) * template.get(self.content_node(owner), 1)
+
+        candidates = [owner for owner in chars if weight(owner) >= threshold]
+        important = [owner for owner in candidates if importance(owner) >= threshold]
+        main = max([owner for owner in candidates if owner in self.article] or important, key=chars.get, default=None)
+        trunk = set(self.path(main))
         kept = {
             owner
-            for owner in important
+            for owner in (main, *important)
             if all(each in trunk or template.get(self.node[each], 1) >= threshold for each in self.path(owner))
         }
         return "\n".join(block.text for block in self.blocks if self.owner[block.element] in kept)
 
 
+def _marked(elements: list[Element], blocks: list[Block]) -> tuple[set[Element], set[Element]]:
+    """The elements that are marked as, or lie inside, the article, and likewise furniture."""
+    own_chars, titled = Counter(), set()
+    for block in blocks:
+        own_chars[block.element] += len(block.text)
+    chars = own_chars.copy()
+    for element in reversed(elements[1:]):
+        chars[element.parent] += chars[element]
+        if element in titled or element.tag in ("h1", "main"):
+            titled.add(element.parent)
+
+    article, furniture = set(), set()
+    for element in elements:
+        marks = {element.tag} & _FURNITURE_TAGS | _FURNITURE_NAMES.intersection(element.names)
+        if element.parent in article:
+            marks.discard("header")
+        # A class such as "with-sidebar" also stands on elements that wrap the whole article.
+        wraps_article = element in titled and 2 * chars[element] > chars[elements[0]]
+        if element.parent in furniture or (marks and not wraps_article):
+            furniture.add(element)
+        elif element.parent in article or element.tag in _ARTICLE_TAGS:
+            article.add(element)
+
+    # Teasers are marked as articles too. The mark is believed if it is on the title or a good part of the text.
+    prose = sum(count for element, count in own_chars.items() if element not in furniture)
+    is_believed = any(each.tag == "h1" for each in article) or 3 * sum(own_chars[each] for each in article) > prose
+    return article if is_believed else set(), furniture
+
+
 def _hash(value: str | bytes) -> int:
     return xxhash.xxh3_64_intdigest(value.encode() if isinstance(value, str) else value) >> 1
 

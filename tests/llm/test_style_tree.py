@@ -89,6 +89,14 @@ def test_markup_decides_where_a_site_shows_nothing(spark):
     assert extracted(spark, pages) == [*(f"Lead\n{text}\nSource" for text in texts), "", ""]
 
 
+def test_an_article_stays_if_only_the_adverts_of_its_site_vary(spark):
+    rng = random.Random(10)
+    article = prose(rng, 300)
+    versions = [edited(rng, article, 1) for _ in range(3)]
+    pages = [f'<div class="ad">{prose(rng, 9)}</div><article>{paragraphs(text)}</article>' for text in versions]
+    assert extracted(spark, [("http://a.test/", page) for page in pages]) == versions
+
+
 def test_repeated_rows_and_null_ids_are_all_returned_and_no_pages_give_no_rows(spark):
     rows = [(None, "http://a.test/", "x"), (1, "http://a.test/", "y"), (1, "http://a.test/", "y")]
     assert rows_of(extract_main_text(documents(spark, rows, SCHEMA))) == rows
