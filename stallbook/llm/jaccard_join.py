@@ -42,6 +42,7 @@ _SKETCHES = pa.schema(
 )
 _LINKS = pa.schema({"first": pa.int64(), "second": pa.int64()})
 
+_TILE_NODES = 512
 _LINKS_AT_ONCE = 10_000
 
 
@@ -115,7 +116,8 @@ def _connect(hubs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Si
     members = fetched.select(F.explode("hubs").alias("hub"), "node", "n_shingles", "text")
 
     def tiles_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least("n_shingles", F.lit(tile))).otherwise(0)) / tile)
+        room = F.least(F.greatest(F.col("n_shingles") / tile, F.lit(1 / _TILE_NODES)), F.lit(1))
+        return F.ceil(F.sum(F.when(chosen, room).otherwise(0)))
 
     sizes = members.groupBy("hub").agg(tiles_for(F.lit(True)).alias("tiles")).where("tiles > 2")
     large, seen = settle_and_measure(sizes, hubs=F.count("*"))
