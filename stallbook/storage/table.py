@@ -164,7 +164,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all of them or, if one breaks a constraint, none."""
-        self.patch(as_patch(rows, replaces=False))
+        id_column = self.spec.id_column
+        last_id = id_column and max(self.last_id(), rows.agg(F.max(id_column)).first()[0] or 0)
+        self.patch(as_patch(rows, replaces=False), last_id)
 
     def has_room_to_patch(self, rows: int) -> bool:
         """Whether so many more patched rows would still be few, by an estimate of the table's size."""
