@@ -30,7 +30,7 @@ _SLICES_PER_TASK = 4
 
 
 def in_rotation(*schedules: Sequence[float]) -> Schedules:
-    """The first source gets the first schedule, the second the second, and so on round and round."""
+    """The first source gets the first schedule, the second the second, and so on, starting over."""
     return lambda _, rank: F.array(*map(_weights, schedules))[(rank % len(schedules)).cast("int")]
 
 

@@ -1,5 +1,6 @@
 """Files in formats that Spark has no writer for, written and read by tasks on storage that all executors share."""
 
+import re
 from uuid import uuid4
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ def new_folder(spark: SparkSession, folder: str) -> str:
 
 def write_file(uri: str, content: bytes) -> None:
     """Write a file under a draft name and then rename it, so that a lost task never leaves half of it."""
-    store, path = FileSystem.from_uri(uri)
+    store, path = _resolved(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as file:
@@ -30,5 +31,10 @@ def write_file(uri: str, content: bytes) -> None:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    store, path = FileSystem.from_uri(uri)
+    store, path = _resolved(uri)
     return store.open_input_file(path)
+
+
+def _resolved(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's ``s3a`` as ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

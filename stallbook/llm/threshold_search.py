@@ -4,7 +4,7 @@ Vectors are dealt into shards, and each shard keeps one sorted list per dimensio
 the end that its component favours, and scores in full every vector that it meets. The values at the current depth
 bound the score of any vector not yet met, and the query stops once that bound can't beat its k-th result.
 
-Queries go in blocks that read the lists together, to twice the depth in each round. A task holds one shard and
+Queries go in blocks that read the lists together, to twice the depth in each step. A task holds one shard and
 one block at a time, and only k results per query leave it.
 """
 
