@@ -62,9 +62,11 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, tile_shingles: int = 1 << 19
 ) -> DataFrame:
     """Of each group of ``near_duplicate_groups`` one row with the smallest id, with all its columns unchanged."""
-    keepers = settle(_grouped(docs, similarity, tile_shingles).where("is_first").select(*ROW_KEY))
-    rows = wrap(docs, **row_key("doc_id", "text")).dropDuplicates(ROW_KEY)
-    return unwrap(rows.join(keepers, ROW_KEY, "left_semi"))
+    grouped = _grouped(docs, similarity, tile_shingles)
+    surplus = grouped.groupBy(*ROW_KEY, "is_first").count().where("count > 1 or not is_first")
+    surplus, seen = settle_and_measure(surplus, repeated=F.count_if("is_first"))
+    rows = wrap(docs, **row_key("doc_id", "text")).join(as_lookup(surplus.where("not is_first")), ROW_KEY, "left_anti")
+    return unwrap(rows.dropDuplicates(ROW_KEY) if seen["repeated"] else rows)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
