@@ -159,11 +159,10 @@ class _Page:
             owner = self.owner.get(owner.parent)
 
     def outline(self) -> tuple[int, list[tuple], list[tuple]]:
-        """What the page adds to the tree, as in ``_OUTLINES``. Digits don't count, so a date is always one block."""
+        """What the page adds to the tree, as in ``_OUTLINES``. Each block of text is a feature."""
         lengths = defaultdict(list)
         for block in self.blocks:
-            feature = _hash(block.text.encode().translate(None, b"0123456789"))
-            lengths[self.content_node(self.owner[block.element]), feature].append(len(block.text))
+            lengths[self.content_node(self.owner[block.element]), _hash(block.text)].append(len(block.text))
         uses = {}
         for element, node in self.node.items():
             arrangement = [label for label, _ in groupby((child.tag, child.names) for child in element.children)]
@@ -233,8 +232,8 @@ def _marked(elements: list[Element], blocks: list[Block]) -> tuple[set[Element],
     return article if is_believed else set(), furniture
 
 
-def _hash(value: str | bytes) -> int:
-    return xxhash.xxh3_64_intdigest(value.encode() if isinstance(value, str) else value) >> 1
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
 def _outline(batches: Batches) -> Batches:

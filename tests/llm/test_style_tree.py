@@ -49,16 +49,21 @@ def test_entropy_alone_removes_a_template_that_no_markup_gives_away(spark, no_br
     articles = [prose(rng, rng.randint(5, 300)) for _ in range(30)]
     articles += [f"{text}\n{slogan}" for text in articles[:5]] + [edited(rng, articles[0], 1) for _ in range(10)]
 
-    def page(number, article):
+    def page(article):
         side = f'<div class="q"><div>{box}</div><div>{prose(rng, 2).replace(chr(10), " ")}</div></div>'
-        return f"<div>{slogan}</div><div><div>{paragraphs(article)}</div>{side}</div><p>{legal} Visitor {number}"
+        return f"<div>{slogan}</div><div><div>{paragraphs(article)}</div>{side}</div><p>{legal}"
 
-    pages = [(f"https://user@A.test:80/{n}", page(n, article)) for n, article in enumerate(articles)]
+    pages = [(f"https://user@A.test:80/{n}", page(article)) for n, article in enumerate(articles)]
     # The same words are content on a site that doesn't repeat them.
     others = [("http://b.test/", f"<div>{slogan}</div>"), ("http://b.test/2", f"<div>{legal}</div>")]
     assert extracted(spark, [*pages, *[pages[1]] * 100, *others]) == [*articles, *[articles[1]] * 100, slogan, legal]
 
 
+def test_pages_that_differ_only_in_their_figures_keep_them(spark):
+    pages = [("http://a.test/", f"<div>Welcome</div><table><td>Lot {n}<td>{n * n}</table>") for n in range(6)]
+    assert extracted(spark, pages) == [f"Lot {n}\n{n * n}" for n in range(6)]
+
+
 def test_importance_is_one_minus_entropy_and_varied_styles_raise_it(spark):
     bodies = ["<p>ab", "<p>ab<p>", "<h2>cd", "<h2>cd"]
     pages = [
