@@ -111,7 +111,10 @@ class Merge:
         if not table.has_room_to_patch(changed):
             self._rewrite_parts()
         elif changed:
-            table.patch(as_patch(self.rows(*ACTIONS), action != INSERT, action == DELETE), self.last_id)
+            # A row can be deleted because its new values no longer fit their columns.
+            values = {name: F.expr(f"if(action = '{DELETE}', null, {name})") for name in table.spec.attributes}
+            rows = self.rows(*ACTIONS).withColumns(values)
+            table.patch(as_patch(rows, action != INSERT, action == DELETE), self.last_id)
         return self
 
     def rows(self, *actions: str) -> DataFrame:

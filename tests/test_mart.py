@@ -65,6 +65,15 @@ def test_an_amount_too_large_for_the_mart_is_rejected_with_its_true_value(mart,
     ]
 
 
+def test_a_month_that_outgrows_its_columns_is_patched_out_of_the_mart(mart, star_of):
+    orders = [order(number, customer_id=number, product_id=number) for number in range(9)]
+    mart.refresh(star_of(orders))
+    mart.refresh(star_of(orders, product(8, "100000000", load_dttm=LATER)))
+    assert mart.table.patches
+    assert rows_of(mart.read().select("customer_id")) == [(number,) for number in range(8)]
+    assert rows_of(mart.rejects.read().select("customer_id", "oversized_columns")) == [(8, "avg_price_order")]
+
+
 def test_a_new_favourite_reaches_old_months_and_other_months_keep_their_files(mart, star_of):
     orders = [order(1, "2024-01-10"), order(2, "2023-05-05", customer_id=2)]
     mart.refresh(star_of(orders))
