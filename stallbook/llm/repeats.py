@@ -47,7 +47,7 @@ _SPANS = pa.schema(dict.fromkeys([*_VARIANT, "start", "end"], pa.int64()))
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 24_000
 
-_SHARD_BYTES = 1 << 20
+_SHARD_BYTES = 1 << 18
 _HASH_BASE = 0x9E3779B97F4A7C15
 _NARROWING = 4
 
