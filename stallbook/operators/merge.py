@@ -50,14 +50,9 @@ def plan_sync(stored: DataFrame, wanted: DataFrame, spec: TableSpec, valid: Colu
     """
     both = _as_previous(stored, spec).join(wanted.withColumn("rejected", ~valid), list(spec.key), "full")
     is_stored, is_wanted = F.isnotnull("previous"), F.col("rejected").eqNullSafe(False)
-    action = (
-        F.when(is_wanted & ~is_stored, INSERT)
-        .when(is_wanted & differs_from("previous", spec.attributes), UPDATE)
-        .when(~is_wanted & is_stored, DELETE)
-        .otherwise(KEEP)
-    )
-    changes = both.select(*spec.columns, action.alias("action"), "previous", "rejected")
-    return changes.where((F.col("action") != KEEP) | F.col("rejected"))
+    is_right = is_stored & is_wanted & ~differs_from("previous", spec.attributes)
+    action = F.when(is_wanted, F.when(is_stored, UPDATE).otherwise(INSERT)).when(is_stored, DELETE).otherwise(KEEP)
+    return both.where(~is_right).select(*spec.columns, action.alias("action"), "previous", "rejected")
 
 
 @dataclass(frozen=True)
