@@ -23,28 +23,48 @@ REPEAT_BYTES = 200
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the line classifier rejects. Null and empty texts are among them."""
+    """Drop the documents that the line classifier scores below 0.5. Null and empty texts are among them.
+
+    Only the text counts, whole at any length, so repeated rows stay or go together and other nulls don't matter.
+    A score of exactly 0.5 stays, and that is what every other text gets if none of the documents has a label.
+    """
     return keep_good_documents(docs, quality_model(docs, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of exact and near copies. Texts without a word are copies of nothing."""
+    """Of each group of exact and near copies, keep the document with the smallest id. A null id comes last.
+
+    Texts of any length are compared whole, and a similarity of exactly 80% makes a copy. Null, empty and blank texts
+    are copies of nothing. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and drop the documents that this leaves without a word."""
+    """Cut out every passage that occurs twice, and drop the documents that this leaves without a word.
+
+    No occurrence is preferred: all go, also those within one long text or in a repeated row. Null and empty texts and
+    those under ``REPEAT_BYTES`` stay as they are. ``n_chars`` is counted anew, and is null for a null text.
+    """
     return without_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def order_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document once for every time that the mix takes it, in training order. One without words is not taken."""
+    """Each document once for every time that the mix takes it, in training order. Ties go to the smaller id.
+
+    A null, empty or blank text is never taken, and a long one is taken whole or not at all. A null source is a source
+    of its own. Repeated rows and null ids are documents like any other.
+    """
     rows = wrap(docs, doc_id="doc_id", source="source")
     return unwrap(Curriculum(SCHEDULES, whole_documents=True).arrange(rows, word_count("row.text")))
 
 
 def pack_in_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, whose ids follow the order in which the rows are stored."""
+    """Pack every row into sequences of 2,048 tokens, whose ids follow the order in which the rows are stored.
+
+    A null or empty text is just the end id, and a long one fills as many sequences as it needs. A repeated row is
+    packed each time, and a null id stays null. Other columns are ignored.
+    """
     file = F.input_file_name()
     stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     return pack_documents(docs, packing_vocabulary(), order=stored_order)
