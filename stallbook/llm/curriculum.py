@@ -46,8 +46,9 @@ class Curriculum:
     """A recipe for mixing documents with the columns ``doc_id`` and ``source``.
 
     A null source is a source of its own. A document whose size is 0 or null is never taken. Repeated rows and null ids
-    are documents like any other. No rows give no rows. Reruns agree, however the input is split. Other columns are
-    passed through, unless a column of the result replaces them.
+    are documents like any other. One longer than what its source's target still lacks is that source's last; see
+    ``whole_documents``. Equal positions are ordered by id. No rows give no rows. Reruns agree, however the input is
+    split. Other columns are passed through, unless a column of the result replaces them.
 
     Attributes:
         budget: The mix's size as a multiple of the corpus's.

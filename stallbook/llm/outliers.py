@@ -37,7 +37,7 @@ def judge_documents(
 
     A null or empty text has no words and fails; a failed document has a null distance. A null language or source is
     one of its own. Repeated rows each count and are each returned, and a group of identical texts is kept whole.
-    No rows give no rows. Other columns are ignored.
+    A long text is counted whole and judged by its rates alone. No rows give no rows. Other columns are ignored.
     """
     counted = pick(docs, doc_id="doc_id", origin=F.struct("lang", "source"), counts=text_statistics("text"))
     counted = settle(counted.select("doc_id", "origin", F.inline(F.array("counts"))))

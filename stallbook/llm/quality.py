@@ -61,12 +61,15 @@ def quality_of(text: Column | str, model: LineCrf) -> Column:
 
 
 def score_documents(docs: DataFrame, model: LineCrf) -> DataFrame:
-    """``doc_id`` and the fields of ``quality_of`` its ``text``, for every row, repeated or not."""
+    """``doc_id`` and the fields of ``quality_of`` its ``text``, for every row, also a repeated one or one without id.
+
+    A null or empty text scores 0, and a long one is read whole. No rows give no rows. Other columns are ignored.
+    """
     return pick(docs, doc_id="doc_id", verdict=quality_of("text", model)).select("doc_id", "verdict.*")
 
 
 def keep_good_documents(docs: DataFrame, model: LineCrf, min_score: float = 0.5) -> DataFrame:
-    """The rows whose ``text`` scores ``min_score`` or more, with all their columns unchanged."""
+    """The rows that ``score_documents`` gives ``min_score`` or more, with all their columns unchanged."""
     return docs.where(quality_of("text", model).score >= min_score)
 
 

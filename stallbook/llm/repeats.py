@@ -59,8 +59,9 @@ def find_repeats(docs: DataFrame, width: int = 400, *, shard_bytes: int = _SHARD
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal marked runs as ``spans`` of byte offsets ``start`` and
     ``end``, and the other bytes as ``kept_bytes``.
 
-    A null text counts as empty, and texts under ``width`` bytes have no repeats. A repeated row is a repeat like any
-    other. Every row is returned, also with a null or repeated id. No rows give no rows. Other columns are ignored.
+    A null text counts as empty, texts under ``width`` bytes have no repeats, and long ones are searched whole.
+    A repeated row is a repeat like any other. Every row is returned, also with a null or repeated id. No rows give
+    no rows. Other columns are ignored.
     """
     data, spans = _utf8("row.text"), F.col("spans")
     return pick(

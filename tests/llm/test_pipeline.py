@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stallbook.storage.scratch import stage
+from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, library_ids, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -68,6 +69,24 @@ def test_every_stage_takes_empty_and_odd_tables(spark, tmp_path, texts):
     assert counts == ([12, 8, 16, 10, 16] if texts else [0] * 5)
 
 
+def test_copies_exactly_at_the_threshold_leave_the_smallest_id(spark, tmp_path):
+    words = [f"word{number}" for number in range(104)]
+    # These have 100, 80 and 63 shingles, so only the first two are 80% alike.
+    whole, alike, unlike = (" ".join(words[:count]) for count in (104, 84, 67))
+    docs = documents(spark, [(None, whole), (7, whole), (4, alike), (9, unlike), (1, None), (1, None), (2, None)])
+    kept = corpus_pipeline.keep_one_per_group(spark, docs, str(tmp_path))
+    assert rows_of(kept.select("doc_id", "text")) == [(1, None), (2, None), (4, alike), (9, unlike)]
+
+
+def test_no_occurrence_of_a_passage_stays_and_lengths_are_counted_anew(spark, tmp_path):
+    rng, width = random.Random(23), corpus_pipeline.REPEAT_BYTES
+    row, passage, short = (rng.randbytes(width).hex()[:length] for length in (width, width, width - 1))
+    texts = [(1, row), (1, row), (2, f"é{passage}-{passage}."), (3, short), (3, short), (4, None), (None, "")]
+    docs = documents(spark, texts).withColumn("n_chars", F.lit(None).cast("bigint"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).select("doc_id", "text", "n_chars")
+    assert rows_of(cut) == [(None, "", 0), (2, "é-.", 3), *[(3, short, width - 1)] * 2, (4, None, None)]
+
+
 def test_the_whole_run_drops_junk_and_packs_tightly(spark, sample_dir, sample_quality):
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
     assert {sample_quality.get(piece.doc_id) for piece in pieces} == {None, 1}
