@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Counts compress so well that the default megabyte would leave a night's whole delta to one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Ten years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load or a micro-batch compiles more stages than the default cache of 100 holds.
