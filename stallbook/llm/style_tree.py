@@ -47,12 +47,18 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]
 _FEATURE = pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int64(), "times": pa.int64()})
 _USE = pa.struct({"node": pa.int64(), "style": pa.int64(), "ancestors": pa.list_(pa.int64())})
 _OUTLINES = pa.schema(
-    {"site": pa.string(), "content": pa.int64(), "features": pa.list_(_FEATURE), "uses": pa.list_(_USE)}
+    {
+        "page": pa.int64(),
+        "site": pa.string(),
+        "content": pa.int64(),
+        "features": pa.list_(_FEATURE),
+        "uses": pa.list_(_USE),
+    }
 )
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
-def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, template_share: float = 0.01) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, one block per line, from its whole ``html``.
 
     A null or empty html gives an empty text. A page whose url is null or has no host is judged by its markup alone,
@@ -61,30 +67,55 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, template_shar
 
     Args:
         threshold: Branches less important than this are removed.
-        template_share: A node on a smaller share of its site's pages is no part of the template. This also bounds
-            what a page looks up, however large its site is.
     """
-    tree = site_style_tree(pages)
-    in_template = (F.col("pages") >= template_share * F.col("site_pages")) & (F.col("importance") < 1)
-    template = F.map_from_entries(F.collect_list(F.when(in_template, F.struct("node", "importance"))))
-    important_uses = F.sum(F.when(F.col("is_content") & (F.col("importance") >= threshold), F.col("pages")))
-    pages_differ = 2 * important_uses > F.max("site_pages")
-    sites = tree.groupBy("site").agg(template.alias("template"), pages_differ.alias("pages_differ"))
-    templates = settle(sites.where("pages_differ").select("site", "template"))
-    discard(tree)
-
     located = pick(pages, page_id=F.col("page_id").cast("bigint"), url="url", html="html", site=_site())
-    joined = spread_join(located, templates, ["site"], "left", by=["page_id"])
+    keyed = located.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    outlines = _outlines(keyed)
+    tree = _merged(outlines)
+    templates = _page_templates(outlines, tree, threshold)
+    discard(outlines, tree)
+
+    # A site's maps are much alike and compress so well that their files' size can't tell if they fit a broadcast.
+    joined = keyed.join(templates.hint("shuffle_hash"), "page", "left")
     return map_batches(joined.select(*located.columns, "template"), partial(_prune, threshold=threshold), _TEXTS)
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """Every node with text below it: ``site``, ``node``, ``is_content``, ``pages``, ``site_pages``, ``importance``."""
-    located = pick(pages, site=_site(), html="html").dropna()
-    with_copies = settle(map_batches(located, _outline, _OUTLINES))
+    outlines = _outlines(pick(pages, page=F.xxhash64("url", "html"), site=_site(), html="html"))
+    tree = _merged(outlines)
+    discard(outlines)
+    return tree
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The outline of every row that has a ``site`` and ``html``, under its key ``page``."""
+    return settle(map_batches(pages.select("page", "site", "html").dropna(), _outline, _OUTLINES))
+
+
+def _page_templates(outlines: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
+    """Per ``page``, a ``template`` that maps each of its own nodes to its importance, unless that is 1.
+
+    So a page looks up no more than it holds, however large its site is. Rows with one key share a map of all their
+    nodes, in which each finds its own.
+    """
+    important_uses = F.sum(F.when(F.col("is_content") & (F.col("importance") >= threshold), F.col("pages")))
+    sites = tree.groupBy("site").agg((2 * important_uses > F.max("site_pages")).alias("pages_differ"))
+    sites = settle(sites.where("pages_differ").select("site"))
+    repeated = spread_join(tree.where("importance < 1"), sites, ["site"], "left_semi", by=["node"])
+    repeated = settle(repeated.select("node", "importance"))
+
+    uses = outlines.select("page", F.explode("uses.node").alias("node"))
+    template = F.map_from_entries(F.collect_set(F.struct("node", "importance"))).alias("template")
+    templates = settle(spread_join(uses, repeated, ["node"], by=["page"]).groupBy("page").agg(template))
+    discard(sites, repeated)
+    return templates
+
+
+def _merged(with_copies: DataFrame) -> DataFrame:
+    """The tree that the outlines add up to. Those of a site that have the same content count once."""
     one_copy = F.min(F.struct("features", "uses")).alias("copy")
     outlines = settle(with_copies.groupBy("site", "content").agg(one_copy).select("site", "copy.*"))
-    discard(with_copies)
     sizes = settle(outlines.groupBy("site").agg(F.count("*").alias("site_pages")))
 
     features = outlines.select(F.inline("features")).groupBy("node", "feature")
@@ -238,7 +269,7 @@ def _hash(text: str) -> int:
 
 def _outline(batches: Batches) -> Batches:
     for batch in in_chunks(batches, "html"):
-        yield batch_of(((site, *_Page(site, html).outline()) for site, html in tuples(batch)), _OUTLINES)
+        yield batch_of(((page, site, *_Page(site, html).outline()) for page, site, html in tuples(batch)), _OUTLINES)
 
 
 def _prune(batches: Batches, threshold: float) -> Batches:

@@ -59,6 +59,16 @@ def test_entropy_alone_removes_a_template_that_no_markup_gives_away(spark, no_br
     assert extracted(spark, [*pages, *[pages[1]] * 100, *others]) == [*articles, *[articles[1]] * 100, slogan, legal]
 
 
+def test_the_template_of_a_small_section_of_a_large_site_is_removed(spark, no_broadcasts):
+    # Of 14,400 pages, a fixed block must be on more than 120 to fall below an importance of 0.5.
+    blocks = ['<div class="pottery">All about clay</div>'] * 130 + ['<div class="weaving">All about wool</div>'] * 110
+    blocks += [""] * (14_400 - len(blocks))
+    rows = [(n, f"http://a.test/{n}", f"<div>Lot {n}</div>{block}") for n, block in enumerate(blocks)]
+    texts = [f"Lot {n}" + "\nAll about wool" * ("wool" in block) for n, block in enumerate(blocks)]
+    found = rows_of(extract_main_text(documents(spark, [(None, *rows[0][1:]), rows[0], *rows], SCHEMA)))
+    assert [text for *_, text in found] == [texts[0], texts[0], *texts]
+
+
 def test_pages_that_differ_only_in_their_figures_keep_them(spark):
     pages = [("http://a.test/", f"<div>Welcome</div><table><td>Lot {n}<td>{n * n}</table>") for n in range(6)]
     assert extracted(spark, pages) == [f"Lot {n}\n{n * n}" for n in range(6)]
