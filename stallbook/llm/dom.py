@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -37,9 +38,6 @@ _MARKUP = re.compile(
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# Elements nested deeper than this still part blocks, but their text goes to the deepest element kept.
-_MAX_DEPTH = 64
-
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -61,8 +59,8 @@ class Block:
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The page's elements, starting with its body, and its blocks, both in page order."""
-    elements, blocks = [Element("body", (), None)], []
+    """The page's elements, starting with its body, and its blocks, both in page order and at any depth."""
+    elements, blocks, open_tags = [Element("body", (), None)], [], Counter()
     opened, pending, link_chars, in_link = elements[:], [], 0, False
     parts = [*_MARKUP.split(html), None, "hr", ""]
     for text, tag, attributes in zip(parts[::4], parts[2::4], parts[3::4], strict=True):
@@ -81,25 +79,27 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
             pending, link_chars = [], 0
             if tag != name:
                 in_link = False
-                _close(opened, name)
+                _close(opened, open_tags, name)
             elif name != "hr":
-                _open(opened, elements, name, attributes)
+                _open(opened, open_tags, elements, name, attributes)
     return elements, blocks
 
 
-def _open(opened: list[Element], elements: list[Element], tag: str, attributes: str) -> None:
+def _open(opened: list[Element], open_tags: Counter[str], elements: list[Element], tag: str, attributes: str) -> None:
     while opened[-1].tag == "p" or opened[-1].tag in _IMPLIED_ENDS.get(tag, ()):
-        opened.pop()
-    if len(opened) < _MAX_DEPTH:
-        names = _NAME_PART.findall(" ".join(_NAMING_ATTRIBUTE.findall(attributes))) if attributes else ()
-        element = Element(tag, tuple(map(str.lower, names)), opened[-1])
-        opened[-1].children.append(element)
-        opened.append(element)
-        elements.append(element)
-
-
-def _close(opened: list[Element], tag: str) -> None:
-    for depth in range(len(opened) - 1, 0, -1):
-        if opened[depth].tag == tag:
-            del opened[depth:]
+        open_tags[opened.pop().tag] -= 1
+    names = _NAME_PART.findall(" ".join(_NAMING_ATTRIBUTE.findall(attributes))) if attributes else ()
+    element = Element(tag, tuple(map(str.lower, names)), opened[-1])
+    opened[-1].children.append(element)
+    opened.append(element)
+    open_tags[tag] += 1
+    elements.append(element)
+
+
+def _close(opened: list[Element], open_tags: Counter[str], tag: str) -> None:
+    """End the innermost open ``tag``. The counts spare a stray end tag the search through all open elements."""
+    while open_tags[tag]:
+        closed = opened.pop().tag
+        open_tags[closed] -= 1
+        if closed == tag:
             return

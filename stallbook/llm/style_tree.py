@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Batches, batch_of, in_chunks, tuples
+from stallbook.llm.batches import Batches, batch_of, in_chunks, slices, tuples
 from stallbook.llm.dom import TEXT_BLOCKS, Block, Element, parse_page
 from stallbook.llm.frames import map_batches, pick, settle
 from stallbook.operators.joins import spread_join
@@ -42,10 +42,12 @@ _ARTICLE_TAGS = frozenset({"article", "main"})
 _BESIDE_ARTICLE = 0.4
 _ATTENUATION = 0.9
 
+_SUMMED_AT_ONCE = 1 << 16
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 _FEATURE = pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int64(), "times": pa.int64()})
-_USE = pa.struct({"node": pa.int64(), "style": pa.int64(), "ancestors": pa.list_(pa.int64())})
+_USE = pa.struct({"node": pa.int64(), "style": pa.int64(), "parent": pa.int64()})
 _OUTLINES = pa.schema(
     {
         "page": pa.int64(),
@@ -55,6 +57,7 @@ _OUTLINES = pa.schema(
         "uses": pa.list_(_USE),
     }
 )
+_SUMS = pa.schema({"node": pa.int64(), "chars": pa.int64(), "spread": pa.float64()})
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
@@ -115,20 +118,16 @@ def _page_templates(outlines: DataFrame, tree: DataFrame, threshold: float) -> D
 def _merged(with_copies: DataFrame) -> DataFrame:
     """The tree that the outlines add up to. Those of a site that have the same content count once."""
     one_copy = F.min(F.struct("features", "uses")).alias("copy")
-    outlines = settle(with_copies.groupBy("site", "content").agg(one_copy).select("site", "copy.*"))
+    outlines = with_copies.groupBy("site", "content").agg(one_copy)
+    outlines = settle(outlines.select(F.xxhash64("site", "content").alias("outline"), "site", "copy.*"))
     sizes = settle(outlines.groupBy("site").agg(F.count("*").alias("site_pages")))
 
-    features = outlines.select(F.inline("features")).groupBy("node", "feature")
-    features = features.agg(F.sum("chars").alias("chars"), _entropy("times").alias("entropy"))
-    contents = features.groupBy("node").agg(F.sum("chars").alias("chars"), F.expr("sum(chars * entropy) as spread"))
-    styles = outlines.select("site", F.inline("uses")).groupBy("site", "node", "ancestors", "style").count()
-    nodes = styles.groupBy("site", "node", "ancestors").agg(
+    styles = outlines.select("site", F.inline("uses")).groupBy("site", "node", "style").count()
+    nodes = styles.groupBy("site", "node").agg(
         F.sum("count").alias("pages"), F.count("style").alias("styles"), _entropy("count").alias("style_entropy")
     )
     nodes = settle(nodes)
-    upward = F.explode(F.array_append("ancestors", F.col("node")))
-    below = contents.join(nodes, "node").select(upward.alias("node"), "chars", "spread").groupBy("node")
-    measured = nodes.join(below.agg(F.expr("sum(spread) / sum(chars) as content_entropy")), "node")
+    measured = nodes.join(_content_entropies(outlines), "node")
 
     greatest_entropy = F.log(F.greatest("site_pages", F.lit(2)))
     content = 1 - F.col("content_entropy") / greatest_entropy
@@ -146,6 +145,22 @@ def _merged(with_copies: DataFrame) -> DataFrame:
     return tree
 
 
+def _content_entropies(outlines: DataFrame) -> DataFrame:
+    """Per ``node``, the ``content_entropy`` of all the blocks below it, weighted by their length.
+
+    Any outline that has a content node has all its ancestors too. So each content node's totals go to one such
+    outline and are added up there from child to parent, which takes one step per node at any depth.
+    """
+    carried = [F.sum("chars").alias("chars"), F.min("outline").alias("outline")]
+    features = outlines.select("outline", F.inline("features")).groupBy("node", "feature")
+    features = features.agg(*carried, _entropy("times").alias("entropy"))
+    contents = features.groupBy("node").agg(*carried, F.expr("sum(chars * entropy) as spread"))
+    totals = contents.groupBy("outline").agg(F.collect_list(F.struct(*_SUMS.names)).alias("totals"))
+    shapes = pick(outlines, outline="outline", nodes="uses.node", parents="uses.parent")
+    below = map_batches(shapes.join(totals, "outline").select("nodes", "parents", "totals"), _sum_upward, _SUMS)
+    return below.groupBy("node").agg(F.expr("sum(spread) / sum(chars) as content_entropy"))
+
+
 def _site() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
@@ -190,17 +205,18 @@ class _Page:
             owner = self.owner.get(owner.parent)
 
     def outline(self) -> tuple[int, list[tuple], list[tuple]]:
-        """What the page adds to the tree, as in ``_OUTLINES``. Each block of text is a feature."""
+        """What the page adds to the tree, as in ``_OUTLINES``. Each block is a feature. Parents come first."""
         lengths = defaultdict(list)
         for block in self.blocks:
             lengths[self.content_node(self.owner[block.element]), _hash(block.text)].append(len(block.text))
         uses = {}
         for element, node in self.node.items():
             arrangement = [label for label, _ in groupby((child.tag, child.names) for child in element.children)]
-            uses[node] = (node, _hash(repr(arrangement)), None)
-        for owner in {self.owner[block.element] for block in self.blocks}:
+            parent = self.node[self.owner[element.parent]] if element.parent else None
+            uses[node] = (node, _hash(repr(arrangement)), parent)
+        for owner in dict.fromkeys(self.owner[block.element] for block in self.blocks):
             node = self.content_node(owner)
-            uses[node] = (node, None, [self.node[ancestor] for ancestor in self.path(owner)])
+            uses[node] = (node, None, self.node[owner])
         content = _hash("\n".join(block.text for block in self.blocks if self.weight[block.element] == 1))
         return content, [(*key, sum(each), len(each)) for key, each in lengths.items()], list(uses.values())
 
@@ -225,12 +241,12 @@ class _Page:
         candidates = [owner for owner in chars if weight(owner) >= threshold]
         important = [owner for owner in candidates if importance(owner) >= threshold]
         main = max([owner for owner in candidates if owner in self.article] or important, key=chars.get, default=None)
-        trunk = set(self.path(main))
-        kept = {
-            owner
-            for owner in (main, *important)
-            if all(each in trunk or template.get(self.node[each], 1) >= threshold for each in self.path(owner))
-        }
+        standing = set(self.path(main))
+        for element, node in self.node.items():
+            is_attached = element.parent is None or self.owner[element.parent] in standing
+            if is_attached and template.get(node, 1) >= threshold:
+                standing.add(element)
+        kept = standing.intersection([main, *important])
         return "\n".join(block.text for block in self.blocks if self.owner[block.element] in kept)
 
 
@@ -272,6 +288,21 @@ def _outline(batches: Batches) -> Batches:
         yield batch_of(((page, site, *_Page(site, html).outline()) for page, site, html in tuples(batch)), _OUTLINES)
 
 
+def _sum_upward(batches: Batches) -> Batches:
+    def sums(nodes: list[int], parents: list[int | None], totals: list[dict]) -> Iterator[tuple]:
+        chars = Counter({total["node"]: total["chars"] for total in totals})
+        spread = Counter({total["node"]: total["spread"] for total in totals})
+        for node, parent in zip(reversed(nodes), reversed(parents), strict=True):
+            if chars[node]:
+                yield node, chars[node], spread[node]
+                chars[parent] += chars[node]
+                spread[parent] += spread[node]
+
+    for batch in batches:
+        for first, last in slices(batch["nodes"].value_lengths().to_numpy(), _SUMMED_AT_ONCE):
+            yield batch_of((row for each in tuples(batch[first:last]) for row in sums(*each)), _SUMS)
+
+
 def _prune(batches: Batches, threshold: float) -> Batches:
     for batch in in_chunks(batches, "html"):
         texts = (

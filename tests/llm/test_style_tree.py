@@ -104,6 +104,25 @@ def test_markup_decides_where_a_site_shows_nothing(spark):
     assert extracted(spark, pages) == [*(f"Lead\n{text}\nSource" for text in texts), "", ""]
 
 
+def test_deep_elements_keep_their_marks_and_end_tags_close_only_their_own():
+    page = '<div class="outer">' + "<div>" * 100 + '<nav id="top">Home</nav>' + "</div>" * 100 + "</nav>after"
+    marks = [(block.element.tag, block.element.names) for block in parse_page(page)[1]]
+    assert marks == [("nav", ("top",)), ("div", ("outer",))]
+
+
+def test_markup_and_entropy_decide_at_any_depth(spark):
+    marked = "<div>" * 200 + '<nav>Home</nav><article>Story</article><div class="ad">Buy</div>'
+    pages = [("http://a.test/", "<div>" * 200 + f"<div>Welcome</div><div>Lot {n}</div>") for n in range(4)]
+    pages += [("http://b.test/", marked), ("http://c.test/", "<div>step" * 20_000 + "</nav>" * 20_000)]
+    assert extracted(spark, pages) == [*(f"Lot {n}" for n in range(4)), "Story", "\n".join(["step"] * 20_000)]
+
+
+def test_deep_content_counts_for_all_its_ancestors(spark):
+    pages = [(n, "http://a.test/", f"<div>{n}</div>" + "<div>" * 200 + "same") for n in range(2)]
+    tree = site_style_tree(documents(spark, pages, SCHEMA)).where("not is_content")
+    assert [importance for (importance,) in rows_of(tree.select("importance"))] == [*[0] * 200, 0.2, 1]
+
+
 def test_an_article_stays_if_only_the_adverts_of_its_site_vary(spark):
     rng = random.Random(10)
     article = prose(rng, 300)
