@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stallbook.llm.batches import binary_array, flat_bytes, run_starts
+from stallbook.llm.batches import binary_array, bounds_of, flat_bytes, run_starts
 
 # The kinds of byte whose shares of a line are features. All other bytes count as lower-case letters.
 _KINDS = {
@@ -34,8 +34,6 @@ FEATURES = (
     "repeated_line",
 )
 
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
 
 class Lines(NamedTuple):
     """The lines of some texts, one text after another.
@@ -66,14 +64,15 @@ def describe_lines(texts: pa.Array) -> Lines:
     word_starts, word_ends = np.flatnonzero(np.diff(kinds == 0, prepend=True)).reshape(-1, 2).T
     n_words = np.diff(np.searchsorted(word_starts, line_bounds))
     line = np.repeat(np.arange(len(sizes)), n_words)
-    words = _word_hashes(data, word_starts, word_ends - word_starts)
+    words = _names(binary_array(data[kinds != 0], bounds_of(word_ends - word_starts)))
     previous = np.where(line == np.roll(line, 1), np.roll(words, 1), 0)
     previous[:1] = 0
+    pairs = _names(pa.array(previous << 32 | words))
 
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(line[chosen], minlength=len(sizes)) / (n_words + 1)
 
-    line_names = binary_array(data, line_bounds).dictionary_encode().indices.to_numpy()
+    line_names = _names(binary_array(data, line_bounds))
     is_repeated = np.ones(len(sizes), bool)
     is_repeated[np.unique(text_of_line * len(sizes) + line_names, return_index=True)[1]] = False
     features = [
@@ -83,20 +82,18 @@ def describe_lines(texts: pa.Array) -> Lines:
         share_of_words(word_ends - word_starts <= 3),
         share_of_words(words == previous),
         _repeats_per_line(words, line, n_words) / (n_words + 1),
-        _repeats_per_line(previous * _SPREAD + words, line, n_words) / (n_words + 1),
+        _repeats_per_line(pairs, line, n_words) / (n_words + 1),
         data[ends - 1] == ord("."),
         is_repeated,
     ]
     return Lines(np.column_stack(features).astype(np.float32), sizes - 1, bounds)
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A word's length and first eight bytes tell it from the other words of its line well enough."""
-    eight_bytes = np.ndarray(len(data), ">u8", data.tobytes() + bytes(7), strides=1)[starts]
-    own = eight_bytes >> (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
-    return ((own ^ own >> 29) * _SPREAD + lengths.astype(np.uint64)) * _SPREAD
+def _names(values: pa.Array) -> np.ndarray:
+    """A number from 1 to 2**31 for each value. Two get the same one only if they are equal in all their bytes."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
 
 
-def _repeats_per_line(hashes: np.ndarray, line: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    keys = np.sort(line << 32 | (hashes >> 32).astype(np.int64))
+def _repeats_per_line(names: np.ndarray, line: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    keys = np.sort(line << 32 | names)
     return n_words - np.bincount(line[run_starts(keys)], minlength=len(n_words))

@@ -68,6 +68,14 @@ def test_a_text_is_described_alike_in_any_batch():
     assert (second_line["stutters"], second_line["repeated_words"], second_line["repeated_line"]) == (0.5, 0.5, 1)
 
 
+@pytest.mark.parametrize("stem", ["https://a.test/", "пере", "x" * 300], ids=["link", "cyrillic", "long"])
+def test_words_repeat_only_if_all_their_bytes_do(stem):
+    lines = [" ".join(stem + ending for ending in endings) for endings in ("abcde", "ababb")]
+    columns = [FEATURES.index(name) for name in ("stutters", "repeated_words", "repeated_pairs")]
+    shares = describe_lines(pa.array(["\n".join(lines)])).features[:, columns]
+    assert shares == pytest.approx(np.array([[0, 0, 0], [1, 3, 1]]) / 6)
+
+
 def test_lines_of_a_mixed_document_are_told_apart_and_weighted_by_length(spark, model):
     rng = random.Random(20)
     lines = [(make(rng, 25).replace("\n", " "), make is prose) for make in [prose] * 6 + [junk] * 3 + [prose] * 4]
