@@ -193,13 +193,15 @@ def _with_outcome(merge: Merge) -> DataFrame:
 def _recovery_counts(spec: TableSpec, states: Sequence[DataFrame], rerun_time: datetime) -> DataFrame:
     """Compare a table before the load, at the stop, after the restart and after the rerun."""
     names = ("before", "stop", "restart", "rerun")
+    stamped = (F.col(LOAD_TIME) == instant(rerun_time)).alias("stamped")
     rows = union_all(
-        state.select(spec.id_column, F.xxhash64(*spec.key).alias("key"), LOAD_TIME, F.lit(name).alias("state"))
+        state.select(spec.id_column, F.xxhash64(*spec.key).alias("key"), stamped, F.lit(name).alias("state"))
         for name, state in zip(names, states, strict=True)
     )
-    ids = rows.groupBy(spec.id_column).agg(
+    # No task reads an id twice, so counting before the shuffle would only widen the rows.
+    ids = rows.repartition(spec.id_column).groupBy(spec.id_column).agg(
         *(F.count_if(F.col("state") == name).alias(name) for name in names),
-        F.count_if((F.col("state") == "rerun") & (F.col(LOAD_TIME) == instant(rerun_time))).alias("restamped"),
+        F.count_if((F.col("state") == "rerun") & F.col("stamped")).alias("restamped"),
         (F.min("key") != F.max("key")).alias("names_another_key"),
     )
     lost = (F.col("before") + F.col("stop") > 0) & ((F.col("rerun") == 0) | F.col("names_another_key"))

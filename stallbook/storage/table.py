@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from stallbook.model import ConstraintError, TableSpec
 from stallbook.storage.files import Location
 from stallbook.storage.patches import MARKS, NUMBER, REMOVED, REPLACES, as_patch, in_force, not_replaced, patch_schema
+from stallbook.storage.scratch import COMPRESSION
 
 _log = logging.getLogger(__name__)
 
@@ -253,7 +254,7 @@ class Table:
             *(F.expr(f"count_if({is_row} and {name} is null) as {name}") for name in spec.required),
         ]
         rows = rows.observe(observed := Observation(), *measures)
-        rows.write.parquet(f"{self._root}/{folder}", partitionBy=_PART if by_part else None)
+        rows.write.parquet(f"{self._root}/{folder}", partitionBy=_PART if by_part else None, compression=COMPRESSION)
         seen = observed.get
         if broken := [name for name in spec.required if seen[name]]:
             raise ConstraintError(f"{spec.name}: null in required columns {broken}")
