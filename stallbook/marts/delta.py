@@ -5,8 +5,9 @@ after the mark. That condition spans four tables, so Spark cannot push it into a
 filter each table by itself first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,22 @@ from stallbook.functions.dates import instant, period
 from stallbook.marts.customer import customer_months, is_publishable
 from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, PRODUCT, TableSpec
-from stallbook.operators.joins import fits_broadcast, sized, spread_join, union_all
+from stallbook.operators.joins import IdSet, KeySample, fits_broadcast, sized, spread_join, union_all
 from stallbook.storage.scratch import stage, stage_and_measure
-from stallbook.warehouse.star import Star, hot_ids, load_time_of
+from stallbook.warehouse.star import Star, load_time_of
 
-# The columns of ``Star.orders`` that a refresh reads.
+# The columns of ``Star.orders`` that the plan of a refresh reads.
 HISTORY_COLUMNS = (*ORDER_COLUMNS, "last_load_dttm")
 
 
+class History(NamedTuple):
+    """Some owners' ``orders``, the ``delta`` of those changed since a mark, and its ``latest`` load time, if any."""
+
+    orders: DataFrame
+    delta: DataFrame
+    latest: datetime | None
+
+
 def newer_than(mark: datetime, column: str = LOAD_TIME) -> Column:
     """Whether a load time is after the mark. A time equal to it has been seen already."""
     return F.col(column) > instant(mark)
@@ -46,6 +55,26 @@ def touched(star: Star, mark: datetime, owner: TableSpec = CUSTOMER) -> DataFram
     return stage(_changed_facts(star[FACT], mark, changed).select(owner.id_column).union(own).distinct())
 
 
+def history_of(star: Star, owners: DataFrame | None, mark: datetime) -> History:
+    """Write down the orders of some owners, or of all, and find what has changed among them.
+
+    Customers and craftsmen would add nothing to an order but a load time, which isn't worth a shuffle of all orders.
+    Their newer rows are looked up afterwards.
+    """
+    own_times, people = [load_time_of(FACT), load_time_of(PRODUCT)], (CUSTOMER, CRAFTSMAN)
+    orders = star.orders(*ORDER_COLUMNS, *own_times, of=owners)
+    orders = orders.select(*ORDER_COLUMNS, F.greatest(*own_times).alias(LOAD_TIME))
+    orders, seen = stage_and_measure(orders, latest=F.max(LOAD_TIME))
+    latest = max(mark, seen["latest"] or mark)
+
+    later = {spec: star[spec].where(newer_than(latest)) for spec in people}
+    if union_all(rows.select(LOAD_TIME) for rows in later.values()).count():
+        with_orders = (IdSet(orders.select(spec.id_column).distinct()).keep(rows) for spec, rows in later.items())
+        latest = union_all(rows.select(LOAD_TIME) for rows in with_orders).agg(F.max(LOAD_TIME)).first()[0] or latest
+    changed = {spec: _changed_ids(star, spec, mark) for spec in people}
+    return History(orders, _changed_facts(orders, mark, changed, ORDER_COLUMNS), latest if latest > mark else None)
+
+
 def changed_orders(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:
     """The orders changed since the mark, which of their four rows changed, and the mark to log next."""
     tables = (FACT, CUSTOMER, CRAFTSMAN, PRODUCT)
@@ -99,11 +128,16 @@ def _without_unchanged_orders(star: Star, mark: datetime) -> Star:
     return star.with_fact(_changed_facts(star[FACT], mark, changed))
 
 
-def _changed_facts(fact: DataFrame, mark: datetime, changed: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def _changed_facts(
+    fact: DataFrame, mark: datetime, changed: Mapping[TableSpec, DataFrame], by: Sequence[str] = ("order_id",)
+) -> DataFrame:
     """The fact rows that are newer than the mark or name a ``changed`` id. Without any, old files are skipped."""
-    rows, wanted, hot = fact, newer_than(mark), hot_ids(fact)
+    rows, wanted, hot = fact, newer_than(mark), KeySample(fact, [[spec.id_column] for spec in changed])
     for spec, ids in changed.items():
-        flags = ids.withColumn(spec.name, F.lit(True))
-        rows = spread_join(rows, flags, [spec.id_column], "left", by=["order_id"], keys_like=hot)
-        wanted |= F.isnotnull(spec.name)
-    return rows.where(wanted).select(*FACT.columns)
+        if (members := IdSet(ids)).is_small:
+            rows = members.flag(rows, spec.name)
+        else:
+            flags = ids.withColumn(spec.name, F.lit(True))
+            rows = spread_join(rows, flags, [spec.id_column], "left", by=by, keys_like=hot)
+        wanted |= F.col(spec.name)
+    return rows.where(wanted).select(*fact.columns)

@@ -13,13 +13,14 @@ from stallbook.functions.dates import instant, period_bounds
 from stallbook.functions.rows import columns_differing_from
 from stallbook.marts.craftsman import CRAFTSMAN_MART, craftsman_months
 from stallbook.marts.customer import MART, REJECTS, customer_months, is_publishable, with_reasons
-from stallbook.marts.delta import HISTORY_COLUMNS, newer_than, touched
+from stallbook.marts.delta import history_of, touched
 from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import BIGINT, CRAFTSMAN, CUSTOMER, FACT, INSTANT, LOAD_TIME, TableSpec
+from stallbook.operators.joins import IdSet
 from stallbook.operators.merge import ACTIONS, KEEP, UPDATE, Merge, plan_sync
 from stallbook.session import side_by_side
 from stallbook.storage.patches import difference
-from stallbook.storage.scratch import scratch_folder, scratch_scope, stage, stage_and_measure
+from stallbook.storage.scratch import scratch_folder, scratch_scope, stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
 
@@ -64,7 +65,7 @@ class _Scope:
 
     def inside(self, rows: DataFrame) -> DataFrame:
         if self.owners is not None:
-            return rows.join(self.owners, self.owners.columns, "left_semi")
+            return IdSet(self.owners).keep(rows)
         return rows.where(F.col("report_period").between(*self.periods)) if self.periods else rows
 
 
@@ -121,13 +122,12 @@ class Mart(ABC):
         """
         mark = self.mark()
         owners = None if mark == FIRST_MARK else touched(star, mark, self.owner)
-        history, seen = stage_and_measure(star.orders(*HISTORY_COLUMNS, of=owners), latest=F.max("last_load_dttm"))
-        delta = history.where(newer_than(mark, "last_load_dttm"))
-        if seen["latest"] is None or seen["latest"] <= mark:
+        history, delta, latest = history_of(star, owners, mark)
+        if latest is None:
             return Refreshed(self.owner, mark, mark, delta, None)
         merge = self._sync(self.months(star, history), _Scope(owners), actions)
         # The mark stops short of an unfinished load, so that the rest of its rows are still newer when they come.
-        reached = min(seen["latest"], star.complete_until or datetime.max)
+        reached = min(latest, star.complete_until or datetime.max)
         return Refreshed(self.owner, mark, max(mark, reached), delta, merge)
 
     def replace(self, owners: DataFrame, months: DataFrame) -> Merge:

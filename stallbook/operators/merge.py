@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import instant
 from stallbook.functions.rows import all_present, differs_from
 from stallbook.model import LOAD_TIME, TableSpec
-from stallbook.operators.joins import fan_out_join, sized
+from stallbook.operators.joins import IdSet, fan_out_join
 from stallbook.operators.numbering import number_in_order, stage_numbered
 from stallbook.storage.patches import as_patch
 from stallbook.storage.table import Table, parts_holding
@@ -126,7 +126,7 @@ class Merge:
         rewritten = {*self.outdated_parts, *crumbled}
         kept = table.read(rewritten)
         if self.outdated_parts:
-            kept = kept.join(sized(self.rows(UPDATE, DELETE).select(spec.id_column)), spec.id_column, "left_anti")
+            kept = IdSet(self.rows(UPDATE, DELETE).select(spec.id_column)).drop(kept)
         written = self.rows(INSERT, UPDATE).select(*spec.columns)
         table.replace_parts(rewritten, kept.unionByName(written), self.last_id)
 

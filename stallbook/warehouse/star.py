@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, month_start, period
 from stallbook.model import CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import KeySample, fits_broadcast, sized, spread_join, union_all, without_dangling
+from stallbook.operators.joins import IdSet, KeySample, fits_broadcast, sized, spread_join, union_all, without_dangling
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.runs import last_finished_load
@@ -102,14 +102,19 @@ class Star:
         if of is not None:
             (owner,) = (spec for spec in DIMENSIONS if [spec.id_column] == of.columns)
             chosen = sized(lookups.pop(owner).join(of, of.columns, "left_semi"))
-            rows = spread_join(rows, chosen, of.columns, by=["order_id"])
-            if not all(map(fits_broadcast, lookups.values())):
-                # Preparing a shuffled join takes a pass of its own, which should see only these orders.
-                rows = fact = stage(rows)
+            if chosen.columns == of.columns and (owners := IdSet(chosen)).is_small:
+                rows = fact = owners.keep(rows)
+            else:
+                rows = spread_join(rows, chosen, of.columns, by=["order_id"])
+                if not all(map(fits_broadcast, lookups.values())):
+                    # Preparing a shuffled join takes a pass of its own, which should see only these orders.
+                    rows = fact = stage(rows)
         hot = hot_ids(fact)
         for spec, lookup in lookups.items():
             if len(lookup.columns) > 1:
                 rows = spread_join(rows, lookup, [spec.id_column], by=["order_id"], keys_like=hot)
+            elif (known := IdSet(lookup)).is_small:
+                rows = known.keep(rows)
             else:
                 rows = without_dangling(rows, lookup, by=["order_id"], keys_from=fact)
         return rows.withColumns(derived).select(*columns)

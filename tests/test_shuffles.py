@@ -5,11 +5,16 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stallbook import model
+from stallbook.marts import delta
+from stallbook.operators import joins
 from stallbook.session import settings
 from stallbook.sources import systems
-from tests.builders import customer, order, source_row, warehouse_of, write_tables
+from stallbook.storage.scratch import stage
+from stallbook.warehouse.star import Star
+from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
 from tests.comparison import rows_of
 
 LATER = datetime(2024, 12, 1, 2)
@@ -60,3 +65,21 @@ def test_only_repeated_source_orders_are_compared_in_full(spark, market):
     rows = systems.source_rows(spark, market)
     assert "LeftAnti" in plan(rows)
     assert rows_of(rows) == rows_of(systems.rows_by_system(spark, market).drop("source_system").distinct())
+
+
+@pytest.mark.parametrize("step", [3, 10**7])
+def test_id_sets_equal_plain_joins_and_dense_ones_shuffle_no_row(spark, step):
+    extremes = spark.createDataFrame([(None,), (-(2**63),), (2**63 - 1,)], "id bigint")
+    ids = stage(spark.range(-3000 * step, 3000 * step, step).union(extremes))
+    rows = stage(spark.range(-5000, 10000).union(extremes).withColumn("text", F.expr("string(id)")))
+    members, kept = joins.IdSet(ids), rows_of(rows.join(ids, "id", "left_semi"))
+    assert rows_of(members.keep(rows)) == rows_of(members.flag(rows, "found").where("found").drop("found")) == kept
+    assert rows_of(members.drop(rows)) == rows_of(rows.join(ids, "id", "left_anti"))
+    assert shuffles(members.drop(rows), "text") == (0 if step == 3 else 1)
+
+
+def test_a_refresh_sees_changed_customers_without_shuffling_orders_to_them(spark, market, writes):
+    history = delta.history_of(Star.read(spark, market), None, FIRST_LOAD)
+    assert sum(shuffles(rows, "order_status") for rows in writes) == 1
+    assert (history.orders.count(), history.latest) == (3000, LATER)
+    assert rows_of(history.delta.select("customer_id")) == [(1,), (2,)]
