@@ -15,13 +15,13 @@ from stallbook import defaults
 from stallbook.functions.dates import instant
 from stallbook.functions.rows import all_present, columns_differing_from
 from stallbook.model import CRAFTSMAN, CUSTOMER, FACT, LOAD_TIME, ORDER_KEY, PRODUCT, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import spread_join, union_all
+from stallbook.operators.joins import fits_broadcast, spread_join, union_all
 from stallbook.operators.merge import INSERT, KEEP, UPDATE, Merge
 from stallbook.operators.numbering import number_in_order
 from stallbook.session import side_by_side
 from stallbook.sources.staging import rejected, stage_sources
 from stallbook.sources.systems import EXTERNAL, rows_by_system
-from stallbook.storage.scratch import scratch_folder, scratch_scope, stage
+from stallbook.storage.scratch import scratch_folder, scratch_scope, stage, stage_and_measure
 from stallbook.warehouse.facts import stage_facts
 from stallbook.warehouse.keys import DIMENSION_IDS
 from stallbook.warehouse.load import Load, Warehouse
@@ -29,6 +29,7 @@ from stallbook.warehouse.repair import remove_double_inserts
 from stallbook.warehouse.star import Star, hot_ids, read_table
 
 _ATTRIBUTES = (*CUSTOMER.attributes, *CRAFTSMAN.attributes, *PRODUCT.attributes, *FACT.attributes)
+_LISTING = ("product_id", "craftsman_id")
 
 _trial_load = partial(Load, rehearsal=True)
 
@@ -39,12 +40,23 @@ def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def described_orders(star: Star, told_apart_by: Sequence[str] = ("order_id",)) -> DataFrame:
-    """Every fact row with its dimensions' values, which are null where an id dangles."""
+    """Every fact row with its dimensions' values, which are null where an id dangles.
+
+    Each shuffle carries the text that earlier joins have added. So broadcast dimensions come last, and large tables
+    of craftsmen and products are joined to each other first, if orders repeat their pairs.
+    """
     orders, hot = star[FACT], hot_ids(star[FACT])
-    for spec in (CRAFTSMAN, CUSTOMER, PRODUCT):
+    specs = sorted((CUSTOMER, CRAFTSMAN, PRODUCT), key=lambda spec: fits_broadcast(star[spec].drop(LOAD_TIME)))
+    listings = _described_listings(star)
+    for spec in specs if listings is None else [CUSTOMER]:
         dimension = star[spec].drop(LOAD_TIME)
         orders = spread_join(orders, dimension, [spec.id_column], "left", by=told_apart_by, keys_like=hot)
-    return orders
+    if listings is None:
+        return orders
+    key = _listing_key()
+    by = [name for name in told_apart_by if name not in _LISTING]
+    orders = orders.withColumns(key).drop(*_LISTING)
+    return spread_join(orders, listings.withColumns(key), list(key), by=by, keys_like=star[FACT].withColumns(key))
 
 
 def prior_id(spec: TableSpec, last_old_id: int) -> Column:
@@ -172,6 +184,26 @@ def double_insert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.select("order_id", *ids, *(F.col(f"previous.{name}").alias(f"old_{name}") for name in ids))
 
 
+def _described_listings(star: Star) -> DataFrame | None:
+    """Each ordered pair of product and craftsman with the values of both; ``None`` if that would save nothing."""
+    dimensions = {spec.id_column: star[spec].drop(LOAD_TIME) for spec in (CRAFTSMAN, PRODUCT)}
+    if any(map(fits_broadcast, dimensions.values())):
+        return None
+    pairs, seen = stage_and_measure(star[FACT].groupBy(*_LISTING).count(), orders_each=F.avg("count"))
+    if (seen["orders_each"] or 0) < 2:
+        return None
+    listings = pairs.drop("count")
+    for name, dimension in dimensions.items():
+        listings = spread_join(listings, dimension, [name], "left", by=_LISTING, keys_like=pairs)
+    return listings
+
+
+def _listing_key() -> dict[str, Column]:
+    """The ids of a listing in a form that also matches where one of them is null."""
+    values = {f"_{name}": F.coalesce(name, F.lit(0)) for name in _LISTING}
+    return values | {f"_no_{name}": F.isnull(name) for name in _LISTING}
+
+
 def _dimension_upsert(spark: SparkSession, data_dir: str, spec: TableSpec, run_time: datetime) -> DataFrame:
     load = _trial_load(trial_warehouse(spark, data_dir), run_time)
     # One dimension needs few of the columns and ignores repeats, so the source rows aren't staged for it.

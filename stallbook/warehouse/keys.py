@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.rows import all_present
 from stallbook.model import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, TableSpec
 from stallbook.operators.joins import KeySample, spread_join
 from stallbook.operators.winners import greatest_per_key
+from stallbook.session import for_each
+from stallbook.storage.scratch import stage_and_measure
 
 DIMENSION_IDS = tuple(spec.id_column for spec in DIMENSIONS)
 
@@ -34,16 +36,44 @@ def ids_by_key(dimension: DataFrame, spec: TableSpec) -> DataFrame:
     return keyed.groupBy(*spec.key).agg(F.min(spec.id_column).alias(spec.id_column))
 
 
-def with_warehouse_ids(rows: DataFrame, dimensions: Mapping[TableSpec, DataFrame], how: str = "inner") -> DataFrame:
+def with_warehouse_ids(
+    rows: DataFrame, dimensions: Mapping[TableSpec, DataFrame], how: str = "inner", *, all_known: bool = False
+) -> DataFrame:
     """Replace the three source ids of each row by warehouse ids, found through the natural keys.
 
     Rows never multiply. One whose key is unknown is dropped, or gets a null id if ``how`` is ``left``.
-    If a dimension is too large to broadcast, ``rows`` is read a second time to find hot keys.
+
+    A key travels as its hash, once a comparison of the texts has shown that no two keys share one; otherwise it is
+    joined as text. ``rows`` is read several times, and less often if ``all_known`` promises that the dimensions
+    hold all its keys.
     """
-    hot = KeySample(rows, [spec.key for spec in DIMENSIONS])
-    resolved = rows.withColumn("_row", F.hash(*rows.columns)).drop(*DIMENSION_IDS)
+    by_hash = for_each(
+        rows.sparkSession, DIMENSIONS, lambda spec: _ids_by_hash(dimensions[spec], spec, None if all_known else rows)
+    )
+    hashes = {_hash_name(spec): _key_hash(spec) for spec in DIMENSIONS}
+    keys = {spec: spec.key if ids is None else [_hash_name(spec)] for spec, ids in by_hash.items()}
+    resolved = rows.withColumns({"_row": F.hash(*rows.columns), **hashes}).drop(*DIMENSION_IDS)
+    hot = KeySample(resolved, keys.values())
     # Products go first, so that their long descriptions can be pruned from the other two shuffles.
     for spec in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        ids = ids_by_key(dimensions[spec], spec)
-        resolved = spread_join(resolved, ids, spec.key, how, by=["_row"], keys_like=hot)
-    return resolved.drop("_row")
+        ids = ids_by_key(dimensions[spec], spec) if by_hash[spec] is None else by_hash[spec]
+        resolved = spread_join(resolved, ids, keys[spec], how, by=["_row"], keys_like=hot)
+    return resolved.drop("_row", *hashes)
+
+
+def _hash_name(spec: TableSpec) -> str:
+    return f"_{spec.entity}_hash"
+
+
+def _key_hash(spec: TableSpec) -> Column:
+    return F.when(all_present(spec.key), F.xxhash64(*spec.key))
+
+
+def _ids_by_hash(dimension: DataFrame, spec: TableSpec, asked: DataFrame | None) -> DataFrame | None:
+    """``ids_by_key`` under each key's hash; ``None`` if two keys of the dimension and the ``asked`` rows share one."""
+    keys, name = dimension.select(*spec.key, spec.id_column), spec.id_column
+    if asked is not None:
+        keys = keys.unionByName(asked.select(*spec.key), allowMissingColumns=True)
+    per_hash = ids_by_key(keys, spec).groupBy(_key_hash(spec).alias(_hash_name(spec)))
+    ids, seen = stage_and_measure(per_hash.agg(F.min(name).alias(name), F.count("*").alias("keys")), most=F.max("keys"))
+    return None if (seen["most"] or 0) > 1 else ids.where(F.isnotnull(name)).drop("keys")

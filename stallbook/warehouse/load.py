@@ -121,7 +121,8 @@ class Load:
         spark = self.warehouse.spark
         merges = for_each(spark, DIMENSIONS, lambda spec: self._prepare_dimension(rows[spec], spec))
         # A merge lists every row that the sources mention with its id, so the dimensions aren't read again.
-        resolved = with_warehouse_ids(accepted(rows[FACT]), {spec: merge.changes for spec, merge in merges.items()})
+        mentioned = {spec: merge.changes for spec, merge in merges.items()}
+        resolved = with_warehouse_ids(accepted(rows[FACT]), mentioned, all_known=True)
         if self._is_repeat:
             return merges | {FACT: self._prepare_orders(resolved)}
         publishing = [merge.publish for merge in merges.values()]

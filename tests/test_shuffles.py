@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from stallbook import model
 from stallbook.marts import delta
 from stallbook.operators import joins
+from stallbook.plans import load_trials
 from stallbook.session import settings
 from stallbook.sources import systems
 from stallbook.storage.scratch import stage
+from stallbook.warehouse import keys
 from stallbook.warehouse.star import Star
 from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
 from tests.comparison import rows_of
@@ -83,3 +85,24 @@ def test_a_refresh_sees_changed_customers_without_shuffling_orders_to_them(spark
     assert sum(shuffles(rows, "order_status") for rows in writes) == 1
     assert (history.orders.count(), history.latest) == (3000, LATER)
     assert rows_of(history.delta.select("customer_id")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_keys_travel_as_text_only_if_their_hashes_collide(spark, market, monkeypatch, hashes_collide):
+    if hashes_collide:
+        # An unknown customer is given the hash of a stored one.
+        monkeypatch.setattr(keys, "_key_hash", lambda spec: F.xxhash64(F.regexp_replace(spec.key[0], "5000", "1")))
+    rows = stage(systems.source_rows(spark, market))
+    resolved = keys.with_warehouse_ids(rows, Star.read(spark, market).tables).select("order_id", "customer_id")
+    assert bool(shuffles(resolved, "order_id", "customer_email")) == hashes_collide
+    assert sorted(rows_of(resolved)) == [(at, at % 3 and at) for at in range(290)]
+
+
+def test_described_orders_carry_one_dimension_through_a_shuffle(spark, market):
+    star = Star.read(spark, market)
+    expected = star[model.FACT].withColumn("craftsman_id", F.expr("nullif(craftsman_id, 7)"))
+    described = load_trials.described_orders(star.with_fact(expected))
+    assert shuffles(described, "order_id", "craftsman_name") == shuffles(described, "order_id", "product_name") == 0
+    for spec in model.DIMENSIONS:
+        expected = expected.join(star[spec].drop(model.LOAD_TIME), spec.id_column, "left")
+    assert rows_of(described.select(*expected.columns)) == rows_of(expected)
