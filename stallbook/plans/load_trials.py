@@ -15,7 +15,7 @@ from stallbook import defaults
 from stallbook.functions.dates import instant
 from stallbook.functions.rows import all_present, columns_differing_from
 from stallbook.model import CRAFTSMAN, CUSTOMER, FACT, LOAD_TIME, ORDER_KEY, PRODUCT, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import fits_broadcast, spread_join, union_all
+from stallbook.operators.joins import IdSet, fits_broadcast, spread_join, union_all
 from stallbook.operators.merge import INSERT, KEEP, UPDATE, Merge
 from stallbook.operators.numbering import number_in_order
 from stallbook.session import side_by_side
@@ -217,8 +217,8 @@ def _dimension_upsert(spark: SparkSession, data_dir: str, spec: TableSpec, run_t
 def _with_outcome(merge: Merge) -> DataFrame:
     """The merged table as it was written, with each row's ``action`` and ``prior_id``."""
     spec = merge.table.spec
-    rows = merge.table.read().join(merge.rows(UPDATE).select(spec.id_column, "action"), spec.id_column, "left")
-    action = F.when(F.col(spec.id_column) > merge.last_old_id, INSERT).otherwise(F.coalesce("action", F.lit(KEEP)))
+    rows = IdSet(merge.rows(UPDATE).select(spec.id_column)).flag(merge.table.read(), "updated")
+    action = F.when(F.col(spec.id_column) > merge.last_old_id, INSERT).when(F.col("updated"), UPDATE).otherwise(KEEP)
     return rows.select(*spec.columns, action.alias("action"), prior_id(spec, merge.last_old_id))
 
 

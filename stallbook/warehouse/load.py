@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.model import DIMENSIONS, FACT, WAREHOUSE_TABLES, TableSpec
 from stallbook.operators.constraints import require_unique
+from stallbook.operators.joins import possible_matches
 from stallbook.operators.merge import Merge, plan_upsert
 from stallbook.session import for_each, side_by_side
 from stallbook.sources.staging import QUARANTINE, accepted, rejected, require_columns, stage_sources
@@ -153,16 +154,17 @@ class Load:
 
     def _prepare_dimension(self, rows: DataFrame, spec: TableSpec) -> Merge:
         """A row unfit for the fact still feeds the dimensions whose keys it has."""
-        return self._prepare(spec, winning_rows(rows, spec))
+        return self._prepare(spec, self.warehouse.tables[spec].read(), winning_rows(rows, spec))
 
     def _prepare_orders(self, resolved: DataFrame) -> Merge:
         """Only the creation months of the incoming orders are read from the fact."""
         incoming, seen = stage_and_measure(winning_rows(resolved, FACT), months=parts_holding(FACT))
-        return self._prepare(FACT, incoming, seen["months"])
+        stored = self.warehouse.tables[FACT].read(seen["months"])
+        return self._prepare(FACT, possible_matches(stored, incoming, FACT.key), incoming)
 
-    def _prepare(self, spec: TableSpec, incoming: DataFrame, parts: Sequence[str] | None = None) -> Merge:
+    def _prepare(self, spec: TableSpec, stored: DataFrame, incoming: DataFrame) -> Merge:
         table = self.warehouse.tables[spec]
-        changes = plan_upsert(table.read(parts), incoming, spec, self.run_time, self.only_changed or self._is_repeat)
+        changes = plan_upsert(stored, incoming, spec, self.run_time, self.only_changed or self._is_repeat)
         merge = Merge.prepare(table, changes, consecutive_ids=spec is not FACT)
         if self._is_repeat and merge.alters_table:
             self._refuse()

@@ -106,3 +106,11 @@ def test_described_orders_carry_one_dimension_through_a_shuffle(spark, market):
     for spec in model.DIMENSIONS:
         expected = expected.join(star[spec].drop(model.LOAD_TIME), spec.id_column, "left")
     assert rows_of(described.select(*expected.columns)) == rows_of(expected)
+
+
+def test_possible_matches_hold_every_match_and_few_others(spark):
+    rows, wanted = stage(spark.range(30000)), stage(spark.range(0, 30000, 10))
+    found = joins.possible_matches(rows, wanted, ["id"])
+    assert shuffles(found) == 0
+    assert wanted.subtract(found).isEmpty()
+    assert found.count() < 6000
