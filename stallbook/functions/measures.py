@@ -12,6 +12,7 @@ from stallbook.model import BIGINT, DONE, STATUSES, TOTAL
 COMMISSION_RATE = Decimal("0.1")
 
 STATUS_COUNTS = (*(f"count_order_{status.replace(' ', '_')}" for status in STATUSES), "count_order_not_done")
+_STATUS_TESTS = (*(f"order_status = '{name}'" for name in STATUSES), f"order_status != '{DONE}'")
 
 
 def commission(money: Column | str) -> Column:
@@ -27,8 +28,12 @@ def total_money(amount: Column | str = "product_price") -> Column:
 
 def status_counts() -> list[Column]:
     """Aggregates named ``STATUS_COUNTS``. Statuses match exactly; a null status is in no count."""
-    tests = [*(f"order_status = '{name}'" for name in STATUSES), f"order_status != '{DONE}'"]
-    return [F.expr(f"count_if({test}) as {name}") for name, test in zip(STATUS_COUNTS, tests, strict=True)]
+    return [F.expr(f"count_if({test}) as {name}") for name, test in zip(STATUS_COUNTS, _STATUS_TESTS, strict=True)]
+
+
+def status_marks() -> list[Column]:
+    """What one order adds to each of the ``status_counts``."""
+    return [F.expr(f"if({test}, 1L, 0L) as {name}") for name, test in zip(STATUS_COUNTS, _STATUS_TESTS, strict=True)]
 
 
 def sums(*columns: str) -> list[Column]:

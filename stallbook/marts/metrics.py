@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import period
-from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, sums
-from stallbook.model import DONE, MEDIAN, PRICE, STATUSES, TOTAL
+from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, status_marks, sums
+from stallbook.model import BIGINT, DONE, MEDIAN, PRICE, STATUSES, TOTAL
 from stallbook.operators.winners import most_counted
 
 # The columns of ``Star.orders`` that a mart is computed from.
@@ -51,6 +51,15 @@ class Tallies(NamedTuple):
         favourites = (orders.groupBy(owner, item).agg(counted) for item in ("product_type", partner))
         return cls(tally_durations(orders, owner), *favourites)
 
+    @classmethod
+    def of_each(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":
+        """Every order as a tally of its own, for a caller that adds them up anyway."""
+        one = F.lit(1).cast(BIGINT).alias("count_order")
+        priced = F.isnotnull("product_price").cast(BIGINT).alias("priced")
+        money = F.col("product_price").alias("money")
+        favourites = (orders.select(owner, item, one) for item in ("product_type", partner))
+        return cls(orders.select(owner, "month", "days", one, money, priced, *status_marks()), *favourites)
+
 
 def tally_durations(orders: DataFrame, owner: str) -> DataFrame:
     """``Tallies.durations``."""

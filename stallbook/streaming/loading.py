@@ -28,12 +28,12 @@ from stallbook.model import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from stallbook.operators.joins import sized
+from stallbook.operators.joins import IdSet, sized
 from stallbook.session import side_by_side
 from stallbook.sources.staging import QUARANTINE, rejected
 from stallbook.sources.systems import EXTERNAL
 from stallbook.storage.patches import as_patch
-from stallbook.storage.scratch import stage
+from stallbook.storage.scratch import stage, stage_and_measure
 from stallbook.storage.table import Table
 from stallbook.streaming.feeds import Feeds
 from stallbook.warehouse.keys import precedence
@@ -115,14 +115,20 @@ def refresh_mart_from_facts(feeds: Feeds, dimensions_dir: str) -> list[Streaming
 
     def write(batch: DataFrame, name: str) -> None:
         customers = stage(batch.select("customer_id").distinct())
-        arrived = Tallies.of(star.with_fact(batch).shared_orders(*ORDER_COLUMNS), "customer_id", "craftsman_id")
-        totals = stage(_added_once(stored.read().join(customers, "customer_id", "left_semi"), arrived, name))
+        arrived = Tallies.of_each(star.with_fact(batch).shared_orders(*ORDER_COLUMNS), "customer_id", "craftsman_id")
+        affected, in_batch = IdSet(customers), F.col("last_batch") == name
+        totals = _added_once(affected.keep(stored.read()), arrived, name)
+        totals, seen = stage_and_measure(totals, changed=F.count_if(in_batch))
         tallies = Tallies(*(totals.where(F.col("tally") == tally) for tally in Tallies._fields))
-        side_by_side(
-            feeds.spark,
-            lambda: stored.patch(as_patch(totals.where(F.col("last_batch") == name))),
-            lambda: mart.replace(customers, tallied_months(tallies, star[CUSTOMER])),
-        )
+
+        def store() -> None:
+            if not seen["changed"] or stored.has_room_to_patch(seen["changed"]):
+                stored.patch(as_patch(totals.where(in_batch)))
+            else:
+                # So large a patch would be folded in at once, which shuffles the whole table.
+                stored.overwrite(affected.drop(stored.read()).unionByName(totals))
+
+        side_by_side(feeds.spark, store, lambda: mart.replace(customers, tallied_months(tallies, star[CUSTOMER])))
 
     return [feeds.start("mart", feeds.stream(FACT), write)]
 

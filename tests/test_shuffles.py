@@ -14,6 +14,7 @@ from stallbook.plans import load_trials
 from stallbook.session import settings
 from stallbook.sources import systems
 from stallbook.storage.scratch import stage
+from stallbook.streaming import loading, replays
 from stallbook.warehouse import keys
 from stallbook.warehouse.star import Star
 from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
@@ -114,3 +115,9 @@ def test_possible_matches_hold_every_match_and_few_others(spark):
     assert shuffles(found) == 0
     assert wanted.subtract(found).isEmpty()
     assert found.count() < 6000
+
+
+def test_a_large_batch_writes_its_tallies_once(spark, market, published):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert replays.replay_mart_refresh(spark, market).agg(F.sum("count_order")).first()[0] == 3000
+    assert len(published[loading.CUSTOMER_TALLIES.name]) == 3
