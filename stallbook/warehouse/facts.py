@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.functions.rows import all_present, null_columns
 from stallbook.model import BIGINT, FACT, SOURCE_ROWS, TEXT, TableSpec
+from stallbook.operators.joins import IdSet, sized
+from stallbook.operators.numbering import stage_numbered
 from stallbook.session import side_by_side
 from stallbook.sources.systems import source_rows
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
-from stallbook.warehouse.keys import DIMENSION_IDS, with_warehouse_ids
+from stallbook.warehouse.keys import with_warehouse_ids
 from stallbook.warehouse.load import Warehouse
 
 STAGED_FACTS = TableSpec(
@@ -26,22 +27,15 @@ def stage_facts(warehouse: Warehouse, data_dir: str, needed: Sequence[str] = FAC
     The others go to ``UNRESOLVED`` as they came, with ``missing_columns`` naming what was not found.
     """
     spark, star = warehouse.spark, warehouse.star()
-    delivered = source_rows(spark, data_dir)
-    if not star.has_small_dimensions():
-        delivered = stage(delivered)
-    rows = delivered.withColumns({f"source_{name}": F.col(name) for name in ("order_id", *DIMENSION_IDS)})
-    resolved = with_warehouse_ids(rows, star.tables, "left")
+    delivered = stage_numbered(source_rows(spark, data_dir), "_line").rows
+    resolved = with_warehouse_ids(delivered.withColumnRenamed("order_id", "source_order_id"), star.tables, "left")
+    resolved = stage(resolved.select("_line", *STAGED_FACTS.columns))
 
-    # Only unresolved rows carry their names and descriptions any further.
-    as_it_came = [F.col(f"source_{name}").alias(name) if name in DIMENSION_IDS else name for name in delivered.columns]
-    unresolved = F.when(~all_present(needed), F.struct(*as_it_came, null_columns(needed).alias("missing_columns")))
-    sorted_out = stage(resolved.select(*STAGED_FACTS.columns, unresolved.alias("unresolved")))
+    def set_aside() -> None:
+        # Names and descriptions stay out of the joins. Only unresolved rows fetch them again.
+        lacking = resolved.where(~all_present(needed)).select("_line", null_columns(needed).alias("missing_columns"))
+        others.overwrite(IdSet(lacking.select("_line")).keep(delivered).join(sized(lacking), "_line"))
 
     facts, others = (Table(spark, warehouse.folder, spec) for spec in (STAGED_FACTS, UNRESOLVED))
-    # Testing one field spares the first write from reading the rest of the struct.
-    side_by_side(
-        spark,
-        lambda: facts.overwrite(sorted_out.where("unresolved.missing_columns is null")),
-        lambda: others.overwrite(sorted_out.where("unresolved is not null").select("unresolved.*")),
-    )
+    side_by_side(spark, lambda: facts.overwrite(resolved.where(all_present(needed))), set_aside)
     return facts.read()

@@ -14,8 +14,9 @@ from stallbook.plans import load_trials
 from stallbook.session import settings
 from stallbook.sources import systems
 from stallbook.storage.scratch import stage
+from stallbook.storage.table import Table
 from stallbook.streaming import loading, replays
-from stallbook.warehouse import keys
+from stallbook.warehouse import facts, keys
 from stallbook.warehouse.star import Star
 from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
 from tests.comparison import rows_of
@@ -121,3 +122,12 @@ def test_a_large_batch_writes_its_tallies_once(spark, market, published):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert replays.replay_mart_refresh(spark, market).agg(F.sum("count_order")).first()[0] == 3000
     assert len(published[loading.CUSTOMER_TALLIES.name]) == 3
+
+
+def test_unresolved_rows_are_set_aside_without_widening_the_joins(spark, market, writes):
+    warehouse = load_trials.trial_warehouse(spark, market)
+    assert facts.stage_facts(warehouse, market).count() == 290
+    assert not any(shuffles(rows, "customer_address") for rows in writes if "source_order_id" in rows.columns)
+    aside = Table(spark, warehouse.folder, facts.UNRESOLVED).read()
+    expected = [(at, f"{at} Market Lane", "customer_id") for at in range(5000, 5010)]
+    assert rows_of(aside.select("customer_id", "customer_address", "missing_columns")) == expected
