@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.model import ConstraintError, TableSpec
+from stallbook.operators.bitmaps import IDS_PER_BLOCK, as_bitmap, bitmap_join, max_blocks
+from stallbook.operators.joins import fits_broadcast
 from stallbook.storage.files import Location
 from stallbook.storage.patches import MARKS, NUMBER, REMOVED, REPLACES, as_patch, in_force, not_replaced, patch_schema
 from stallbook.storage.scratch import COMPRESSION
@@ -71,11 +73,15 @@ def _part_of_row(spec: TableSpec) -> Column:
 
 
 class _Written(NamedTuple):
-    """A finished write: its folder for each part, its rows, and the lowest id among those that replace nothing."""
+    """A finished write: its folder for each part, its rows, and the lowest id among those that replace nothing.
+
+    ``largest_replaced_id`` is how far from zero the ids of the other rows reach.
+    """
 
     folders: Mapping[str, str]
     rows: int
     lowest_new_id: int | None
+    largest_replaced_id: int
 
     def named(self, part: str) -> "_Written":
         return self._replace(folders={part: self.folders[_WHOLE]})
@@ -147,7 +153,7 @@ class Table:
         if patched != self._patched_parts:
             patches = patches.where(_part_of_row(spec).cast("string").isin(*patched))
         added = (in_force(patches, spec) if len(self.patches) > 1 else patches).where(~F.col(REMOVED)).drop(*MARKS)
-        return plain.union(not_replaced(self._scan(self.folders(patched)), patches, spec)).union(added)
+        return plain.union(self._not_replaced(self._scan(self.folders(patched)), patches)).union(added)
 
     def overwrite(self, rows: DataFrame, last_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -188,6 +194,7 @@ class Table:
             patched = sorted(self._patched_parts.union(written.folders))
             patches = [*earlier, *set(written.folders.values())]
             layout = {"patches": patches, "patched_parts": patched, "patched_rows": earlier_rows + written.rows}
+            layout["largest_replaced_id"] = max(self._state.get("largest_replaced_id", 0), written.largest_replaced_id)
             self._publish(self._state | layout, written, last_id)
         if not self.has_room_to_patch(0):
             self.compact()
@@ -231,6 +238,16 @@ class Table:
     def _patched_parts(self) -> set[str]:
         return set(self._state.get("patched_parts", ()))
 
+    def _not_replaced(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
+        """``not_replaced``, by a bitmap where a list of the replaced ids would make every read shuffle the table."""
+        name, largest = self.spec.id_column, self._state.get("largest_replaced_id")
+        # Ids can lie on both sides of zero.
+        if name and largest is not None and 2 * (largest // IDS_PER_BLOCK + 1) <= max_blocks(self.spark):
+            replaced = patches.where(REPLACES).select(name)
+            if not fits_broadcast(replaced):
+                return bitmap_join(rows, as_bitmap(replaced), name, "left_anti")
+        return not_replaced(rows, patches, self.spec)
+
     def _scan(self, paths: Collection[str]) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths) if paths else no_rows(self.spark, self.spec)
 
@@ -247,9 +264,11 @@ class Table:
             rows = rows.withColumn(_PART, F.expr(spec.partition_by)).hint("rebalance", _PART)
 
         is_row, is_new = (f"not {REMOVED}", f"not {REPLACES}") if is_patch else ("true", "true")
+        magnitude = f"greatest({spec.id_column}, ~{spec.id_column})" if spec.id_column else "0"
         measures = [
             F.expr("count(*) as _rows"),
             F.expr(f"min(if({is_new}, {spec.id_column if spec.checks_ids else 'null'}, null)) as _lowest"),
+            F.expr(f"max(if({is_new}, 0, {magnitude})) as _largest"),
             *[parts_holding(spec).alias("_parts")] * is_patch,
             *(F.expr(f"count_if({is_row} and {name} is null) as {name}") for name in spec.required),
         ]
@@ -259,7 +278,7 @@ class Table:
         if broken := [name for name in spec.required if seen[name]]:
             raise ConstraintError(f"{spec.name}: null in required columns {broken}")
         folders = dict.fromkeys(seen["_parts"], folder) if is_patch else self._part_folders(folder)
-        return _Written(folders, seen["_rows"], seen["_lowest"])
+        return _Written(folders, seen["_rows"], seen["_lowest"], seen["_largest"] or 0)
 
     def _part_folders(self, folder: str) -> dict[str, str]:
         if self.spec.partition_by is None:

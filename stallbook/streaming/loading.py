@@ -28,7 +28,7 @@ from stallbook.model import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from stallbook.operators.joins import IdSet, sized
+from stallbook.operators.joins import IdSet, fits_broadcast, possible_matches
 from stallbook.session import side_by_side
 from stallbook.sources.staging import QUARANTINE, rejected
 from stallbook.sources.systems import EXTERNAL
@@ -147,9 +147,14 @@ def _added_once(stored: DataFrame, arrived: Tallies, batch: str) -> DataFrame:
 def _winning_claims(rows: DataFrame, winners: DataFrame) -> DataFrame:
     """Per key that source rows mention, the best ``values`` among them and the ``winners`` so far."""
     claims = rows.select(F.inline(F.array(*map(_claim, WAREHOUSE_TABLES)))).where("whole_key")
-    claims = claims.groupBy(fingerprint(["table_name", "key"]).alias("subject"), "table_name")
-    claims = stage(claims.agg(F.first("key").alias("key"), F.max("values").alias("values")))
-    earlier = winners.join(sized(claims.select("subject")), "subject", "left_semi")
+    claims = claims.withColumn("subject", fingerprint(["table_name", "key"]))
+    if fits_broadcast(rows):
+        earlier = winners.join(F.broadcast(claims.select("subject")), "subject", "left_semi")
+    else:
+        earlier = possible_matches(winners, claims, ["subject"])
+    # Grouped by the subject alone, the claims already lie where the join needs them.
+    named = (F.first(name).alias(name) for name in ("table_name", "key"))
+    claims = claims.groupBy("subject").agg(*named, F.max("values").alias("values"))
     both = claims.join(earlier.select("subject", F.struct(*_VALUES).alias("earlier")), "subject", "left")
     is_new = F.coalesce(F.col("values") > F.col("earlier"), F.lit(True))
     return both.withColumns({"is_new": is_new, "values": F.greatest("values", "earlier")}).drop("earlier")

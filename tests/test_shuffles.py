@@ -13,6 +13,7 @@ from stallbook.operators import joins
 from stallbook.plans import load_trials
 from stallbook.session import settings
 from stallbook.sources import systems
+from stallbook.storage.patches import as_patch
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
 from stallbook.streaming import loading, replays
@@ -131,3 +132,13 @@ def test_unresolved_rows_are_set_aside_without_widening_the_joins(spark, market,
     aside = Table(spark, warehouse.folder, facts.UNRESOLVED).read()
     expected = [(at, f"{at} Market Lane", "customer_id") for at in range(5000, 5010)]
     assert rows_of(aside.select("customer_id", "customer_address", "missing_columns")) == expected
+
+
+def test_reading_past_a_large_patch_shuffles_no_stored_row(spark, tmp_path):
+    spec = model.TableSpec("notes", {"id": model.BIGINT, "text": model.TEXT}, ("id",), "id")
+    table = Table(spark, str(tmp_path), spec)
+    table.overwrite(spark.range(-10000, 10000).withColumn("text", F.lit("old")))
+    table.patch(as_patch(spark.range(-10000, 10000, 5).withColumn("text", F.lit("new"))))
+    assert table.patches
+    assert shuffles(table.read(), "text") == 0
+    assert sorted(rows_of(table.read())) == [(at, "old" if at % 5 else "new") for at in range(-10000, 10000)]
