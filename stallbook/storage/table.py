@@ -260,8 +260,9 @@ class Table:
         typed = [f"cast({name} as {kind.simpleString()})" for name, kind in spec.types.items()]
         rows, by_part = _described(rows.selectExpr(*typed, *MARKS * is_patch), spec), spec.partition_by and not is_patch
         if by_part:
-            # Rebalancing splits a large part over many tasks and packs small parts into few files.
-            rows = rows.withColumn(_PART, F.expr(spec.partition_by)).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, F.expr(spec.partition_by))
+            # Rebalancing packs a small write into few files. The tasks of a large one fill files of their own.
+            rows = rows.hint("rebalance", _PART) if fits_broadcast(rows) else rows
 
         is_row, is_new = (f"not {REMOVED}", f"not {REPLACES}") if is_patch else ("true", "true")
         magnitude = f"greatest({spec.id_column}, ~{spec.id_column})" if spec.id_column else "0"

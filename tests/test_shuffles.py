@@ -142,3 +142,10 @@ def test_reading_past_a_large_patch_shuffles_no_stored_row(spark, tmp_path):
     assert table.patches
     assert shuffles(table.read(), "text") == 0
     assert sorted(rows_of(table.read())) == [(at, "old" if at % 5 else "new") for at in range(-10000, 10000)]
+
+
+def test_a_large_table_is_written_into_its_parts_without_a_shuffle(spark, market, tmp_path, writes):
+    table, rows = Table(spark, str(tmp_path), model.FACT), Star.read(spark, market)[model.FACT]
+    table.overwrite(rows)
+    assert [shuffles(written) for written in writes] == [0]
+    assert rows_of(table.read(["202401"])) == rows_of(rows)
