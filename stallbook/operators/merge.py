@@ -47,8 +47,16 @@ def plan_sync(stored: DataFrame, wanted: DataFrame, spec: TableSpec, valid: Colu
     """The changes that turn ``stored`` into the ``valid`` rows of ``wanted``. Both have one row per key.
 
     The other rows of ``wanted`` are listed too, with ``rejected`` set; rows that are right already are not.
+
+    The key's first column names an owner of few rows, such as a customer with their months. The sides meet by owner,
+    so rows that were computed per owner aren't shuffled again.
     """
-    both = _as_previous(stored, spec).join(wanted.withColumn("rejected", ~valid), list(spec.key), "full")
+    owner, *others = spec.key
+    # Spark would shuffle by every column that is compared with an equals sign.
+    same_key = " and ".join([f"{owner} = _{owner}", *(f"{name} >= _{name} and {name} <= _{name}" for name in others)])
+    previous = _as_previous(stored, spec).withColumnsRenamed({name: f"_{name}" for name in spec.key})
+    both = previous.join(wanted.withColumn("rejected", ~valid), F.expr(same_key), "full")
+    both = both.withColumns({name: F.coalesce(name, f"_{name}") for name in spec.key})
     is_stored, is_wanted = F.isnotnull("previous"), F.col("rejected").eqNullSafe(False)
     is_right = is_stored & is_wanted & ~differs_from("previous", spec.attributes)
     action = F.when(is_wanted, F.when(is_stored, UPDATE).otherwise(INSERT)).when(is_stored, DELETE).otherwise(KEEP)

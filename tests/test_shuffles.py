@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stallbook import model
 from stallbook.marts import delta
-from stallbook.operators import joins
+from stallbook.marts.customer import MART
+from stallbook.operators import joins, merge
 from stallbook.plans import load_trials
 from stallbook.session import settings
 from stallbook.sources import systems
@@ -149,3 +150,12 @@ def test_a_large_table_is_written_into_its_parts_without_a_shuffle(spark, market
     table.overwrite(rows)
     assert [shuffles(written) for written in writes] == [0]
     assert rows_of(table.read(["202401"])) == rows_of(rows)
+
+
+def test_months_computed_per_owner_meet_the_stored_ones_where_they_are(spark):
+    spec = model.TableSpec("months", dict.fromkeys(("id", *MART.key, "money"), model.BIGINT), (), "id", MART.key)
+    months = stage(spark.range(3000).selectExpr("id", "id div 3 customer_id", "id % 3 report_period", "1L money"))
+    wanted = months.where("id > 0").withColumn("money", F.expr("if(id = 2, 2L, money)")).drop("id")
+    changes = merge.plan_sync(months.where("id != 1"), wanted.repartition("customer_id"), spec, F.lit(True))
+    assert not re.search(r"hashpartitioning\([^)]*report_period", plan(changes))
+    assert rows_of(changes.select(*spec.key, "action")) == [(0, 0, "delete"), (0, 1, "insert"), (0, 2, "update")]
