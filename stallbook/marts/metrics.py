@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import period
 from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, status_marks, sums
 from stallbook.model import BIGINT, DONE, MEDIAN, PRICE, STATUSES, TOTAL
+from stallbook.operators.joins import HotKeys, fits_broadcast
 from stallbook.operators.winners import most_counted
 
 # The columns of ``Star.orders`` that a mart is computed from.
@@ -36,7 +37,7 @@ class Tallies(NamedTuple):
     """All that a mart needs to know of each owner's orders. Tallies of further orders can simply be added.
 
     Attributes:
-        durations: The ``TALLIED`` sums per month and days to completion, so at most a calendar's worth per owner.
+        durations: The ``TALLIED`` sums per month and days to completion. Rows that share those add up.
         categories: ``count_order`` per product category.
         partners: ``count_order`` per craftsman of a customer, or customer of a craftsman.
     """
@@ -47,9 +48,17 @@ class Tallies(NamedTuple):
 
     @classmethod
     def of(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":
+        """Among many orders, durations are added up beforehand only for owners who would overload a task.
+
+        The others' orders hardly ever share a month and a duration, so that would be a shuffle for nothing.
+        """
         counted = F.count("*").alias("count_order")
         favourites = (orders.groupBy(owner, item).agg(counted) for item in ("product_type", partner))
-        return cls(tally_durations(orders, owner), *favourites)
+        if fits_broadcast(orders):
+            return cls(tally_durations(orders, owner), *favourites)
+        is_hot = HotKeys.find(orders, [owner]).is_hot()
+        singly = cls.of_each(orders.where(~is_hot), owner, partner).durations
+        return cls(tally_durations(orders.where(is_hot), owner).unionByName(singly), *favourites)
 
     @classmethod
     def of_each(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":

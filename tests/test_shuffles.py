@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stallbook import model
-from stallbook.marts import delta
+from stallbook.marts import delta, metrics
 from stallbook.marts.customer import MART
 from stallbook.operators import joins, merge
 from stallbook.plans import load_trials
@@ -159,3 +159,12 @@ def test_months_computed_per_owner_meet_the_stored_ones_where_they_are(spark):
     changes = merge.plan_sync(months.where("id != 1"), wanted.repartition("customer_id"), spec, F.lit(True))
     assert not re.search(r"hashpartitioning\([^)]*report_period", plan(changes))
     assert rows_of(changes.select(*spec.key, "action")) == [(0, 0, "delete"), (0, 1, "insert"), (0, 2, "update")]
+
+
+def test_only_hot_owners_durations_are_added_up_before_they_are_gathered(spark, market):
+    orders = stage(Star.read(spark, market).orders(*metrics.ORDER_COLUMNS))
+    orders = orders.union(orders)
+    durations = metrics.Tallies.of(orders, "customer_id", "craftsman_id").durations
+    assert rows_of(durations.where("customer_id < 2").groupBy("customer_id").count()) == [(0, 5), (1, 2)]
+    expected = metrics.monthly_figures(metrics.tally_durations(orders, "customer_id"), "customer_id")
+    assert rows_of(metrics.monthly_figures(durations, "customer_id")) == rows_of(expected)
