@@ -16,7 +16,7 @@ from stallbook.functions.measures import sums
 from stallbook.marts.customer import MART
 from stallbook.marts.refresh import CraftsmanMart, CustomerMart
 from stallbook.model import BIGINT, CUSTOMER
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import IdSet, union_all
 from stallbook.operators.merge import INSERT, UPDATE
 from stallbook.plans.load_trials import prior_id, trial_warehouse
 from stallbook.plans.nightly import run_nightly
@@ -136,7 +136,7 @@ def updated_months(spark: SparkSession, data_dir: str, mark: datetime = defaults
     if merge is None:
         return mart.read().where("false").withColumns({f"old_{name}": F.col(name) for name in shown})
     updates = merge.rows(UPDATE).select("id", *(F.col(f"previous.{name}").alias(f"old_{name}") for name in shown))
-    return mart.read().join(updates, "id")
+    return IdSet(updates.select("id")).keep(mart.read()).join(updates, "id")
 
 
 def drift_since_mark(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:

@@ -11,7 +11,7 @@ from stallbook import model
 from stallbook.marts import delta, metrics
 from stallbook.marts.customer import MART
 from stallbook.operators import joins, merge
-from stallbook.plans import load_trials
+from stallbook.plans import load_trials, mart_trials
 from stallbook.session import settings
 from stallbook.sources import systems
 from stallbook.storage.patches import as_patch
@@ -168,3 +168,11 @@ def test_only_hot_owners_durations_are_added_up_before_they_are_gathered(spark,
     assert rows_of(durations.where("customer_id < 2").groupBy("customer_id").count()) == [(0, 5), (1, 2)]
     expected = metrics.monthly_figures(metrics.tally_durations(orders, "customer_id"), "customer_id")
     assert rows_of(metrics.monthly_figures(durations, "customer_id")) == rows_of(expected)
+
+
+def test_updated_months_are_picked_out_before_they_are_joined(spark, tmp_path):
+    data_dir = write_tables(tmp_path, warehouse_of([order(1), order(2, load_dttm=LATER), order(3, customer_id=2)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        updated = mart_trials.updated_months(spark, data_dir)
+        assert "LeftSemi" in plan(updated)
+        assert rows_of(updated.select("customer_id", "old_count_order", "count_order")) == [(1, 1, 2)]
