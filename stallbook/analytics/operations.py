@@ -21,17 +21,16 @@ _GRAINS = {"month_type": ("month", "product_type"), "month": ("month",), "type":
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, orders, turnover, commission and order states by month and category, with all subtotals."""
-    finest = ("month", "product_type", "customer_id")
-    orders = Star.read(spark, data_dir).dated().orders(*finest, "product_price", "order_status")
-    # Both levels combine before their shuffle, so not even the grand total's customers meet in one task.
-    per_customer = orders.groupingSets([(*columns, "customer_id") for columns in _GRAINS.values()], *finest).agg(
-        F.shiftright(F.grouping_id(), 1).cast("int").alias("level"),
-        F.count("*").alias("count_order"),
-        F.sum("product_price").alias("money"),
-        *status_counts(),
+    cell = _GRAINS["month_type"]
+    orders = Star.read(spark, data_dir).dated().shared_orders(*cell, "customer_id", "product_price", "order_status")
+    sales = orders.groupBy(*cell).agg(F.count("*").alias("count_order"), total_money().alias("money"), *status_counts())
+    sales = sales.groupingSets(list(_GRAINS.values()), *cell).agg(
+        F.grouping_id().cast("int").alias("level"), *sums("count_order", "money", *STATUS_COUNTS)
     )
-    groups = per_customer.groupBy("level", "month", "product_type").agg(
-        F.count("*").alias("customers"), total_money("money").alias("money"), *sums("count_order", *STATUS_COUNTS)
+    groups = (
+        sales.unionByName(_buyers(orders), allowMissingColumns=True)
+        .groupBy("level", *cell)
+        .agg(total_money("money").alias("money"), *sums("customers", "count_order", *STATUS_COUNTS))
     )
     return groups.select(
         F.lit(list(_GRAINS))[F.col("level")].alias("grain"),
@@ -45,6 +44,26 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _buyers(orders: DataFrame) -> DataFrame:
+    """One row for each customer and each row of the revenue report that they count in.
+
+    A customer's months and categories are gathered once and the subtotals read off them, so no task keeps a table of
+    customers per subtotal. However many orders a customer has, their set is no longer than the report.
+    """
+    bought = orders.groupBy("customer_id").agg(F.collect_set(F.struct("month", "product_type")).alias("cells"))
+
+    def row(grain: str, month: str = "date(null)", category: str = "string(null)") -> str:
+        return f"struct({list(_GRAINS).index(grain)} as level, {month} as month, {category} as product_type)"
+
+    rows = (
+        f"transform(cells, cell -> {row('month_type', 'cell.month', 'cell.product_type')})",
+        f"transform(array_distinct(cells.month), item -> {row('month', month='item')})",
+        f"transform(array_distinct(cells.product_type), item -> {row('type', category='item')})",
+        f"array({row('total')})",
+    )
+    return bought.selectExpr(f"inline(concat({', '.join(rows)}))", "1L as customers")
+
+
 def completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and mean days from creation to completion per category and month."""
     group = ["product_type", "month"]

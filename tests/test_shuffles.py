@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stallbook import model
+from stallbook.analytics import equivalent_sql as analytics_sql
+from stallbook.analytics import operations
 from stallbook.marts import delta, metrics
 from stallbook.marts.customer import MART
 from stallbook.operators import joins, merge
@@ -21,7 +23,7 @@ from stallbook.streaming import loading, replays
 from stallbook.warehouse import facts, keys
 from stallbook.warehouse.star import Star
 from tests.builders import FIRST_LOAD, customer, order, source_row, warehouse_of, write_tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 LATER = datetime(2024, 12, 1, 2)
 
@@ -176,3 +178,9 @@ def test_updated_months_are_picked_out_before_they_are_joined(spark, tmp_path):
         updated = mart_trials.updated_months(spark, data_dir)
         assert "LeftSemi" in plan(updated)
         assert rows_of(updated.select("customer_id", "old_count_order", "count_order")) == [(1, 1, 2)]
+
+
+def test_the_revenue_report_keeps_no_sums_per_customer(spark, market):
+    report = operations.revenue_rollup(spark, market)
+    assert shuffles(report, "customer_id", "sum") == 0
+    assert_matches_sql(report, analytics_sql.REVENUE_ROLLUP, market)
