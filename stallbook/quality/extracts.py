@@ -10,7 +10,7 @@ from stallbook.functions.dates import month_start, period
 from stallbook.functions.measures import total_money
 from stallbook.functions.rows import all_present, file_position, only
 from stallbook.model import BIGINT, DAY, DIMENSIONS, FACT, ORDER_KEY, PRICE, PRODUCT, TableSpec
-from stallbook.operators.joins import flag_dangling, spread_join, union_all
+from stallbook.operators.joins import flag_dangling, possible_matches, spread_join, union_all
 from stallbook.operators.winners import greatest_per_key
 from stallbook.session import side_by_side
 from stallbook.sources.staging import accepted
@@ -122,7 +122,8 @@ def reconcile_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     state = F.struct(*FACT.attributes)
-    stored = repointed_orders(star[FACT], doubles).groupBy(*FACT.key).agg(F.collect_set(state).alias("states"))
+    stored = possible_matches(repointed_orders(star[FACT], doubles), resolved, FACT.key)
+    stored = stored.groupBy(*FACT.key).agg(F.collect_set(state).alias("states"))
     missing, agreeing = F.isnull("states"), F.array_contains("states", state)
     return (
         spread_join(resolved, stored, FACT.key, "left", by=["row"])

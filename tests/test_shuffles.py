@@ -14,6 +14,8 @@ from stallbook.marts import delta, metrics
 from stallbook.marts.customer import MART
 from stallbook.operators import joins, merge
 from stallbook.plans import load_trials, mart_trials
+from stallbook.quality import equivalent_sql as quality_sql
+from stallbook.quality import extracts
 from stallbook.session import settings
 from stallbook.sources import systems
 from stallbook.storage.patches import as_patch
@@ -184,3 +186,9 @@ def test_the_revenue_report_keeps_no_sums_per_customer(spark, market):
     report = operations.revenue_rollup(spark, market)
     assert shuffles(report, "customer_id", "sum") == 0
     assert_matches_sql(report, analytics_sql.REVENUE_ROLLUP, market)
+
+
+def test_reconciliation_thins_the_stored_orders_before_it_groups_them(spark, market):
+    report = extracts.reconcile_with_warehouse(spark, market)
+    assert "LeftSemi" in plan(report)
+    assert_matches_sql(report, quality_sql.RECONCILIATION, market)
