@@ -22,11 +22,13 @@ def offer_rows(mart: CustomerMart, batch: DataFrame) -> DataFrame:
     except ConstraintError:
         published = False
     stored = CustomerMart(mart.spark, mart.folder).read()
-    return stored.agg(
+    # Counted together with the totals, every id would carry sums of its own through the shuffle.
+    distinct_ids = stored.agg(F.count_distinct("id")).scalar()
+    return stored.agg(F.count("*").alias("mart_rows"), total_money("customer_money").alias("customer_money")).select(
         F.lit(offered).cast(BIGINT).alias("offered_rows"),
         F.lit(bad).cast(BIGINT).alias("bad_rows"),
         F.lit(published).alias("published"),
-        F.count("*").alias("mart_rows"),
-        F.count_distinct("id").alias("distinct_ids"),
-        total_money("customer_money").alias("customer_money"),
+        "mart_rows",
+        distinct_ids.alias("distinct_ids"),
+        "customer_money",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.rows import all_present
 from stallbook.model import ConstraintError, TableSpec
-from stallbook.operators.joins import sized, spread_join
+from stallbook.operators.joins import IdSet, sized, spread_join
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
@@ -18,8 +18,12 @@ def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None
 
 
 def flag_violations(batch: DataFrame, stored: DataFrame, spec: TableSpec, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row lacks a required value, or has the id of another row of the batch or the table."""
-    ids = batch.select(spec.id_column).union(stored.select(spec.id_column))
+    """Add ``flag``: whether a row lacks a required value, or has the id of another row of the batch or the table.
+
+    Of the table's ids, only those that the batch also has are counted.
+    """
+    offered = batch.select(spec.id_column)
+    ids = offered.union(IdSet(offered).keep(stored.select(spec.id_column)))
     repeated = sized(ids.groupBy(spec.id_column).agg((F.count("*") > 1).alias(flag)).where(flag))
     flagged = spread_join(batch, repeated, [spec.id_column], "left", by=spec.key)
     return flagged.withColumn(flag, F.coalesce(flag, ~all_present(spec.required)))

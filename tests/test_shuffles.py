@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stallbook import model
 from stallbook.analytics import equivalent_sql as analytics_sql
 from stallbook.analytics import operations
-from stallbook.marts import delta, metrics
+from stallbook.marts import delta, intake, metrics
 from stallbook.marts.customer import MART
-from stallbook.operators import joins, merge
+from stallbook.marts.refresh import CustomerMart
+from stallbook.operators import constraints, joins, merge
 from stallbook.plans import load_trials, mart_trials
 from stallbook.quality import equivalent_sql as quality_sql
 from stallbook.quality import extracts
@@ -192,3 +193,20 @@ def test_reconciliation_thins_the_stored_orders_before_it_groups_them(spark, mar
     report = extracts.reconcile_with_warehouse(spark, market)
     assert "LeftSemi" in plan(report)
     assert_matches_sql(report, quality_sql.RECONCILIATION, market)
+
+
+def test_a_batch_is_checked_against_only_the_stored_ids_that_it_names(spark, writes):
+    spec = model.TableSpec("notes", {"id": model.BIGINT, "text": model.TEXT}, ("id", "text"), "id", ("text",))
+    rows = [(5, "stored", True), (-1, "a", True), (-1, "b", True), (-2, None, True), (None, "c", True), (-3, "", False)]
+    batch = spark.createDataFrame(rows, "id bigint, text string, expected boolean")
+    flagged = constraints.flag_violations(batch, spark.range(10000), spec, "bad")
+    assert rows_of(flagged.select("id", "text", "bad")) == rows_of(batch)
+    assert "LeftSemi" in plan(writes[-1])
+
+
+def test_the_report_on_a_batch_keeps_no_sums_per_id(spark, market, tmp_path):
+    mart = CustomerMart(spark, str(tmp_path))
+    mart.rebuild(Star.read(spark, market))
+    report = intake.offer_rows(mart, mart.read().where("customer_id = 1"))
+    assert shuffles(report, "id", "sum") == 0
+    assert rows_of(report.drop("customer_money")) == [(1, 1, False, 2001, 2001)]
