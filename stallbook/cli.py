@@ -114,7 +114,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
-    """Count the rows that a rebuild of the mart would insert, update and delete, and write nothing."""
+    """Count the rows that a rebuild of the mart would insert, update and delete, and change nothing."""
     drift = _mart(spark, options).drift(star.Star.read(spark, options.input))
     return dict.fromkeys(ACTIONS, 0) | dict(drift.groupBy("action").count().collect())
 

@@ -17,7 +17,7 @@ from stallbook.marts.delta import history_of, touched
 from stallbook.marts.metrics import ORDER_COLUMNS
 from stallbook.model import BIGINT, CRAFTSMAN, CUSTOMER, FACT, INSTANT, LOAD_TIME, TableSpec
 from stallbook.operators.joins import IdSet
-from stallbook.operators.merge import ACTIONS, KEEP, UPDATE, Merge, plan_sync
+from stallbook.operators.merge import ACTIONS, KEEP, UPDATE, Merge, plan_sync, with_previous
 from stallbook.session import side_by_side
 from stallbook.storage.patches import difference
 from stallbook.storage.scratch import scratch_folder, scratch_scope, stage
@@ -146,13 +146,15 @@ class Mart(ABC):
         return self._sync(scope.inside(self.months(star, history)), scope)
 
     def drift(self, star: Star) -> DataFrame:
-        """The months in which the stored mart differs from the warehouse. Nothing is written.
+        """The months in which the stored mart differs from the warehouse. The mart stays as it is.
 
         ``action`` is what a rebuild would do to the row, and ``stale_columns`` what an update would change.
         """
-        changes = plan_sync(self.read(), self.months(star), self.spec, valid=self._is_valid())
-        stale = F.when(F.col("action") == UPDATE, columns_differing_from("previous", self.spec.attributes))
-        return changes.where(F.col("action") != KEEP).select(*self.spec.key, "action", stale.alias("stale_columns"))
+        spec, stored, action = self.spec, self.read(), F.col("action")
+        changes = stage(plan_sync(stored, self.months(star), spec, valid=self._is_valid()).where(action != KEEP))
+        stale = columns_differing_from("previous", spec.attributes).alias("stale_columns")
+        updates = with_previous(changes.where(action == UPDATE), stored, spec).select(*spec.key, action, stale)
+        return updates.unionByName(changes.where(action != UPDATE).select(*spec.key, action), allowMissingColumns=True)
 
     def _is_valid(self) -> Column:
         return F.lit(True)

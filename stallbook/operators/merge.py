@@ -2,7 +2,8 @@
 
 A change is a row of the table as it should be, with two more columns: ``action``, and ``previous``, a struct
 of the stored values that it replaces (null for an insert). A change with the action ``KEEP`` alters nothing;
-it is listed so that the caller can see what became of every incoming row.
+it is listed so that the caller can see what became of every incoming row. Writing doesn't need ``previous``,
+so ``plan_sync`` leaves it to ``with_previous``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
-from stallbook.functions.rows import all_present, differs_from
+from stallbook.functions.rows import all_present, differs_from, fingerprint
 from stallbook.model import LOAD_TIME, TableSpec
 from stallbook.operators.joins import IdSet, fan_out_join
 from stallbook.operators.numbering import number_in_order, stage_numbered
@@ -49,18 +50,27 @@ def plan_sync(stored: DataFrame, wanted: DataFrame, spec: TableSpec, valid: Colu
     The other rows of ``wanted`` are listed too, with ``rejected`` set; rows that are right already are not.
 
     The key's first column names an owner of few rows, such as a customer with their months. The sides meet by owner,
-    so rows that were computed per owner aren't shuffled again.
+    so rows that were computed per owner aren't shuffled again. Of a stored row, only the id, the key and a SHA-256
+    of the other values are shuffled.
     """
     owner, *others = spec.key
     # Spark would shuffle by every column that is compared with an equals sign.
     same_key = " and ".join([f"{owner} = _{owner}", *(f"{name} >= _{name} and {name} <= _{name}" for name in others)])
-    previous = _as_previous(stored, spec).withColumnsRenamed({name: f"_{name}" for name in spec.key})
-    both = previous.join(wanted.withColumn("rejected", ~valid), F.expr(same_key), "full")
+    values = fingerprint(spec.attributes)
+    known = stored.select(spec.id_column, *(F.col(name).alias(f"_{name}") for name in spec.key), values.alias("_was"))
+    both = known.join(wanted.withColumn("rejected", ~valid), F.expr(same_key), "full")
     both = both.withColumns({name: F.coalesce(name, f"_{name}") for name in spec.key})
-    is_stored, is_wanted = F.isnotnull("previous"), F.col("rejected").eqNullSafe(False)
-    is_right = is_stored & is_wanted & ~differs_from("previous", spec.attributes)
+    is_stored, is_wanted = F.isnotnull("_was"), F.col("rejected").eqNullSafe(False)
+    is_right = is_stored & is_wanted & (F.col("_was") == values)
     action = F.when(is_wanted, F.when(is_stored, UPDATE).otherwise(INSERT)).when(is_stored, DELETE).otherwise(KEEP)
-    return both.where(~is_right).select(*spec.columns, action.alias("action"), "previous", "rejected")
+    return both.where(~is_right).select(*spec.columns, action.alias("action"), "rejected")
+
+
+def with_previous(updates: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``previous`` to updates of ``plan_sync``, which are read twice. Other stored rows stay where they are."""
+    replaced = _as_previous(IdSet(updates.select(spec.id_column)).keep(stored), spec).drop(*spec.key)
+    # Updates repeat their owner's text, so their compressed size says little about that of a broadcast.
+    return updates.join(replaced.hint("merge"), spec.id_column)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from stallbook.marts.customer import MART
 from stallbook.marts.refresh import CraftsmanMart, CustomerMart
 from stallbook.model import BIGINT, CUSTOMER
 from stallbook.operators.joins import IdSet, union_all
-from stallbook.operators.merge import INSERT, UPDATE
+from stallbook.operators.merge import INSERT, UPDATE, with_previous
 from stallbook.plans.load_trials import prior_id, trial_warehouse
 from stallbook.plans.nightly import run_nightly
 from stallbook.storage.dictionary import describe_columns
@@ -131,12 +131,14 @@ def updated_months(spark: SparkSession, data_dir: str, mark: datetime = defaults
     """Rewrite in the mart as of ``mark`` only the rows that have changed; return them with key old values."""
     star = Star.read(spark, data_dir)
     mart = _mart_from(star.loaded_by(mark))
+    before = mart.read()
     merge = mart.write_delta(star, [UPDATE]).merge
     shown = ("customer_money", "count_order", "top_craftsman")
     if merge is None:
         return mart.read().where("false").withColumns({f"old_{name}": F.col(name) for name in shown})
-    updates = merge.rows(UPDATE).select("id", *(F.col(f"previous.{name}").alias(f"old_{name}") for name in shown))
-    return IdSet(updates.select("id")).keep(mart.read()).join(updates, "id")
+    ids = merge.rows(UPDATE).select("id")
+    old_values = (F.col(f"previous.{name}").alias(f"old_{name}") for name in shown)
+    return IdSet(ids).keep(mart.read()).join(with_previous(ids, before, MART).select("id", *old_values), "id")
 
 
 def drift_since_mark(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:

@@ -72,6 +72,10 @@ def shuffles(rows, *columns):
     return sum(all(re.search(rf"\b{name}#", line) for name in columns) for line in carried)
 
 
+def shuffles_stored_text(rows):
+    return bool(shuffles(rows, "id", "previous") or shuffles(rows, "id", "customer_address"))
+
+
 def test_only_repeated_source_orders_are_compared_in_full(spark, market):
     rows = systems.source_rows(spark, market)
     assert "LeftAnti" in plan(rows)
@@ -210,3 +214,15 @@ def test_the_report_on_a_batch_keeps_no_sums_per_id(spark, market, tmp_path):
     report = intake.offer_rows(mart, mart.read().where("customer_id = 1"))
     assert shuffles(report, "id", "sum") == 0
     assert rows_of(report.drop("customer_money")) == [(1, 1, False, 2001, 2001)]
+
+
+def test_a_refresh_compares_stored_months_without_shuffling_their_text(spark, market, tmp_path, writes):
+    star, mart = Star.read(spark, market), CustomerMart(spark, str(tmp_path))
+    mart.refresh(star.loaded_by(FIRST_LOAD))
+    moved = {
+        "customer_address": F.expr("if(customer_id = 4, customer_address || ' ', customer_address)"),
+        model.LOAD_TIME: F.expr("timestamp_ntz '2024-12-01 02:00:00'"),
+    }
+    merged = mart.refresh(Star({**star.tables, model.CUSTOMER: star[model.CUSTOMER].withColumns(moved)})).merge
+    assert merged.counts() == {"inserted": 2, "updated": 1, "deleted": 0}
+    assert not any(shuffles_stored_text(rows) for rows in writes if "action" in rows.columns)
