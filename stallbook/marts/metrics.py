@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import period
-from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, status_marks, sums
+from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, status_marks
 from stallbook.model import BIGINT, DONE, MEDIAN, PRICE, STATUSES, TOTAL
 from stallbook.operators.joins import HotKeys, fits_broadcast
 from stallbook.operators.winners import most_counted
@@ -40,6 +40,8 @@ class Tallies(NamedTuple):
         durations: The ``TALLIED`` sums per month and days to completion. Rows that share those add up.
         categories: ``count_order`` per product category.
         partners: ``count_order`` per craftsman of a customer, or customer of a craftsman.
+
+    Where ``durations`` lists all of an owner's orders singly, with category and partner, the other two omit the owner.
     """
 
     durations: DataFrame
@@ -48,26 +50,29 @@ class Tallies(NamedTuple):
 
     @classmethod
     def of(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":
-        """Among many orders, durations are added up beforehand only for owners who would overload a task.
+        """Among many orders, only those of owners who would overload a task are added up beforehand.
 
-        The others' orders hardly ever share a month and a duration, so that would be a shuffle for nothing.
+        The others' orders have too little in common to repay that, and are shuffled just once, as they are.
         """
-        counted = F.count("*").alias("count_order")
-        favourites = (orders.groupBy(owner, item).agg(counted) for item in ("product_type", partner))
         if fits_broadcast(orders):
-            return cls(tally_durations(orders, owner), *favourites)
+            return cls._added_up(orders, owner, partner)
         is_hot = HotKeys.find(orders, [owner]).is_hot()
-        singly = cls.of_each(orders.where(~is_hot), owner, partner).durations
-        return cls(tally_durations(orders.where(is_hot), owner).unionByName(singly), *favourites)
+        hot = cls._added_up(orders.where(is_hot), owner, partner)
+        singly = _single_durations(orders.where(~is_hot), owner, "product_type", partner)
+        return hot._replace(durations=hot.durations.unionByName(singly, allowMissingColumns=True))
 
     @classmethod
     def of_each(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":
         """Every order as a tally of its own, for a caller that adds them up anyway."""
         one = F.lit(1).cast(BIGINT).alias("count_order")
-        priced = F.isnotnull("product_price").cast(BIGINT).alias("priced")
-        money = F.col("product_price").alias("money")
         favourites = (orders.select(owner, item, one) for item in ("product_type", partner))
-        return cls(orders.select(owner, "month", "days", one, money, priced, *status_marks()), *favourites)
+        return cls(_single_durations(orders, owner), *favourites)
+
+    @classmethod
+    def _added_up(cls, orders: DataFrame, owner: str, partner: str) -> "Tallies":
+        counted = F.count("*").alias("count_order")
+        favourites = (orders.groupBy(owner, item).agg(counted) for item in ("product_type", partner))
+        return cls(tally_durations(orders, owner), *favourites)
 
 
 def tally_durations(orders: DataFrame, owner: str) -> DataFrame:
@@ -80,15 +85,22 @@ def tally_durations(orders: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def monthly_figures(histogram: DataFrame, owner: str) -> DataFrame:
+def monthly_figures(histogram: DataFrame, owner: str, **favourites: str) -> DataFrame:
     """Turnover, commission, mean price, exact median days and status counts per ``owner`` and report period.
 
     They follow from the ``histogram`` of ``tally_durations``. Undated orders form one group with a null period.
+    ``favourites`` adds, under each name, the value of a column that most of the owner's rows have, ties to the lowest.
     """
     timed = F.when(F.isnotnull("days"), F.col("count_order")).otherwise(0)
-    # Partitioning by owner serves the median, the monthly sums and the joins that follow.
-    parts = histogram.repartition(owner).withColumn("median", median_part("days", timed, [owner, "month"]))
-    months = parts.groupBy(owner, "month").agg(*sums(*TALLIED, "median"))
+    # One sort serves the favourites, the median, the monthly sums and the joins that follow.
+    # Grouping would hold all of a task's months in a hash table, and lose their order.
+    rows = histogram.repartition(owner).sortWithinPartitions(owner, "month", "days")
+    history, month = Window.partitionBy(owner), Window.partitionBy(owner, "month").orderBy("days")
+    whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({name: F.mode(item, deterministic=True).over(history) for name, item in favourites.items()})
+    parts = rows.withColumn("median", median_part("days", timed, [owner, "month"]))
+    totals = {name: F.sum(name).over(whole_month) for name in (*TALLIED, "median")}
+    months = parts.withColumns({**totals, "_place": F.row_number().over(month)}).where("_place = 1")
     money = F.col("money").cast(TOTAL)
     return months.select(
         owner,
@@ -99,6 +111,7 @@ def monthly_figures(histogram: DataFrame, owner: str) -> DataFrame:
         F.try_divide(money, "priced").cast(PRICE).alias("avg_price_order"),
         F.col("median").cast(MEDIAN).alias("median_time_order_completed"),
         *STATUS_COUNTS,
+        *favourites,
     )
 
 
@@ -106,4 +119,17 @@ def monthly_report(tallies: Tallies, owner: str, partner: str, top_partner: str)
     """``monthly_figures`` with the owner's most frequent category and ``partner`` over all their orders."""
     category = most_counted(tallies.categories, owner, "product_type", "count_order", "top_product_category")
     favourite = most_counted(tallies.partners, owner, partner, "count_order", top_partner)
-    return monthly_figures(tallies.durations, owner).join(category.join(favourite, owner), owner)
+    counted = category.join(favourite, owner)
+    if partner not in tallies.durations.columns:
+        return monthly_figures(tallies.durations, owner).join(counted, owner)
+    months = monthly_figures(tallies.durations, owner, _category="product_type", _partner=partner)
+    listed = {"top_product_category": "_category", top_partner: "_partner"}
+    either = {name: F.coalesce(name, other) for name, other in listed.items()}
+    return months.join(counted, owner, "left").withColumns(either).drop(*listed.values())
+
+
+def _single_durations(orders: DataFrame, owner: str, *kept: str) -> DataFrame:
+    one = F.lit(1).cast(BIGINT).alias("count_order")
+    priced = F.isnotnull("product_price").cast(BIGINT).alias("priced")
+    money = F.col("product_price").alias("money")
+    return orders.select(owner, "month", "days", one, money, priced, *status_marks(), *kept)

@@ -226,3 +226,22 @@ def test_a_refresh_compares_stored_months_without_shuffling_their_text(spark, ma
     merged = mart.refresh(Star({**star.tables, model.CUSTOMER: star[model.CUSTOMER].withColumns(moved)})).merge
     assert merged.counts() == {"inserted": 2, "updated": 1, "deleted": 0}
     assert not any(shuffles_stored_text(rows) for rows in writes if "action" in rows.columns)
+
+
+@pytest.mark.parametrize("roles", [("customer_id", "craftsman_id"), ("craftsman_id", "customer_id")])
+def test_favourites_come_from_the_same_shuffle_as_the_monthly_figures(spark, roles):
+    owner, partner = roles
+    orders = spark.range(6000).selectExpr(
+        f"if(id % 3 = 0, 0, id % 700) as {owner}",
+        f"xxhash64(id) % 3 as {partner}",
+        "if(id % 11 = 0, null, make_date(2024, int(id % 9) + 1, 1)) as month",
+        "nullif(int(id % 13), 0) as days",
+        "array('done', 'created', null)[pmod(hash(id, 1), 3)] as order_status",
+        "array('Z', 'a', 'é', '', null, null, null)[pmod(hash(id, 2), 7)] as product_type",
+        "cast(nullif(id % 17, 0) / 4 as decimal(15, 2)) as product_price",
+    )
+    report = metrics.monthly_report(metrics.Tallies.of(orders, *roles), *roles, "top_partner")
+    assert shuffles(report, "days", "product_type", partner) == 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        counted = metrics.monthly_report(metrics.Tallies.of(orders, *roles), *roles, "top_partner")
+    assert rows_of(report) == rows_of(counted)
