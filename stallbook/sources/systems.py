@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from stallbook import model
 from stallbook.functions.rows import file_position
 from stallbook.model import SOURCE_ROWS, TableSpec
-from stallbook.operators.joins import fits_broadcast, spread_join, union_all
-from stallbook.session import broadcast_threshold
-from stallbook.storage.scratch import stage
+from stallbook.operators.joins import fits_broadcast, spread_join, union_all, without_repeats
 from stallbook.storage.table import read_parquet
 
 
@@ -49,7 +47,8 @@ class System:
         rows = orders.withColumn("_position", file_position())
         for lookup in self.lookups:
             found = read_parquet(orders.sparkSession, data_dir, lookup.table)
-            found = found if keep_repeats else found.distinct()
+            if not keep_repeats:
+                found = found.distinct() if fits_broadcast(found) else without_repeats(found, found)
             rows = spread_join(rows, found, lookup.on, by=["_position"], keys_like=orders)
         return rows.select(*SOURCE_ROWS.columns)
 
@@ -82,19 +81,12 @@ def source_rows(spark: SparkSession, data_dir: str, systems: Sequence[System] =
     """Every distinct order row of the systems. Rows are the same only if all 19 values are.
 
     Lookups are joined without their repeats, so equal rows come from two orders that agree in the columns which every
-    system's orders have. Only such rows are shuffled to be compared in full, while a broadcast can name them.
+    system's orders have. Only such rows are shuffled to be compared in full.
     """
     rows = rows_by_system(spark, data_dir, systems).drop("source_system")
-    if broadcast_threshold(spark) < 0:
-        return rows.distinct()
     shared = [name for name in SOURCE_ROWS.columns if all(name in system.orders.types for system in systems)]
     orders = union_all(read_parquet(spark, data_dir, system.orders).select(*shared) for system in systems)
-    repeated = stage(orders.groupBy(F.xxhash64(*shared).alias("_order")).count().where("count > 1").select("_order"))
-    if not fits_broadcast(repeated):
-        return rows.distinct()
-    is_repeated = F.xxhash64(*shared) == F.col("_order")
-    single, suspects = (rows.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
-    return single.union(suspects.distinct())
+    return without_repeats(rows, orders)
 
 
 def wide_system_orders(spark: SparkSession, data_dir: str) -> DataFrame:

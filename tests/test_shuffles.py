@@ -245,3 +245,19 @@ def test_favourites_come_from_the_same_shuffle_as_the_monthly_figures(spark, rol
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         counted = metrics.monthly_report(metrics.Tallies.of(orders, *roles), *roles, "top_partner")
     assert rows_of(report) == rows_of(counted)
+
+
+def test_single_source_orders_stay_in_place_however_many_others_repeat(spark, tmp_path):
+    delivered = [source_row(at) for at in range(1500)]
+    alike = [source_row(at, customer_address="elsewhere") for at in range(400, 600)]
+    rows = systems.source_rows(spark, write_tables(tmp_path, {model.SRC1_ORDERS: delivered + delivered[:500] + alike}))
+    assert re.search(r"Join condition: .*xxhash64\(order_id", plan(rows))
+    assert sorted(rows_of(rows.select("order_id"))) == sorted((at,) for at in (*range(1500), *range(400, 600)))
+
+
+def test_a_large_lookup_is_not_shuffled_whole_to_lose_its_repeats(spark, awkward_dir):
+    rows = systems.SRC2.rows(spark, awkward_dir, keep_repeats=False)
+    assert "LeftAnti" in plan(rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        expected = rows_of(systems.SRC2.rows(spark, awkward_dir, keep_repeats=False))
+    assert rows_of(rows) == expected
