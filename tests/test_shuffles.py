@@ -261,3 +261,10 @@ def test_a_large_lookup_is_not_shuffled_whole_to_lose_its_repeats(spark, awkward
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         expected = rows_of(systems.SRC2.rows(spark, awkward_dir, keep_repeats=False))
     assert rows_of(rows) == expected
+
+
+def test_the_data_dictionary_is_built_without_shuffling_stored_text(spark, market, writes):
+    columns = mart_trials.data_dictionary(spark, market, FIRST_LOAD)
+    assert not any(shuffles_stored_text(rows) for rows in writes if "action" in rows.columns)
+    assert dict(rows_of(columns.select("column_name", "description"))) == MART.descriptions
+    assert rows_of(columns.select("filled_rows").distinct()) == [(2001,)]
