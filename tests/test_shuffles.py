@@ -268,3 +268,10 @@ def test_the_data_dictionary_is_built_without_shuffling_stored_text(spark, marke
     assert not any(shuffles_stored_text(rows) for rows in writes if "action" in rows.columns)
     assert dict(rows_of(columns.select("column_name", "description"))) == MART.descriptions
     assert rows_of(columns.select("filled_rows").distinct()) == [(2001,)]
+
+
+def test_inserting_months_shuffles_no_stored_text(spark, tmp_path, writes):
+    orders = [order(1), order(2, load_dttm=LATER), order(3, customer_id=2, load_dttm=LATER)]
+    added = mart_trials.inserted_months(spark, write_tables(tmp_path, warehouse_of(orders)))
+    assert rows_of(added.select("customer_id", "count_order", "new_customer")) == [(2, 1, True)]
+    assert not any(shuffles_stored_text(rows) for rows in writes if "action" in rows.columns)
