@@ -14,6 +14,7 @@ from stallbook.marts import delta, intake, metrics
 from stallbook.marts.customer import MART
 from stallbook.marts.refresh import CustomerMart
 from stallbook.operators import constraints, joins, merge
+from stallbook.plans import equivalent_sql as plans_sql
 from stallbook.plans import load_trials, mart_trials
 from stallbook.quality import equivalent_sql as quality_sql
 from stallbook.quality import extracts
@@ -275,3 +276,13 @@ def test_inserting_months_shuffles_no_stored_text(spark, tmp_path, writes):
     added = mart_trials.inserted_months(spark, write_tables(tmp_path, warehouse_of(orders)))
     assert rows_of(added.select("customer_id", "count_order", "new_customer")) == [(2, 1, True)]
     assert not any(shuffles_stored_text(rows) for rows in writes if "action" in rows.columns)
+
+
+def test_an_audit_fetches_the_stored_values_of_only_the_stale_months(spark, tmp_path):
+    orders = [order(1), order(2, load_dttm=LATER), order(3, customer_id=2), order(4, customer_id=3, load_dttm=LATER)]
+    data_dir = write_tables(tmp_path, warehouse_of(orders))
+    drift = mart_trials.drift_since_mark(spark, data_dir)
+    assert "LeftSemi" in plan(drift)
+    assert "FullOuter" not in plan(drift)
+    assert rows_of(drift.select("customer_id", "action")) == [(1, "update"), (3, "insert")]
+    assert_matches_sql(drift, plans_sql.DRIFT_SINCE_MARK, data_dir)
