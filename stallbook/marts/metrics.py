@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import period
 from stallbook.functions.measures import STATUS_COUNTS, commission, median_part, status_counts, status_marks
 from stallbook.model import BIGINT, DONE, MEDIAN, PRICE, STATUSES, TOTAL
-from stallbook.operators.joins import HotKeys, fits_broadcast
+from stallbook.operators.joins import HotKeys, fits_broadcast, gathered_by, sorting_tasks
 from stallbook.operators.winners import most_counted
 
 # The columns of ``Star.orders`` that a mart is computed from.
@@ -56,7 +56,7 @@ class Tallies(NamedTuple):
         """
         if fits_broadcast(orders):
             return cls._added_up(orders, owner, partner)
-        is_hot = HotKeys.find(orders, [owner]).is_hot()
+        is_hot = HotKeys.find(orders, [owner], sorting_tasks(orders)).is_hot()
         hot = cls._added_up(orders.where(is_hot), owner, partner)
         singly = _single_durations(orders.where(~is_hot), owner, "product_type", partner)
         return hot._replace(durations=hot.durations.unionByName(singly, allowMissingColumns=True))
@@ -94,7 +94,7 @@ def monthly_figures(histogram: DataFrame, owner: str, **favourites: str) -> Data
     timed = F.when(F.isnotnull("days"), F.col("count_order")).otherwise(0)
     # One sort serves the favourites, the median, the monthly sums and the joins that follow.
     # Grouping would hold all of a task's months in a hash table, and lose their order.
-    rows = histogram.repartition(owner).sortWithinPartitions(owner, "month", "days")
+    rows = gathered_by(histogram, owner).sortWithinPartitions(owner, "month", "days")
     history, month = Window.partitionBy(owner), Window.partitionBy(owner, "month").orderBy("days")
     whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns({name: F.mode(item, deterministic=True).over(history) for name, item in favourites.items()})

@@ -12,6 +12,7 @@ from stallbook.analytics import equivalent_sql as analytics_sql
 from stallbook.analytics import operations
 from stallbook.marts import delta, intake, metrics
 from stallbook.marts.customer import MART
+from stallbook.marts.equivalent_sql import CUSTOMER_MART
 from stallbook.marts.refresh import CustomerMart
 from stallbook.operators import constraints, joins, merge
 from stallbook.plans import equivalent_sql as plans_sql
@@ -50,6 +51,14 @@ def market(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("market"), {**tables, model.SRC1_ORDERS: delivered + delivered[:5]})
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Make a few thousand orders fill as many tasks as hundreds of millions would."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "24k", "spark.sql.files.openCostInBytes": "8k"}
+    with settings(spark, {**sizes, "spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """Collects everything that a job writes on its way."""
@@ -77,6 +86,11 @@ def shuffles_stored_text(rows):
     return bool(shuffles(rows, "id", "previous") or shuffles(rows, "id", "customer_address"))
 
 
+def tasks_by(rows, key):
+    """The most partitions that a planned shuffle by the column has."""
+    return max(map(int, re.findall(rf"hashpartitioning\({key}#[^)]* (\d+)\)", plan(rows))), default=0)
+
+
 def test_only_repeated_source_orders_are_compared_in_full(spark, market):
     rows = systems.source_rows(spark, market)
     assert "LeftAnti" in plan(rows)
@@ -286,3 +300,26 @@ def test_an_audit_fetches_the_stored_values_of_only_the_stale_months(spark, tmp_
     assert "FullOuter" not in plan(drift)
     assert rows_of(drift.select("customer_id", "action")) == [(1, "update"), (3, "insert")]
     assert_matches_sql(drift, plans_sql.DRIFT_SINCE_MARK, data_dir)
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_more_orders_are_sorted_by_more_tasks_rather_than_larger_ones(spark):
+    def largest_task(count):
+        values = ("date'2024-01-01' month", "1 days", "'done' order_status", "cast(hash(id) as decimal) product_price")
+        orders = stage(spark.range(count, numPartitions=1).selectExpr("id customer_id", *values))
+        months = metrics.monthly_figures(metrics.tally_durations(orders, "customer_id"), "customer_id")
+        loads = [load for _, load in months.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(loads) == count
+        return max(loads)
+
+    assert largest_task(12000) < 1.5 * largest_task(3000)
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_refreshes_spread_over_more_tasks_give_the_same_mart_and_dictionary(spark, market, writes, published):
+    columns = mart_trials.data_dictionary(spark, market, FIRST_LOAD)
+    first_months = next(rows for rows in writes if "action" in rows.columns)
+    assert tasks_by(first_months, "customer_id") > 2
+    assert shuffles(first_months, "platform_money") == 0
+    assert dict(rows_of(columns.select("column_name", "description"))) == MART.descriptions
+    assert_matches_sql(published[MART.name][-1].rows.drop("id"), CUSTOMER_MART, market)
