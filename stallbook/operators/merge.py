@@ -102,7 +102,9 @@ class Merge:
         spec, action, last_old_id = table.spec, F.col("action"), table.last_id()
         counts = {name: F.count_if(action == name) for name in ACTIONS}
         outdated = parts_holding(spec, action.isin(UPDATE, DELETE))
-        changes, last_id, seen = stage_numbered(changes, "_new_id", last_old_id, parts=outdated, **counts)
+        # A task that writes into several parts sorts its rows by part.
+        to_sort = spec.partition_by is not None
+        changes, last_id, seen = stage_numbered(changes, "_new_id", last_old_id, to_sort, parts=outdated, **counts)
         changes = changes.withColumn(spec.id_column, F.coalesce(spec.id_column, "_new_id")).drop("_new_id")
         if not seen[INSERT]:
             last_id = last_old_id

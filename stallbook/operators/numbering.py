@@ -64,14 +64,14 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, a
     return placed.withColumn(name, number).drop(_SLICE, _PLACE)
 
 
-def stage_numbered(rows: DataFrame, name: str, after: int = 0, **aggregates: Column) -> Numbered:
+def stage_numbered(rows: DataFrame, name: str, after: int = 0, to_sort: bool = False, **aggregates: Column) -> Numbered:
     """``stage_and_measure``, and give each row a different number from ``after + 1`` up to ``highest``.
 
     The writing tasks take turns at the numbers, so this costs no shuffle and no second pass. The order is
     arbitrary, and tasks with fewer rows than others leave gaps.
     """
     extent = {"slices": F.max(_SLICE) + 1, "depth": F.max(_PLACE) + 1}
-    placed, seen = stage_and_measure(_with_places(rows), **extent, **aggregates)
+    placed, seen = stage_and_measure(_with_places(rows), to_sort=to_sort, **extent, **aggregates)
     slices, depth = seen.pop("slices") or 0, seen.pop("depth") or 0
     number = F.col(_PLACE) * slices + F.col(_SLICE) + (after + 1)
     return Numbered(placed.withColumn(name, number).drop(_SLICE, _PLACE), after + slices * depth, seen)

@@ -21,7 +21,7 @@ from stallbook.operators.merge import INSERT, UPDATE, with_previous
 from stallbook.plans.load_trials import prior_id, trial_warehouse
 from stallbook.plans.nightly import run_nightly
 from stallbook.storage.dictionary import describe_columns
-from stallbook.storage.scratch import scratch_folder, scratch_scope
+from stallbook.storage.scratch import scratch_folder, scratch_scope, stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.star import Star
 
@@ -120,11 +120,11 @@ def inserted_months(spark: SparkSession, data_dir: str, mark: datetime = default
     """
     star = Star.read(spark, data_dir)
     mart = _mart_from(star.loaded_by(mark))
-    reported = mart.read().select("customer_id", F.lit(True).alias("reported")).distinct()
+    reported = IdSet(stage(mart.read().select("customer_id").distinct()))
     last_old_id = mart.table.last_id()
     mart.write_delta(star, [INSERT])
-    added = mart.read().where(F.col("id") > last_old_id).join(reported, "customer_id", "left")
-    return added.select(*MART.columns, F.isnull("reported").alias("new_customer"))
+    added = reported.flag(mart.read().where(F.col("id") > last_old_id), "reported")
+    return added.select(*MART.columns, (~F.col("reported")).alias("new_customer"))
 
 
 def updated_months(spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.model import ConstraintError, TableSpec
 from stallbook.operators.bitmaps import IDS_PER_BLOCK, as_bitmap, bitmap_join, max_blocks
-from stallbook.operators.joins import fits_broadcast
+from stallbook.operators.joins import fits_broadcast, gathered_by
 from stallbook.storage.files import Location
 from stallbook.storage.patches import MARKS, NUMBER, REMOVED, REPLACES, as_patch, in_force, not_replaced, patch_schema
 from stallbook.storage.scratch import COMPRESSION
@@ -317,7 +317,7 @@ class Table:
         ids = afterwards.read().where(F.col(name) >= written.lowest_new_id).select(name)
         if afterwards.patches:
             ids = ids.union(self._scan_patches(afterwards.patches[-1:]).where(~is_new & ~F.col(REMOVED)).select(name))
-        for repeated in ids.groupBy(name).count().where("count > 1").orderBy(name).take(1):
+        for repeated in gathered_by(ids, name).groupBy(name).count().where("count > 1").orderBy(name).take(1):
             raise ConstraintError(f"{self.spec.name}: {name} {repeated[name]} would occur more than once")
 
     def _published_state(self) -> dict[str, Any]:

@@ -323,3 +323,22 @@ def test_refreshes_spread_over_more_tasks_give_the_same_mart_and_dictionary(spar
     assert shuffles(first_months, "platform_money") == 0
     assert dict(rows_of(columns.select("column_name", "description"))) == MART.descriptions
     assert_matches_sql(published[MART.name][-1].rows.drop("id"), CUSTOMER_MART, market)
+
+
+def test_a_task_that_writes_inserts_into_their_parts_gets_few_however_well_they_compress(spark, tmp_path):
+    types = {"id": model.BIGINT, "month": model.BIGINT, "text": model.TEXT}
+    table = Table(spark, str(tmp_path), model.TableSpec("notes", types, ("id",), "id", partition_by="month"))
+    values = ("bigint(null) id", "id % 3 month", "repeat('alike', 50) text", "'insert' action")
+    sizes = {"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.files.openCostInBytes": "64k"}
+    with settings(spark, {**sizes, "spark.sql.files.minPartitionNum": "1"}):
+        merged = merge.Merge.prepare(table, spark.range(30000, numPartitions=1).selectExpr(*values)).publish()
+    assert table.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 6000
+    assert sorted(rows_of(table.read().select("id", "month"))) == [(at + 1, at % 3) for at in range(30000)]
+
+
+def test_inserted_months_learn_whether_their_customer_is_new_without_a_shuffle(spark, tmp_path):
+    orders = [order(at, customer_id=at) for at in range(1500)]
+    orders += [order(1500 + at, "2024-11-05", customer_id=at, load_dttm=LATER) for at in range(1400, 1600)]
+    added = mart_trials.inserted_months(spark, write_tables(tmp_path, warehouse_of(orders)))
+    assert not shuffles_stored_text(added)
+    assert sorted(rows_of(added.select("customer_id", "new_customer"))) == [(at, at > 1499) for at in range(1400, 1600)]
