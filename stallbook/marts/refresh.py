@@ -151,7 +151,10 @@ class Mart(ABC):
         ``action`` is what a rebuild would do to the row, and ``stale_columns`` what an update would change.
         """
         spec, stored, action = self.spec, self.read(), F.col("action")
-        changes = stage(plan_sync(stored, self.months(star), spec, valid=self._is_valid()).where(action != KEEP))
+        changes = plan_sync(stored, self.months(star), spec, valid=self._is_valid()).where(action != KEEP)
+        # Of a missing or surplus month, only the key is reported.
+        compared = {name: F.expr(f"if(action = '{UPDATE}', {name}, null)") for name in spec.attributes}
+        changes = stage(changes.withColumns(compared))
         stale = columns_differing_from("previous", spec.attributes).alias("stale_columns")
         updates = with_previous(changes.where(action == UPDATE), stored, spec).select(*spec.key, action, stale)
         return updates.unionByName(changes.where(action != UPDATE).select(*spec.key, action), allowMissingColumns=True)

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, month_start, period
 from stallbook.model import CUSTOMER, DIMENSIONS, FACT, LOAD_TIME, WAREHOUSE_TABLES, TableSpec
-from stallbook.operators.joins import IdSet, KeySample, fits_broadcast, sized, spread_join, union_all, without_dangling
+from stallbook.operators.joins import (
+    IdSet,
+    KeySample,
+    fits_broadcast,
+    sized,
+    sorting_tasks,
+    spread_join,
+    union_all,
+    without_dangling,
+)
 from stallbook.storage.scratch import stage
 from stallbook.storage.table import Table
 from stallbook.warehouse.runs import last_finished_load
@@ -109,7 +118,7 @@ class Star:
                 if not all(map(fits_broadcast, lookups.values())):
                     # Preparing a shuffled join takes a pass of its own, which should see only these orders.
                     rows = fact = stage(rows)
-        hot = hot_ids(fact)
+        hot = hot_ids(fact, sorting_tasks(fact))
         for spec, lookup in lookups.items():
             if len(lookup.columns) > 1:
                 rows = spread_join(rows, lookup, [spec.id_column], by=["order_id"], keys_like=hot)
@@ -135,9 +144,9 @@ class Star:
         return replace(self, tables={spec: rows.where(visible) for spec, rows in self.tables.items()})
 
 
-def hot_ids(fact: DataFrame) -> KeySample:
+def hot_ids(fact: DataFrame, tasks: int | None = None) -> KeySample:
     """The hot customers, craftsmen and products among orders, for all three joins to share."""
-    return KeySample(fact, [[spec.id_column] for spec in DIMENSIONS])
+    return KeySample(fact, [[spec.id_column] for spec in DIMENSIONS], tasks)
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

@@ -342,3 +342,22 @@ def test_inserted_months_learn_whether_their_customer_is_new_without_a_shuffle(s
     added = mart_trials.inserted_months(spark, write_tables(tmp_path, warehouse_of(orders)))
     assert not shuffles_stored_text(added)
     assert sorted(rows_of(added.select("customer_id", "new_customer"))) == [(at, at > 1499) for at in range(1400, 1600)]
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_many_orders_meet_their_dimensions_in_more_tasks(spark, market):
+    columns = (*metrics.ORDER_COLUMNS, "customer_name")
+    orders = Star.read(spark, market).orders(*columns)
+    assert tasks_by(orders, "product_id") == tasks_by(orders, "customer_id") > 2
+    assert shuffles(orders, "order_status") == 2
+    found = rows_of(orders)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert found == rows_of(Star.read(spark, market).orders(*columns))
+
+
+def test_an_audit_writes_down_the_new_values_of_only_the_stale_months(spark, tmp_path, writes):
+    orders = [order(1), order(2, load_dttm=LATER), order(3, customer_id=2, load_dttm=LATER)]
+    data_dir = write_tables(tmp_path, warehouse_of(orders))
+    drift = mart_trials.drift_since_mark(spark, data_dir)
+    assert rows_of(writes[-1].select("action", "customer_address")) == [("insert", None), ("update", "1 Market Lane")]
+    assert_matches_sql(drift, plans_sql.DRIFT_SINCE_MARK, data_dir)
